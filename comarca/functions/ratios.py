@@ -13,7 +13,7 @@ def rate(numerator: Column, denominator: Column, per: int = 1) -> Column:
 
 def format_percent(part: Column, whole: Column) -> Column:
     """The exact share as text such as ``62.50%``, rounded half up; null for a zero whole."""
-    hundredths = _floor_divide(exact_product(part, F.lit(20_000)) + whole, whole * 2)
+    hundredths = floor_divide(exact_product(part, F.lit(20_000)) + whole, whole * 2)
     percent = (hundredths.cast(_EXACT_INTEGER) / 100).cast("decimal(19,2)")
     return F.when(whole != 0, F.concat(percent.cast("string"), F.lit("%")))
 
@@ -28,12 +28,13 @@ def ratio_sort_keys(numerator: Column, denominator: Column) -> list[Column]:
 
     They are the whole part and the first 36 decimals. The denominator must be positive.
     """
-    keys = [_floor_divide(numerator, denominator)]
+    keys = [floor_divide(numerator, denominator)]
     for _ in range(2):
         numerator = exact_product(numerator % denominator, F.lit(10**18))
-        keys.append(_floor_divide(numerator, denominator))
+        keys.append(floor_divide(numerator, denominator))
     return keys
 
 
-def _floor_divide(numerator: Column, denominator: Column) -> Column:
+def floor_divide(numerator: Column, denominator: Column) -> Column:
+    """The whole part of the quotient of two counts."""
     return F.call_function("div", numerator, denominator)

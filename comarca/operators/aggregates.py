@@ -28,6 +28,11 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value)).alias(value)
 
 
+def varies(column: str | Column) -> Column:
+    """Aggregate: whether the values differ at all, which a rounded variance cannot tell."""
+    return F.min(column) < F.max(column)
+
+
 def null_cell_ratio(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: the ``cells`` of the columns, their ``null_cells``, and the share of those."""
     cells, null_cells = F.col("cells"), F.col("null_cells")

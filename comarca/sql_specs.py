@@ -26,6 +26,9 @@ SHORTHANDS = {
         r"array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all($, '\pL+|\PL+')], '')"
     ),
     "emails_in": r"regexp_extract_all($, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')",
+    "in_alphabet": (
+        "array_to_string([chr(list_position(alphabet, c)) FOR c IN split($, '') IF c <> ''], '')"
+    ),
     "provider_of": "lower(split_part(split_part($, '@', 2), '.', 1))",
 }
 

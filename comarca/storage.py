@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class Folder:
@@ -36,6 +36,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or subfolder within the folder."""
+        source, target = self._make_path(self._root, name), self._make_path(self._root, new_name)
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+
     def create_as_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._root):
@@ -72,11 +78,26 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size and its readers can skip columns.
     """
     spark = df.sparkSession
-    path = f"{_scratch_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = _scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_batches(df: DataFrame, batch: Column) -> list[DataFrame]:
+    """Split ``df`` in one pass into a scratch table per value of ``batch``, in ascending order."""
+    spark = df.sparkSession
+    path = _scratch_path(spark)
+    batched = df.withColumn("batch", batch)
+    batched.write.partitionBy("batch").parquet(path)
+    stored = spark.read.schema(batched.schema).parquet(path)
+    values = sorted(row.batch for row in stored.select("batch").distinct().collect())
+    return [stored.where(stored.batch == value).drop("batch") for value in values]
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{_scratch_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 @cache
 def _scratch_folder(shared: str) -> str:
     path = f"{shared}/comarca-scratch-{uuid.uuid4().hex}"
