@@ -11,10 +11,9 @@ from comarca.conventions import NO_DATA
 BLANKS = ("", " ")
 PLACEHOLDERS = ("0", "-", NO_DATA)
 
-_NUMBER = r"\A *(-?[0-9]{1,15}(?:\.[0-9]+)?) *\z"
-_NUMBER_TO_TENTHS = r"\A *(-?[0-9]{1,15})(?:(\.[0-9])[0-9]*)? *\z"
-_INTEGER = r"\A *(-?[0-9]{1,15})(?:\.0+)? *\z"
-_POSITIVE_INTEGER = r"\A *(?=0*[1-9])([0-9]{1,15})(?:\.0+)? *\z"
+_NUMBER = r"\A *-?[0-9]{1,15}(?:\.[0-9]+)? *\z"
+_INTEGER = r"\A *-?[0-9]{1,15}(?:\.0+)? *\z"
+_POSITIVE_INTEGER = r"\A *(?=0*[1-9])[0-9]{1,15}(?:\.0+)? *\z"
 _ONE = r"\A *0{0,14}1(?:\.0+)? *\z"
 
 
@@ -37,30 +36,30 @@ def mark_missing(
 
 def as_number(cell: Column) -> Column:
     """A plain decimal number such as ``-12.5`` as a double; anything else is null."""
-    return _extract(cell, _NUMBER).try_cast("double")
+    return F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
 
 
 def as_integer(cell: Column) -> Column:
     """A whole number, also when written ``06`` or ``150.0``; anything else is null."""
-    return _extract(cell, _INTEGER).try_cast("bigint")
+    return F.when(cell.rlike(_INTEGER), _whole_part(cell))
 
 
 def as_positive_integer(cell: Column) -> Column:
     """A whole number above zero, as ids are; anything else is null."""
-    return _extract(cell, _POSITIVE_INTEGER).try_cast("bigint")
+    return F.when(cell.rlike(_POSITIVE_INTEGER), _whole_part(cell))
 
 
 def as_rounded_integer(cell: Column) -> Column:
     """A number rounded half away from zero, on its written digits; anything else is null."""
-    tenths = F.when(cell.rlike(_NUMBER), F.regexp_replace(cell, _NUMBER_TO_TENTHS, "$1$2"))
-    return F.round(tenths.try_cast("decimal(17,1)")).cast("bigint")
+    carry = F.when(~cell.rlike(r"\.[5-9]"), 0).when(cell.contains("-"), -1).otherwise(1)
+    return F.when(cell.rlike(_NUMBER), _whole_part(cell) + carry)
 
 
 def is_set(flag: Column) -> Column:
     """Whether a flag cell holds the integer 1; never null."""
-    return flag.eqNullSafe("1") | (flag.isNotNull() & (flag != " ") & flag.rlike(_ONE))
+    # Most flags are blank, and the first test spares those the pattern.
+    return (flag.contains("1") & flag.rlike(_ONE)).eqNullSafe(True)
 
 
-def _extract(cell: Column, pattern: str) -> Column:
-    # A failed cast costs an exception per row, so text that does not match is nulled first.
-    return F.when(cell.rlike(pattern), F.regexp_extract(cell, pattern, 1))
+def _whole_part(number: Column) -> Column:
+    return F.substring_index(number, ".", 1).try_cast("bigint")

@@ -65,8 +65,9 @@ def service_gaps(model: Model) -> DataFrame:
         for stage in STAGES
     }
     services["Centros"] = {"supply": "centres", "people": "population"}
-    totals = coverage.centre_counts(model), coverage.population_totals(model)
-    departments = attach_totals(coverage.level_coverage(model), "department_id", *totals)
+    by_stage = coverage.level_coverage(model)
+    totals = coverage.centre_counts(model.centre_facts), coverage.population_totals(model.head_counts)
+    departments = attach_totals(by_stage, "department_id", *totals)
     return (
         stack_measures(departments, coverage.PLACE, "service", services)
         .where((F.col("supply") == 0) & (F.col("people") > 0))
@@ -118,10 +119,11 @@ def rate_correlation(rates: DataFrame) -> DataFrame:
 
 def capacity_by_province(model: Model) -> DataFrame:
     """Each province's places in cultural centres: in total, at the median and per 1,000 people."""
+    provinces, facts, head_counts = model.tables("provinces", "centre_facts", "head_counts")
     owners = model.departments.select("department_id", "province_id")
     known = F.when(F.col("capacity") > 0, F.col("capacity"))
     centres = materialize(
-        lookup_join(model.centre_sites, owners, ["department_id"]).select(
+        lookup_join(facts, owners, ["department_id"]).select(
             "province_id", known.alias("capacity")
         )
     )
@@ -131,14 +133,14 @@ def capacity_by_province(model: Model) -> DataFrame:
         F.sum("capacity").alias("total_capacity"),
     )
     people = (
-        coverage.population_totals(model)
+        coverage.population_totals(head_counts)
         .join(owners, "department_id")
         .groupBy("province_id")
         .agg(F.sum("population").alias("population"))
     )
     medians = group_quantiles(centres, ["province_id"], "capacity", {"median_capacity": 0.5})
     return (
-        attach_totals(model.provinces, "province_id", counts, people)
+        attach_totals(provinces, "province_id", counts, people)
         .join(medians, "province_id", "left")
         .withColumn("capacity_per_1000", rate(F.col("total_capacity"), F.col("population"), 1000))
         .drop("population", "observations")

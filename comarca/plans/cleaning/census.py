@@ -1,5 +1,7 @@
 """Flattening the census, a report with one section of age rows per area."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,42 +18,66 @@ SUMMARY_MARKER = "RESUMEN"
 TOTAL_MARKER = "Total"
 COLUMN_HEADER_MARKER = "Edad"
 
+PLACE_COLUMNS = ("province_code", "department_code", "department")
+
 
-def label_rows(rows: DataFrame) -> DataFrame:
-    """Add each raw row's ``role`` and the header that owns it.
+def label_rows(rows: DataFrame, heading: Sequence[Column] = ()) -> DataFrame:
+    """Add each raw row's ``role``, and its age and population cells as ``years`` and ``people``.
 
-    The header gives ``header_row_no``, ``area`` and ``area_name``. ``years`` and ``people`` are the
-    age and population cells as integers.
+    Each row also gets the ``heading`` of its section: columns that are computed from the header
+    row, by default those of :func:`raw_heading`.
     """
-    age = F.col("age")
+    age, role = F.col("age"), F.col("role")
     is_header = age.contains(AREA_MARKER)
-    header = F.struct(
-        F.col("row_no").alias("header_row_no"),
-        age.alias("area"),
-        F.col("population").alias("area_name"),
-    )
-    marked = rows.withColumns(
-        {"header": F.when(is_header, header), "in_summary": F.when(age == SUMMARY_MARKER, True)}
+    parsed = rows.withColumns(
+        {
+            "years": as_integer(age),
+            "people": as_integer(F.col("population")),
+            "heading": F.when(is_header, F.struct(*(heading or raw_heading()))),
+            "in_summary": F.when(age == SUMMARY_MARKER, True),
+        }
     )
-    filled = fill_down(marked, ["header", "in_summary"]).withColumns(
-        {"years": as_integer(age), "people": as_integer(F.col("population"))}
-    )
-    role = (
-        F.when(F.col("in_summary"), "summary")
-        .when(F.coalesce(*CENSUS_CELLS).isNull(), "blank")
+    by_cells = (
+        F.when(F.isnotnull("pct") & (F.col("years") >= 0) & (F.col("people") >= 0), "detail")
         .when(is_header, "header")
-        .when(F.isnull("header"), "preamble")
         .when(age == TOTAL_MARKER, "total")
         .when(age == COLUMN_HEADER_MARKER, "column_header")
-        .when(F.isnotnull("pct") & (F.col("years") >= 0) & (F.col("people") >= 0), "detail")
+        .when(F.coalesce(*CENSUS_CELLS).isNull(), "blank")
         .otherwise("other")
     )
-    owner = F.when(F.isnull("in_summary"), F.col("header"))
-    return filled.withColumns({"role": role, "header": owner}).select(
-        *rows.columns, "role", "header.*", "years", "people"
+    by_position = (
+        F.when(F.col("in_summary"), "summary")
+        .when(F.isnull("heading") & (role != "blank"), "preamble")
+        .otherwise(role)
+    )
+    owner = F.when(F.isnull("in_summary"), F.col("heading"))
+    return (
+        fill_down(parsed.withColumn("role", by_cells), ["heading", "in_summary"])
+        .withColumns({"role": by_position, "heading": owner})
+        .select(*rows.columns, "role", "years", "people", "heading.*")
     )
 
 
+def raw_heading() -> list[Column]:
+    """A header row's number and cells: ``header_row_no``, ``area`` and ``area_name``."""
+    names = {"row_no": "header_row_no", "age": "area", "population": "area_name"}
+    return [F.col(cell).alias(name) for cell, name in names.items()]
+
+
+def place_heading(territory: Territory) -> list[Column]:
+    """A header row's codes and folded name. The wards all get those of the capital."""
+    # An area reads "AREA # ", two digits for the province, and the rest for the department.
+    province_code = F.substring("age", 8, 2)
+    in_capital = province_code == territory.capital_province_code
+    name = collapse_prefix(F.col("population"), territory.ward_prefix, territory.capital_department)
+    values = (
+        province_code,
+        F.when(in_capital, territory.capital_department_code).otherwise(F.substr("age", F.lit(10))),
+        F.when(in_capital, territory.capital_department).otherwise(fold_accents(name)),
+    )
+    return [value.alias(column) for column, value in zip(PLACE_COLUMNS, values)]
+
+
 def unreadable_row_reason() -> Column:
     """Why a labelled row that looks like an age row is none; null for all other rows."""
     return F.when(
@@ -60,36 +86,21 @@ def unreadable_row_reason() -> Column:
     )
 
 
-def details(labelled: DataFrame) -> DataFrame:
-    """The age rows, with the area and name of their section."""
+def age_rows(labelled: DataFrame, heading: Sequence[str]) -> DataFrame:
+    """The ``age`` and ``population`` of the detail rows, with these columns of their heading."""
     return labelled.where(F.col("role") == "detail").select(
-        "area", "area_name", F.col("years").alias("age"), F.col("people").alias("population")
+        *heading, F.col("years").alias("age"), F.col("people").alias("population")
     )
 
 
-def place_details(age_rows: DataFrame, territory: Territory) -> DataFrame:
-    """Swap the area for its codes and folded name. The wards all get those of the capital."""
-    # An area reads "AREA # ", two digits for the province, and the rest for the department.
-    province_code = F.substring("area", 8, 2)
-    in_capital = province_code == territory.capital_province_code
-    department_code = F.when(in_capital, territory.capital_department_code).otherwise(
-        F.substr("area", F.lit(10))
-    )
-    name = F.when(in_capital, territory.capital_department).otherwise(
-        collapse_prefix(F.col("area_name"), territory.ward_prefix, territory.capital_department)
-    )
-    return age_rows.withColumn("area_name", name).select(
-        province_code.alias("province_code"),
-        department_code.alias("department_code"),
-        fold_accents(F.col("area_name")).alias("department"),
-        "age",
-        "population",
-    )
+def area_ages(rows: DataFrame) -> DataFrame:
+    """The age rows of a raw census under their ``area`` as it is written, wards apart."""
+    return age_rows(label_rows(rows, [F.col("age").alias("area")]), ["area"])
 
 
 def department_ages(rows: DataFrame, territory: Territory) -> DataFrame:
-    """The placed age rows of a raw census, for callers that add them up themselves."""
-    return place_details(details(label_rows(rows)), territory)
+    """The age rows of a raw census under their department; the wards are not yet added up."""
+    return age_rows(label_rows(rows, place_heading(territory)), PLACE_COLUMNS)
 
 
 def merge_wards(placed: DataFrame, territory: Territory) -> DataFrame:

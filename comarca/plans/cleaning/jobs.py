@@ -57,8 +57,8 @@ def flatten_census(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = output_folder(spark, out_dir, "flatten_census")
     territory = Territory.from_session(spark)
     rows = read_table(spark, data_dir, "census_rows")
-    checked = census.label_rows(rows).withColumn("reason", census.unreadable_row_reason())
-    readable = quarantine(
-        materialize(checked), f"{out_dir}/quarantine/census_rows", [*rows.columns, "area"]
+    checked = census.label_rows(rows, census.place_heading(territory)).withColumn(
+        "reason", census.unreadable_row_reason()
     )
-    return census.merge_wards(census.place_details(census.details(readable), territory), territory)
+    readable = quarantine(materialize(checked), f"{out_dir}/quarantine/census_rows", rows.columns)
+    return census.merge_wards(census.age_rows(readable, census.PLACE_COLUMNS), territory)

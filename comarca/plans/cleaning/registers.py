@@ -1,11 +1,12 @@
 """The raw inputs of a run and their cleaned forms."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property, partial
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comarca.concurrency import computed_once
 from comarca.conventions import Territory
 from comarca.plans.cleaning import centres, schools
 from comarca.sources.tables import read_table
@@ -14,37 +15,38 @@ from comarca.sources.tables import read_table
 class Registers:
     """Gives the input tables by name and cleans them. Nothing is read until it is asked for."""
 
-    def __init__(self, table: Callable[[str], DataFrame], territory: Territory = Territory()):
+    def __init__(self, spark: SparkSession, table: Callable[[str], DataFrame]):
+        self.spark = spark
         self.table = cache(table)
-        self.territory = territory
+        self.territory = Territory.from_session(spark)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The tables of a data folder, with the territory that the session's settings describe."""
-        return cls(partial(read_table, spark, data_dir), Territory.from_session(spark))
+        """The tables of a data folder."""
+        return cls(spark, partial(read_table, spark, data_dir))
 
     def replacing(self, **tables: DataFrame) -> "Registers":
         """The same inputs with some tables swapped, as for a later delivery."""
         return Registers(
-            lambda name: tables[name] if name in tables else self.table(name), self.territory
+            self.spark, lambda name: tables[name] if name in tables else self.table(name)
         )
 
     def repaired_centres(self, cells: Sequence[str]) -> DataFrame:
         """The given cells of each centre record, with missing values marked and patches applied."""
         return centres.repair_cells(self.table("centre_rows"), self.table("centre_patches"), cells)
 
-    @cached_property
+    @computed_once
     def centre_records(self) -> DataFrame:
         """The cleaned centres under their row id, for jobs that do not need them numbered."""
         repaired = self.repaired_centres(centres.MODEL_CELLS)
         return centres.standardise_departments(repaired, self.table("department_aliases"))
 
-    @cached_property
+    @computed_once
     def centres(self) -> DataFrame:
         """The cleaned centres under their ``centre_id``."""
         return centres.number_centres(self.centre_records, self.table("centre_rows"))
 
-    @cached_property
+    @computed_once
     def schools(self) -> DataFrame:
         """The cleaned rows of mainstream schools."""
         return schools.clean_schools(
@@ -54,7 +56,7 @@ class Registers:
             self.territory,
         )
 
-    @cached_property
+    @computed_once
     def school_register(self) -> DataFrame:
         """One current record per school id."""
         return schools.latest_entries(self.schools)

@@ -29,6 +29,7 @@ def run_statements(spark: SparkSession, model: Model, statements: Mapping[str, s
     results: dict[str, DataFrame] = {}
     for name, text in statements.items():
         words = set(re.findall(r"\w+", text.lower()))
-        tables = {table: getattr(model, table) for table in MODEL_SCHEMAS if table in words}
+        mentioned = [table for table in MODEL_SCHEMAS if table in words]
+        tables = dict(zip(mentioned, model.tables(*mentioned)))
         results[name] = sql_over_frames(spark, text, **(tables | results))
     return results[name]

@@ -26,9 +26,10 @@ def fit_supply_lines(points: DataFrame) -> DataFrame:
 
 def inhabited_departments(model: Model) -> DataFrame:
     """The ``population`` and ``centres`` of each reported department where people live."""
-    departments = known_places(model).select("department_id")
-    totals = attach_totals(departments, "department_id", population_totals(model), centre_counts(model))
-    return totals.where(F.col("population") > 0)
+    places, people, centres = model.tables("places", "head_counts", "centre_facts")
+    departments = known_places(places).select("department_id")
+    totals = population_totals(people), centre_counts(centres)
+    return attach_totals(departments, "department_id", *totals).where(F.col("population") > 0)
 
 
 def expected_centres(departments: DataFrame) -> DataFrame:

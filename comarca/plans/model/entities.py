@@ -20,6 +20,12 @@ def build_centres(placed: DataFrame) -> DataFrame:
     return placed.select("centre_id", F.col("centre_name").alias("name"), capacity(), "department_id")
 
 
+def centre_facts(placed: DataFrame) -> DataFrame:
+    """Each centre's ``department_id``, ``capacity`` and list of ``emails``."""
+    emails = extract_emails(F.col("email_text")).alias("emails")
+    return placed.select("department_id", capacity(), emails)
+
+
 def build_centre_emails(centres: DataFrame) -> DataFrame:
     """One row per address in a centre's contact cell, or a single null for a centre without any."""
     emails = F.explode_outer(extract_emails(F.col("email_text")))

@@ -53,12 +53,15 @@ def number_departments(areas: DataFrame, *first_by: Column, first_id: int = 1) -
     )
 
 
-def build_population(census: DataFrame, departments: DataFrame) -> DataFrame:
-    """People per department and age. An area that came under several names goes to its last id."""
-    sums = census.groupBy(*AREA_KEY, "age").agg(F.sum("population").alias("population"))
-    return resolve_key(sums, departments, AREA_KEY, "department_id", pick=F.max).select(
-        "department_id", "age", "population"
-    )
+def place_census(census: DataFrame, departments: DataFrame) -> DataFrame:
+    """Swap the age rows' area for ``department_id``. An area with several names has its last id."""
+    placed = resolve_key(census, departments, AREA_KEY, "department_id", pick=F.max)
+    return placed.select("department_id", "age", "population")
+
+
+def build_population(head_counts: DataFrame) -> DataFrame:
+    """People per department and age; repeated rows and sections add up."""
+    return head_counts.groupBy("department_id", "age").agg(F.sum("population").alias("population"))
 
 
 def place_centres(centres: DataFrame, departments: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people of each department by year of age, from the census alone."""
     rows = read_table(spark, data_dir, "census_rows")
     census = materialize(department_ages(rows, Territory.from_session(spark)))
-    return geography.build_population(census, geography.build_departments(census))
+    departments = geography.build_departments(census)
+    return geography.build_population(geography.place_census(census, departments))
 
 
 def build_centres(spark: SparkSession, data_dir: str) -> DataFrame:

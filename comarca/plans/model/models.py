@@ -1,10 +1,12 @@
 """The model as reports see it, whether derived from the registers or read from an export."""
 
-from functools import cached_property
-from typing import Protocol, Self
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from comarca.concurrency import computed_once, run_together
 from comarca.conventions import LEVEL_LABELS
 from comarca.operators.joins import lookup_join
 from comarca.plans.cleaning.census import department_ages
@@ -26,8 +28,8 @@ MODEL_SCHEMAS = {
 }
 
 
-class Model(Protocol):
-    """The eight tables, and two views of them that most reports start from."""
+class Model:
+    """The eight tables, and three views of them that spare reports a join or a shuffle."""
 
     provinces: DataFrame
     departments: DataFrame
@@ -41,17 +43,28 @@ class Model(Protocol):
     places: DataFrame
     """The departments with the name of their province, which is null if it is unknown."""
 
-    centre_sites: DataFrame
-    """The ``department_id`` and ``capacity`` of each centre; cheaper than numbering them."""
+    centre_facts: DataFrame
+    """Each centre's ``department_id``, ``capacity`` and list of ``emails``, without its id."""
 
+    head_counts: DataFrame
+    """Rows that add up to ``population``; a department and age may have several."""
 
-class DerivedModel:
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """The named tables, prepared side by side."""
+        return run_together(self.spark, (partial(getattr, self, name) for name in names))
+
+
+class DerivedModel(Model):
     """The model of a set of registers. Each table is planned when it is first asked for.
 
     The census and the geography feed several tables, so they are computed once and stored.
     """
 
     def __init__(self, registers: Registers):
+        super().__init__(registers.spark)
         self.registers = registers
 
     @classmethod
@@ -59,74 +72,84 @@ class DerivedModel:
         """The model of the raw tables in a data folder."""
         return cls(Registers.from_folder(spark, data_dir))
 
-    @cached_property
+    @computed_once
     def census(self) -> DataFrame:
         """The census's age rows, with their department's codes and folded name."""
         rows = self.registers.table("census_rows")
         return materialize(department_ages(rows, self.registers.territory))
 
-    @cached_property
+    @computed_once
     def department_keys(self) -> DataFrame:
         """The departments with their codes and ``match_name``."""
         return geography.build_departments(self.census, self.registers.table("extra_departments"))
 
-    @cached_property
+    @computed_once
     def places(self) -> DataFrame:
-        return materialize(self.department_keys.join(self.provinces, "province_id", "left"))
+        departments, provinces = self.tables("department_keys", "provinces")
+        return materialize(lookup_join(departments, provinces, ["province_id"]))
 
-    @cached_property
+    @computed_once
     def placed_centres(self) -> DataFrame:
         """The cleaned centre records with their ``province_id`` and ``department_id``."""
         return geography.place_centres(self.registers.centre_records, self.department_keys)
 
-    @cached_property
+    @computed_once
     def placed_schools(self) -> DataFrame:
         """The cleaned school rows with their ``department_id``."""
         return geography.place_schools(self.registers.schools, self.places)
 
-    @cached_property
-    def centre_sites(self) -> DataFrame:
-        return self.placed_centres.select("department_id", entities.capacity())
+    @computed_once
+    def centre_facts(self) -> DataFrame:
+        return entities.centre_facts(self.placed_centres)
+
+    @computed_once
+    def head_counts(self) -> DataFrame:
+        return geography.place_census(self.census, self.department_keys)
 
-    @cached_property
+    @computed_once
     def provinces(self) -> DataFrame:
-        return geography.build_provinces(self.registers.repaired_centres(["province_code", "province"]))
+        centres = self.registers.repaired_centres(["province_code", "province"])
+        return materialize(geography.build_provinces(centres))
 
-    @cached_property
+    @computed_once
     def departments(self) -> DataFrame:
         return self.department_keys.select("department_id", "department", "province_id")
 
-    @cached_property
+    @computed_once
     def population(self) -> DataFrame:
-        return geography.build_population(self.census, self.department_keys)
+        return geography.build_population(self.head_counts)
 
-    @cached_property
+    @computed_once
     def centres(self) -> DataFrame:
         placed = geography.place_centres(self.registers.centres, self.department_keys)
         return entities.build_centres(placed)
 
-    @cached_property
+    @computed_once
     def centre_emails(self) -> DataFrame:
         return entities.build_centre_emails(self.registers.centres)
 
-    @cached_property
+    @computed_once
     def schools(self) -> DataFrame:
         return entities.build_schools(self.placed_schools)
 
-    @cached_property
+    @computed_once
     def school_levels(self) -> DataFrame:
         return entities.build_school_levels(self.registers.table("school_rows"))
 
-    @cached_property
+    @computed_once
     def levels(self) -> DataFrame:
-        return range_dimension(self.school_levels.sparkSession, LEVEL_LABELS, "level")
+        return range_dimension(self.spark, LEVEL_LABELS, "level")
 
 
-class StoredModel:
+class StoredModel(Model):
     """The model that a run has written, one CSV folder per table."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark)
         for name, schema in MODEL_SCHEMAS.items():
             setattr(self, name, read_csv_output(spark, f"{folder}/{name}", schema))
         self.places = lookup_join(self.departments, self.provinces, ["province_id"])
-        self.centre_sites = self.centres.select("department_id", "capacity")
+        self.head_counts = self.population
+        # A centre's addresses all came from one cell, which bounds their list.
+        lists = self.centre_emails.groupBy("centre_id").agg(F.collect_list("email").alias("emails"))
+        self.centre_facts = self.centres.join(lists, "centre_id", "left")

@@ -1,11 +1,12 @@
 """Checks that the model is sound and accounts for every raw row."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.concurrency import run_together
 from comarca.functions.cells import is_set
 from comarca.operators.joins import lookup_join
 from comarca.plans.model.models import DerivedModel
@@ -18,16 +19,17 @@ def row_reconciliation(model: DerivedModel) -> DataFrame:
     reach it out again.
     """
     table = model.registers.table
+    centres, schools, population = model.tables("centre_facts", "schools", "population")
     rows, placed = F.count("*"), F.count("department_id")
     mainstream = F.count_if(is_set(F.col("mainstream")))
     by_match = {"modelled": placed, "unmatched": rows - placed}
     steps = [
-        ("centres", model.centre_sites, by_match),
+        ("centres", centres, by_match),
         ("schools", table("school_rows"), {"not_mainstream": rows - mainstream, "repeat": mainstream}),
-        ("schools", model.schools, {"repeat": -rows, **by_match}),
+        ("schools", schools, {"repeat": -rows, **by_match}),
         ("census", table("census_rows"), {"not_detail": rows}),
         ("census", model.census, {"not_detail": -rows, "merged": rows}),
-        ("census", model.population, {"merged": -rows, "modelled": rows}),
+        ("census", population, {"merged": -rows, "modelled": rows}),
     ]
     bookings = (
         step.agg(F.lit(source).alias("source"), *(n.alias(name) for name, n in booked.items()))
@@ -40,7 +42,8 @@ def row_reconciliation(model: DerivedModel) -> DataFrame:
 
 def key_violations(model: DerivedModel) -> DataFrame:
     """Each broken ``rule`` of the model's keys and references, with the id that breaks it."""
-    found = _school_violations(model), _department_violations(model), _centre_violations(model)
+    checks = _school_violations, _department_violations, _centre_violations
+    found = run_together(model.spark, (partial(check, model) for check in checks))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -53,7 +56,7 @@ def _school_violations(model: DerivedModel) -> DataFrame:
 
 def _department_violations(model: DerivedModel) -> DataFrame:
     natural_key = ["province_id", "match_name"]
-    ages = model.population.groupBy("department_id").agg(F.count("*").alias("ages"))
+    ages = model.head_counts.groupBy("department_id").agg(F.count("*").alias("ages"))
     namesakes = model.places.groupBy(*natural_key).count()
     departments = lookup_join(model.places, namesakes, natural_key).join(ages, "department_id", "left")
     rules = {

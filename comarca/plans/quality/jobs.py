@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comarca.plans.cleaning.census import details, label_rows
+from comarca.plans.cleaning.census import area_ages, label_rows
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.model.models import DerivedModel
 from comarca.plans.quality import census, duplicates, integrity, places, profile, shifted
@@ -48,8 +48,7 @@ def census_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each census area without repeated rows and sections, and show what those add."""
-    age_rows = details(label_rows(read_table(spark, data_dir, "census_rows")))
-    return census.population_without_repeats(age_rows)
+    return census.population_without_repeats(area_ages(read_table(spark, data_dir, "census_rows")))
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

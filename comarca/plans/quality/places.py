@@ -124,13 +124,13 @@ def source_code_conflicts(model: DerivedModel) -> DataFrame:
 
 def _lost_rows(model: DerivedModel) -> DataFrame:
     """Counts of the rows without a department; ``province_id`` is null if that is unknown too."""
-    provinces = materialize(model.provinces)
+    provinces, schools, centres = model.tables("provinces", "placed_schools", "placed_centres")
     lost = F.isnull("department_id")
-    schools = model.placed_schools.where(lost).groupBy("province", "department").count()
+    schools = schools.where(lost).groupBy("province", "department").count()
     schools = resolve_key(schools, provinces, ["province"], "province_id")
 
     claimed_id = F.col("province_id").alias("claimed_id")
-    centres = model.placed_centres.where(lost).groupBy("province", "department", claimed_id).count()
+    centres = centres.where(lost).groupBy("province", "department", claimed_id).count()
     centres = lookup_join(centres, provinces.select(claimed_id, "province_id"), ["claimed_id"])
     return schools.withColumn("register", F.lit("schools")).unionByName(
         centres.drop("claimed_id").withColumn("register", F.lit("centres"))

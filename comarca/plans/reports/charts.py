@@ -18,7 +18,8 @@ from comarca.storage import materialize
 
 def centres_per_province(model: Model, province_aliases: DataFrame) -> DataFrame:
     """The centres of each province name, zeros included, under its short label."""
-    counted = known_places(model).join(centre_counts(model), "department_id")
+    places, centres = model.tables("places", "centre_facts")
+    counted = known_places(places).join(centre_counts(centres), "department_id")
     zeros = model.provinces.select("province", F.lit(0).alias("centres"))
     totals = (
         counted.select("province", "centres")
@@ -45,10 +46,11 @@ def school_observations(model: Model, province_aliases: DataFrame, territory: Te
 
     The capital is left out: as a single department it has no distribution.
     """
+    places, schools = model.tables("places", "schools")
     counted = (
-        known_places(model)
+        known_places(places)
         .where(F.col("province") != territory.capital_province)
-        .join(school_counts(model), "department_id")
+        .join(school_counts(schools), "department_id")
     )
     return apply_aliases(counted, "province", province_aliases, "charts")
 

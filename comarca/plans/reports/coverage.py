@@ -13,30 +13,31 @@ from comarca.plans.model.models import Model
 PLACE = ("department_id", "province", "department")
 
 
-def known_places(model: Model) -> DataFrame:
+def known_places(places: DataFrame) -> DataFrame:
     """The departments that reports show: those whose province is known."""
-    return model.places.where(F.isnotnull("province")).select(*PLACE, "province_id")
+    return places.where(F.isnotnull("province")).select(*PLACE, "province_id")
 
 
-def school_counts(model: Model) -> DataFrame:
+def school_counts(schools: DataFrame) -> DataFrame:
     """``schools`` per department that has any."""
-    return count_by(model.schools, "department_id", "schools")
+    return count_by(schools, "department_id", "schools")
 
 
-def centre_counts(model: Model) -> DataFrame:
+def centre_counts(centres: DataFrame) -> DataFrame:
     """``centres`` per department that has any."""
-    return count_by(model.centre_sites, "department_id", "centres")
+    return count_by(centres, "department_id", "centres")
 
 
-def population_totals(model: Model) -> DataFrame:
+def population_totals(people: DataFrame) -> DataFrame:
     """``population`` per department that the census covers."""
-    return model.population.groupBy("department_id").agg(F.sum("population").alias("population"))
+    return people.groupBy("department_id").agg(F.sum("population").alias("population"))
 
 
 def department_totals(model: Model) -> DataFrame:
     """The schools, centres and people of each department, with its ``province_id``."""
-    totals = school_counts(model), centre_counts(model), population_totals(model)
-    return attach_totals(known_places(model), "department_id", *totals)
+    places, schools, centres, people = model.tables("places", "schools", "centre_facts", "head_counts")
+    totals = school_counts(schools), centre_counts(centres), population_totals(people)
+    return attach_totals(known_places(places), "department_id", *totals)
 
 
 def department_summary(model: Model) -> DataFrame:
@@ -50,34 +51,36 @@ def level_coverage(model: Model, stages: Sequence[Stage] = STAGES) -> DataFrame:
     An offering is a school and one of its levels, so a school with two levels of a stage counts
     twice.
     """
+    places, schools, levels, people = model.tables("places", "schools", "school_levels", "head_counts")
     bands = {stage.population_column: stage.ages for stage in stages}
-    pupils = model.population.groupBy("department_id").agg(*banded_sums("age", "population", bands))
-    populated = known_places(model).join(pupils, "department_id")
-    return attach_totals(populated, "department_id", _offerings(model, stages)).select(
+    pupils = people.groupBy("department_id").agg(*banded_sums("age", "population", bands))
+    populated = known_places(places).join(pupils, "department_id")
+    return attach_totals(populated, "department_id", _offerings(schools, levels, stages)).select(
         *PLACE, *(c for stage in stages for c in (stage.offerings_column, stage.population_column))
     )
 
 
 def large_centres(model: Model, threshold: int = 100) -> DataFrame:
     """The centres that hold more than ``threshold`` people, per pair of place names."""
-    counts = model.centre_sites.groupBy("department_id").agg(
+    places, centres = model.tables("places", "centre_facts")
+    counts = centres.groupBy("department_id").agg(
         F.count_if(F.col("capacity") > threshold).alias("large_centres")
     )
     return (
-        attach_totals(model.places, "department_id", counts)
+        attach_totals(places, "department_id", counts)
         .groupBy("province", "department")
         .agg(F.sum("large_centres").alias("large_centres"))
     )
 
 
-def _offerings(model: Model, stages: Sequence[Stage]) -> DataFrame:
+def _offerings(schools: DataFrame, school_levels: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     # Both sides are reduced first, so an id that very many rows share joins once per department.
-    per_school = model.school_levels.groupBy("school_id").agg(
+    per_school = school_levels.groupBy("school_id").agg(
         *(F.count_if(F.col("level_id").isin(*s.levels)).alias(s.offerings_column) for s in stages)
     )
     names = [stage.offerings_column for stage in stages]
     return (
-        model.schools.groupBy("school_id", "department_id")
+        schools.groupBy("school_id", "department_id")
         .count()
         .join(per_school, "school_id")
         .groupBy("department_id")

@@ -56,8 +56,7 @@ class Attempt:
     def write_model(self, registers: Registers) -> None:
         """Write the eight model tables, all with one numbering of centres and departments."""
         model = DerivedModel(registers)
-        tables = {name: getattr(model, name) for name in self._unfinished(MODEL_SCHEMAS)}
-        run_together(self.spark, (partial(self._write, *table) for table in tables.items()))
+        self._write_all({name: partial(getattr, model, name) for name in MODEL_SCHEMAS})
 
     def write_reports(self, *names: str) -> None:
         """Write the named reports, or all four, from the stored model."""
@@ -105,17 +104,12 @@ class Attempt:
     def _stored_model(self) -> StoredModel:
         return StoredModel(self.spark, self.out_dir)
 
-    def _unfinished(self, outputs: Mapping[str, object]) -> list[str]:
-        finished = self.ledger.finished()
-        return [name for name in outputs if name not in finished]
-
     def _write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-        def build_and_write(name: str) -> None:
-            self._write(name, builders[name]())
-
-        run_together(self.spark, (partial(build_and_write, n) for n in self._unfinished(builders)))
+        unfinished = builders.keys() - self.ledger.finished().keys()
+        run_together(self.spark, (partial(self._write, name, builders[name]) for name in unfinished))
 
-    def _write(self, name: str, rows: DataFrame) -> None:
+    def _write(self, name: str, build: Callable[[], DataFrame]) -> None:
+        rows = build()
         if name in READING_ORDERS:
             rows = in_reading_order(rows, name)
         sink_csv(rows, f"{self.out_dir}/{name}")

@@ -40,7 +40,7 @@ def decode_csv_files(
         records.withColumn("header", header)
         .withColumns({"positions": positions, "width": F.size("header")})
         .select("*", F.posexplode_outer("records").alias("row_no", "record"))
-        .where(~F.col("row_no").eqNullSafe(0))
+        .where((F.col("row_no") > 0) | F.isnotnull("reason"))
     )
     cells = F.transform(
         _split_cells(F.col("record")), lambda cell: F.when(~cell.isin(*null_tokens), cell)

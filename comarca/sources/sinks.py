@@ -18,9 +18,10 @@ def sink_csv(df: DataFrame, path: str) -> None:
     through the text writer, as the CSV writer would turn line breaks inside values into CRLF too.
     """
     header = ",".join(map(_header_field, df.columns)) + _LINE_END
-    line = F.concat_ws(",", *(_field(df[index]) for index in range(len(df.columns))))
+    values = df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
+    line = F.concat_ws(",", *(_field(values[name]) for name in values.columns))
     # The explode keeps Spark from evaluating the next step of a literal table before splitting it.
-    records = df.select(F.explode(F.array(line)).alias("line"))
+    records = values.select(F.explode(F.array(line)).alias("line"))
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=_LINE_END)

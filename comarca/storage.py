@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_SCRATCH_NAME = f"comarca-scratch-{uuid.uuid4().hex}"
+_scratch_roots: set[str] = set()
+_scratch_lock = Lock()
+
 
 class Folder:
     """A folder on any file system that the cluster's Hadoop configuration knows."""
@@ -95,11 +99,9 @@ def materialize_batches(df: DataFrame, batch: Column) -> list[DataFrame]:
 
 
 def _scratch_path(spark: SparkSession) -> str:
-    return f"{_scratch_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
-
-
-@cache
-def _scratch_folder(shared: str) -> str:
-    path = f"{shared}/comarca-scratch-{uuid.uuid4().hex}"
-    Folder(SparkSession.active(), path).create_as_temporary()
-    return path
+    root = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    with _scratch_lock:
+        if root not in _scratch_roots:
+            Folder(spark, root).create_as_temporary()
+            _scratch_roots.add(root)
+    return f"{root}/{uuid.uuid4().hex}"

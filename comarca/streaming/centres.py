@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.functions.emails import email_provider, extract_emails
+from comarca.plans.model.entities import centre_facts
 from comarca.plans.model.geography import place_centres
 from comarca.plans.model.models import DerivedModel
-from comarca.plans.reports.providers import leading_providers
+from comarca.plans.reports.providers import leading_providers, provider_scores
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import materialize
 from comarca.streaming.feeds import LiveTable, feed_table
@@ -19,14 +19,7 @@ def top_email_providers(centre_rows: DataFrame, model: DerivedModel, out_dir: st
     table = VersionedTable(centre_rows.sparkSession, path, schema, ["department_id"])
 
     centres = model.registers.replacing(centre_rows=centre_rows).centre_records
-    providers = F.array_distinct(F.transform(extract_emails(F.col("email_text")), email_provider))
-    scores = (
-        place_centres(centres, model.department_keys)
-        .select("department_id", F.explode(providers).alias("provider"))
-        .dropna()
-        .groupBy("department_id", "provider")
-        .agg(F.count("*").alias("centres"))
-    )
+    scores = provider_scores(centre_facts(place_centres(centres, model.department_keys)))
 
     def new_leaders(risen: DataFrame, _: int) -> DataFrame:
         # Scores only grow, so a leader either led before or has just risen.

@@ -5,6 +5,7 @@ All names, addresses and damaged values here are made up for the tests.
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 
 from comarca.conventions import LEVEL_FLAGS
 from comarca.sources.schemas import CENSUS_CELLS, CENTRE_HEADERS, SCHOOL_HEADERS
@@ -136,9 +137,22 @@ def awkward_rows(seed: int, areas: list[tuple] = AREAS) -> dict[str, list[dict]]
 
 
 def awkward_delivery(seed: int = 1) -> dict[str, list[dict]]:
-    """The raw rows from which the delivered files of :func:`awkward_tables` are made."""
+    """The raw rows that the readable delivered files of :func:`awkward_tables` hold."""
     new_areas = [("AREA # 06001", "Otro"), ("AREA # 06050", "Zeta"), ("AREA # 06050", "Beta")]
-    return awkward_rows(seed + 1000, [*AREAS[:8], *new_areas, ("AREA # 17050", None)])
+    rows = awkward_rows(seed + 1000, [*AREAS[:8], *new_areas, ("AREA # 17050", None)])
+    return {
+        "centre_rows": [
+            {**{cell: value or None for cell, value in row.items()}, "row_no": row_no}
+            for _, in_file in groupby(rows["centre_rows"], lambda row: row["source_file"])
+            for row_no, row in enumerate(in_file, 1)
+        ],
+        "school_rows": rows["school_rows"],
+        "census_rows": [
+            {**row, "source_file": f"census-{row['source_file']}"}
+            for row in rows["census_rows"]
+            if any(row[cell] is not None for cell in CENSUS_CELLS)
+        ],
+    }
 
 
 def _pick(rng: random.Random, values: list, missing: float = 0.12) -> str | None:
@@ -276,11 +290,11 @@ def _delivered_files(delivery: dict[str, list[dict]]) -> dict[str, list[dict]]:
     }
     centre_files["latin1.dat"] = "Nombre\nPeña\n".encode("latin-1")
     for kind in ("schools", "census"):
-        workbooks[kind, "cut.dat"] = workbooks[kind, "b.dat"][:300]
+        workbooks[kind, f"{kind}-cut.dat"] = workbooks["schools", "b.dat"][:300]
     return {
         "centre_files": [{"file_name": name, "content": data} for name, data in centre_files.items()],
         "workbook_files": [
-            {"file_name": f"{kind}-{name}", "file_kind": kind, "content": data}
+            {"file_name": name, "file_kind": kind, "content": data}
             for (kind, name), data in workbooks.items()
         ],
     }
