@@ -57,8 +57,8 @@ def as_rounded_integer(cell: Column) -> Column:
 
 def is_set(flag: Column) -> Column:
     """Whether a flag cell holds the integer 1; never null."""
-    # Most flags are blank, and the first test spares those the pattern.
-    return (flag.contains("1") & flag.rlike(_ONE)).eqNullSafe(True)
+    # Nearly all flags have one character or none, which spares them the pattern.
+    return F.when(F.octet_length(flag) > 1, flag.rlike(_ONE)).otherwise(flag.eqNullSafe("1"))
 
 
 def _whole_part(number: Column) -> Column:

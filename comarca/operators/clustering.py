@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from comarca.functions.literals import array_literal
 from comarca.operators.ordering import surrogate_key
 
 _FIXED_POINT = 2**60
@@ -95,7 +96,7 @@ def _means(clusters: Sequence[Row]) -> Means:
 
 
 def _with_means(points: DataFrame, means: Means) -> DataFrame:
-    return points.withColumn("means", F.from_json(F.lit(str(means)), "array<array<double>>"))
+    return points.withColumn("means", array_literal(means, "array<array<double>>"))
 
 
 def _squared_distance(width: int, cluster: str) -> Column:

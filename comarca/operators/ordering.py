@@ -1,7 +1,8 @@
 """Numbering, running totals and ranks that do not funnel a table through one task.
 
 A sort cuts the rows into slices, one per partition. Each slice is worked on by itself, and a
-summary with one row per slice carries the totals across.
+summary with one row per slice carries the totals across. The sorted rows are stored first, as the
+borders of the slices come from a sample and every later reader must see the same ones.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comarca.storage import checkpoint
+from comarca.functions.literals import array_literal
+from comarca.functions.ratios import floor_divide
+from comarca.storage import checkpoint, materialize
 
 # Rows of one source file are handled in blocks of this many row numbers.
 FILE_BLOCK_ROWS = 65_536
+BLOCK_KEY = ["source_file", "_block"]
 
 # monotonically_increasing_id() holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
@@ -24,17 +28,21 @@ SortKeys = Sequence[str | Column]
 def surrogate_key(df: DataFrame, order: SortKeys, name: str, start: int = 1) -> DataFrame:
     """Number the rows without gaps in the given order, in a new first column.
 
-    The rows also come out in that order, so files written from the result are sorted.
+    The result is a stored table with a measured size, which suits one that others will join.
     """
-    sliced, slices = _sort_into_slices(df, order)
-    index = F.col("_sequence").bitwiseAND((1 << _INDEX_BITS) - 1)
-    key = _total_before_slice(sliced, slices, F.count("*")) + index + start
-    return sliced.select(key.alias(name), *df.columns)
+    sliced = materialize(_sort_into_slices(df, order))
+    return _number(sliced, len(sliced.inputFiles()) > 1, name, start)
 
 
-def file_block() -> Column:
-    """The block of its source file to which a raw row belongs."""
-    return F.call_function("div", F.col("row_no"), F.lit(FILE_BLOCK_ROWS))
+def sort_and_number(df: DataFrame, order: SortKeys, name: str, start: int = 1) -> DataFrame:
+    """Like :func:`surrogate_key`, but the rows also come out, and are written, in that order."""
+    sliced = checkpoint(_sort_into_slices(df, order))
+    return _number(sliced, _is_split(sliced), name, start)
+
+
+def with_file_block(df: DataFrame) -> DataFrame:
+    """Add the ``_block`` of its source file to which each raw row belongs."""
+    return df.withColumn("_block", floor_divide(F.col("row_no"), F.lit(FILE_BLOCK_ROWS)))
 
 
 def row_ordinal(df: DataFrame, name: str, source: DataFrame | None = None) -> DataFrame:
@@ -43,16 +51,16 @@ def row_ordinal(df: DataFrame, name: str, source: DataFrame | None = None) -> Da
     Only the row counts of the blocks are sorted globally, never the rows themselves. They are
     taken from ``source``, if a table with the same rows is cheaper to scan than ``df``.
     """
-    block = ["source_file", "_block"]
-    counted = (df if source is None else source).withColumn("_block", file_block())
-    sizes, slices = _sort_into_slices(counted.groupBy(*block).count(), block)
-    in_slice = F.sum("count").over(Window.partitionBy("_slice").orderBy("_sequence"))
-    offset = _total_before_slice(sizes, slices, F.sum("count")) + in_slice - F.col("count")
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("row_no"))
+    counts = with_file_block(df if source is None else source).groupBy(*BLOCK_KEY).count()
+    sizes = checkpoint(_sort_into_slices(counts, BLOCK_KEY))
+    offset = F.sum("count").over(Window.partitionBy("_slice").orderBy("_sequence")) - F.col("count")
+    if _is_split(sizes):
+        offset += _total_before_slice(sizes, F.sum("count"))
+    in_block = F.row_number().over(Window.partitionBy(*BLOCK_KEY).orderBy("row_no"))
     return (
-        df.withColumn("_block", file_block())
+        with_file_block(df)
         .withColumn("_in_block", in_block)
-        .join(sizes.select(*block, offset.alias("_offset")), block, "left")
+        .join(sizes.select(*BLOCK_KEY, offset.alias("_offset")), BLOCK_KEY, "left")
         .select((F.col("_offset") + F.col("_in_block") - 1).alias(name), *df.columns)
     )
 
@@ -64,11 +72,11 @@ def running_totals(
 
     A group may be of any size. Amounts must not be null.
     """
-    sliced, slices = _sort_into_slices(df, [*within, *order])
+    sliced = checkpoint(_sort_into_slices(df, [*within, *order]))
     part = Window.partitionBy("_slice", *within)
     totals = _before_and_total(amounts, part, "_sequence")
     local = sliced.withColumns({**totals, "_part": F.min("_sequence").over(part)})
-    if slices <= 1:
+    if not _is_split(sliced):
         return local.select(*df.columns, *totals)
 
     # At most two groups of a slice reach into other slices, which bounds the broadcast.
@@ -96,19 +104,27 @@ def top_per_group_with_ties(
     return ranked.where(F.col("rank") <= places)
 
 
-def _sort_into_slices(df: DataFrame, order: SortKeys) -> tuple[DataFrame, int]:
-    # The checkpoint fixes the sampled slice borders, so every later reader sees the same ones.
-    sliced = checkpoint(df.orderBy(*order).withColumn("_sequence", F.monotonically_increasing_id()))
-    slices = sliced.rdd.getNumPartitions()
-    return sliced.withColumn("_slice", F.shiftright("_sequence", _INDEX_BITS).cast("int")), slices
+def _sort_into_slices(df: DataFrame, order: SortKeys) -> DataFrame:
+    position = {"_slice": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()}
+    return df.orderBy(*order).withColumns(position)
+
+
+def _is_split(checkpointed: DataFrame) -> bool:
+    return checkpointed.rdd.getNumPartitions() > 1
+
+
+def _number(sliced: DataFrame, is_split: bool, name: str, start: int) -> DataFrame:
+    number = F.col("_sequence").bitwiseAND((1 << _INDEX_BITS) - 1) + start
+    if is_split:
+        number += _total_before_slice(sliced, F.count("*"))
+    return sliced.select(number.alias(name), "*").drop("_slice", "_sequence")
 
 
-def _total_before_slice(sliced: DataFrame, slices: int, total: Column) -> Column:
-    if slices <= 1:
-        return F.lit(0)
+def _total_before_slice(sliced: DataFrame, total: Column) -> Column:
+    """The aggregate's sum over all earlier slices, from one collected number per slice."""
     totals = dict(sliced.groupBy("_slice").agg(total).collect())
-    before = accumulate((totals.get(index, 0) for index in range(slices - 1)), initial=0)
-    return F.from_json(F.lit(str(list(before))), "array<bigint>")[F.col("_slice")]
+    earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    return array_literal(list(accumulate(earlier, initial=0)), "array<bigint>")[F.col("_slice")]
 
 
 def _before_and_total(amounts: Sequence[str], group: Window, order: str) -> dict[str, Column]:
@@ -131,6 +147,6 @@ def _sums_in_other_slices(
     return parts.select(
         "_part",
         F.count("*").over(group).alias("_parts"),
-        *(totals[f"{amount}_before"].alias(f"_{amount}_before") for amount in amounts),
-        *((totals[f"{amount}_total"] - F.col(amount)).alias(f"_{amount}_total") for amount in amounts),
+        *(totals[f"{name}_before"].alias(f"_{name}_before") for name in amounts),
+        *((totals[f"{name}_total"] - F.col(name)).alias(f"_{name}_total") for name in amounts),
     ).where(F.col("_parts") > 1)

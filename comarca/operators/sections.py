@@ -1,11 +1,13 @@
 """Reports in which a header row owns the rows below it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comarca.operators.ordering import file_block
+from comarca.operators.ordering import BLOCK_KEY, with_file_block
 
 
 def fill_down(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -14,29 +16,34 @@ def fill_down(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Fill a header as one struct, so that its empty cells do not inherit the previous header's.
     A file is filled block by block, so one huge file is as parallel as many small ones.
     """
-    block = ["source_file", "_block"]
-    blocked = df.withColumn("_block", file_block())
-
-    last_in_block = blocked.groupBy(*block).agg(
-        *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col("row_no"))).alias(c) for c in columns)
-    )
-    earlier_blocks = (
-        Window.partitionBy("source_file")
-        .orderBy("_block")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = last_in_block.select(
-        *block, *(F.last(c, True).over(earlier_blocks).alias(f"_carried_{c}") for c in columns)
-    )
-
-    rows_above = (
-        Window.partitionBy(*block)
-        .orderBy("row_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    blocked = with_file_block(df)
+    rows_above = _so_far(Window.partitionBy(*BLOCK_KEY).orderBy("row_no"))
     return (
         blocked.withColumns({c: F.last(c, True).over(rows_above) for c in columns})
-        .join(carried, block, "left")
+        .join(_carried_into_blocks(blocked, columns), BLOCK_KEY, "left")
         .withColumns({c: F.coalesce(c, f"_carried_{c}") for c in columns})
         .select(*df.columns)
     )
+
+
+def _carried_into_blocks(blocked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per block, with the values that the file's earlier blocks leave to it."""
+    last_values = (F.max_by(c, F.when(F.isnotnull(c), F.col("row_no"))).alias(c) for c in columns)
+    ends = (
+        blocked.where(reduce(or_, map(F.isnotnull, columns)))
+        .groupBy(*BLOCK_KEY)
+        .agg(F.lit(True).alias("_is_end"), *last_values)
+    )
+    starts = blocked.select(*BLOCK_KEY, F.lit(False).alias("_is_end")).distinct()
+    earlier = _so_far(Window.partitionBy("source_file").orderBy("_block", "_is_end"))
+    carried = {f"_carried_{c}": F.last(c, True).over(earlier) for c in columns}
+    return (
+        starts.unionByName(ends, allowMissingColumns=True)
+        .withColumns(carried)
+        .where(~F.col("_is_end"))
+        .select(*BLOCK_KEY, *carried)
+    )
+
+
+def _so_far(window: Window) -> Window:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,4 +1,8 @@
-"""Flattening the census, a report with one section of age rows per area."""
+"""Flattening the census, a report with one section of age rows per area.
+
+A *heading* is a list of columns that are computed from a section's header row and then given to
+every row of the section.
+"""
 
 from collections.abc import Sequence
 
@@ -10,7 +14,9 @@ from comarca.functions.cells import as_integer
 from comarca.functions.text import collapse_prefix, fold_accents
 from comarca.operators.aggregates import merge_subunits
 from comarca.operators.sections import fill_down
-from comarca.sources.schemas import CENSUS_CELLS
+from comarca.sources.schemas import CENSUS_CELLS, ROW_ID
+from comarca.sources.sinks import quarantine
+from comarca.storage import materialize
 
 # What the age column holds in the rows that structure the report.
 AREA_MARKER = "AREA #"
@@ -21,25 +27,42 @@ COLUMN_HEADER_MARKER = "Edad"
 PLACE_COLUMNS = ("province_code", "department_code", "department")
 
 
+def flatten(rows: DataFrame, territory: Territory, quarantine_dir: str) -> DataFrame:
+    """Rows of place, ``age`` and ``population``, with the capital's wards added up per age.
+
+    Rows that look like age rows but cannot be read are quarantined.
+    """
+    unreadable = (F.col("role") == "other") & F.isnotnull("unread")
+    reason = F.when(F.col("years") >= 0, "population is no count").otherwise("age is no year of age")
+    checked = label_rows(rows, _place_heading(territory)).select(
+        *PLACE_COLUMNS, *_figures(), "role", "unread", F.when(unreadable, reason).alias("reason")
+    )
+    readable = quarantine(materialize(checked), quarantine_dir, ["unread.*"])
+    details = readable.where(F.col("role") == "detail").drop("role", "unread")
+    in_capital = F.col("province_code") == territory.capital_province_code
+    return merge_subunits(details, in_capital, ["population"])
+
+
+def department_ages(rows: DataFrame, territory: Territory) -> DataFrame:
+    """The age rows of a raw census under their department; the wards are not yet added up."""
+    return _age_rows(rows, _place_heading(territory))
+
+
+def area_ages(rows: DataFrame) -> DataFrame:
+    """The age rows of a raw census under their ``area`` as it is written, wards apart."""
+    return _age_rows(rows, [F.col("age").alias("area")])
+
+
 def label_rows(rows: DataFrame, heading: Sequence[Column] = ()) -> DataFrame:
     """Add each raw row's ``role``, and its age and population cells as ``years`` and ``people``.
 
-    Each row also gets the ``heading`` of its section: columns that are computed from the header
-    row, by default those of :func:`raw_heading`.
+    The heading is, by default, the header's ``header_row_no``, ``area`` and ``area_name``. A row
+    with a share but without readable figures has its raw form once more in ``unread``.
     """
-    age, role = F.col("age"), F.col("role")
-    is_header = age.contains(AREA_MARKER)
-    parsed = rows.withColumns(
-        {
-            "years": as_integer(age),
-            "people": as_integer(F.col("population")),
-            "heading": F.when(is_header, F.struct(*(heading or raw_heading()))),
-            "in_summary": F.when(age == SUMMARY_MARKER, True),
-        }
-    )
+    age, role, has_figures = F.col("age"), F.col("role"), F.col("has_figures")
     by_cells = (
-        F.when(F.isnotnull("pct") & (F.col("years") >= 0) & (F.col("people") >= 0), "detail")
-        .when(is_header, "header")
+        F.when(has_figures, "detail")
+        .when(age.contains(AREA_MARKER), "header")
         .when(age == TOTAL_MARKER, "total")
         .when(age == COLUMN_HEADER_MARKER, "column_header")
         .when(F.coalesce(*CENSUS_CELLS).isNull(), "blank")
@@ -50,21 +73,49 @@ def label_rows(rows: DataFrame, heading: Sequence[Column] = ()) -> DataFrame:
         .when(F.isnull("heading") & (role != "blank"), "preamble")
         .otherwise(role)
     )
+    unread = F.when(F.isnotnull("pct") & ~has_figures, F.struct(*ROW_ID, *CENSUS_CELLS))
+    parsed = _read_figures(rows).withColumns({"role": by_cells, "unread": unread})
     owner = F.when(F.isnull("in_summary"), F.col("heading"))
     return (
-        fill_down(parsed.withColumn("role", by_cells), ["heading", "in_summary"])
+        _into_sections(parsed, heading or _raw_heading())
         .withColumns({"role": by_position, "heading": owner})
-        .select(*rows.columns, "role", "years", "people", "heading.*")
+        .select(*rows.columns, "role", "years", "people", "unread", "heading.*")
     )
 
 
-def raw_heading() -> list[Column]:
-    """A header row's number and cells: ``header_row_no``, ``area`` and ``area_name``."""
+def _age_rows(rows: DataFrame, heading: Sequence[Column]) -> DataFrame:
+    return (
+        _into_sections(_read_figures(rows), heading)
+        .where(F.col("has_figures") & F.isnotnull("heading") & F.isnull("in_summary"))
+        .select("heading.*", *_figures())
+    )
+
+
+def _read_figures(rows: DataFrame) -> DataFrame:
+    figures = {"years": as_integer(F.col("age")), "people": as_integer(F.col("population"))}
+    complete = F.isnotnull("pct") & (F.col("years") >= 0) & (F.col("people") >= 0)
+    return rows.withColumns(figures).withColumn("has_figures", complete.eqNullSafe(True))
+
+
+def _figures() -> list[Column]:
+    return [F.col("years").alias("age"), F.col("people").alias("population")]
+
+
+def _into_sections(rows: DataFrame, heading: Sequence[Column]) -> DataFrame:
+    """Add the latest ``heading``, and ``in_summary``, which is null until the summary begins."""
+    marks = {
+        "heading": F.when(F.col("age").contains(AREA_MARKER), F.struct(*heading)),
+        "in_summary": F.when(F.col("age") == SUMMARY_MARKER, True),
+    }
+    return fill_down(rows.withColumns(marks), list(marks))
+
+
+def _raw_heading() -> list[Column]:
     names = {"row_no": "header_row_no", "age": "area", "population": "area_name"}
     return [F.col(cell).alias(name) for cell, name in names.items()]
 
 
-def place_heading(territory: Territory) -> list[Column]:
+def _place_heading(territory: Territory) -> list[Column]:
     """A header row's codes and folded name. The wards all get those of the capital."""
     # An area reads "AREA # ", two digits for the province, and the rest for the department.
     province_code = F.substring("age", 8, 2)
@@ -76,34 +127,3 @@ def place_heading(territory: Territory) -> list[Column]:
         F.when(in_capital, territory.capital_department).otherwise(fold_accents(name)),
     )
     return [value.alias(column) for column, value in zip(PLACE_COLUMNS, values)]
-
-
-def unreadable_row_reason() -> Column:
-    """Why a labelled row that looks like an age row is none; null for all other rows."""
-    return F.when(
-        (F.col("role") == "other") & F.isnotnull("pct"),
-        F.when(F.col("years") >= 0, "population is no count").otherwise("age is no year of age"),
-    )
-
-
-def age_rows(labelled: DataFrame, heading: Sequence[str]) -> DataFrame:
-    """The ``age`` and ``population`` of the detail rows, with these columns of their heading."""
-    return labelled.where(F.col("role") == "detail").select(
-        *heading, F.col("years").alias("age"), F.col("people").alias("population")
-    )
-
-
-def area_ages(rows: DataFrame) -> DataFrame:
-    """The age rows of a raw census under their ``area`` as it is written, wards apart."""
-    return age_rows(label_rows(rows, [F.col("age").alias("area")]), ["area"])
-
-
-def department_ages(rows: DataFrame, territory: Territory) -> DataFrame:
-    """The age rows of a raw census under their department; the wards are not yet added up."""
-    return age_rows(label_rows(rows, place_heading(territory)), PLACE_COLUMNS)
-
-
-def merge_wards(placed: DataFrame, territory: Territory) -> DataFrame:
-    """Add up the capital's wards into one row per age."""
-    in_capital = F.col("province_code") == territory.capital_province_code
-    return merge_subunits(placed, in_capital, ["population"])

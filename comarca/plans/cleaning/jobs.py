@@ -6,9 +6,8 @@ from comarca.conventions import Territory
 from comarca.plans.cleaning import census, centres, schools
 from comarca.plans.cleaning.registers import Registers
 from comarca.sources.schemas import ROW_ID
-from comarca.sources.sinks import quarantine
 from comarca.sources.tables import read_table
-from comarca.storage import materialize, output_folder
+from comarca.storage import output_folder
 
 
 def clean_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +54,5 @@ def flatten_census(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Age rows that cannot be read go to ``quarantine/census_rows`` in the output folder.
     """
     out_dir = output_folder(spark, out_dir, "flatten_census")
-    territory = Territory.from_session(spark)
     rows = read_table(spark, data_dir, "census_rows")
-    checked = census.label_rows(rows, census.place_heading(territory)).withColumn(
-        "reason", census.unreadable_row_reason()
-    )
-    readable = quarantine(materialize(checked), f"{out_dir}/quarantine/census_rows", rows.columns)
-    return census.merge_wards(census.age_rows(readable, census.PLACE_COLUMNS), territory)
+    return census.flatten(rows, Territory.from_session(spark), f"{out_dir}/quarantine/census_rows")

@@ -40,7 +40,7 @@ def impute_capacity(centre_rows: DataFrame) -> DataFrame:
             *ROW_ID,
             F.when(capacity >= 1, capacity).alias("known_capacity"),
             _held_out(),
-            leading_words(_folded("centre_name"), 1).alias("kind"),
+            _folded_words("centre_name", 1).alias("kind"),
             mark_missing(F.col("province")).alias("province"),
         )
     )
@@ -71,13 +71,13 @@ def predict_lowest_level(school_rows: DataFrame) -> DataFrame:
     lowest = F.coalesce(*(F.when(is_set(F.col(flag)), n) for flag, n in LEVEL_FLAGS.items()))
     schools = materialize(
         mainstream_rows(school_rows)
-        .withColumn("name", _folded("school_name"))
+        .withColumn("first_words", _folded_words("school_name", 2))
         .select(
             *ROW_ID,
             lowest.cast("bigint").alias("known_level"),
             _held_out(),
-            leading_words(F.col("name"), 1).alias("first_word"),
-            leading_words(F.col("name"), 2).alias("first_words"),
+            F.substring_index("first_words", " ", 1).alias("first_word"),
+            "first_words",
             *(mark_missing(F.col(cell)).alias(cell) for cell in ("sector", "setting")),
         )
     )
@@ -105,5 +105,5 @@ def _held_out() -> Column:
     return (F.col("row_no") % HOLD_OUT_EVERY == 0).alias("held_out")
 
 
-def _folded(cell: str) -> Column:
-    return fold_accents(mark_missing(F.col(cell)))
+def _folded_words(cell: str, count: int) -> Column:
+    return fold_accents(leading_words(mark_missing(F.col(cell)), count))

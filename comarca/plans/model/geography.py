@@ -1,12 +1,14 @@
 """The shared geography, and how each source's place names lead to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.conventions import NO_DATA
+from comarca.conventions import NO_DATA, Stage
 from comarca.functions.cells import as_integer
 from comarca.functions.text import title_case
-from comarca.operators.aggregates import most_frequent
+from comarca.operators.aggregates import banded_sums, most_frequent
 from comarca.operators.joins import resolve_key
 from comarca.operators.ordering import surrogate_key
 
@@ -29,39 +31,53 @@ def build_provinces(centres: DataFrame) -> DataFrame:
     )
 
 
-def build_departments(census: DataFrame, extras: DataFrame | None = None) -> DataFrame:
-    """Number the census areas by name, followed by the hand-listed departments that it lacks."""
-    match_name = F.col("department").alias("match_name")
-    areas = census.select(*AREA_KEY, match_name).distinct()
+def count_heads(ages: DataFrame, keys: Sequence[str], stages: Sequence[Stage]) -> DataFrame:
+    """Per key, the whole ``population`` and that of each stage's ages."""
+    bands = banded_sums("age", "population", {s.population_column: s.ages for s in stages})
+    return ages.groupBy(*keys).agg(F.sum("population").alias("population"), *bands)
+
+
+def build_departments(areas: DataFrame, extras: DataFrame | None = None) -> DataFrame:
+    """Number the census areas by name, followed by the hand-listed departments that it lacks.
+
+    ``areas`` has one row for each pair of codes and ``department`` name.
+    """
     if extras is None:
         return number_departments(areas)
-    listed = extras.select("extra_id", "province_code", match_name)
-    return number_departments(
-        areas.unionByName(listed, allowMissingColumns=True), F.asc_nulls_first("extra_id")
-    )
+    listed = areas.unionByName(extras, allowMissingColumns=True)
+    return number_departments(listed, F.asc_nulls_first("extra_id")).drop("extra_id")
 
 
 def number_departments(areas: DataFrame, *first_by: Column, first_id: int = 1) -> DataFrame:
-    """Give areas their id, display name and province id.
+    """Give areas their ``department_id``, ``province_id`` and a display name.
 
-    They keep their codes and ``match_name``, the folded name on which the registers are matched.
+    The folded name, on which the registers are matched, stays as ``match_name``.
     """
-    order = [*first_by, F.asc_nulls_last("match_name"), *AREA_KEY]
-    named = areas.select("*", title_case(F.col("match_name")).alias("department"), province_id())
-    return surrogate_key(named, order, "department_id", first_id).select(
-        "department_id", "department", "province_id", "match_name", *AREA_KEY
+    name = F.col("department")
+    named = areas.withColumns(
+        {"department": title_case(name), "match_name": name, "province_id": province_id()}
     )
+    order = [*first_by, F.asc_nulls_last("match_name"), *AREA_KEY]
+    return surrogate_key(named, order, "department_id", first_id)
+
 
+def build_population(ages: DataFrame, departments: DataFrame) -> DataFrame:
+    """People per department and age; repeated rows and sections add up.
 
-def place_census(census: DataFrame, departments: DataFrame) -> DataFrame:
-    """Swap the age rows' area for ``department_id``. An area with several names has its last id."""
-    placed = resolve_key(census, departments, AREA_KEY, "department_id", pick=F.max)
-    return placed.select("department_id", "age", "population")
+    An area that came under several names has several ids, and its people go to the last.
+    """
+    placed = resolve_key(ages, departments, AREA_KEY, "department_id", pick=F.max)
+    return placed.groupBy("department_id", "age").agg(F.sum("population").alias("population"))
 
 
-def build_population(head_counts: DataFrame) -> DataFrame:
-    """People per department and age; repeated rows and sections add up."""
-    return head_counts.groupBy("department_id", "age").agg(F.sum("population").alias("population"))
+def merge_renamed_areas(departments: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Each census area's ``amounts`` under its last id, as in :func:`build_population`."""
+    return (
+        departments.where(F.isnotnull("department_code"))
+        .groupBy(*AREA_KEY)
+        .agg(F.max("department_id").alias("department_id"), *(F.sum(a).alias(a) for a in amounts))
+        .drop(*AREA_KEY)
+    )
 
 
 def place_centres(centres: DataFrame, departments: DataFrame) -> DataFrame:

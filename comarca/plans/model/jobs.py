@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comarca.conventions import Territory
 from comarca.operators.joins import lookup_join
 from comarca.operators.ordering import surrogate_key
-from comarca.plans.cleaning.census import department_ages
+from comarca.plans.cleaning.census import PLACE_COLUMNS, department_ages
 from comarca.plans.model import geography
 from comarca.plans.model.models import DerivedModel
 from comarca.sources.sinks import sink_csv
@@ -26,9 +26,9 @@ def build_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people of each department by year of age, from the census alone."""
     rows = read_table(spark, data_dir, "census_rows")
-    census = materialize(department_ages(rows, Territory.from_session(spark)))
-    departments = geography.build_departments(census)
-    return geography.build_population(geography.place_census(census, departments))
+    ages = materialize(department_ages(rows, Territory.from_session(spark)))
+    departments = geography.build_departments(ages.select(*PLACE_COLUMNS).distinct())
+    return geography.build_population(ages, departments)
 
 
 def build_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The model as reports see it, whether derived from the registers or read from an export."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import Self
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.concurrency import computed_once, run_together
-from comarca.conventions import LEVEL_LABELS
+from comarca.conventions import LEVEL_LABELS, STAGES, Stage
 from comarca.operators.joins import lookup_join
-from comarca.plans.cleaning.census import department_ages
+from comarca.plans.cleaning.census import PLACE_COLUMNS, department_ages
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.model import entities, geography
 from comarca.sources.sinks import read_csv_output
@@ -47,10 +48,11 @@ class Model:
     """Each centre's ``department_id``, ``capacity`` and list of ``emails``, without its id."""
 
     head_counts: DataFrame
-    """Rows that add up to ``population``; a department and age may have several."""
+    """Per department in the census, its whole ``population`` and that of each stage's ages."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, stages: Sequence[Stage]):
         self.spark = spark
+        self.stages = stages
 
     def tables(self, *names: str) -> list[DataFrame]:
         """The named tables, prepared side by side."""
@@ -60,33 +62,38 @@ class Model:
 class DerivedModel(Model):
     """The model of a set of registers. Each table is planned when it is first asked for.
 
-    The census and the geography feed several tables, so they are computed once and stored.
+    The geography feeds several tables, so it is computed once and stored. Reports need only the
+    census totals that come with it. Set ``by_age`` if ``population`` will be read too, so that the
+    flattened census is stored rather than computed twice.
     """
 
-    def __init__(self, registers: Registers):
-        super().__init__(registers.spark)
+    def __init__(self, registers: Registers, stages: Sequence[Stage] = STAGES, by_age: bool = False):
+        super().__init__(registers.spark, stages)
         self.registers = registers
+        self._by_age = by_age
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
+    def from_folder(cls, spark: SparkSession, data_dir: str, by_age: bool = False) -> Self:
         """The model of the raw tables in a data folder."""
-        return cls(Registers.from_folder(spark, data_dir))
+        return cls(Registers.from_folder(spark, data_dir), by_age=by_age)
 
     @computed_once
     def census(self) -> DataFrame:
         """The census's age rows, with their department's codes and folded name."""
-        rows = self.registers.table("census_rows")
-        return materialize(department_ages(rows, self.registers.territory))
+        ages = department_ages(self.registers.table("census_rows"), self.registers.territory)
+        return materialize(ages) if self._by_age else ages
 
     @computed_once
     def department_keys(self) -> DataFrame:
-        """The departments with their codes and ``match_name``."""
-        return geography.build_departments(self.census, self.registers.table("extra_departments"))
+        """The departments with their codes, ``match_name`` and the people counted under it."""
+        areas = geography.count_heads(self.census, PLACE_COLUMNS, self.stages)
+        return geography.build_departments(areas, self.registers.table("extra_departments"))
 
     @computed_once
     def places(self) -> DataFrame:
         departments, provinces = self.tables("department_keys", "provinces")
-        return materialize(lookup_join(departments, provinces, ["province_id"]))
+        names = departments.select("department_id", "department", "match_name", "province_id")
+        return materialize(lookup_join(names, provinces, ["province_id"]))
 
     @computed_once
     def placed_centres(self) -> DataFrame:
@@ -104,7 +111,8 @@ class DerivedModel(Model):
 
     @computed_once
     def head_counts(self) -> DataFrame:
-        return geography.place_census(self.census, self.department_keys)
+        amounts = ["population", *(stage.population_column for stage in self.stages)]
+        return geography.merge_renamed_areas(self.department_keys, amounts)
 
     @computed_once
     def provinces(self) -> DataFrame:
@@ -117,7 +125,7 @@ class DerivedModel(Model):
 
     @computed_once
     def population(self) -> DataFrame:
-        return geography.build_population(self.head_counts)
+        return geography.build_population(self.census, self.department_keys)
 
     @computed_once
     def centres(self) -> DataFrame:
@@ -144,12 +152,21 @@ class DerivedModel(Model):
 class StoredModel(Model):
     """The model that a run has written, one CSV folder per table."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, folder: str, stages: Sequence[Stage] = STAGES):
+        super().__init__(spark, stages)
         for name, schema in MODEL_SCHEMAS.items():
             setattr(self, name, read_csv_output(spark, f"{folder}/{name}", schema))
-        self.places = lookup_join(self.departments, self.provinces, ["province_id"])
-        self.head_counts = self.population
+
+    @computed_once
+    def places(self) -> DataFrame:
+        return lookup_join(self.departments, self.provinces, ["province_id"])
+
+    @computed_once
+    def centre_facts(self) -> DataFrame:
         # A centre's addresses all came from one cell, which bounds their list.
         lists = self.centre_emails.groupBy("centre_id").agg(F.collect_list("email").alias("emails"))
-        self.centre_facts = self.centres.join(lists, "centre_id", "left")
+        return self.centres.join(lists, "centre_id", "left")
+
+    @computed_once
+    def head_counts(self) -> DataFrame:
+        return geography.count_heads(self.population, ["department_id"], self.stages)

@@ -56,14 +56,14 @@ def _school_violations(model: DerivedModel) -> DataFrame:
 
 def _department_violations(model: DerivedModel) -> DataFrame:
     natural_key = ["province_id", "match_name"]
-    ages = model.head_counts.groupBy("department_id").agg(F.count("*").alias("ages"))
     namesakes = model.places.groupBy(*natural_key).count()
-    departments = lookup_join(model.places, namesakes, natural_key).join(ages, "department_id", "left")
+    counted = model.places.join(model.head_counts, "department_id", "left")
+    departments = lookup_join(counted, namesakes, natural_key)
     rules = {
         "repeated_place": F.col("count") > 1,
         "unknown_province": F.isnull("province"),
         "nameless_department": F.isnull("department"),
-        "no_population": F.isnull("ages"),
+        "no_population": F.isnull("population"),
     }
     return _offenders(departments, "department_id", rules)
 

@@ -53,7 +53,7 @@ def population_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of the three sources: dropped, merged, unmatched or modelled."""
-    return integrity.row_reconciliation(DerivedModel.from_folder(spark, data_dir))
+    return integrity.row_reconciliation(DerivedModel.from_folder(spark, data_dir, by_age=True))
 
 
 def model_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

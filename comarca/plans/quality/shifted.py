@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.cells import as_integer, as_number, missing_to_null
-from comarca.operators.aggregates import count_by
+from comarca.functions.literals import array_literal
+from comarca.operators.aggregates import count_by, varies
 from comarca.operators.joins import lookup_join
 from comarca.operators.patches import winning_patches
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
@@ -17,9 +18,8 @@ from comarca.storage import materialize
 _ALL_CELLS = list(CENTRE_HEADERS)
 _MOVABLE_CELLS = _ALL_CELLS[_ALL_CELLS.index("centre_name") + 1 :]
 
-# What a cell can look like; the first pattern that is found in it decides.
+# What a cell can look like, unless it is missing; the first pattern that is found in it decides.
 _SHAPES = {
-    "missing": r"\A\z",
     "email": "@",
     "link": r"\A(https?:|www\.)",
     "coordinate": r"\A-?\d+[.,]\d{3,}\z",
@@ -51,25 +51,15 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
     ``hand_value`` is what an existing patch writes to the cell. ``name_is_safe`` is false if a
     record that needs another repair, or none, has the same name and would be overwritten too.
     """
-    checked = materialize(
-        _with_failures(rows).select(
-            *ROW_ID, "centre_name", "is_shifted", F.array(*_MOVABLE_CELLS).alias("cells")
-        ).select(
-            *ROW_ID,
-            "centre_name",
-            F.when(F.col("is_shifted"), F.col("cells")).alias("cells"),
-            F.transform("cells", _shape).alias("shapes"),
-        )
+    checked = _with_failures(rows).select(
+        *ROW_ID, "centre_name", "is_shifted", F.array(*_MOVABLE_CELLS).alias("cells")
     )
-    is_shifted = F.isnotnull("cells")
-    repaired = _move_back(checked.where(is_shifted), _learn_shapes(checked.where(~is_shifted)))
+    shifted = checked.where("is_shifted").drop("is_shifted")
+    repaired = _move_back(shifted, _learn_shapes(checked.where("NOT is_shifted")))
 
-    namesakes = lookup_join(checked, repaired.select("centre_name"), ["centre_name"], "semi")
-    content = F.xxhash64(F.to_json("cells"))
-    names = namesakes.groupBy("centre_name").agg((F.min(content) == F.max(content)).alias("alike"))
     index = F.col("index")
     proposals = (
-        lookup_join(repaired, names, ["centre_name"])
+        lookup_join(repaired, _safe_names(repaired, rows), ["centre_name"])
         .select("*", F.posexplode(F.lit(_MOVABLE_CELLS)).alias("index", "field_name"))
         .where(index >= F.col("stray"))
     )
@@ -81,7 +71,7 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
         F.get("cells", index).alias("old_value"),
         F.coalesce(F.get("cells", index + 1), F.lit("")).alias("new_value"),
         F.col("new_value").alias("hand_value"),
-        F.col("alike").eqNullSafe(True).alias("name_is_safe"),
+        F.col("is_safe").eqNullSafe(True).alias("name_is_safe"),
     )
 
 
@@ -102,17 +92,32 @@ def _with_failures(rows: DataFrame) -> DataFrame:
     return listed.withColumn("is_shifted", F.col("failed_columns").contains(","))
 
 
+def _safe_names(repaired: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each repaired name, which ``is_safe`` if all records of that name need the same repair."""
+    content = F.xxhash64(F.to_json("cells"))
+    names = repaired.groupBy("centre_name").agg(
+        F.when(~varies(content), F.count("*")).alias("equal_repairs")
+    )
+    return (
+        lookup_join(rows.select("centre_name"), names, ["centre_name"], "inner")
+        .groupBy("centre_name")
+        .agg((F.count("*") == F.max("equal_repairs")).alias("is_safe"))
+    )
+
+
 def _shape(cell: Column) -> Column:
-    text = F.coalesce(missing_to_null(cell), F.lit(""))
-    return F.coalesce(*(F.when(text.rlike(p), shape) for shape, p in enumerate(_SHAPES.values())))
+    shape = F.when(missing_to_null(cell).isNull(), 0)
+    for index, pattern in enumerate(_SHAPES.values()):
+        shape = shape.when(cell.rlike(pattern), index + 1)
+    return shape
 
 
 def _learn_shapes(sound: DataFrame) -> list[list[float]]:
     """How typical each shape is of each column, as the logarithm of a smoothed count."""
-    counted = sound.select(F.posexplode("shapes")).groupBy("pos", "col").count()
+    counted = sound.select(F.posexplode("cells")).groupBy("pos", _shape(F.col("col"))).count()
     counts = Counter({(column, shape): count for column, shape, count in counted.collect()})
     return [
-        [math.log(counts[column, shape] + 0.1) for shape in range(len(_SHAPES))]
+        [math.log(counts[column, shape] + 0.1) for shape in range(len(_SHAPES) + 1)]
         for column in range(len(_MOVABLE_CELLS))
     ]
 
@@ -120,7 +125,7 @@ def _learn_shapes(sound: DataFrame) -> list[list[float]]:
 def _move_back(shifted: DataFrame, typicality: list[list[float]]) -> DataFrame:
     """Add the index of the ``stray`` cell, keeping the records that are plausible without it."""
     last = len(_MOVABLE_CELLS) - 1
-    table, shapes = F.from_json(F.lit(str(typicality)), "array<array<double>>"), F.col("shapes")
+    table, shapes = array_literal(typicality, "array<array<double>>"), F.col("shapes")
 
     def fit_without(stray: Column) -> Column:
         def add_column(total: Column, column: Column) -> Column:
@@ -131,9 +136,12 @@ def _move_back(shifted: DataFrame, typicality: list[list[float]]) -> DataFrame:
 
     # Among equal fits the last index wins, which moves the fewest cells.
     best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(last)), fit_without))
-    located = materialize(shifted.withColumn("stray", best["stray"]))
+    shaped = shifted.withColumn("shapes", F.transform("cells", _shape))
+    # Storing the shapes too keeps Spark from working them out again inside the loops.
+    located = materialize(shaped.withColumn("stray", best["stray"]))
     moved = (
         f"get(cells, {index} + int({index} >= stray)) AS {cell}"
         for index, cell in enumerate(_MOVABLE_CELLS)
     )
-    return _with_failures(located.selectExpr("*", *moved)).where("NOT is_shifted").select(*located.columns)
+    rechecked = _with_failures(located.selectExpr("*", *moved))
+    return rechecked.where("NOT is_shifted").select(*located.columns)

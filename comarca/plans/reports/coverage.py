@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.conventions import STAGES, Stage
-from comarca.operators.aggregates import banded_sums, count_by
+from comarca.conventions import Stage
+from comarca.operators.aggregates import count_by
 from comarca.operators.joins import attach_totals
 from comarca.plans.model.models import Model
 
@@ -28,9 +28,9 @@ def centre_counts(centres: DataFrame) -> DataFrame:
     return count_by(centres, "department_id", "centres")
 
 
-def population_totals(people: DataFrame) -> DataFrame:
+def population_totals(head_counts: DataFrame) -> DataFrame:
     """``population`` per department that the census covers."""
-    return people.groupBy("department_id").agg(F.sum("population").alias("population"))
+    return head_counts.select("department_id", "population")
 
 
 def department_totals(model: Model) -> DataFrame:
@@ -45,19 +45,17 @@ def department_summary(model: Model) -> DataFrame:
     return department_totals(model).drop("province_id")
 
 
-def level_coverage(model: Model, stages: Sequence[Stage] = STAGES) -> DataFrame:
+def level_coverage(model: Model) -> DataFrame:
     """Per department in the census, each stage's offerings beside the people of its ages.
 
     An offering is a school and one of its levels, so a school with two levels of a stage counts
     twice.
     """
-    places, schools, levels, people = model.tables("places", "schools", "school_levels", "head_counts")
-    bands = {stage.population_column: stage.ages for stage in stages}
-    pupils = people.groupBy("department_id").agg(*banded_sums("age", "population", bands))
-    populated = known_places(places).join(pupils, "department_id")
-    return attach_totals(populated, "department_id", _offerings(schools, levels, stages)).select(
-        *PLACE, *(c for stage in stages for c in (stage.offerings_column, stage.population_column))
-    )
+    places, schools, people = model.tables("places", "schools", "head_counts")
+    populated = known_places(places).join(people, "department_id")
+    offerings = _offerings(schools, model.school_levels, model.stages)
+    figures = (c for s in model.stages for c in (s.offerings_column, s.population_column))
+    return attach_totals(populated, "department_id", offerings).select(*PLACE, *figures)
 
 
 def large_centres(model: Model, threshold: int = 100) -> DataFrame:

@@ -55,7 +55,7 @@ class Attempt:
 
     def write_model(self, registers: Registers) -> None:
         """Write the eight model tables, all with one numbering of centres and departments."""
-        model = DerivedModel(registers)
+        model = DerivedModel(registers, by_age=True)
         self._write_all({name: partial(getattr, model, name) for name in MODEL_SCHEMAS})
 
     def write_reports(self, *names: str) -> None:

@@ -1,14 +1,18 @@
 """Writing results. Each output has a folder of its own, and writing it again replaces it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from comarca.sources.csv_files import scan_csv
 from comarca.storage import Folder
 
 _LINE_END = "\r\n"
+_SPECIAL_CHARACTERS = '",\r\n'
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
@@ -19,7 +23,7 @@ def sink_csv(df: DataFrame, path: str) -> None:
     """
     header = ",".join(map(_header_field, df.columns)) + _LINE_END
     values = df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
-    line = F.concat_ws(",", *(_field(values[name]) for name in values.columns))
+    line = F.concat_ws(",", *map(_field, values.schema))
     # The explode keeps Spark from evaluating the next step of a literal table before splitting it.
     records = values.select(F.explode(F.array(line)).alias("line"))
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
@@ -52,11 +56,14 @@ def quarantine(checked: DataFrame, path: str, columns: Sequence[str]) -> DataFra
     return checked.where(~rejected).drop("reason")
 
 
-def _field(value: Column) -> Column:
-    text, quote = value.cast("string"), F.lit('"')
+def _field(column: StructField) -> Column:
+    text, quote = F.col(column.name).cast("string"), F.lit('"')
+    if isinstance(column.dataType, NumericType):
+        return F.coalesce(text, F.lit(""))
+    needs_quotes = reduce(or_, map(text.contains, _SPECIAL_CHARACTERS), text == "")
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.isNull(), "").when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+    return F.when(text.isNull(), "").when(needs_quotes, quoted).otherwise(text)
 
 
 def _header_field(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"' if set(name) & set('",\r\n') else name
+    return '"' + name.replace('"', '""') + '"' if set(name) & set(_SPECIAL_CHARACTERS) else name

@@ -3,9 +3,11 @@
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -21,20 +23,25 @@ READ_ERRORS = (
     ValueError,
 )
 
+_CHUNK_BYTES = 32_768
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """Yield each row's number, from 1, with its values by column index, from 0."""
+    column_index = cache(_column_index)
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_parts = _find_parts(archive)
-        strings = [_text(item) for part in strings_parts for item in _elements(archive, part, "si")]
+        strings = [
+            _text(item) for part in strings_parts for item in _children(archive, part, "{*}sst")
+        ]
         row_no = 0
-        for row in _elements(archive, sheet_part, "row"):
+        for row in _children(archive, sheet_part, "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             values, column = {}, -1
             for cell in row:
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+                name = cell.get("r")
+                column = column_index(name.rstrip(string.digits)) if name else column + 1
                 value = _value(cell, strings)
                 if value is not None:
                     values[column] = value
@@ -62,13 +69,20 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element of an XML part, of which only a few are in memory at a time."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(parent_path):
+                # The last child may go on in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _value(cell: Element, strings: list[str]) -> str | None:
@@ -85,19 +99,18 @@ def _value(cell: Element, strings: list[str]) -> str | None:
 
 def _text(item: Element) -> str:
     """Plain text and formatted runs, without phonetic hints."""
-    text = "".join(
-        piece.text or ""
-        for child in item
-        if not child.tag.endswith("}rPh")
-        for piece in child.iter()
-        if piece.tag.endswith("}t")
-    )
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(cell_name: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in cell_name.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 

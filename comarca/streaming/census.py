@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.conventions import STAGES, Territory
-from comarca.operators.aggregates import banded_sums
 from comarca.plans.cleaning.census import department_ages
 from comarca.plans.ingest.deliveries import census_rows
-from comarca.plans.model.geography import AREA_KEY
+from comarca.plans.model.geography import AREA_KEY, count_heads
 from comarca.sources.schemas import text_fields
 from comarca.sources.versioned import VersionedTable
 from comarca.streaming.feeds import LiveTable, feed_table
@@ -15,18 +14,13 @@ from comarca.streaming.feeds import LiveTable, feed_table
 
 def area_populations(files: DataFrame, territory: Territory, out_dir: str) -> LiveTable:
     """Each area's people, in all and by stage of schooling. A file name counts only once."""
-    bands = {stage.population_column: stage.ages for stage in STAGES}
-    amounts = ["population", *bands]
+    amounts = ["population", *(stage.population_column for stage in STAGES)]
     schema = ", ".join([text_fields(AREA_KEY), *(f"{amount} bigint" for amount in amounts)])
     table = VersionedTable(files.sparkSession, f"{out_dir}/area_populations", schema, AREA_KEY)
 
     def add_files(batch: DataFrame, version: int) -> DataFrame:
         rows = census_rows(batch, f"{out_dir}/quarantine/census_files/version={version}")
-        increments = (
-            department_ages(rows, territory)
-            .groupBy(*AREA_KEY)
-            .agg(F.sum("population").alias("population"), *banded_sums("age", "population", bands))
-        )
+        increments = count_heads(department_ages(rows, territory), AREA_KEY, STAGES)
         return table.plus(increments, amounts)
 
     new_files = files.where(F.col("file_kind") == "census").dropDuplicates(["file_name"])

@@ -19,9 +19,15 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tables this small, optimising the generated code costs more than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
+        ),
+    }
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,6 +10,7 @@ from comarca.operators.ordering import (
     number_within,
     row_ordinal,
     running_totals,
+    sort_and_number,
     surrogate_key,
     top_per_group_with_ties,
 )
@@ -41,10 +42,12 @@ def raw_rows():
     ]
 
 
-def test_surrogate_keys_have_no_gaps_and_rows_come_in_order(session):
+def test_numbers_have_no_gaps_and_sorted_rows_come_in_order(session):
     rows = [(n * 7 % 50,) for n in range(150)]
-    keyed = surrogate_key(shuffled_frame(session, rows, "n int"), [F.desc("n")], "key", start=5)
-    assert keyed.collect() == [(key, *row) for key, row in enumerate(sorted(rows, reverse=True), 5)]
+    frame = shuffled_frame(session, rows, "n int")
+    expected = [(key, *row) for key, row in enumerate(sorted(rows, reverse=True), 5)]
+    assert sort_and_number(frame, [F.desc("n")], "key", start=5).collect() == expected
+    assert sorted(surrogate_key(frame, [F.desc("n")], "key", start=5).collect()) == expected
 
 
 def test_row_ordinal_follows_file_order(session):
