@@ -1,61 +1,71 @@
-"""The command line: list the jobs, run one, or query the model in SQL."""
+"""The command line: list and describe the jobs, run one, or query the model in SQL."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from pathlib import Path
 
-from comarca.catalog import all_jobs
+from comarca.catalog import Job, all_jobs
 from comarca.session import build_session
 from comarca.sources.sinks import sink_table
 
+# The flags that only some jobs take, by the name of the job's parameter.
+_JOB_FLAGS = {"resume": "--resume", "landing_dir": "--landing"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command."""
     jobs = all_jobs()
     parser = _parser(list(jobs))
     args = parser.parse_args(arguments)
-    if args.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-        return
+    match args.command:
+        case "list":
+            for name, job in jobs.items():
+                print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        case "describe":
+            print(inspect.getdoc(jobs[args.job]))
+        case "sql":
+            statements = {path.stem: path.read_text(encoding="utf-8") for path in args.files}
+            _run(jobs["sql_over_model"], args, statements=statements)
+        case "run":
+            options = {name: value for name in _JOB_FLAGS if (value := getattr(args, name))}
+            for name in options.keys() - inspect.signature(jobs[args.job]).parameters.keys():
+                parser.error(f"{args.job} does not take {_JOB_FLAGS[name]}")
+            _run(jobs[args.job], args, **options)
 
-    job = jobs[args.job]
-    accepted = inspect.signature(job).parameters
-    options = {"out_dir": args.out} if "out_dir" in accepted else {}
-    if args.command == "sql":
-        options["statements"] = {path.stem: path.read_text(encoding="utf-8") for path in args.files}
-    elif args.resume:
-        if "resume" not in accepted:
-            parser.error(f"{args.job} does not take --resume")
-        options["resume"] = True
 
-    spark = build_session(args.master, dict(args.conf))
-    result = job(spark, args.data, **options)
+def _run(job: Job, args: argparse.Namespace, **options: object) -> None:
+    """Run a job, store its result if there is an output folder, and show its first rows."""
+    if "out_dir" in inspect.signature(job).parameters:
+        options["out_dir"] = args.out
+    result = job(build_session(args.master, dict(args.conf)), args.data, **options)
     if args.out:
-        result = sink_table(result, f"{args.out}/results/{args.job}")
+        result = sink_table(result, f"{args.out}/results/{job.__name__}")
     result.show(args.rows, truncate=60)
 
 
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("job", choices=job_names, metavar="JOB")
+
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder with the input tables or files")
-    common.add_argument("--out", help="folder for the job's outputs and, under results/, its result")
+    common.add_argument("--out", help="folder for the outputs and, under results/, the result")
     common.add_argument("--master", help="Spark master, such as local[8]")
     common.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting"
+        "--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE"
     )
     common.add_argument("--rows", type=int, default=20, help="rows of the result to show")
 
     parser = argparse.ArgumentParser(prog="comarca", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", parents=[common], help="run a job")
-    run.add_argument("job", choices=job_names, metavar="JOB")
+    commands.add_parser("describe", parents=[named], help="explain a job")
+    run = commands.add_parser("run", parents=[named, common], help="run a job")
     run.add_argument("--resume", action="store_true", help="keep what a stopped run has finished")
-    sql = commands.add_parser("sql", parents=[common], help="run SQL files over the model, in order")
+    run.add_argument("--landing", dest="landing_dir", help="folder where a stream's input arrives")
+    sql = commands.add_parser("sql", parents=[common], help="run SQL files over the model")
     sql.add_argument("files", nargs="+", type=Path, help="one query each, named after its file")
-    sql.set_defaults(job="sql_over_model")
     return parser
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cache, cached_property
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -14,13 +14,25 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
     All of them are waited for. They inherit the caller's job group, so cancelling it stops them.
     """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(inheriting) or 1) as pool:
+        running = [pool.submit(action) for action in inheriting]
     return [action.result() for action in running]
 
 
+def once_per_name[T](function: Callable[[str], T]) -> Callable[[str], T]:
+    """Cache a function so that it runs once per name, even if several threads ask at once."""
+    cached, locks = cache(function), {}
+
+    def call(name: str) -> T:
+        with locks.setdefault(name, Lock()):
+            return cached(name)
+
+    return call
+
+
 class computed_once(cached_property):
-    """A cached property that is computed once even if several threads ask at the same time."""
+    """A cached property that is computed once, even if several threads ask at once."""
 
     def __get__(self, instance, owner=None):
         if instance is None:

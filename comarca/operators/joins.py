@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.storage import checkpoint, materialize
+from comarca.storage import checkpoint, estimated_bytes, materialize
 
 ROWS_PER_SALT = 100_000
 
@@ -87,5 +87,4 @@ def attach_totals(dimension: DataFrame, key: str, *totals: DataFrame) -> DataFra
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,14 +1,15 @@
 """The raw inputs of a run and their cleaned forms."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comarca.concurrency import computed_once
+from comarca.concurrency import computed_once, once_per_name
 from comarca.conventions import Territory
 from comarca.plans.cleaning import centres, schools
+from comarca.plans.ingest.deliveries import FILE_KINDS
 from comarca.sources.tables import read_table
 
 
@@ -17,7 +18,7 @@ class Registers:
 
     def __init__(self, spark: SparkSession, table: Callable[[str], DataFrame]):
         self.spark = spark
-        self.table = cache(table)
+        self.table = once_per_name(table)
         self.territory = Territory.from_session(spark)
 
     @classmethod
@@ -25,8 +26,19 @@ class Registers:
         """The tables of a data folder."""
         return cls(spark, partial(read_table, spark, data_dir))
 
+    @classmethod
+    def from_delivery(cls, spark: SparkSession, data_dir: str, out_dir: str) -> Self:
+        """A data folder's delivered files in place of its raw tables; rejects go to ``out_dir``."""
+
+        def table(name: str) -> DataFrame:
+            if name in FILE_KINDS:
+                return FILE_KINDS[name].ingest(spark, data_dir, out_dir)
+            return read_table(spark, data_dir, name)
+
+        return cls(spark, table)
+
     def replacing(self, **tables: DataFrame) -> "Registers":
-        """The same inputs with some tables swapped, as for a later delivery."""
+        """The same inputs with some tables swapped, for instance for streams."""
         return Registers(
             self.spark, lambda name: tables[name] if name in tables else self.table(name)
         )

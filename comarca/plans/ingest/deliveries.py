@@ -1,33 +1,80 @@
-"""The layout of each kind of delivered file."""
+"""The layout of each kind of delivered file, and what a delivery turns out to hold."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from comarca.operators.joins import resolve_key
 from comarca.sources.csv_files import decode_csv_files
 from comarca.sources.schemas import CENSUS_CELLS, CENTRE_HEADERS, ROW_ID, SCHOOL_HEADERS
 from comarca.sources.sinks import quarantine
+from comarca.sources.tables import read_delivered_files
 from comarca.sources.workbooks import decode_workbooks
 from comarca.storage import materialize
 
-SCHOOL_BANNER_ROWS = 6
-# Twelve rows of titles and a blank header.
-CENSUS_BANNER_ROWS = 13
 
+@dataclass(frozen=True)
+class FileKind:
+    """A kind of delivered file: its name, the folder for its rejects and how it is decoded."""
+
+    name: str
+    rejects: str
+    decode: Callable[[DataFrame], DataFrame]
 
-def centre_rows(files: DataFrame, quarantine_dir: str) -> DataFrame:
-    """The records of centre CSV files. Bad files and overlong records are quarantined."""
-    return _readable(decode_csv_files(files, CENTRE_HEADERS), quarantine_dir)
+    def ingest(self, spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+        """The raw rows of a data folder's files of this kind."""
+        files = read_delivered_files(spark, data_dir, self.name)
+        return self.readable_rows(files, f"{out_dir}/quarantine/{self.rejects}")
 
+    def readable_rows(self, files: DataFrame, quarantine_dir: str) -> DataFrame:
+        """The raw rows of the files. Unreadable files and records are quarantined."""
+        # Written once, so that no later step has to decode the files again.
+        return quarantine(materialize(self.decode(files)), quarantine_dir, ROW_ID)
 
-def school_rows(files: DataFrame, quarantine_dir: str) -> DataFrame:
-    """The rows of school workbooks below their header. Unreadable files are quarantined."""
-    return _readable(decode_workbooks(files, SCHOOL_HEADERS, SCHOOL_BANNER_ROWS), quarantine_dir)
 
+CENTRE_FILES = FileKind(
+    "centres", "centre_files", partial(decode_csv_files, headers=CENTRE_HEADERS)
+)
+SCHOOL_FILES = FileKind(
+    "schools", "school_files", partial(decode_workbooks, columns=SCHOOL_HEADERS, skip_rows=6)
+)
+# The census has twelve rows of titles and a blank header.
+CENSUS_FILES = FileKind(
+    "census", "census_files", partial(decode_workbooks, columns=CENSUS_CELLS, skip_rows=13)
+)
 
-def census_rows(files: DataFrame, quarantine_dir: str) -> DataFrame:
-    """The rows of census workbooks below their banner. Unreadable files are quarantined."""
-    return _readable(decode_workbooks(files, CENSUS_CELLS, CENSUS_BANNER_ROWS), quarantine_dir)
+# Each raw table with the files that feed it.
+FILE_KINDS = {"centre_rows": CENTRE_FILES, "school_rows": SCHOOL_FILES, "census_rows": CENSUS_FILES}
 
 
-def _readable(decoded: DataFrame, quarantine_dir: str) -> DataFrame:
-    # Written once, so that no later step has to decode the files again.
-    return quarantine(materialize(decoded), quarantine_dir, ROW_ID)
+def manifest(files: DataFrame, kind: FileKind) -> DataFrame:
+    """Each file's size, its rows read and rejected, and the earlier file that it is a copy of."""
+    reason = F.col("reason")
+    contents = kind.decode(files).groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count_if(reason.isNull()).alias("rows_read"),
+        F.count_if(reason.isNotNull() & F.isnotnull("row_no")).alias("rows_rejected"),
+        F.min(reason).alias("reason"),
+    )
+    listed = materialize(
+        files.select(
+            "file_name",
+            F.octet_length("content").cast("bigint").alias("bytes"),
+            F.sha2("content", 256).alias("digest"),
+        )
+    )
+    originals = listed.select("digest", F.col("file_name").alias("original"))
+    return (
+        resolve_key(listed, originals, ["digest"], "original")
+        .join(contents, "file_name", "left")
+        .select(
+            F.lit(kind.name).alias("file_kind"),
+            "file_name",
+            "bytes",
+            *(F.zeroifnull(count).alias(count) for count in ("rows_read", "rows_rejected")),
+            reason,
+            F.nullif("original", "file_name").alias("copy_of"),
+        )
+    )

@@ -1,5 +1,7 @@
 """Jobs that read delivered files. What cannot be read goes to ``quarantine`` in the output."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.plans.ingest import deliveries
@@ -8,25 +10,46 @@ from comarca.storage import output_folder
 
 
 def ingest_centre_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the delivered CSV files of cultural centres into one raw table."""
+    """Read the delivered CSV files of cultural centres into one raw table.
+
+    Cells go to columns by header, so each file may have its own column order. Files that are not
+    UTF-8 or end inside quotes, and records with too many cells, are quarantined.
+    """
     out_dir = output_folder(spark, out_dir, "ingest_centre_csv")
-    files = read_delivered_files(spark, data_dir, "centres")
-    return deliveries.centre_rows(files, f"{out_dir}/quarantine/centre_files")
+    return deliveries.CENTRE_FILES.ingest(spark, data_dir, out_dir)
 
 
 def ingest_school_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Read the delivered school workbooks into one raw table."""
+    """Read the delivered school workbooks into one raw table.
+
+    The first sheet counts, below its banner and header. Every cell stays text, so that codes keep
+    their leading zeros.
+    """
     out_dir = output_folder(spark, out_dir, "ingest_school_workbooks")
-    files = read_delivered_files(spark, data_dir, "schools")
-    return deliveries.school_rows(files, f"{out_dir}/quarantine/school_files")
+    return deliveries.SCHOOL_FILES.ingest(spark, data_dir, out_dir)
 
 
 def ingest_census_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Read the delivered census workbooks into one raw table that keeps their row order."""
+    """Read the delivered census workbooks into one raw table that keeps their row order.
+
+    Headers, totals and summaries all stay: only its place in the sheet ties a row to its area.
+    """
     out_dir = output_folder(spark, out_dir, "ingest_census_workbooks")
-    files = read_delivered_files(spark, data_dir, "census")
-    return deliveries.census_rows(files, f"{out_dir}/quarantine/census_files")
+    return deliveries.CENSUS_FILES.ingest(spark, data_dir, out_dir)
+
+
+def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every delivered file with what it yields, to accept or refuse a delivery.
+
+    It also shows what no quarantine does: files without any row, and copies of another file, whose
+    rows would count twice.
+    """
+    manifests = (
+        deliveries.manifest(read_delivered_files(spark, data_dir, kind.name), kind)
+        for kind in deliveries.FILE_KINDS.values()
+    )
+    return reduce(DataFrame.unionByName, manifests)

@@ -1,12 +1,11 @@
 """Writing the outputs of a run, each to a CSV folder of its own."""
 
-from collections.abc import Callable, Mapping
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.concurrency import run_together
+from comarca.concurrency import computed_once, once_per_name, run_together
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.cleaning.schools import level_flag_blank_ratio
 from comarca.plans.model.models import MODEL_SCHEMAS, DerivedModel, StoredModel
@@ -15,13 +14,6 @@ from comarca.plans.reports.positions import READING_ORDERS, in_reading_order
 from comarca.plans.runs.ledger import Ledger
 from comarca.sources.sinks import read_csv_output, sink_csv
 
-REPORTS = {
-    "level_coverage": coverage.level_coverage,
-    "large_centres": coverage.large_centres,
-    "department_summary": coverage.department_summary,
-    "top_email_providers": providers.top_email_providers,
-}
-
 _PLACE = "position bigint, department_id bigint, province string, department string"
 REPORT_SCHEMAS = {
     "level_coverage": (
@@ -33,6 +25,11 @@ REPORT_SCHEMAS = {
     "top_email_providers": f"{_PLACE}, provider string",
 }
 
+MODEL_TABLES = tuple(MODEL_SCHEMAS)
+REPORTS = tuple(REPORT_SCHEMAS)
+CHARTS = ("centres_per_province", "supply_vs_population", "school_distribution", "per_capita_rates")
+HEADLINES = ("level_flag_blank_ratio", "dominant_provider")
+
 
 class RunStopped(Exception):
     """The attempt was told to stop. Resuming in the same folder completes the run."""
@@ -46,43 +43,24 @@ class Attempt:
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, resume: bool = False, stop_at: str | None = None
+        self, registers: Registers, out_dir: str, resume: bool = False, stop_at: str | None = None
     ):
-        self.spark = spark
+        self.spark = registers.spark
         self.out_dir = out_dir
-        self.ledger = Ledger(spark, out_dir, resume)
+        self.ledger = Ledger(self.spark, out_dir, resume)
+        self._registers = registers
         self._stop_at = stop_at
+        self._finished_before = self.ledger.finished()
+        self._derived_model = DerivedModel(registers, by_age=True)
+        self._finish = once_per_name(self._write_unless_finished)
 
-    def write_model(self, registers: Registers) -> None:
-        """Write the eight model tables, all with one numbering of centres and departments."""
-        model = DerivedModel(registers, by_age=True)
-        self._write_all({name: partial(getattr, model, name) for name in MODEL_SCHEMAS})
-
-    def write_reports(self, *names: str) -> None:
-        """Write the named reports, or all four, from the stored model."""
-        model = self._stored_model
-        self._write_all({name: partial(REPORTS[name], model) for name in names or REPORTS})
-
-    def write_charts(self, registers: Registers) -> None:
-        """Write the chart tables and the two headline figures; the reports must be finished."""
-        model, territory = self._stored_model, registers.territory
-        aliases, school_rows = registers.table("province_aliases"), registers.table("school_rows")
-        summary, leaders = self.read("department_summary"), self.read("top_email_providers")
-        observations = charts.school_observations(model, aliases, territory)
-        level_coverage = self.read("level_coverage")
-        self._write_all(
-            {
-                "centres_per_province": partial(charts.centres_per_province, model, aliases),
-                "supply_vs_population": partial(charts.supply_vs_population, level_coverage),
-                "school_distribution": partial(charts.school_distribution, observations),
-                "per_capita_rates": partial(charts.per_capita_rates, summary, territory),
-                "level_flag_blank_ratio": partial(level_flag_blank_ratio, school_rows),
-                "dominant_provider": partial(providers.dominant_provider, leaders),
-            }
-        )
+    def write(self, *names: str) -> None:
+        """Write the named outputs side by side, each after those that it is computed from."""
+        run_together(self.spark, (partial(self._finish, name) for name in names))
 
     def read(self, name: str) -> DataFrame:
-        """A model table or report, as it is stored."""
+        """A model table or report as it is stored; it is written first if it is unfinished."""
+        self._finish(name)
         schema = (MODEL_SCHEMAS | REPORT_SCHEMAS)[name]
         return read_csv_output(self.spark, f"{self.out_dir}/{name}", schema)
 
@@ -95,21 +73,20 @@ class Attempt:
                 "*",
                 F.lit(finished[name]).cast("bigint").alias("attempt"),
             )
-            for name in MODEL_SCHEMAS | REPORT_SCHEMAS
+            for name in MODEL_TABLES + REPORTS
             if name in finished
         )
         return reduce(DataFrame.unionByName, sizes)
 
-    @cached_property
+    @computed_once
     def _stored_model(self) -> StoredModel:
+        self.write(*MODEL_TABLES)
         return StoredModel(self.spark, self.out_dir)
 
-    def _write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
-        unfinished = builders.keys() - self.ledger.finished().keys()
-        run_together(self.spark, (partial(self._write, name, builders[name]) for name in unfinished))
-
-    def _write(self, name: str, build: Callable[[], DataFrame]) -> None:
-        rows = build()
+    def _write_unless_finished(self, name: str) -> None:
+        if name in self._finished_before:
+            return
+        rows = self._compute(name)
         if name in READING_ORDERS:
             rows = in_reading_order(rows, name)
         sink_csv(rows, f"{self.out_dir}/{name}")
@@ -117,6 +94,35 @@ class Attempt:
             raise RunStopped(name)
         self.ledger.record(name)
 
+    def _compute(self, name: str) -> DataFrame:
+        table, territory = self._registers.table, self._registers.territory
+        match name:
+            case _ if name in MODEL_TABLES:
+                return getattr(self._derived_model, name)
+            case "level_coverage":
+                return coverage.level_coverage(self._stored_model)
+            case "large_centres":
+                return coverage.large_centres(self._stored_model)
+            case "department_summary":
+                return coverage.department_summary(self._stored_model)
+            case "top_email_providers":
+                return providers.top_email_providers(self._stored_model)
+            case "centres_per_province":
+                return charts.centres_per_province(self._stored_model, table("province_aliases"))
+            case "supply_vs_population":
+                return charts.supply_vs_population(self.read("level_coverage"))
+            case "school_distribution":
+                aliases = table("province_aliases")
+                observations = charts.school_observations(self._stored_model, aliases, territory)
+                return charts.school_distribution(observations)
+            case "per_capita_rates":
+                return charts.per_capita_rates(self.read("department_summary"), territory)
+            case "level_flag_blank_ratio":
+                return level_flag_blank_ratio(table("school_rows"))
+            case "dominant_provider":
+                return providers.dominant_provider(self.read("top_email_providers"))
+        raise ValueError(f"A run has no output named {name!r}.")
+
 
 def _count_contents(stored: DataFrame) -> DataFrame:
     lengths = [F.zeroifnull(F.length(stored[name].cast("string"))) for name in stored.columns]

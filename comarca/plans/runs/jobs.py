@@ -1,14 +1,11 @@
 """Jobs that write a whole folder of outputs. Running one again replaces what it wrote."""
 
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comarca.concurrency import run_together
 from comarca.plans.cleaning.registers import Registers
-from comarca.plans.ingest import jobs as ingest
-from comarca.plans.runs.attempt import Attempt, RunStopped
+from comarca.plans.runs.attempt import CHARTS, HEADLINES, MODEL_TABLES, REPORTS, Attempt, RunStopped
 from comarca.storage import output_folder
 
 
@@ -16,8 +13,9 @@ def export_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Write the eight model tables as CSV and describe what the files hold."""
-    attempt = Attempt(spark, output_folder(spark, out_dir, "export_model"), resume)
-    attempt.write_model(Registers.from_folder(spark, data_dir))
+    out_dir = output_folder(spark, out_dir, "export_model")
+    attempt = Attempt(Registers.from_folder(spark, data_dir), out_dir, resume)
+    attempt.write(*MODEL_TABLES)
     return attempt.describe().withColumnRenamed("output_name", "table_name").drop("attempt")
 
 
@@ -26,21 +24,12 @@ def full_run_from_files(
 ) -> DataFrame:
     """Go from the delivered files to the model, the reports and the chart tables.
 
-    Returns the stored department summary. Unreadable input goes to ``quarantine``.
+    Returns the stored department summary. Unreadable input goes to ``quarantine``. A resumed run
+    decodes only the files that its unfinished outputs need.
     """
     out_dir = output_folder(spark, out_dir, "full_run_from_files")
-    attempt = Attempt(spark, out_dir, resume)
-    readers = {
-        "centre_rows": ingest.ingest_centre_csv,
-        "school_rows": ingest.ingest_school_workbooks,
-        "census_rows": ingest.ingest_census_workbooks,
-    }
-    raw = run_together(spark, (partial(read, spark, data_dir, out_dir) for read in readers.values()))
-    registers = Registers.from_folder(spark, data_dir).replacing(**dict(zip(readers, raw)))
-
-    attempt.write_model(registers)
-    attempt.write_reports()
-    attempt.write_charts(registers)
+    attempt = Attempt(Registers.from_delivery(spark, data_dir, out_dir), out_dir, resume)
+    attempt.write(*MODEL_TABLES, *REPORTS, *CHARTS, *HEADLINES)
     return attempt.read("department_summary")
 
 
@@ -51,13 +40,9 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir, "resume_stopped_run")
     registers = Registers.from_folder(spark, data_dir)
-
-    stopped = Attempt(spark, out_dir, stop_at="level_coverage")
-    stopped.write_model(registers)
     with suppress(RunStopped):
-        stopped.write_reports("level_coverage")
+        Attempt(registers, out_dir, stop_at="level_coverage").write(*MODEL_TABLES, "level_coverage")
 
-    resumed = Attempt(spark, out_dir, resume=True)
-    resumed.write_model(registers)
-    resumed.write_reports()
+    resumed = Attempt(registers, out_dir, resume=True)
+    resumed.write(*MODEL_TABLES, *REPORTS)
     return resumed.describe().select("output_name", "row_count", "attempt")

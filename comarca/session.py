@@ -17,6 +17,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The streams remember every id that they have seen, which on a cluster outgrows the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,4 +33,13 @@ def build_session(
     builder = SparkSession.builder.appName("comarca").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not is_local(spark):
+        for key, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

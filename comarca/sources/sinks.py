@@ -4,16 +4,26 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from comarca.folders import Folder
 from comarca.sources.csv_files import scan_csv
-from comarca.storage import Folder
 
 _LINE_END = "\r\n"
 _SPECIAL_CHARACTERS = '",\r\n'
 
+# What Spark's writers leave in a folder, whether they finish or not.
+_WRITTEN_BY_SPARK = "{part-*,.part-*,_*,._*,.spark-staging-*,*=*}"
+
+
+def replacing_writer(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but refuses to replace other files."""
+    if not Folder(df.sparkSession, path).holds_only(_WRITTEN_BY_SPARK):
+        raise FileExistsError(f"{path} is not an earlier output; choose another output folder.")
+    return df.write.format(file_format).mode("overwrite").option("path", path)
+
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with CRLF line ends and minimal quoting, keeping the order of the rows.
@@ -28,7 +38,7 @@ def sink_csv(df: DataFrame, path: str) -> None:
     records = values.select(F.explode(F.array(line)).alias("line"))
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=_LINE_END)
+    replacing_writer(lines, path, "text").save(lineSep=_LINE_END, maxRecordsPerFile=0)
 
     # Spark writes the first part file even when that partition has no rows.
     folder = Folder(df.sparkSession, path)
@@ -45,14 +55,14 @@ def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def sink_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    replacing_writer(df, path).save()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def quarantine(checked: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     """Set aside the rows that have a ``reason``, with ``columns``, and return the others."""
     rejected = F.col("reason").isNotNull()
-    checked.where(rejected).select(*columns, "reason").write.mode("overwrite").parquet(path)
+    replacing_writer(checked.where(rejected).select(*columns, "reason"), path).save()
     return checked.where(~rejected).drop("reason")
 
 

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from comarca.folders import Folder
 from comarca.sources.csv_files import scan_csv
 from comarca.sources.schemas import TABLE_SCHEMAS
-from comarca.storage import Folder
+from comarca.storage import estimated_bytes
 
 HAND_KEPT_TABLES = ("centre_patches", "department_aliases", "province_aliases", "extra_departments")
 
+_BYTES_PER_TASK = 32 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` with its fixed schema. A hand-kept table may be ``<name>.csv``."""
@@ -30,16 +33,19 @@ def read_delivered_files(spark: SparkSession, data_dir: str, kind: str) -> DataF
     """
     if Folder(spark, data_dir).has(kind):
         loose = spark.read.format("binaryFile").load(f"{data_dir}/{kind}")
-        files = loose.withColumn("file_name", F.substring_index("path", "/", -1))
-    elif kind == "centres":
-        files = read_table(spark, data_dir, "centre_files")
+        return loose.select(base_name("path"), "content")
+    if kind == "centres":
+        packed = read_table(spark, data_dir, "centre_files")
     else:
-        files = read_table(spark, data_dir, "workbook_files").where(F.col("file_kind") == kind)
-    files = files.select("file_name", "content")
+        packed = read_table(spark, data_dir, "workbook_files").where(F.col("file_kind") == kind)
+    # One row group of the table can hold thousands of files, each far slower to decode than to move.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(packed) // _BYTES_PER_TASK)
+    return packed.select("file_name", "content").repartition(tasks, "file_name")
+
 
-    # Decoding costs far more than the bytes suggest, so a small delivery is worth spreading.
-    cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
+def base_name(path: str) -> Column:
+    """The ``file_name`` at the end of a column of paths."""
+    return F.substring_index(path, "/", -1).alias("file_name")
 
 
 def inline_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

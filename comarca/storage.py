@@ -2,66 +2,31 @@
 
 import tempfile
 import uuid
-from threading import Lock
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from comarca.folders import Folder
+from comarca.session import is_local
+
 _SCRATCH_NAME = f"comarca-scratch-{uuid.uuid4().hex}"
 _scratch_roots: set[str] = set()
-_scratch_lock = Lock()
-
-
-class Folder:
-    """A folder on any file system that the cluster's Hadoop configuration knows."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._make_path(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def has(self, name: str) -> bool:
-        """Tell whether the file or subfolder exists."""
-        return self._files.exists(self._make_path(self._root, name))
-
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The size in bytes of each file that matches a glob, by its path within the folder."""
-        depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._make_path(self._root, pattern)) or []
-        return {
-            "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
-            for status in found
-        }
-
-    def write(self, name: str, text: str = "") -> None:
-        """Write a small file, such as a marker."""
-        stream = self._files.create(self._make_path(self._root, name), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Move a file or subfolder within the folder."""
-        source, target = self._make_path(self._root, name), self._make_path(self._root, new_name)
-        if not self._files.rename(source, target):
-            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
-
-    def create_as_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self._root.toString())
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_setup_lock = RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="comarca-"))
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            if folder is None and not is_local(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="comarca-"))
     return (folder or context.getCheckpointDir()).rstrip("/")
 
 
@@ -70,6 +35,11 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen or f"{shared_folder(spark)}/comarca-outputs/{job}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size: close for a stored table, far too high after joins."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and row order."""
     shared_folder(df.sparkSession)
@@ -98,10 +68,25 @@ def materialize_batches(df: DataFrame, batch: Column) -> list[DataFrame]:
     return [stored.where(stored.batch == value).drop("batch") for value in values]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables that this thread makes in the block end with it.
+
+    Work that repeats without end, such as the batches of a stream, would otherwise fill the disk.
+    """
+    path = _scratch_path(spark)
+    with Folder(spark, path).temporarily():
+        outer = _scratch_scope.set(path)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
+
+
 def _scratch_path(spark: SparkSession) -> str:
     root = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
-    with _scratch_lock:
+    with _setup_lock:
         if root not in _scratch_roots:
-            Folder(spark, root).create_as_temporary()
+            Folder(spark, root).create_until_exit()
             _scratch_roots.add(root)
-    return f"{root}/{uuid.uuid4().hex}"
+    return f"{_scratch_scope.get() or root}/{uuid.uuid4().hex}"

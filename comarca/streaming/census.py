@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comarca.conventions import STAGES, Territory
 from comarca.plans.cleaning.census import department_ages
-from comarca.plans.ingest.deliveries import census_rows
+from comarca.plans.ingest.deliveries import CENSUS_FILES
 from comarca.plans.model.geography import AREA_KEY, count_heads
 from comarca.sources.schemas import text_fields
 from comarca.sources.versioned import VersionedTable
@@ -19,9 +19,10 @@ def area_populations(files: DataFrame, territory: Territory, out_dir: str) -> Li
     table = VersionedTable(files.sparkSession, f"{out_dir}/area_populations", schema, AREA_KEY)
 
     def add_files(batch: DataFrame, version: int) -> DataFrame:
-        rows = census_rows(batch, f"{out_dir}/quarantine/census_files/version={version}")
+        rejects = f"{out_dir}/quarantine/{CENSUS_FILES.rejects}/version={version}"
+        rows = CENSUS_FILES.readable_rows(batch, rejects)
         increments = count_heads(department_ages(rows, territory), AREA_KEY, STAGES)
         return table.plus(increments, amounts)
 
-    new_files = files.where(F.col("file_kind") == "census").dropDuplicates(["file_name"])
+    new_files = files.where(F.col("file_kind") == CENSUS_FILES.name).dropDuplicates(["file_name"])
     return feed_table(new_files, table, add_files)

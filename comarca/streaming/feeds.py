@@ -4,11 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from comarca.folders import Folder
 from comarca.sources.schemas import TABLE_SCHEMAS
+from comarca.sources.sinks import replacing_writer
+from comarca.sources.tables import base_name
 from comarca.sources.versioned import VersionedTable
-from comarca.storage import Folder
+from comarca.storage import scratch_scope
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
@@ -20,9 +24,10 @@ class LiveTable:
     table: VersionedTable
     writer: DataStreamWriter
 
-    def catch_up(self) -> None:
+    def catch_up(self) -> VersionedTable:
         """Process what has arrived since the last run, then stop."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
+        return self.table
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +36,14 @@ def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder)
 
 
+def read_landing_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Stream the files that arrive in a folder, as ``file_name``, ``file_kind`` and ``content``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    files = reader.schema(schema).load(folder)
+    return files.select(base_name("path"), F.lit(kind).alias("file_kind"), "content")
+
+
 def feed_table(
     stream: DataFrame,
     table: VersionedTable,
@@ -47,7 +60,8 @@ def feed_table(
             # The stream's own state advances only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            table.commit(changed_rows(batch, version), version)
+            with scratch_scope(table.spark):
+                table.commit(changed_rows(batch, version), version)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return LiveTable(table, writer.option("checkpointLocation", f"{table.path}/_stream"))
@@ -68,8 +82,8 @@ def backfill(
     spark = archive.sparkSession
     folder = Folder(spark, out_dir)
     if not folder.has("landing/_staged"):
-        staged = archive.withColumn("instalment", instalment).write.partitionBy("instalment")
-        staged.mode("overwrite").parquet(f"{out_dir}/staged")
+        staged = archive.withColumn("instalment", instalment)
+        replacing_writer(staged, f"{out_dir}/staged").partitionBy("instalment").save()
         folder.write("landing/_staged")
 
     live = job(read_landing(spark, f"{out_dir}/landing", name))
@@ -77,6 +91,4 @@ def backfill(
     for path in waiting:
         folder.rename(path, path.replace("staged/instalment=", "landing/"))
         live.catch_up()
-    if not waiting:
-        live.catch_up()
-    return live.table
+    return live.table if waiting else live.catch_up()

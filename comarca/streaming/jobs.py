@@ -1,6 +1,7 @@
-"""Jobs that backfill a streaming table from the rows in a data folder and return its content.
+"""Jobs that bring a streaming table up to date and return its content.
 
-To follow live input instead, give the same streams :func:`comarca.streaming.feeds.read_landing`.
+With a ``landing_dir``, a job takes what has arrived there since its last run in the same output
+folder, which suits a schedule. Without one, it backfills its table from the data folder.
 """
 
 from collections.abc import Callable
@@ -17,63 +18,76 @@ from comarca.sources.tables import read_table
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import output_folder
 from comarca.streaming import census, centres, updates
-from comarca.streaming.feeds import LiveTable, backfill
+from comarca.streaming.feeds import LiveTable, backfill, read_landing, read_landing_files
 
 INSTALMENTS = 3
 
 
 def stream_conform_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Validate a stream of school corrections, drop repeats and tie each to its department."""
     out_dir = output_folder(spark, out_dir, "stream_conform_updates")
     model = DerivedModel.from_folder(spark, data_dir)
     job = partial(updates.conformed_updates, model=model, out_dir=out_dir)
-    return _backfill_updates(spark, data_dir, out_dir, job).changes()
+    return _feed_updates(spark, data_dir, out_dir, landing_dir, job).changes()
 
 
 def stream_latest_school_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Keep each school's latest reported state from a stream of late and repeated corrections."""
     out_dir = output_folder(spark, out_dir, "stream_latest_school_state")
     job = partial(updates.latest_school_states, out_dir=out_dir)
-    return _backfill_updates(spark, data_dir, out_dir, job).read()
+    return _feed_updates(spark, data_dir, out_dir, landing_dir, job).read()
 
 
 def stream_daily_update_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Count a stream of school corrections per day, with how many of them came late."""
     out_dir = output_folder(spark, out_dir, "stream_daily_update_counts")
     job = partial(updates.daily_update_counts, out_dir=out_dir)
-    return _backfill_updates(spark, data_dir, out_dir, job).read()
+    return _feed_updates(spark, data_dir, out_dir, landing_dir, job).read()
 
 
 def stream_top_email_providers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Keep each department's leading e-mail providers current while centre records arrive."""
     out_dir = output_folder(spark, out_dir, "stream_top_email_providers")
     model = DerivedModel.from_folder(spark, data_dir)
     job = partial(centres.top_email_providers, model=model, out_dir=out_dir)
+    if landing_dir:
+        return job(read_landing(spark, landing_dir, "centre_rows")).catch_up().read()
     rows = model.registers.table("centre_rows")
     return backfill(rows, "centre_rows", _any_instalment(*ROW_ID), out_dir, job).read()
 
 
 def stream_census_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Load census workbooks as they arrive and keep each area's population figures current."""
+    """Load census workbooks as they arrive and keep each area's population figures current.
+
+    Its landing folder takes the workbooks themselves.
+    """
     out_dir = output_folder(spark, out_dir, "stream_census_workbooks")
     job = partial(census.area_populations, territory=Territory.from_session(spark), out_dir=out_dir)
-    files = read_table(spark, data_dir, "workbook_files")
+    if landing_dir:
+        return job(read_landing_files(spark, landing_dir, "census")).catch_up().read()
+    files = read_table(spark, data_dir, "workbook_files").where(F.col("file_kind") == "census")
     return backfill(files, "workbook_files", _any_instalment("file_name"), out_dir, job).read()
 
 
-def _backfill_updates(
-    spark: SparkSession, data_dir: str, out_dir: str, job: Callable[[DataFrame], LiveTable]
+def _feed_updates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    landing_dir: str | None,
+    job: Callable[[DataFrame], LiveTable],
 ) -> VersionedTable:
+    if landing_dir:
+        return job(read_landing(spark, landing_dir, "school_updates")).catch_up()
     archive = read_table(spark, data_dir, "school_updates")
     return backfill(archive, "school_updates", arrival_period(archive, INSTALMENTS), out_dir, job)
 

@@ -1,5 +1,7 @@
 """Whole runs: from files to outputs, stopped and resumed. The contacts are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from comarca.plans.cleaning.registers import Registers
@@ -8,12 +10,17 @@ from comarca.plans.reports.jobs import department_summary
 from comarca.plans.runs.attempt import REPORTS, Attempt, RunStopped
 from comarca.plans.runs.jobs import export_model, full_run_from_files
 from comarca.sources.schemas import SCHOOL_HEADERS
+from comarca.sources.sinks import sink_table
 from tests.support.files import csv_bytes, read_csv_folder, workbook_bytes
 from tests.support.frames import assert_same_records, records, spec_records
 
 CAPITAL = "Ciudad Autónoma de Belmarán"
 
 
+def unread_registers(spark):
+    return Registers(spark, lambda name: pytest.fail(f"{name} was read"))
+
+
 def small_country():
     """Loose files for three departments, few enough to work every output out by hand."""
     centres = [
@@ -111,28 +118,39 @@ def test_resuming_keeps_finished_outputs_and_redoes_unfinished_ones(spark, awkwa
         paths = (path for name in MODEL_SCHEMAS for path in (tmp_path / name).iterdir())
         return {path: path.stat().st_mtime_ns for path in paths}
 
-    stopped = Attempt(spark, str(tmp_path), stop_at="level_coverage")
-    stopped.write_model(Registers.from_folder(spark, awkward_dir))
+    registers = Registers.from_folder(spark, awkward_dir)
+    stopped = Attempt(registers, str(tmp_path), stop_at="level_coverage")
     with pytest.raises(RunStopped):
-        stopped.write_reports("level_coverage", "large_centres")
+        stopped.write("level_coverage", "large_centres")
     (tmp_path / "level_coverage" / "part-99999.txt").write_text("half a reco")
     before = model_files()
 
-    resumed = Attempt(spark, str(tmp_path), resume=True)
-    resumed.write_model(Registers(spark, lambda name: pytest.fail(f"{name} was read again")))
-    resumed.write_reports()
+    resumed = Attempt(unread_registers(spark), str(tmp_path), resume=True)
+    resumed.write(*MODEL_SCHEMAS, *REPORTS)
 
     assert model_files() == before
     redone = {name for name, attempt in resumed.ledger.finished().items() if attempt == 2}
-    assert redone == REPORTS.keys() - {"large_centres"}
+    assert redone == set(REPORTS) - {"large_centres"}
     for name in REPORTS:
         assert_same_records(records(resumed.read(name)), spec_records(name, awkward_dir))
 
 
 def test_starting_afresh_voids_what_earlier_runs_finished(spark, tmp_path):
-    Attempt(spark, str(tmp_path)).ledger.record("provinces")
-    Attempt(spark, str(tmp_path)).ledger.record("levels")
-    assert Attempt(spark, str(tmp_path), resume=True).ledger.finished() == {"levels": 2}
+    attempt = partial(Attempt, unread_registers(spark), str(tmp_path))
+    attempt().ledger.record("provinces")
+    attempt().ledger.record("levels")
+    assert attempt(resume=True).ledger.finished() == {"levels": 2}
+
+
+def test_an_output_never_replaces_files_that_are_no_output(spark, awkward_dir, tmp_path):
+    delivered = tmp_path / "levels" / "a.xlsx"
+    delivered.parent.mkdir()
+    delivered.write_text("kept")
+    with pytest.raises(FileExistsError):
+        Attempt(unread_registers(spark), str(tmp_path)).write("levels")
+    with pytest.raises(FileExistsError):
+        sink_table(spark.range(1), str(delivered))
+    assert delivered.read_text() == "kept"
 
 
 def test_a_report_is_written_in_reading_order_across_files(split_spark, awkward_dir, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from comarca.conventions import Territory
 from comarca.plans.model.models import DerivedModel
+from comarca.session import CLUSTER_SETTINGS
 from comarca.sources.versioned import VersionedTable
 from comarca.streaming import census, centres, jobs, updates
 from comarca.streaming.feeds import read_landing
@@ -98,3 +99,17 @@ def test_backfilling_again_adds_nothing_and_bad_files_are_set_aside(
     assert_same_records(records(again), area_populations(delivered_dir))
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/census_files").collect()
     assert [row.source_file for row in rejected] == ["census-cut.dat"]
+
+
+def test_workbooks_are_picked_up_from_a_landing_folder(spark, awkward_dir, delivered_dir, tmp_path):
+    session = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        session.conf.set(key, value)
+    landing = tmp_path / "arrivals"
+    landing.mkdir()
+    files = [f for f in stored_records(awkward_dir, "workbook_files") if f["file_kind"] == "census"]
+    for arrivals in (files[:2], files[2:]):
+        for file in arrivals:
+            (landing / file["file_name"]).write_bytes(file["content"])
+        areas = jobs.stream_census_workbooks(session, awkward_dir, str(tmp_path), str(landing))
+    assert_same_records(records(areas), area_populations(delivered_dir))
