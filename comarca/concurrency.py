@@ -1,9 +1,8 @@
 """Running independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache, cached_property
-from threading import Lock
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,20 +21,27 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 def once_per_name[T](function: Callable[[str], T]) -> Callable[[str], T]:
     """Cache a function so that it runs once per name, even if several threads ask at once."""
-    cached, locks = cache(function), {}
+    outcomes: dict[str, Future] = {}
+    return lambda name: _run_once(outcomes, name, partial(function, name))
 
-    def call(name: str) -> T:
-        with locks.setdefault(name, Lock()):
-            return cached(name)
 
-    return call
+def computed_once(method: Callable) -> property:
+    """A cached property that is computed once, even if several threads ask at once."""
 
+    @wraps(method)
+    def get(instance: object) -> object:
+        outcomes = vars(instance).setdefault("_outcomes", {})
+        return _run_once(outcomes, method.__name__, partial(method, instance))
+
+    return property(get)
 
-class computed_once(cached_property):
-    """A cached property that is computed once, even if several threads ask at once."""
 
-    def __get__(self, instance, owner=None):
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(instance, owner)
+def _run_once[T](outcomes: dict[str, Future], name: str, action: Callable[[], T]) -> T:
+    """The first caller runs the action. The others wait and share its result or its failure."""
+    own = Future()
+    if outcomes.setdefault(name, own) is own:
+        try:
+            own.set_result(action())
+        except BaseException as error:
+            own.set_exception(error)
+    return outcomes[name].result()

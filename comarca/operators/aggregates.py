@@ -36,10 +36,13 @@ def varies(column: str | Column) -> Column:
 def null_cell_ratio(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: the ``cells`` of the columns, their ``null_cells``, and the share of those."""
     cells, null_cells = F.col("cells"), F.col("null_cells")
-    return df.agg(
+    counts = df.agg(
         (F.count("*") * len(columns)).alias("cells"),
         sum(F.count_if(F.isnull(column)) for column in columns).alias("null_cells"),
-    ).withColumns({"ratio": rate(null_cells, cells), "ratio_text": format_percent(null_cells, cells)})
+    )
+    return counts.withColumns(
+        {"ratio": rate(null_cells, cells), "ratio_text": format_percent(null_cells, cells)}
+    )
 
 
 def merge_subunits(df: DataFrame, is_subunit: Column, sums: Sequence[str]) -> DataFrame:

@@ -27,22 +27,19 @@ def apportion(claims: DataFrame, group: str, budget: Column) -> DataFrame:
     )
     # Rounding down loses less than a unit per claim, so shares of the ample units cover the budget
     # and no bid beyond a claim's share can win.
-    share = floor_divide(exact_product(F.col("weight"), F.col("ample_units")), F.col("total_weight"))
-    first, bids = F.col("first"), F.col("bids")
-    chunks = (
+    weight, held, first, bids = map(F.col, ("weight", "held", "first", "bids"))
+    share = floor_divide(exact_product(weight, F.col("ample_units")), F.col("total_weight"))
+    last = F.least(first + BIDS_PER_CHUNK - 1, bids)
+    all_bids = (
         lookup_join(claims, totals, [group], "inner")
-        .withColumn("bids", F.least(share - F.col("held"), F.col("budget")))
+        .withColumn("bids", F.least(share - held, F.col("budget")))
         .where(bids > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(1), bids, F.lit(BIDS_PER_CHUNK))))
         .repartition(claims.sparkSession.sparkContext.defaultParallelism, "id", "first")
+        .withColumn("nth", F.explode(F.sequence(first, last)))
+        .select(group, "id", "weight", "held", "budget", "nth")
     )
-    last = F.least(first + BIDS_PER_CHUNK - 1, bids)
-    quotient = ratio_sort_keys(F.col("weight"), F.col("held") + F.col("bid"))
-    turns = number_within(
-        chunks.select(group, "id", "weight", "held", "budget", F.explode(F.sequence(first, last)).alias("bid")),
-        [group],
-        [*(key.desc() for key in quotient), "id"],
-        "turn",
-    )
+    quotient = ratio_sort_keys(weight, held + F.col("nth"))
+    turns = number_within(all_bids, [group], [*(key.desc() for key in quotient), "id"], "turn")
     won = turns.where(F.col("turn") <= F.col("budget"))
     return attach_totals(claims, "id", count_by(won, "id", "granted"))

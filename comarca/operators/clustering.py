@@ -47,11 +47,14 @@ def k_means(points: DataFrame, k: int, start_by: Column, tolerance: float = 0.00
     )
 
 
-def _improve(ranked: DataFrame, k: int, width: int, tolerance: float) -> tuple[DataFrame, list[Row]]:
+def _improve(
+    ranked: DataFrame, k: int, width: int, tolerance: float
+) -> tuple[DataFrame, list[Row]]:
     """Lloyd's passes. Returns the rows with their final cluster, and the clusters' summaries."""
     rows = ranked.count()
     group_ends = accumulate(rows // k + (group < rows % k) for group in range(k - 1))
-    assigned = ranked.withColumn("cluster", sum((F.col("rank") > end).cast("int") for end in group_ends))
+    groups_passed = sum((F.col("rank") > end).cast("int") for end in group_ends)
+    assigned = ranked.withColumn("cluster", groups_passed)
     clusters = _summarise(assigned, width)
     moves = F.count_if(F.col("cluster") != F.col("previous")).alias("moves")
     while True:
@@ -86,7 +89,10 @@ def _summarise(assigned: DataFrame, width: int, *extras: Column) -> list[Row]:
         for axis in range(width)
     )
     summaries = assigned.groupBy("cluster").agg(
-        F.count("*").alias("members"), F.min("id").alias("lowest_id"), F.array(*sums).alias("sums"), *extras
+        F.count("*").alias("members"),
+        F.min("id").alias("lowest_id"),
+        F.array(*sums).alias("sums"),
+        *extras,
     )
     return sorted(summaries.collect())
 

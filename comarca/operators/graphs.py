@@ -92,7 +92,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by direct ones to the lowest node that they connect."""
     for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        links = pa.Table.from_batches(chunk)
+        ends = np.concatenate([column.to_numpy() for column in links.columns])
         ids, indexes = np.unique(ends, return_inverse=True)
         left, right = np.split(indexes, 2)
         root = np.arange(len(ids))

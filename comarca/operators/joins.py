@@ -27,10 +27,12 @@ def lookup_join(
     if not _fits_broadcast(table):
         # Estimates of derived tables run far too high; writing the table gives its real size.
         table = materialize(table)
-        if not _fits_broadcast(table):
-            # A micro-batch is bounded by its trigger, so none of its keys needs salt.
-            return rows.join(table, on, how) if rows.isStreaming else salted_join(rows, table, on, how)
-    return rows.join(F.broadcast(table), on, how)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    if rows.isStreaming:
+        # A micro-batch is bounded by its trigger, so none of its keys needs salt.
+        return rows.join(table, on, how)
+    return salted_join(rows, table, on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -17,7 +17,10 @@ def winning_patches(patches: DataFrame, key: str, fields: Sequence[str]) -> Data
     return (
         patches.where(F.col("field_name").isin(*fields))
         .groupBy(key, "field_name")
-        .agg(F.max("patch_id").alias("patch_id"), F.max_by("new_value", "patch_id").alias("new_value"))
+        .agg(
+            F.max("patch_id").alias("patch_id"),
+            F.max_by("new_value", "patch_id").alias("new_value"),
+        )
     )
 
 

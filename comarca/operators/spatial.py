@@ -34,20 +34,21 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
 
     others = sites.select(F.col("site").alias("other"), F.col("first").alias("other_id"))
     nearest = _search(sites, _radii(sites)).join(others, "other")
-    found = sites.join(nearest, "site", "left").select(*_PLACE, "first", "last", "other_id", "chord")
+    found = sites.join(nearest, "site", "left").drop("site", "other", "at")
 
     shared = F.col("first") != F.col("last")
     twin = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
     half_chord = F.when(F.col("chord") > 2, 1.0).otherwise(F.col("chord") / 2)
+    arc = 2 * EARTH_RADIUS_KM * F.asin(half_chord)
     return lookup_join(points, found, _PLACE).select(
         "id",
         F.when(shared, twin).otherwise(F.col("other_id")).alias("nearest_id"),
-        F.when(shared, 0.0).otherwise(2 * EARTH_RADIUS_KM * F.asin(half_chord)).alias("distance_km"),
+        F.when(shared, 0.0).otherwise(arc).alias("distance_km"),
     )
 
 
 def _radii(sites: DataFrame) -> DataFrame:
-    """For each site with a single row, the distance to the closer of its neighbours on the curve."""
+    """For each site with a single row, the distance to its closer neighbour on the curve."""
     site = F.col("site")
     bounds = (
         sites.where(F.col("first") == F.col("last"))

@@ -58,11 +58,12 @@ def age_indicators(population: DataFrame) -> DataFrame:
 def cluster_by_age(population: DataFrame, clusters: int = 4) -> DataFrame:
     """Group the inhabited departments by the shares of their people in five age bands."""
     total = F.sum("population").alias("total")
+    shares = F.array(*(F.col(band) / F.col("total") for band in PROFILE_BANDS))
     profiles = (
         population.groupBy(F.col("department_id").alias("id"))
         .agg(total, *banded_sums("age", "population", PROFILE_BANDS))
         .where(F.col("total") > 0)
-        .select("id", F.array(*(F.col(band) / F.col("total") for band in PROFILE_BANDS)).alias("point"))
+        .select("id", shares.alias("point"))
     )
     grouped = k_means(profiles, clusters, start_by=F.element_at("point", -1))
     return grouped.withColumnRenamed("id", "department_id")

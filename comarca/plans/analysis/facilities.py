@@ -24,7 +24,8 @@ def level_combinations(school_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("schools"))
     )
     # Seven levels make at most 128 rows per window.
-    return counts.withColumn("share", F.col("schools") / F.sum("schools").over(Window.partitionBy(*kind)))
+    of_this_kind = F.sum("schools").over(Window.partitionBy(*kind))
+    return counts.withColumn("share", F.col("schools") / of_this_kind)
 
 
 def nearest_centres(centre_rows: DataFrame) -> DataFrame:

@@ -14,69 +14,113 @@ from comarca.sources.tables import read_table
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll schools, centres, people and their rates up from departments to the whole country."""
+    """Roll schools, centres, people and their rates up from departments to the whole country.
+
+    A rate comes from the area's own sums and is never a mean of rates, so small departments do not
+    distort it.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return supply.coverage_rollup(coverage.department_totals(model))
 
 
 def underserved_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each province's three departments with the most children per school, by age group."""
+    """Find each province's three departments with the most children per school, by age group.
+
+    Departments with children but no school of that stage come first. Ties share a rank and all
+    stay.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return supply.underserved_departments(coverage.level_coverage(model))
 
 
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inhabited departments that lack a stage of schooling or any cultural centre."""
+    """List the inhabited departments that lack a stage of schooling or any cultural centre.
+
+    ``people`` are those who go without: the children of the stage's ages or, for centres, everyone.
+    """
     return supply.service_gaps(DerivedModel.from_folder(spark, data_dir))
 
 
 def supply_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how unevenly schools and centres are spread over each province's people."""
+    """Measure how unevenly schools and centres are spread over each province's people.
+
+    The measure is the Gini index of supply per person over the departments, weighted by population:
+    0 if all have the same rate, and near 1 if a small one has everything.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return supply.supply_inequality(coverage.department_summary(model))
 
 
 def rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether departments with more schools per person also have more centres per person."""
+    """Tell whether departments with more schools per person also have more centres per person.
+
+    It gives the Pearson correlation of ``per_capita_rates`` in each segment and over ``all``; null
+    where a rate does not vary.
+    """
     return supply.rate_correlation(per_capita_rates(spark, data_dir))
 
 
 def capacity_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many people the cultural centres of each province can hold."""
+    """Report how many people the cultural centres of each province can hold.
+
+    Many centres report no capacity, so ``with_capacity`` tells how many are behind the total, the
+    exact median and the rate per 1,000 people.
+    """
     return supply.capacity_by_province(DerivedModel.from_folder(spark, data_dir))
 
 
 def allocate_new_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share 5% more primary schools among each province's departments, by children per school."""
+    """Share 5% more primary schools among each province's departments, by children per school.
+
+    Each school in turn goes to the department with the most children per school, the new one
+    included. Ties go to the lowest id, and a province's budget is rounded up.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return supply.allocate_new_schools(coverage.level_coverage(model))
 
 
 def age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each province's population in five-year age bands."""
+    """Give each province's population in five-year age bands.
+
+    Ages from 100 form one band. The shares are computed from the counts, not taken from the report.
+    """
     rows = read_table(spark, data_dir, "census_rows")
     return demography.age_pyramid(department_ages(rows, Territory.from_session(spark)))
 
 
 def department_age_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each department's median age, mean age and share of people of school age."""
+    """Compute each department's median age, mean age and share of people of school age.
+
+    The median is the age at which half the people are reached. School age is 3 to 18.
+    """
     return demography.age_indicators(build_population(spark, data_dir))
 
 
 def cluster_departments_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the departments into four types by the age structure of their people."""
+    """Group the departments into four types by the age structure of their people.
+
+    Departments of a type have like shares of infants, pupils, adults and seniors, so their supply
+    can fairly be compared. ``distance`` is how far one lies from its type's mean.
+    """
     return demography.cluster_by_age(build_population(spark, data_dir))
 
 
 def email_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the e-mail providers of each raw register by their number of addresses."""
+    """Rank the e-mail providers of each raw register by their number of addresses.
+
+    ``addresses`` counts every match, and ``row_count`` each register row once.
+    """
     return contacts.provider_counts(
         read_table(spark, data_dir, "school_rows"), read_table(spark, data_dir, "centre_rows")
     )
 
 
 def shared_email_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the e-mail addresses that serve several schools or cultural centres."""
+    """Find the e-mail addresses that serve several schools or cultural centres.
+
+    They usually belong to an office that runs several. Case is ignored, and a school counts once
+    however often it is entered.
+    """
     registers = Registers.from_folder(spark, data_dir)
     return contacts.shared_addresses(
         registers.table("school_rows"), registers.repaired_centres(["email_text"])
@@ -84,15 +128,27 @@ def shared_email_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centre_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the cultural centres that shared e-mail addresses link, directly or through others."""
+    """Group the cultural centres that shared e-mail addresses link, directly or through others.
+
+    A group is probably one organisation. It is named after its lowest ``centre_id``, and a centre
+    that shares no address is a group of one.
+    """
     return contacts.contact_groups(DerivedModel.from_folder(spark, data_dir).centre_emails)
 
 
 def level_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the schools by the set of levels that they offer, for each sector and setting."""
+    """Count the schools by the set of levels that they offer, for each sector and setting.
+
+    A school has all the levels of any of its mainstream rows, and the sector and setting of the
+    last.
+    """
     return facilities.level_combinations(read_table(spark, data_dir, "school_rows"))
 
 
 def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how isolated each cultural centre is, by the distance to the nearest other one."""
+    """Measure how isolated each cultural centre is, by the distance to the nearest other one.
+
+    The distance is exact, along the great circle, however far. Records without usable coordinates
+    are left out, and those at the same point are 0 km apart.
+    """
     return facilities.nearest_centres(read_table(spark, data_dir, "centre_rows"))

@@ -21,15 +21,16 @@ _AMOUNTS = ("schools", "centres", "population")
 
 def coverage_rollup(totals: DataFrame) -> DataFrame:
     """Department totals and their rates, summed up to each province and the country."""
-    marked = totals.withColumns({"country_id": F.lit(0).cast("bigint"), "country": F.lit(None).cast("string")})
+    country = {"country_id": F.lit(0).cast("bigint"), "country": F.lit(None).cast("string")}
     levels = {
         level: {"area_id": f"{level}_id", "area_name": level}
         for level in ("department", "province", "country")
     }
-    country = inline_rows(totals.sparkSession, [("country", 0)], "area_level string, area_id bigint")
+    # The country has its row even if there is no department.
+    always = inline_rows(totals.sparkSession, [("country", 0)], "area_level string, area_id bigint")
     return (
-        stack_measures(marked, _AMOUNTS, "area_level", levels)
-        .unionByName(country, allowMissingColumns=True)
+        stack_measures(totals.withColumns(country), _AMOUNTS, "area_level", levels)
+        .unionByName(always, allowMissingColumns=True)
         .groupBy("area_level", "area_id", "area_name")
         .agg(*(F.zeroifnull(F.sum(amount)).alias(amount) for amount in _AMOUNTS))
         .select("*", *charts.rates_per_thousand())
@@ -66,8 +67,9 @@ def service_gaps(model: Model) -> DataFrame:
     }
     services["Centros"] = {"supply": "centres", "people": "population"}
     by_stage = coverage.level_coverage(model)
-    totals = coverage.centre_counts(model.centre_facts), coverage.population_totals(model.head_counts)
-    departments = attach_totals(by_stage, "department_id", *totals)
+    centres = coverage.centre_counts(model.centre_facts)
+    people = coverage.population_totals(model.head_counts)
+    departments = attach_totals(by_stage, "department_id", centres, people)
     return (
         stack_measures(departments, coverage.PLACE, "service", services)
         .where((F.col("supply") == 0) & (F.col("people") > 0))
@@ -85,16 +87,16 @@ def supply_inequality(summary: DataFrame) -> DataFrame:
     rows = stack_measures(
         summary.where(people > 0), ["province", "department_id", "population"], "index", indexes
     )
-    running = running_totals(
-        rows, ["province", "index"], [rate(supply, people), "department_id"], ["supply", "population"]
-    )
-    lead = exact_product(supply, F.col("population_before")) - exact_product(people, F.col("supply_before"))
+    by_rate = [rate(supply, people), "department_id"]
+    running = running_totals(rows, ["province", "index"], by_rate, ["supply", "population"])
+    supply_before, people_before = F.col("supply_before"), F.col("population_before")
+    lead = exact_product(supply, people_before) - exact_product(people, supply_before)
     gini = rate(F.abs(F.sum(lead)), exact_product(F.sum(supply), F.sum(people)))
     return (
         running.groupBy("province", "index")
         .agg(F.count("*").alias("departments"), gini.alias("gini"))
         .groupBy("province", "departments")
-        .agg(*(F.max(F.when(F.col("index") == name, F.col("gini"))).alias(name) for name in indexes))
+        .agg(*(F.max(F.when(F.col("index") == i, F.col("gini"))).alias(i) for i in indexes))
     )
 
 

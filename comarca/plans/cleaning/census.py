@@ -33,7 +33,8 @@ def flatten(rows: DataFrame, territory: Territory, quarantine_dir: str) -> DataF
     Rows that look like age rows but cannot be read are quarantined.
     """
     unreadable = (F.col("role") == "other") & F.isnotnull("unread")
-    reason = F.when(F.col("years") >= 0, "population is no count").otherwise("age is no year of age")
+    has_age = F.col("years") >= 0
+    reason = F.when(has_age, "population is no count").otherwise("age is no year of age")
     checked = label_rows(rows, _place_heading(territory)).select(
         *PLACE_COLUMNS, *_figures(), "role", "unread", F.when(unreadable, reason).alias("reason")
     )

@@ -46,7 +46,8 @@ def patched_cells(rows: DataFrame, patches: DataFrame) -> DataFrame:
     """Every cell that a patch overwrites, with its value before and after."""
     cells = list(CENTRE_HEADERS)
     winners = winning_patches(patches, "centre_name", cells).withColumnRenamed("centre_name", "key")
-    hits = lookup_join(rows.withColumn("key", _mark_missing("centre_name")), winners, ["key"], "inner")
+    keyed = rows.withColumn("key", _mark_missing("centre_name"))
+    hits = lookup_join(keyed, winners, ["key"], "inner")
     old_value = F.elt(F.array_position(F.lit(cells), F.col("field_name")).cast("int"), *cells)
     return hits.join(row_ordinal(rows.select(*ROW_ID), "centre_id"), list(ROW_ID)).select(
         "centre_id", "field_name", "patch_id", old_value.alias("old_value"), "new_value"

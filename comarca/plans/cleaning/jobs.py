@@ -11,39 +11,69 @@ from comarca.storage import output_folder
 
 
 def clean_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the centres, mark missing cells, apply the patches and standardise departments."""
+    """Number the centres, mark missing cells, apply the patches and standardise departments.
+
+    The source has no id, so ``centre_id`` is the record's position in file order, from 0. Null,
+    empty, ``0`` and ``-`` become ``s/d``. Patches then find their rows by name. Last, the
+    department is folded and replaced once by its alias, so that it can be matched with the census.
+    """
     return Registers.from_folder(spark, data_dir).centres
 
 
 def patched_centre_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every cell of the centre register that a hand-made patch overwrites."""
+    """List every cell of the centre register that a hand-made patch overwrites.
+
+    A patch hits every record with its name, namesakes included, so this is how to see what it
+    really does. Of several patches for a cell, the highest ``patch_id`` is the one shown.
+    """
     return centres.patched_cells(
         read_table(spark, data_dir, "centre_rows"), read_table(spark, data_dir, "centre_patches")
     )
 
 
 def clean_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the mainstream schools, mark missing cells and standardise their place names."""
+    """Keep the mainstream schools, mark missing cells and standardise their place names.
+
+    Departments are folded and the capital's wards become one department; then department and
+    province are each replaced once by their alias. Level flags turn into booleans. Repeated rows
+    stay, and no text is trimmed.
+    """
     return Registers.from_folder(spark, data_dir).schools
 
 
 def dedupe_school_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last entry of each school id and flag the ids whose entries disagree."""
+    """Keep the last entry of each school id and flag the ids whose entries disagree.
+
+    Schools are entered again when they change, so the last cleaned row in file order is the current
+    one. Rows whose code is no positive integer are left out. Corrections start from this register.
+    """
     return Registers.from_folder(spark, data_dir).school_register
 
 
 def level_flag_blank_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of blank cells in the raw school register's level columns."""
+    """Measure the share of blank cells in the raw school register's level columns.
+
+    The register leaves a level blank for "not offered" and for "not known" alike; this one row
+    tells how many cells that affects. All rows count, mainstream or not.
+    """
     return schools.level_flag_blank_ratio(read_table(spark, data_dir, "school_rows"))
 
 
 def school_contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mainstream schools with the contact details that the model leaves out."""
+    """List the mainstream schools with the contact details that the model leaves out.
+
+    Every way of writing a missing value becomes ``s/d``, and ``missing_cells`` counts those, to
+    show which schools are hard to reach.
+    """
     return schools.contact_directory(read_table(spark, data_dir, "school_rows"))
 
 
 def census_row_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each raw census row with its role and section, to trace rows that get dropped."""
+    """Label each raw census row with its role and section, to trace rows that get dropped.
+
+    The roles are ``summary``, ``blank``, ``header``, ``preamble``, ``total``, ``column_header``,
+    ``detail`` and ``other``; the first that applies holds. Only details reach the model.
+    """
     labelled = census.label_rows(read_table(spark, data_dir, "census_rows"))
     return labelled.select(*ROW_ID, "role", "area", "area_name")
 
@@ -51,7 +81,9 @@ def census_row_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_census(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the census report into rows of area, age and population, with the wards merged.
 
-    Age rows that cannot be read go to ``quarantine/census_rows`` in the output folder.
+    A row belongs to the nearest area header above it in its file. Totals are dropped, and so is the
+    summary with all that follows it, as they would count people twice. Age rows that cannot be read
+    go to ``quarantine/census_rows`` in the output folder.
     """
     out_dir = output_folder(spark, out_dir, "flatten_census")
     rows = read_table(spark, data_dir, "census_rows")

@@ -10,6 +10,7 @@ from comarca.concurrency import computed_once, once_per_name
 from comarca.conventions import Territory
 from comarca.plans.cleaning import centres, schools
 from comarca.plans.ingest.deliveries import FILE_KINDS
+from comarca.sources.schemas import ROW_ID
 from comarca.sources.tables import read_table
 
 
@@ -47,6 +48,11 @@ class Registers:
         """The given cells of each centre record, with missing values marked and patches applied."""
         return centres.repair_cells(self.table("centre_rows"), self.table("centre_patches"), cells)
 
+    def standardise_schools(self, rows: DataFrame) -> DataFrame:
+        """Clean the cells that school rows and corrections share; other columns pass through."""
+        aliases = self.table("department_aliases"), self.table("province_aliases")
+        return schools.standardise_schools(rows, *aliases, self.territory)
+
     @computed_once
     def centre_records(self) -> DataFrame:
         """The cleaned centres under their row id, for jobs that do not need them numbered."""
@@ -60,13 +66,9 @@ class Registers:
 
     @computed_once
     def schools(self) -> DataFrame:
-        """The cleaned rows of mainstream schools."""
-        return schools.clean_schools(
-            self.table("school_rows"),
-            self.table("department_aliases"),
-            self.table("province_aliases"),
-            self.territory,
-        )
+        """The mainstream rows, repeats included, with standard names and boolean level flags."""
+        cleaned = self.standardise_schools(schools.mainstream_rows(self.table("school_rows")))
+        return cleaned.select(*ROW_ID, *schools.MODEL_CELLS)
 
     @computed_once
     def school_register(self) -> DataFrame:

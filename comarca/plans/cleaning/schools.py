@@ -10,6 +10,8 @@ from comarca.operators.aggregates import null_cell_ratio
 from comarca.plans.cleaning.aliases import apply_aliases
 from comarca.sources.schemas import ROW_ID
 
+MODEL_CELLS = ("province", "school_code", "school_name", "department", *LEVEL_FLAGS)
+
 # What the register says about a school, once cleaned.
 SCHOOL_STATE = ("school_name", "province", "department", "levels")
 
@@ -59,9 +61,12 @@ def spell_departments(rows: DataFrame, territory: Territory) -> DataFrame:
 
 
 def standardise_schools(
-    rows: DataFrame, department_aliases: DataFrame, province_aliases: DataFrame, territory: Territory
+    rows: DataFrame,
+    department_aliases: DataFrame,
+    province_aliases: DataFrame,
+    territory: Territory,
 ) -> DataFrame:
-    """Clean the cells that register rows and corrections share; other columns pass through."""
+    """Mark missing cells, give places their standard names and turn the level cells to booleans."""
     marked = spell_departments(rows, territory).withColumns(
         {cell: mark_missing(F.col(cell)) for cell in ("province", "school_code", "school_name")}
     )
@@ -69,15 +74,6 @@ def standardise_schools(
     return parse_level_flags(apply_aliases(aliased, "province", province_aliases, "schools"))
 
 
-def clean_schools(
-    rows: DataFrame, department_aliases: DataFrame, province_aliases: DataFrame, territory: Territory
-) -> DataFrame:
-    """The mainstream rows, repeats included, with standard names and boolean level flags."""
-    return standardise_schools(
-        mainstream_rows(rows), department_aliases, province_aliases, territory
-    ).select(*ROW_ID, "province", "school_code", "school_name", "department", *LEVEL_FLAGS)
-
-
 def latest_entries(cleaned: DataFrame) -> DataFrame:
     """Each school's last entry in file order, its number of entries and whether they disagree."""
     state = F.struct("school_name", "province", "department", level_list())

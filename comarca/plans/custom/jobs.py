@@ -34,7 +34,11 @@ LEVEL_SHARE_STATEMENTS = {
 def sql_over_model(
     spark: SparkSession, data_dir: str, statements: Mapping[str, str] = LEVEL_SHARE_STATEMENTS
 ) -> DataFrame:
-    """Run a chain of SQL statements over the model; by default, each level's share per province."""
+    """Run a chain of SQL statements over the model; by default, each level's share per province.
+
+    ``statements`` maps a name to a query, in order. Each may read the eight model tables and the
+    earlier results by name, and the last result is returned.
+    """
     return run_statements(spark, DerivedModel.from_folder(spark, data_dir), statements)
 
 
@@ -44,5 +48,9 @@ def apply_user_function(
     normalise: Callable[[str], str] = compatibility_fold,
     split: Callable[[str], list[str]] = letter_runs,
 ) -> DataFrame:
-    """Apply two Python functions to the school names: one for a search form, one for its words."""
+    """Apply two Python functions to the school names: one for a search form, one for its words.
+
+    ``split`` is given the result of ``normalise``; neither sees a null. For other columns and
+    result types, use :func:`comarca.functions.user.apply_scalar` directly.
+    """
     return search_forms(read_table(spark, data_dir, "school_rows"), "school_name", normalise, split)

@@ -28,5 +28,9 @@ def search_forms(
     split: Callable[[str], list[str]],
 ) -> DataFrame:
     """Each raw row's ``search_name`` and its ``words``, as the caller's functions define them."""
-    named = rows.select(*ROW_ID, apply_scalar(F.col(column), normalise, "string").alias("search_name"))
-    return named.withColumn("words", apply_scalar(F.col("search_name"), split, "array<string>"))
+    return (
+        rows.select(*ROW_ID, column)
+        .withColumn("search_name", apply_scalar(F.col(column), normalise, "string"))
+        .withColumn("words", apply_scalar(F.col("search_name"), split, "array<string>"))
+        .drop(column)
+    )

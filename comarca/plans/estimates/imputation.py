@@ -47,13 +47,15 @@ def impute_capacity(centre_rows: DataFrame) -> DataFrame:
     residual = F.when(~F.col("held_out"), F.log("known_capacity") - F.col("fit"))
 
     def median_residuals(fitted: DataFrame, *keys: str) -> DataFrame:
-        return group_quantiles(fitted.withColumn("residual", residual), keys, "residual", {"median": 0.5})
+        residuals = fitted.withColumn("residual", residual)
+        return group_quantiles(residuals, keys, "residual", {"median": 0.5})
 
     overall = median_residuals(centres.withColumn("fit", F.lit(0.0))).first()["median"]
     fitted = centres.withColumn("fit", F.lit(overall).cast("double"))
     for factor, half_weight_rows in CAPACITY_FACTORS.items():
         weight = F.col("observations") / (F.col("observations") + half_weight_rows)
-        effects = median_residuals(fitted, factor).select(factor, (F.col("median") * weight).alias("effect"))
+        effect = (F.col("median") * weight).alias("effect")
+        effects = median_residuals(fitted, factor).select(factor, effect)
         fitted = (
             lookup_join(fitted, effects, [factor])
             .withColumn("fit", F.col("fit") + F.zeroifnull("effect"))
@@ -89,7 +91,9 @@ def predict_lowest_level(school_rows: DataFrame) -> DataFrame:
         {flag: F.lit(count / (sum(overall) or 1)) for flag, count in zip(LEVEL_FLAGS, overall)}
     )
     for context in SCHOOL_CONTEXTS:
-        seen = training.groupBy(*context).agg(F.array(*level_counts).alias("seen"), F.count("*").alias("rows"))
+        seen = training.groupBy(*context).agg(
+            F.array(*level_counts).alias("seen"), F.count("*").alias("rows")
+        )
         chances = {
             flag: (F.zeroifnull(F.col("seen")[index]) + PRIOR_ROWS * F.col(flag))
             / (F.zeroifnull("rows") + PRIOR_ROWS)

@@ -9,21 +9,37 @@ from comarca.sources.tables import read_table
 
 
 def fit_supply_on_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, for each age group, the straight line of school offerings on population."""
+    """Fit, for each age group, the straight line of school offerings on population.
+
+    The ``slope`` is the offerings that one more child brings on average, and ``r_squared`` how much
+    of the supply follows from size alone.
+    """
     return trends.fit_supply_lines(supply_vs_population(spark, data_dir))
 
 
 def expected_centre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how many centres a department of a given size usually has, to show which have fewer."""
+    """Learn how many centres a department of a given size usually has, to show which have fewer.
+
+    The model is a Poisson regression on the logarithm of population, which suits counts that are
+    often zero. A ``supply_ratio`` below 1 marks a shortage. Both are null if no curve fits best.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return trends.expected_centres(trends.inhabited_departments(model))
 
 
 def impute_centre_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the capacity of every cultural centre, as many report none."""
+    """Estimate the capacity of every cultural centre, as many report none.
+
+    Rows that are ``held_out`` take no part in the learning, so their ``known_capacity`` shows how
+    good the estimates are.
+    """
     return imputation.impute_capacity(read_table(spark, data_dir, "centre_rows"))
 
 
 def predict_school_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each school's lowest level, to fill in those whose level flags are all blank."""
+    """Predict each school's lowest level, to fill in those whose level flags are all blank.
+
+    Rows that are ``held_out`` take no part in the learning, so their ``known_level`` shows how good
+    the predictions are.
+    """
     return imputation.predict_lowest_level(read_table(spark, data_dir, "school_rows"))

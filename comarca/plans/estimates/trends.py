@@ -51,11 +51,14 @@ def _fit_poisson(departments: DataFrame) -> Column:
     if sizes.mean_centres and sizes.smallest == sizes.largest:
         return F.lit(sizes.mean_centres)
     # With no centres, or all of them at one end of the sizes, a steeper curve always fits better.
-    if not sizes.mean_centres or sizes.smallest == sizes.largest_served or sizes.largest == sizes.smallest_served:
+    at_one_end = sizes.smallest == sizes.largest_served or sizes.largest == sizes.smallest_served
+    if not sizes.mean_centres or at_one_end:
         return F.lit(None).cast("double")
 
     log_size = F.log(F.col("population") / sizes.smallest)
     assembler = VectorAssembler(inputCols=["log_size"], outputCol="features")
-    regression = GeneralizedLinearRegression(family="poisson", labelCol="centres", maxIter=100, tol=1e-9)
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="centres", maxIter=100, tol=1e-9
+    )
     fitted = regression.fit(assembler.transform(departments.withColumn("log_size", log_size)))
     return F.exp(fitted.intercept + float(fitted.coefficients[0]) * log_size)

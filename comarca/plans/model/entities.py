@@ -17,7 +17,8 @@ def capacity() -> Column:
 
 def build_centres(placed: DataFrame) -> DataFrame:
     """One row per centre, including those that match no department."""
-    return placed.select("centre_id", F.col("centre_name").alias("name"), capacity(), "department_id")
+    name = F.col("centre_name").alias("name")
+    return placed.select("centre_id", name, capacity(), "department_id")
 
 
 def centre_facts(placed: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def build_centre_emails(centres: DataFrame) -> DataFrame:
 
 def build_schools(placed: DataFrame) -> DataFrame:
     """The distinct schools. An id that comes with several names or departments keeps them all."""
-    return placed.select(school_id(), F.col("school_name").alias("name"), "department_id").distinct()
+    name = F.col("school_name").alias("name")
+    return placed.select(school_id(), name, "department_id").distinct()
 
 
 def build_school_levels(rows: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def merge_renamed_areas(departments: DataFrame, amounts: Sequence[str]) -> DataF
 
 def place_centres(centres: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``province_id`` and ``department_id``, by province code and department name."""
-    names = departments.select("department_id", "province_id", F.col("match_name").alias("department"))
+    match_name = F.col("match_name").alias("department")
+    names = departments.select("department_id", "province_id", match_name)
     coded = centres.select("*", province_id())
     return resolve_key(coded, names, ["province_id", "department"], "department_id")
 

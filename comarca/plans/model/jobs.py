@@ -14,17 +14,28 @@ from comarca.storage import materialize, output_folder
 
 
 def build_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the provinces from the centre register; one without any centre is absent."""
+    """Derive the provinces from the centre register; one without any centre is absent.
+
+    That register is the only source with both a province's code and its name. A code that comes
+    with several names gets its commonest.
+    """
     return DerivedModel.from_folder(spark, data_dir).provinces
 
 
 def build_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the census areas and the hand-listed extra departments, and give them display names."""
+    """Number the census areas and the hand-listed extra departments, with display names.
+
+    Ids run from 1 without gaps: census areas by folded name and then by code, followed by the
+    extras in the order of their list. An area that comes under several names has a row for each.
+    """
     return DerivedModel.from_folder(spark, data_dir).departments
 
 
 def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people of each department by year of age, from the census alone."""
+    """Count the people of each department by year of age, from the census alone.
+
+    Repeated rows and sections add up. An area with several names counts under its last id.
+    """
     rows = read_table(spark, data_dir, "census_rows")
     ages = materialize(department_ages(rows, Territory.from_session(spark)))
     departments = geography.build_departments(ages.select(*PLACE_COLUMNS).distinct())
@@ -32,17 +43,28 @@ def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cultural centre a typed capacity and its department."""
+    """Give each cultural centre a typed capacity and its department.
+
+    The department is found by province code and name, never by the area code that the source
+    claims. Centres that match none stay, with a null id. A capacity of zero means unknown.
+    """
     return DerivedModel.from_folder(spark, data_dir).centres
 
 
 def build_centre_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull every e-mail address out of the centres' contact cells."""
+    """Pull every e-mail address out of the centres' contact cells.
+
+    Case and repeats are kept. A centre without any address has one row, with a null ``email``.
+    """
     return DerivedModel.from_folder(spark, data_dir).centre_emails
 
 
 def build_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct mainstream schools with their department."""
+    """List the distinct mainstream schools with their department.
+
+    The register has no province codes, so the province is matched by its exact name and then the
+    department within it. Unmatched schools stay, and an id may repeat or be null.
+    """
     return DerivedModel.from_folder(spark, data_dir).schools
 
 
@@ -60,7 +82,11 @@ def build_school_levels(
 
 
 def school_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the schools, whose own ids repeat or are missing, a gap-free key in name order."""
+    """Give the schools, whose own ids repeat or are missing, a gap-free key in name order.
+
+    Ties are settled by id and then department, so the keys do not depend on how the input is
+    stored.
+    """
     schools = DerivedModel.from_folder(spark, data_dir).schools
     order = [schools[name].asc_nulls_last() for name in ("name", "school_id", "department_id")]
     return surrogate_key(schools, order, "school_key")

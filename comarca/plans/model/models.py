@@ -67,7 +67,9 @@ class DerivedModel(Model):
     flattened census is stored rather than computed twice.
     """
 
-    def __init__(self, registers: Registers, stages: Sequence[Stage] = STAGES, by_age: bool = False):
+    def __init__(
+        self, registers: Registers, stages: Sequence[Stage] = STAGES, by_age: bool = False
+    ):
         super().__init__(registers.spark, stages)
         self.registers = registers
         self._by_age = by_age

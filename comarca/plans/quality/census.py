@@ -1,10 +1,18 @@
 """Checks of the census against itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.cells import as_number
+from comarca.functions.ratios import rate
 
-def section_totals(labelled: DataFrame) -> DataFrame:
+# Shares are added up as whole billionths, so that the order of the rows cannot matter.
+_WHOLE = 10**9
+# The report rounds each share to five decimals.
+_ROUNDING_ERROR = _WHOLE // 200_000
+
+
+def section_totals(labelled: DataFrame, *more: Column) -> DataFrame:
     """Each section's age rows added up, beside the first total that the report prints for it."""
     is_detail, is_total = F.col("role") == "detail", F.col("role") == "total"
     sections = (
@@ -14,6 +22,7 @@ def section_totals(labelled: DataFrame) -> DataFrame:
             F.count_if(is_detail).alias("details"),
             F.sum(F.when(is_detail, F.col("people")).otherwise(0)).alias("detail_sum"),
             F.min_by("people", F.when(is_total, F.col("row_no"))).alias("stated_total"),
+            *more,
         )
     )
     status = (
@@ -24,6 +33,30 @@ def section_totals(labelled: DataFrame) -> DataFrame:
     return sections.withColumnRenamed("header_row_no", "row_no").withColumn("status", status)
 
 
+def diagnose_sections(labelled: DataFrame) -> DataFrame:
+    """The sections that fail their total, each with the ``finding`` to which its shares point."""
+    share = as_number(F.col("pct"))
+    usable = (F.col("role") == "detail") & share.between(0, 1)
+    shared = labelled.withColumn("parts", F.when(usable, F.rint(share * _WHOLE).cast("bigint")))
+    all_given = F.count("parts") == F.count_if(F.col("role") == "detail")
+    sections = section_totals(shared, F.when(all_given, F.sum("parts")).alias("listed"))
+
+    listed, slack = F.col("listed"), F.col("details") * _ROUNDING_ERROR
+    finding = (
+        F.when(listed.isNull(), "no_shares")
+        .when(listed < _WHOLE - slack, "rows_lost")
+        .when(listed > _WHOLE + slack, "rows_repeated")
+        .when(F.isnull("stated_total"), "total_absent")
+        .otherwise("total_wrong")
+    )
+    return sections.where(F.col("status") != "ok").select(
+        *("source_file", "row_no", "area", "detail_sum", "stated_total"),
+        (listed / _WHOLE).alias("listed_share"),
+        rate(F.col("detail_sum"), listed, _WHOLE).alias("implied_total"),
+        finding.alias("finding"),
+    )
+
+
 def population_without_repeats(age_rows: DataFrame) -> DataFrame:
     """Each area's total from the largest figure per age, and what repeats add to a plain sum."""
     return (

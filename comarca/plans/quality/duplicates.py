@@ -1,12 +1,15 @@
-"""Schools that seem to be registered twice under different ids."""
+"""Schools and centres that seem to be registered more than once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.conventions import NO_DATA
+from comarca.functions.cells import mark_missing
 from comarca.functions.text import fold_accents
 from comarca.operators.joins import lookup_join
 from comarca.operators.similarity import close_text_pairs
+from comarca.plans.cleaning.centres import number_centres
+from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
 from comarca.storage import materialize
 
 # Schools No. 12 and No. 13 are different schools, so the digits of two names must agree.
@@ -28,9 +31,9 @@ def near_duplicate_schools(register: DataFrame, max_distance: int = 2) -> DataFr
             fold_accents(F.col("school_name")).alias("text"),
         )
     )
-    repeated = schools.groupBy(*_BLOCK, "text").count().where(F.col("count") > 1)
+    repeated = schools.groupBy(*_BLOCK, "text").count().where(F.col("count") > 1).drop("count")
     name_pairs = close_text_pairs(schools, _BLOCK, max_distance).unionByName(
-        repeated.select(*_BLOCK, "text", F.col("text").alias("other_text"), F.lit(0).alias("distance"))
+        repeated.withColumns({"other_text": F.col("text"), "distance": F.lit(0)})
     )
     seekers = lookup_join(schools, name_pairs, [*_BLOCK, "text"], "inner").drop("text")
     partners = schools.withColumnsRenamed({"school_id": "other_id", "text": "other_text"})
@@ -43,3 +46,21 @@ def near_duplicate_schools(register: DataFrame, max_distance: int = 2) -> DataFr
             "distance",
         )
     )
+
+
+def repeated_centres(rows: DataFrame) -> DataFrame:
+    """Each centre whose raw cells equal an earlier one's, missing cells counting as equal."""
+    cells = F.array(*(mark_missing(F.col(cell)) for cell in CENTRE_HEADERS))
+    # A digest stands in for the cells, so that long notes are never shuffled.
+    digests = rows.select(*ROW_ID, F.unhex(F.sha2(F.to_json(cells), 256)).alias("digest"))
+    centres = materialize(number_centres(digests, rows))
+    repeated = (
+        centres.groupBy("digest")
+        .agg(F.min("centre_id").alias("original_id"), F.count("*").alias("records"))
+        .where(F.col("records") > 1)
+    )
+    return (
+        lookup_join(centres, repeated, ["digest"], "inner")
+        .where(F.col("centre_id") > F.col("original_id"))
+        .select("centre_id", "original_id", "records")
+    )

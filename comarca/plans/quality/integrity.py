@@ -23,9 +23,10 @@ def row_reconciliation(model: DerivedModel) -> DataFrame:
     rows, placed = F.count("*"), F.count("department_id")
     mainstream = F.count_if(is_set(F.col("mainstream")))
     by_match = {"modelled": placed, "unmatched": rows - placed}
+    by_kind = {"not_mainstream": rows - mainstream, "repeat": mainstream}
     steps = [
         ("centres", centres, by_match),
-        ("schools", table("school_rows"), {"not_mainstream": rows - mainstream, "repeat": mainstream}),
+        ("schools", table("school_rows"), by_kind),
         ("schools", schools, {"repeat": -rows, **by_match}),
         ("census", table("census_rows"), {"not_detail": rows}),
         ("census", model.census, {"not_detail": -rows, "merged": rows}),

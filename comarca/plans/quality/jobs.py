@@ -1,106 +1,230 @@
 """Jobs that audit the sources, the hand-kept tables and the model."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comarca.plans.cleaning.census import area_ages, label_rows
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.model.models import DerivedModel
-from comarca.plans.quality import census, duplicates, integrity, places, profile, shifted
+from comarca.plans.quality import census, contacts, duplicates, integrity, places, profile, shifted
+from comarca.plans.quality.dependencies import DEPENDENCIES, check_dependencies
 from comarca.sources.tables import read_table
 
 
 def place_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a department in the registers, with its folded and display forms."""
+    """List every spelling of a department in the registers, with its folded and display forms.
+
+    The folded form, without accents or case, is what gets matched. ``variants`` counts the
+    spellings that fold alike, which shows how much folding merges before any alias applies.
+    """
     return places.name_forms(
         read_table(spark, data_dir, "school_rows"), read_table(spark, data_dir, "centre_rows")
     )
 
 
 def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the place names whose rows match no department and so appear in no report."""
+    """List the place names whose rows match no department and so appear in no report.
+
+    ``reason`` tells whether the province or only the department is unknown, and ``lost_rows`` how
+    much an alias would win back.
+    """
     return places.unmatched_places(DerivedModel.from_folder(spark, data_dir))
 
 
 def suggest_department_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose, for each unmatched department spelling, the closest names of its province."""
+    """Propose, for each unmatched department spelling, the closest names of its province.
+
+    Names up to three edits away are considered and tied ones all stay, for a person to choose from.
+    """
     return places.suggest_aliases(DerivedModel.from_folder(spark, data_dir))
 
 
+def place_schools_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the department of unmatched school rows from the other schools of their locality.
+
+    This helps where no alias can, as when the department's name is missing. ``votes`` counts the
+    placed rows behind the choice and ``agreement`` is their share; all is null without evidence.
+    """
+    return places.place_by_locality(DerivedModel.from_folder(spark, data_dir))
+
+
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many rows each department alias rewrites and whether its target exists."""
+    """Show how many rows each department alias rewrites and whether its target exists.
+
+    An alias that rewrites nothing can go. One whose target is no department loses its rows anyway.
+    """
     return places.alias_usage(DerivedModel.from_folder(spark, data_dir))
 
 
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each department alias to its final name, exposing those that never end."""
+    """Follow each department alias to its final name, exposing those that never end.
+
+    Cleaning applies an alias only once, so an entry with more than one hop stops short of its goal
+    and should be rewritten to the ``final_name``.
+    """
     return places.resolve_alias_chains(read_table(spark, data_dir, "department_aliases"))
 
 
 def source_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the centres whose area code and place name point to different departments."""
+    """Find the centres whose area code and place name point to different departments.
+
+    The model goes by name. A ``conflict`` casts doubt on that choice, while ``code_only`` marks an
+    unmatched centre that its code could place.
+    """
     return places.source_code_conflicts(DerivedModel.from_folder(spark, data_dir))
 
 
 def census_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the age rows of each census section against its printed total."""
+    """Check the age rows of each census section against its printed total.
+
+    The ``status`` is ``ok``, ``mismatch`` or ``no_total``. An area that comes again is checked each
+    time, and wards are not merged.
+    """
     return census.section_totals(label_rows(read_table(spark, data_dir, "census_rows")))
 
 
+def diagnose_census_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why a census section fails its total: rows lost, rows repeated, or the total itself.
+
+    The printed shares of a complete section add up to one, whatever its total says. They also give
+    an ``implied_total``. A fault smaller than the rounding of the shares is put down to the total.
+    """
+    return census.diagnose_sections(label_rows(read_table(spark, data_dir, "census_rows")))
+
+
 def population_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each census area without repeated rows and sections, and show what those add."""
+    """Total each census area without repeated rows and sections, and show what those add.
+
+    It takes the largest figure of each age where the model adds them all, so ``excess`` is how many
+    people the model may count twice.
+    """
     return census.population_without_repeats(area_ages(read_table(spark, data_dir, "census_rows")))
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row of the three sources: dropped, merged, unmatched or modelled."""
+    """Account for every raw row of the three sources: dropped, merged, unmatched or modelled.
+
+    There are always nine rows, and those of a source add up to the rows of its raw table.
+    """
     return integrity.row_reconciliation(DerivedModel.from_folder(spark, data_dir, by_age=True))
 
 
 def model_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that break the model's keys and references; a sound model gives no rows."""
+    """List the ids that break the model's keys and references; a sound model gives no rows.
+
+    The rules cover repeated school ids, schools without a level, departments that repeat or lack a
+    name, a province or people, and centres that list an address twice.
+    """
     return integrity.key_violations(DerivedModel.from_folder(spark, data_dir))
 
 
+def functional_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far codes and names in the raw registers determine what they should.
+
+    It shows which columns can serve as keys: a department's name does not tell its province, and a
+    centre's name, by which patches find their rows, may have several addresses.
+    """
+    checks = (
+        check_dependencies(read_table(spark, data_dir, name), pairs).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, pairs in DEPENDENCIES.items()
+    )
+    return reduce(DataFrame.unionByName, checks)
+
+
+def malformed_email_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the contact cells whose addresses are lost or cut short when they are extracted.
+
+    Extraction never fails, so without this list a space beside the ``@``, a host without a suffix
+    or an ``ñ`` in the name would go unnoticed.
+    """
+    return contacts.malformed_cells(
+        read_table(spark, data_dir, "school_rows"), read_table(spark, data_dir, "centre_rows")
+    )
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile how, and how often, each column of the two raw registers is missing."""
+    """Profile how, and how often, each column of the two raw registers is missing.
+
+    Nulls, blanks and the tokens ``0``, ``-`` and ``s/d`` are counted apart, since they point to
+    different habits of the source. The number of distinct present values is exact.
+    """
     names = ("school_rows", "centre_rows")
     return profile.missing_values({name: read_table(spark, data_dir, name) for name in names})
 
 
 def approx_distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct schools and e-mail addresses of the raw register in a single scan."""
+    """Estimate the distinct schools and e-mail addresses of the raw register in a single scan.
+
+    It sizes up a register, by province and overall, to within a few percent and without shuffling
+    its rows.
+    """
     return profile.approx_distinct_contacts(read_table(spark, data_dir, "school_rows"))
 
 
 def approx_capacity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the 95th percentile of centre capacity in each province."""
+    """Estimate the quartiles and the 95th percentile of centre capacity in each province.
+
+    It reads the raw register once and uses the capacities above zero. Each estimate is a capacity
+    that occurs in the province.
+    """
     return profile.approx_capacity_quantiles(read_table(spark, data_dir, "centre_rows"))
 
 
 def frequent_email_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the e-mail hosts that carry a noticeable share of the schools' addresses."""
+    """Find the e-mail hosts that carry a noticeable share of the schools' addresses.
+
+    Every host with 0.2% of the addresses is listed, and none with under 0.1%. Counts are estimates.
+    """
     return profile.frequent_email_hosts(read_table(spark, data_dir, "school_rows"))
 
 
 def school_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable 1% sample of school rows, by province and sector, to check by hand."""
+    """Draw a repeatable 1% sample of school rows, by province and sector, to check by hand.
+
+    Each stratum gives a hundredth of its rows, rounded up, so the smallest are covered too. The
+    weights add up to the register's rows and scale the findings back to it.
+    """
     return profile.audit_sample(read_table(spark, data_dir, "school_rows"))
 
 
 def detect_shifted_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the centre records whose cells sit in the wrong columns, and tell which are patched."""
+    """Find the centre records whose cells sit in the wrong columns, and tell which are patched.
+
+    Coordinates, years and the type of location each have a recognisable form. One odd cell is a
+    typo; two or more mean that the record has slipped.
+    """
     return shifted.detect_shifted(
         read_table(spark, data_dir, "centre_rows"), read_table(spark, data_dir, "centre_patches")
     )
 
 
 def propose_centre_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the patches that move the cells of shifted centre records back."""
+    """Work out the patches that move the cells of shifted centre records back.
+
+    ``centre_name``, ``field_name`` and ``new_value`` can go into ``centre_patches`` wherever
+    ``name_is_safe``. ``hand_value`` is what an existing patch writes, for comparison.
+    """
     return shifted.propose_patches(
         read_table(spark, data_dir, "centre_rows"), read_table(spark, data_dir, "centre_patches")
     )
 
 
 def near_duplicate_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the schools of a department that have different ids but nearly the same name."""
+    """Find the schools of a department that have different ids but nearly the same name.
+
+    Apart from case and accents, the names may differ by two edits but not in their digits. Such a
+    pair is probably one school that the reports count twice. No pair is missed.
+    """
     return duplicates.near_duplicate_schools(Registers.from_folder(spark, data_dir).school_register)
+
+
+def repeated_centre_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the centre records that repeat an earlier one cell for cell.
+
+    A centre's id is its position, so each repeat counts as one more centre in every report.
+    """
+    return duplicates.repeated_centres(read_table(spark, data_dir, "centre_rows"))

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.conventions import NO_DATA
-from comarca.functions.cells import as_integer
+from comarca.functions.cells import as_integer, as_positive_integer
 from comarca.functions.text import fold_accents, title_case
-from comarca.operators.aggregates import count_by
+from comarca.operators.aggregates import count_by, most_frequent
 from comarca.operators.graphs import follow_chains
 from comarca.operators.joins import lookup_join, resolve_key
 from comarca.operators.ordering import top_per_group_with_ties
 from comarca.operators.similarity import edit_distance_join
 from comarca.plans.cleaning.schools import mainstream_rows, spell_departments
-from comarca.plans.model.geography import AREA_KEY, place_centres
+from comarca.plans.model.geography import AREA_KEY, place_centres, place_schools
 from comarca.plans.model.models import DerivedModel
+from comarca.sources.schemas import ROW_ID
 from comarca.storage import materialize
 
 
@@ -73,10 +74,34 @@ def suggest_aliases(model: DerivedModel, max_distance: int = 3) -> DataFrame:
     )
 
 
+def place_by_locality(model: DerivedModel) -> DataFrame:
+    """Each school row without a department, with the one that most rows of its locality have."""
+    registers = model.registers
+    cleaned = registers.standardise_schools(mainstream_rows(registers.table("school_rows")))
+    locality_id = as_positive_integer(F.col("locality_code")).alias("locality_id")
+    unplaced = F.when(F.isnull("department_id"), F.struct(*ROW_ID, "province", "department"))
+    placed = place_schools(cleaned, model.places)
+    schools = materialize(placed.select(locality_id, "department_id", unplaced.alias("unplaced")))
+    winners = (
+        schools.where(F.isnotnull("department_id"))
+        .groupBy("locality_id", "department_id")
+        .count()
+        .groupBy("locality_id")
+        .agg(
+            most_frequent("department_id", "count"),
+            F.max("count").alias("votes"),
+            (F.max("count") / F.sum("count")).alias("agreement"),
+        )
+    )
+    lost = schools.where(F.isnull("department_id")).select("unplaced.*", "locality_id")
+    return lookup_join(lost, winners, ["locality_id"]).select(*lost.columns, *winners.columns[1:])
+
+
 def alias_usage(model: DerivedModel) -> DataFrame:
     """Each department alias with the rows that it rewrites and whether its target exists."""
     registers = model.registers
-    schools = spell_departments(mainstream_rows(registers.table("school_rows")), registers.territory)
+    mainstream = mainstream_rows(registers.table("school_rows"))
+    schools = spell_departments(mainstream, registers.territory)
     centres = registers.repaired_centres(["department"])
     uses = (
         schools.select(F.lit("schools"), "department")

@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.functions.cells import BLANKS, PLACEHOLDERS, as_number, as_positive_integer, mark_missing
+from comarca.functions.cells import (
+    BLANKS,
+    PLACEHOLDERS,
+    as_number,
+    as_positive_integer,
+    mark_missing,
+)
 from comarca.functions.emails import email_host, extract_emails
 from comarca.functions.ratios import rate
 from comarca.operators.sampling import stratified_sample

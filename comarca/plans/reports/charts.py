@@ -41,7 +41,9 @@ def supply_vs_population(
     return stack_measures(coverage, keep, "age_group", groups)
 
 
-def school_observations(model: Model, province_aliases: DataFrame, territory: Territory) -> DataFrame:
+def school_observations(
+    model: Model, province_aliases: DataFrame, territory: Territory
+) -> DataFrame:
     """The departments that have schools, under their province's short label.
 
     The capital is left out: as a single department it has no distribution.

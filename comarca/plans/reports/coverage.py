@@ -35,8 +35,8 @@ def population_totals(head_counts: DataFrame) -> DataFrame:
 
 def department_totals(model: Model) -> DataFrame:
     """The schools, centres and people of each department, with its ``province_id``."""
-    places, schools, centres, people = model.tables("places", "schools", "centre_facts", "head_counts")
-    totals = school_counts(schools), centre_counts(centres), population_totals(people)
+    places, schools, centres = model.tables("places", "schools", "centre_facts")
+    totals = school_counts(schools), centre_counts(centres), population_totals(model.head_counts)
     return attach_totals(known_places(places), "department_id", *totals)
 
 

@@ -13,19 +13,32 @@ from comarca.storage import output_folder
 
 
 def level_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report each department's school offerings beside the population of the matching ages."""
+    """Report each department's school offerings beside the population of the matching ages.
+
+    Kindergarten is levels 1 and 2 and ages 3 to 5, primary level 3 and ages 6 to 12, and secondary
+    levels 4 and 5 and ages 13 to 18. A school counts once for each of its levels. Departments that
+    the census lacks are left out.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return _publish(coverage.level_coverage(model), "level_coverage", out_dir)
 
 
 def large_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report how many cultural centres of each department hold more than 100 people."""
+    """Report how many cultural centres of each department hold more than 100 people.
+
+    Every pair of province and department name has a row, also with a count of 0. A centre of
+    unknown capacity is not large.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return _publish(coverage.large_centres(model), "large_centres", out_dir)
 
 
 def department_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the schools, cultural centres and population of each department."""
+    """Report the schools, cultural centres and population of each department.
+
+    Every department of a known province has a row, with 0 for what it lacks, and those with the
+    most schools come first. ``unmatched_places`` shows what is counted nowhere.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return _publish(coverage.department_summary(model), "department_summary", out_dir)
 
@@ -33,43 +46,71 @@ def department_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 def top_email_providers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Report the e-mail providers that most of each department's centres use."""
+    """Report the e-mail providers that most of each department's centres use.
+
+    A provider is the first label of the host, and a centre counts once per provider. Tied leaders
+    all stay. Departments without any address are absent.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return _publish(providers.top_email_providers(model), "top_email_providers", out_dir)
 
 
 def dominant_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the e-mail provider that leads in the most departments."""
+    """Name the e-mail provider that leads in the most departments.
+
+    Its share is of all rows of ``top_email_providers``, in which a department with a tie has
+    several.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return providers.dominant_provider(providers.top_email_providers(model))
 
 
 def centres_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cultural centres of each province, for a bar chart."""
+    """Count the cultural centres of each province, for a bar chart.
+
+    Centres count through their department, so unmatched ones are missing. Long province names are
+    shortened by the aliases for ``charts``.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     bars = charts.centres_per_province(model, model.registers.table("province_aliases"))
     return in_reading_order(bars, "centres_per_province")
 
 
 def supply_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair school offerings with the population of each age group, for a scatter chart."""
+    """Pair school offerings with the population of each age group, for a scatter chart.
+
+    This is ``level_coverage`` in long form, with three rows per department.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return charts.supply_vs_population(coverage.level_coverage(model))
 
 
 def school_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the spread of schools per department in each province, for a box chart."""
+    """Describe the spread of schools per department in each province, for a box chart.
+
+    Quartiles are exact and interpolated, and whiskers reach to the last department within 1.5 box
+    lengths. The capital and departments without schools are left out. Provinces are ordered by
+    their median.
+    """
     boxes = charts.school_distribution(_school_observations(spark, data_dir))
     return in_reading_order(boxes, "school_distribution")
 
 
 def school_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the departments with unusually many or few schools for their province."""
+    """List the departments with unusually many or few schools for their province.
+
+    These are the points beyond the whiskers of ``school_distribution``, with the fence that each
+    one crosses.
+    """
     return charts.school_count_outliers(_school_observations(spark, data_dir))
 
 
 def per_capita_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each department's schools and centres per 1,000 people, for a scatter chart."""
+    """Give each department's schools and centres per 1,000 people, for a scatter chart.
+
+    The ``segment`` sets the capital and the largest province apart from the rest. Where nobody
+    lives, the rates are null.
+    """
     model = DerivedModel.from_folder(spark, data_dir)
     return charts.per_capita_rates(coverage.department_summary(model), model.registers.territory)
 

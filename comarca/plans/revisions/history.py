@@ -21,7 +21,8 @@ def school_history(schools: DataFrame, states: DataFrame) -> DataFrame:
         )
     )
     updated = moments.select("school_id").distinct()
-    timeline = moments.unionByName(start.join(updated, "school_id", "semi"), allowMissingColumns=True)
+    touched = start.join(updated, "school_id", "semi")
+    timeline = moments.unionByName(touched, allowMissingColumns=True)
     untouched = start.join(updated, "school_id", "anti").withColumn("version", F.lit(1))
     return (
         _periods(_real_changes(timeline))
@@ -32,7 +33,7 @@ def school_history(schools: DataFrame, states: DataFrame) -> DataFrame:
 
 def _real_changes(timeline: DataFrame) -> DataFrame:
     steps = number_within(timeline, ["school_id"], [F.asc_nulls_first("valid_from")], "step")
-    previous = steps.select("school_id", (F.col("step") + 1).alias("step"), F.col("state").alias("was"))
+    previous = steps.selectExpr("school_id", "step + 1 AS step", "state AS was")
     return (
         steps.join(previous, ["school_id", "step"], "left")
         .where(~F.equal_null("state", "was"))

@@ -60,7 +60,7 @@ class SchoolCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "province string, department string, schools bigint, change bigint, batch_month date"
+        schema = f"{text_fields(_PLACE)}, schools bigint, change bigint, batch_month date"
         self.table = VersionedTable(spark, path, schema, _PLACE)
 
     def catch_up(self, register: SchoolRegister) -> None:

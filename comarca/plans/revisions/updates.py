@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.cells import is_set
 from comarca.plans.cleaning.registers import Registers
-from comarca.plans.cleaning.schools import SCHOOL_STATE, level_list, school_id, standardise_schools
+from comarca.plans.cleaning.schools import SCHOOL_STATE, level_list, school_id
 
 UPSERT = "upsert"
 CLOSE = "close"
@@ -26,17 +26,11 @@ def valid_updates(updates: DataFrame) -> DataFrame:
     return check_updates(updates).where(F.isnull("reason")).drop("reason")
 
 
-def clean_updates(updates: DataFrame, registers: Registers) -> DataFrame:
-    """Clean the cells of updates just as those of the register."""
-    aliases = registers.table("department_aliases"), registers.table("province_aliases")
-    return standardise_schools(updates, *aliases, registers.territory)
-
-
 def resulting_states(valid: DataFrame, registers: Registers) -> DataFrame:
-    """The ``state`` in which each update leaves its school; null if it is closed or not mainstream."""
+    """The ``state`` in which each update leaves its school; null if closed or not mainstream."""
     stays = (F.col("change_kind") == UPSERT) & is_set(F.col("mainstream"))
     return (
-        clean_updates(valid, registers)
+        registers.standardise_schools(valid)
         .select("*", level_list())
         .withColumn("state", F.when(stays, F.struct(*SCHOOL_STATE)))
         .select("school_id", "update_id", "changed_at", "received_at", "state")

@@ -38,7 +38,7 @@ def read_delivered_files(spark: SparkSession, data_dir: str, kind: str) -> DataF
         packed = read_table(spark, data_dir, "centre_files")
     else:
         packed = read_table(spark, data_dir, "workbook_files").where(F.col("file_kind") == kind)
-    # One row group of the table can hold thousands of files, each far slower to decode than to move.
+    # One row group can hold thousands of files, each far slower to decode than to move.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(packed) // _BYTES_PER_TASK)
     return packed.select("file_name", "content").repartition(tasks, "file_name")
 

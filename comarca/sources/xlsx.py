@@ -105,7 +105,9 @@ def _text(item: Element) -> str:
             text += child.text or ""
         elif child.tag.endswith("}r"):
             text += child.findtext("{*}t", "")
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    if "_x" not in text:
+        return text
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _column_index(letters: str) -> int:

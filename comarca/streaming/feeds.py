@@ -31,7 +31,7 @@ class LiveTable:
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the schema of the named input table."""
+    """Stream the Parquet files that arrive in a folder, with the named input table's schema."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder)
 

@@ -26,7 +26,11 @@ INSTALMENTS = 3
 def stream_conform_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Validate a stream of school corrections, drop repeats and tie each to its department."""
+    """Validate a stream of school corrections, drop repeats and tie each to its department.
+
+    Accepted corrections are appended to a stored table, once per ``update_id``. Those without a
+    time, a known kind or a school id go to ``quarantine/school_updates``.
+    """
     out_dir = output_folder(spark, out_dir, "stream_conform_updates")
     model = DerivedModel.from_folder(spark, data_dir)
     job = partial(updates.conformed_updates, model=model, out_dir=out_dir)
@@ -36,7 +40,11 @@ def stream_conform_updates(
 def stream_latest_school_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Keep each school's latest reported state from a stream of late and repeated corrections."""
+    """Keep each school's latest reported state from a stream of late and repeated corrections.
+
+    The latest ``changed_at``, then the highest ``update_id``, decides. Closed schools stay, so that
+    an older correction cannot reopen them.
+    """
     out_dir = output_folder(spark, out_dir, "stream_latest_school_state")
     job = partial(updates.latest_school_states, out_dir=out_dir)
     return _feed_updates(spark, data_dir, out_dir, landing_dir, job).read()
@@ -45,7 +53,11 @@ def stream_latest_school_state(
 def stream_daily_update_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Count a stream of school corrections per day, with how many of them came late."""
+    """Count a stream of school corrections per day, with how many of them came late.
+
+    A correction counts on the UTC day of its change, however long it took to arrive. It is late if
+    that was more than 24 hours.
+    """
     out_dir = output_folder(spark, out_dir, "stream_daily_update_counts")
     job = partial(updates.daily_update_counts, out_dir=out_dir)
     return _feed_updates(spark, data_dir, out_dir, landing_dir, job).read()
@@ -54,7 +66,11 @@ def stream_daily_update_counts(
 def stream_top_email_providers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Keep each department's leading e-mail providers current while centre records arrive."""
+    """Keep each department's leading e-mail providers current while centre records arrive.
+
+    Records are cleaned and placed against the geography of the data folder. Tied leaders all stay,
+    and a provider that is overtaken leaves the table.
+    """
     out_dir = output_folder(spark, out_dir, "stream_top_email_providers")
     model = DerivedModel.from_folder(spark, data_dir)
     job = partial(centres.top_email_providers, model=model, out_dir=out_dir)

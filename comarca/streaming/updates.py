@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from comarca.functions.times import MICROS_PER_DAY, utc_date
 from comarca.plans.model.geography import place_schools
 from comarca.plans.model.models import DerivedModel
-from comarca.plans.revisions.updates import UPSERT, check_updates, clean_updates, precedence, valid_updates
+from comarca.plans.revisions.updates import UPSERT, check_updates, precedence, valid_updates
 from comarca.sources.sinks import quarantine
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import materialize
@@ -19,13 +19,14 @@ def conformed_updates(updates: DataFrame, model: DerivedModel, out_dir: str) ->
         "update_id bigint, school_id bigint, changed_at timestamp, change_kind string, "
         "department_id bigint"
     )
-    table = VersionedTable(updates.sparkSession, f"{out_dir}/conformed_updates", schema, ["update_id"])
+    path = f"{out_dir}/conformed_updates"
+    table = VersionedTable(updates.sparkSession, path, schema, ["update_id"])
     places = model.places
 
     def conform(batch: DataFrame, version: int) -> DataFrame:
         rejects = f"{out_dir}/quarantine/school_updates/version={version}"
         valid = quarantine(materialize(check_updates(batch)), rejects, updates.columns)
-        placed = place_schools(clean_updates(valid, model.registers), places)
+        placed = place_schools(model.registers.standardise_schools(valid), places)
         return placed.withColumn(
             "department_id", F.when(F.col("change_kind") == UPSERT, F.col("department_id"))
         )
@@ -60,13 +61,16 @@ def latest_school_states(updates: DataFrame, out_dir: str) -> LiveTable:
 def daily_update_counts(updates: DataFrame, out_dir: str) -> LiveTable:
     """Per UTC day and kind of change: the updates, their schools and those over a day late."""
     day = ["change_day", "change_kind"]
-    schema = "change_day date, change_kind string, updates bigint, schools bigint, late_updates bigint"
+    schema = (
+        "change_day date, change_kind string, updates bigint, schools bigint, late_updates bigint"
+    )
     table = VersionedTable(updates.sparkSession, f"{out_dir}/daily_update_counts", schema, day)
     dated = valid_updates(updates).withColumn("change_day", utc_date(F.col("changed_at")))
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > MICROS_PER_DAY
 
     # A stream cannot count distinct values, so first sightings of each kind are counted instead.
-    new_updates = dated.select(*day, "update_id", is_late.alias("is_late")).dropDuplicates(["update_id"])
+    timed = dated.select(*day, "update_id", is_late.alias("is_late"))
+    new_updates = timed.dropDuplicates(["update_id"])
     new_schools = dated.select(*day, "school_id").dropDuplicates()
     counts = (
         new_updates.unionByName(new_schools, allowMissingColumns=True)

@@ -12,7 +12,11 @@ from tests.support.files import write_tables
 from tests.support.frames import as_if_huge
 
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -52,7 +56,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def delivered_dir(tmp_path_factory):
     """The awkward tables, with the rows of their delivered files in place of the raw tables."""
-    return write_tables(tmp_path_factory.mktemp("delivered"), **awkward_tables() | awkward_delivery())
+    tables = awkward_tables() | awkward_delivery()
+    return write_tables(tmp_path_factory.mktemp("delivered"), **tables)
 
 
 @pytest.fixture(scope="session")

@@ -30,7 +30,8 @@ def shuffled_frame(spark, rows, schema):
 
 def grouped_amounts():
     rng = random.Random(1)
-    return [(rng.choice(["hot"] * 6 + ["a", "z", None]), n, rng.randrange(-3, 40)) for n in range(200)]
+    groups = ["hot"] * 6 + ["a", "z", None]
+    return [(rng.choice(groups), n, rng.randrange(-3, 40)) for n in range(200)]
 
 
 def raw_rows():

@@ -25,6 +25,7 @@ def test_sample_is_the_lowest_tickets_however_rows_are_stored(split_spark):
     rows = population(split_spark, 7)
     stratum = Window.partitionBy("stratum")
     draw = F.row_number().over(stratum.orderBy(F.xxhash64(F.lit(9), "id")))
-    expected = rows.withColumn("wins", draw <= F.ceil(F.count("*").over(stratum) / 100)).where("wins")
+    quota = F.ceil(F.count("*").over(stratum) / 100)
+    expected = rows.withColumn("wins", draw <= quota).where("wins")
     drawn = stratified_sample(rows, ["stratum"], ["id"], one_in=100, seed=9)
     assert sorted(drawn.select("id").collect()) == sorted(expected.select("id").collect())

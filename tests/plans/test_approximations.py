@@ -76,7 +76,7 @@ def test_frequent_hosts(spark, data_dir):
 
 
 def test_frequent_hosts_among_far_more_hosts_than_the_sketch_holds(spark):
-    # The addresses are made up for the test: 0.2% of them share a host, and the rest have their own.
+    # The addresses are made up for the test: 0.2% share a host, and the rest have their own.
     text = "concat('a@h', if(id % 500 = 0, 0, id), '.example') AS email_text"
     ((host, count),) = frequent_email_hosts(spark.range(1_000_000).selectExpr(text)).collect()
     assert (host, count) == ("h0.example", pytest.approx(2_000, abs=500))
@@ -108,5 +108,5 @@ def test_age_clusters(spark, data_dir):
     bands = defaultdict(lambda: [0] * 5)
     for row in spec_records("build_population", data_dir):
         bands[row["department_id"]][bisect_right([6, 19, 40, 65], row["age"])] += row["population"]
-    profiles = {key: [n / sum(people) for n in people] for key, people in bands.items() if any(people)}
+    profiles = {key: [n / sum(heads) for n in heads] for key, heads in bands.items() if any(heads)}
     assert_good_clusters(profiles, analysis.cluster_departments_by_age(spark, data_dir).collect())

@@ -30,10 +30,17 @@ def test_functions_give_search_names_and_words(spark, tmp_path):
 
 def test_session_settings_describe_another_capital(spark, tmp_path):
     session = spark.newSession()
-    territory = {"ward_prefix": "Barrio", "capital_department": "sede", "capital_province_code": "09"}
+    territory = {
+        "ward_prefix": "Barrio",
+        "capital_department": "sede",
+        "capital_province_code": "09",
+    }
     for field, value in territory.items():
         session.conf.set(f"spark.comarca.{field}", value)
-    census = [{"age": "AREA # 09007", "population": "Norte"}, {"age": "3", "population": "4", "pct": "1"}]
+    census = [
+        {"age": "AREA # 09007", "population": "Norte"},
+        {"age": "3", "population": "4", "pct": "1"},
+    ]
     data_dir = write_tables(
         tmp_path,
         school_rows=numbered("a", [{"mainstream": "1", "department": "BARRIO 7"}]),

@@ -4,7 +4,7 @@ import pytest
 
 from comarca.plans.cleaning.jobs import flatten_census
 from comarca.plans.ingest import jobs
-from tests.support.files import numbered, write_tables
+from tests.support.files import numbered, workbook_bytes, write_tables
 from tests.support.frames import assert_same_records, records, stored_records
 
 SOURCES = {
@@ -15,7 +15,9 @@ SOURCES = {
 
 
 @pytest.mark.parametrize("source", SOURCES)
-def test_round_trip_with_the_damaged_file_in_quarantine(spark, awkward_dir, delivered_dir, tmp_path, source):
+def test_round_trip_with_the_damaged_file_in_quarantine(
+    spark, awkward_dir, delivered_dir, tmp_path, source
+):
     job, damaged = SOURCES[source]
     rows = job(spark, awkward_dir, str(tmp_path))
     assert_same_records(records(rows), stored_records(delivered_dir, f"{source}_rows"))
@@ -41,4 +43,26 @@ def test_unreadable_age_rows_are_quarantined(spark, tmp_path):
     assert flat.collect() == [("06", "001", "abra", 3, 40)]
 
     rejected = spark.read.parquet(f"{tmp_path}/quarantine/census_rows").select("row_no", "reason")
-    assert sorted(rejected.collect()) == [(5, "age is no year of age"), (6, "population is no count")]
+    assert sorted(rejected.collect()) == [
+        (5, "age is no year of age"),
+        (6, "population is no count"),
+    ]
+
+
+def test_the_manifest_lists_empty_damaged_and_copied_files(spark, tmp_path):
+    # The damage is made up for the test.
+    two_and_a_long_one = b"Nombre\na\nb,c\nd\n"
+    centres = {"b": two_and_a_long_one, "a": two_and_a_long_one, "c": b"Nombre\n", "d": b"\xff"}
+    sheet = workbook_bytes({14: [None, "3", "40"]})
+    data_dir = write_tables(
+        tmp_path,
+        centre_files=[{"file_name": name, "content": data} for name, data in centres.items()],
+        workbook_files=[{"file_name": "e", "file_kind": "census", "content": sheet}],
+    )
+    assert sorted(jobs.delivery_manifest(spark, data_dir).collect()) == [
+        ("census", "e", len(sheet), 1, 0, None, None),
+        ("centres", "a", 15, 2, 1, "more cells than the header", None),
+        ("centres", "b", 15, 2, 1, "more cells than the header", "a"),
+        ("centres", "c", 7, 0, 0, None, None),
+        ("centres", "d", 1, 0, 0, "not valid UTF-8", None),
+    ]

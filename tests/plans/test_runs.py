@@ -1,4 +1,4 @@
-"""Whole runs: from files to outputs, stopped and resumed. The contacts are made up for the tests."""
+"""Whole runs: from files to outputs, stopped and resumed. Contacts are made up for the tests."""
 
 from functools import partial
 
@@ -30,7 +30,8 @@ def small_country():
         ["6", "Belmarán", "Grl. Paz", "Mar", "d@uno.example", "2020"],
         ["6", "Belmarán", "Perdido", "Río", "e@dos.example", "500"],
     ]
-    columns = ["province", "department", "school_code", "mainstream", "level_1", "level_2", "level_3"]
+    levels = ["level_1", "level_2", "level_3"]
+    columns = ["province", "department", "school_code", "mainstream", *levels]
     schools = [
         [SCHOOL_HEADERS[column] for column in columns],
         ["Ciudad de Belmarán", "Comuna 1", "1", "1", "1", "1", " "],
@@ -62,7 +63,9 @@ def small_country():
         "province_aliases.csv": csv_bytes(
             [alias, ["Ciudad de Belmarán", CAPITAL, "schools"], [CAPITAL, "CADB", "charts"]]
         ),
-        "extra_departments.csv": csv_bytes([["extra_id", "province_code", "department"], [1, 6, "abra"]]),
+        "extra_departments.csv": csv_bytes(
+            [["extra_id", "province_code", "department"], [1, 6, "abra"]]
+        ),
     }
 
 
@@ -82,7 +85,11 @@ def test_loose_files_give_the_outputs_worked_out_by_hand(spark, tmp_path):
         "school_levels": ["1,1", "1,2", "2,3", "3,3"],
         "level_coverage": [f"1,2,{paz},0,0,2,50,0,0", f"2,1,{city},2,500,0,0,0,0"],
         "large_centres": ["1,Belmarán,Abra,0", f"2,{paz},0", f"3,{city},1"],
-        "department_summary": [f"1,2,{paz},2,1,250", f"2,1,{city},1,2,500", "3,3,Belmarán,Abra,0,0,0"],
+        "department_summary": [
+            f"1,2,{paz},2,1,250",
+            f"2,1,{city},1,2,500",
+            "3,3,Belmarán,Abra,0,0,0",
+        ],
         "top_email_providers": [f"1,2,{paz},uno", f"2,1,{city},dos", f"3,1,{city},uno"],
         "dominant_provider": [f"uno,2,{200 / 3},66.67%"],
         "level_flag_blank_ratio": [f"28,23,{23 / 28},82.14%"],

@@ -17,7 +17,10 @@ FILES = {
     "byte order mark": (b'\xef\xbb\xbf"Nombre"\nn', [(1, "n", None, None)]),
     "repeated header": (b"Nombre,Mail,Nombre\na,b,c\n", [(1, "a", None, None)]),
     "empty lines": (b"\nNombre\n\na\r\n\r\n \n", [(1, "a", None, None), (2, " ", None, None)]),
-    "null tokens": (b'Nombre,Mail \n"NA", NA\n""\n', [(1, None, " NA", None), (2, None, None, None)]),
+    "null tokens": (
+        b'Nombre,Mail \n"NA", NA\n""\n',
+        [(1, None, " NA", None), (2, None, None, None)],
+    ),
     "quotes": (b'Nombre,Mail \n"a,""b""\r\n\nc",5" x\n', [(1, 'a,"b"\r\n\nc', '5" x', None)]),
     "lone carriage return": (b"Nombre\na\rb\n", [(1, "a\rb", None, None)]),
     "short and long": (

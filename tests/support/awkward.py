@@ -129,8 +129,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 def awkward_rows(seed: int, areas: list[tuple] = AREAS) -> dict[str, list[dict]]:
     """The three raw tables."""
     rng = random.Random(seed)
+    centres = [[_centre(rng) for _ in range(n)] for n in (90, 1, 40)]
+    centres[2] += [*centres[0][:3], *centres[0][:1], {**centres[1][0], "web": "otra"}]
     return {
-        "centre_rows": _in_files(rng, [[_centre(rng) for _ in range(n)] for n in (90, 1, 40)]),
+        "centre_rows": _in_files(rng, centres),
         "school_rows": _in_files(rng, [[_school(rng) for _ in range(n)] for n in (400, 1, 150)]),
         "census_rows": _in_files(rng, [_census_file(rng, areas[n::2]) for n in (0, 1, 2)]),
     }
@@ -181,13 +183,14 @@ def _centre(rng: random.Random) -> dict:
 
 def _school(rng: random.Random) -> dict:
     code = 7 if rng.random() < 0.2 else rng.randrange(1, 300)
-    flags = {flag: rng.choice(SET_FLAGS if rng.random() < 0.25 else UNSET_FLAGS) for flag in LEVEL_FLAGS}
+    flags = {f: rng.choice(SET_FLAGS if rng.random() < 0.25 else UNSET_FLAGS) for f in LEVEL_FLAGS}
     return {
         **{cell: _pick(rng, ["uno", "Dos", "00", "  "], 0.4) for cell in SCHOOL_HEADERS},
         **_place(rng),
         **flags,
         "school_code": _pick(rng, [f"{code}", f"00{code}", f"{code}.0", f" {code}", f"-{code}"]),
         "school_name": _pick(rng, SCHOOL_NAMES),
+        "locality_code": _pick(rng, ["00", "  ", "06001", f"{rng.randrange(6000, 6060)}"]),
         "email_text": _pick(rng, CONTACTS, 0.4),
         "mainstream": rng.choice(SET_FLAGS if rng.random() < 0.85 else UNSET_FLAGS),
     }
@@ -281,8 +284,9 @@ def _delivered_files(delivery: dict[str, list[dict]]) -> dict[str, list[dict]]:
         name: csv_bytes([CENTRE_HEADERS.values(), *rows.values()])
         for name, rows in sheets("centre_rows", list(CENTRE_HEADERS)).items()
     }
+    school_heading = {1: ["Registro"], 7: list(SCHOOL_HEADERS.values())}
     workbooks = {
-        ("schools", name): workbook_bytes({1: ["Registro"], 7: list(SCHOOL_HEADERS.values()), **rows})
+        ("schools", name): workbook_bytes(school_heading | rows)
         for name, rows in sheets("school_rows", list(SCHOOL_HEADERS)).items()
     } | {
         ("census", name): workbook_bytes({1: ["Censo"], **rows})
@@ -292,7 +296,9 @@ def _delivered_files(delivery: dict[str, list[dict]]) -> dict[str, list[dict]]:
     for kind in ("schools", "census"):
         workbooks[kind, f"{kind}-cut.dat"] = workbooks["schools", "b.dat"][:300]
     return {
-        "centre_files": [{"file_name": name, "content": data} for name, data in centre_files.items()],
+        "centre_files": [
+            {"file_name": name, "content": data} for name, data in centre_files.items()
+        ],
         "workbook_files": [
             {"file_name": name, "file_kind": kind, "content": data}
             for (kind, name), data in workbooks.items()

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from comarca.sources.schemas import TABLE_SCHEMAS
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_SHEET = f"<worksheet {_MAIN}><sheetData>{{}}</sheetData></worksheet>"
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -73,19 +74,21 @@ def workbook_bytes(rows: Mapping[int, Sequence[str | None]]) -> bytes:
 
 
 def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
-    """A workbook with these rows on its first sheet and notes stored under that sheet's usual name."""
+    """A workbook with these rows on its first sheet, and notes under that sheet's usual name."""
     notes = f'<row r="20">{"".join(_cells(20, ["note", "note"]))}</row>'
     sheets = '<sheet name="Data" sheetId="2" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/>'
     parts = {
         "_rels/.rels": _links(w=("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_LINK_TYPES}"><sheets>{sheets}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": _links(
             a=("worksheet", "worksheets/sheet1.xml"),
             b=("worksheet", "/xl/worksheets/sheet2.xml"),
             s=("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{notes}</sheetData></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": _SHEET.format(notes),
+        "xl/worksheets/sheet2.xml": _SHEET.format(rows),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared_strings}</sst>",
     }
     content = io.BytesIO()

@@ -15,20 +15,21 @@ from comarca.sources.schemas import TABLE_SCHEMAS
 from comarca.sources.tables import inline_rows
 from comarca.sql_specs import spec_sql
 from tests.support.files import arrow_table
+from tests.support.plans import only_scalable_plans
 
 
 @contextmanager
 def as_if_huge(spark: SparkSession) -> Iterator[SparkSession]:
     """A session that broadcasts nothing by size and merges no partitions, with tiny work units.
 
-    Its time zone is far from UTC as well.
+    Its time zone is far from UTC as well, and every plan that it runs must be scalable.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, only_scalable_plans():
         patch.setattr(joins, "ROWS_PER_SALT", 10)
         patch.setattr(ordering, "FILE_BLOCK_ROWS", 4)
         patch.setattr(similarity, "SMALL_BLOCK_TEXTS", 2)

@@ -12,7 +12,8 @@ def assert_nearest(points: Mapping[Hashable, tuple[float, float]], found: Sequen
     latitude, longitude = np.radians(list(points.values())).T
     haversine = (
         np.sin((latitude[:, None] - latitude) / 2) ** 2
-        + np.outer(np.cos(latitude), np.cos(latitude)) * np.sin((longitude[:, None] - longitude) / 2) ** 2
+        + np.outer(np.cos(latitude), np.cos(latitude))
+        * np.sin((longitude[:, None] - longitude) / 2) ** 2
     )
     km = 2 * 6371 * np.arcsin(np.sqrt(haversine.clip(0, 1)))
     np.fill_diagonal(km, np.inf)
@@ -24,8 +25,10 @@ def assert_nearest(points: Mapping[Hashable, tuple[float, float]], found: Sequen
         assert distance == pytest.approx(distances[index[nearest_id]], rel=1e-9, abs=1e-10)
 
 
-def assert_good_clusters(points: Mapping[int, Sequence[float]], found: Sequence[tuple], k: int = 4) -> None:
-    """The ``(id, cluster, distance)`` rows are settled, and tighter than equal cuts of the last axis."""
+def assert_good_clusters(
+    points: Mapping[int, Sequence[float]], found: Sequence[tuple], k: int = 4
+) -> None:
+    """Rows of ``(id, cluster, distance)`` are settled, and beat equal cuts of the last axis."""
     ids, clusters, distances = map(np.array, zip(*sorted(found)))
     assert ids.tolist() == sorted(points)
     matrix = np.array([points[point_id] for point_id in ids])
@@ -38,4 +41,5 @@ def assert_good_clusters(points: Mapping[int, Sequence[float]], found: Sequence[
     assert (distances > to_means.min(axis=1) + 1e-12).mean() <= 0.01
 
     cuts = np.array_split(matrix[np.argsort(matrix[:, -1], kind="stable")], min(k, len(ids)))
-    assert (distances**2).sum() <= sum(((cut - cut.mean(axis=0)) ** 2).sum() for cut in cuts) + 1e-12
+    spread_of_cuts = sum(((cut - cut.mean(axis=0)) ** 2).sum() for cut in cuts)
+    assert (distances**2).sum() <= spread_of_cuts + 1e-12

@@ -1,10 +1,13 @@
 """The command line and the catalogue of jobs."""
 
+from pathlib import Path
+
 import pytest
 
 from comarca.catalog import all_jobs
 from comarca.cli import main
 from comarca.sql_specs import spec_files
+from tests.support.plans import only_scalable_plans
 
 
 def test_list_names_and_explains_every_job(capsys):
@@ -13,10 +16,21 @@ def test_list_names_and_explains_every_job(capsys):
     assert [name for name, _ in lines] == list(all_jobs())
 
 
+def test_describe_gives_the_whole_explanation(capsys):
+    main(["describe", "large_centres"])
+    assert "unknown capacity" in " ".join(capsys.readouterr().out.split())
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_run_stores_and_shows_the_result(spark, awkward_dir, tmp_path, capsys):
     main(["run", "build_provinces", "--data", awkward_dir, "--out", str(tmp_path)])
     assert "Santa Irmelda" in capsys.readouterr().out
-    assert (17, "Santa Irmelda") in spark.read.parquet(f"{tmp_path}/results/build_provinces").collect()
+    stored = spark.read.parquet(f"{tmp_path}/results/build_provinces")
+    assert (17, "Santa Irmelda") in stored.collect()
 
 
 def test_sql_files_are_chained_by_their_names(spark, awkward_dir, tmp_path, capsys):
@@ -35,4 +49,5 @@ def test_resume_is_refused_where_it_means_nothing(awkward_dir, capsys):
 @pytest.mark.parametrize("name", sorted(all_jobs().keys() - spec_files().keys()))
 def test_jobs_without_sql_take_empty_tables(spark, empty_dir, name):
     always = {"approx_distinct_contacts": [("country", "all", 0, 0, 0)]}
-    assert all_jobs()[name](spark, empty_dir).collect() == always.get(name, [])
+    with only_scalable_plans():
+        assert all_jobs()[name](spark, empty_dir).collect() == always.get(name, [])

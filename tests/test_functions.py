@@ -32,7 +32,9 @@ def test_missing_cells_are_matched_exactly(spark):
 
 
 def test_integers(spark):
-    rejected = dict.fromkeys([None, "", "1.5", "1.", ".0", "+1", "1e3", "1\n", "\t1", "١", "1" * 16])
+    rejected = dict.fromkeys(
+        [None, "", "1.5", "1.", ".0", "+1", "1e3", "1\n", "\t1", "١", "1" * 16]
+    )
     accepted = {"06": 6, " 150.00 ": 150, "9" * 15: 10**15 - 1}
     check(spark, cells.as_integer, {**rejected, **accepted, "-3": -3, "-0": 0})
     check(spark, cells.as_positive_integer, {**rejected, **accepted, "-3": None, "00.0": None})
@@ -62,7 +64,9 @@ def test_folding_agrees_with_unicode_for_latin_greek_and_cyrillic(spark):
     codes = [*range(0x20, 0x530), *range(0x1E00, 0x2000), 0x2126, 0x212A, 0x212B]
     words = [f"x{chr(code)}x" for code in codes]
     expected = [
-        "".join(c for c in unicodedata.normalize("NFD", w) if unicodedata.category(c) != "Mn").lower()
+        "".join(
+            c for c in unicodedata.normalize("NFD", w) if unicodedata.category(c) != "Mn"
+        ).lower()
         for w in words
     ]
     assert evaluate(spark, text.fold_accents, words) == expected
@@ -98,12 +102,18 @@ def test_provider_is_the_first_host_label(spark):
 
 @pytest.mark.parametrize(
     ("part", "whole", "rate", "percent"),
-    [(1, 800, 1.25, "0.13%"), (0, 7, 0.0, "0.00%"), (10**18, 10**18, 1000.0, "100.00%"), (1, 0, None, None)],
+    [
+        (1, 800, 1.25, "0.13%"),
+        (0, 7, 0.0, "0.00%"),
+        (10**18, 10**18, 1000.0, "100.00%"),
+        (1, 0, None, None),
+    ],
 )
 def test_rates_and_percentages(spark, part, whole, rate, percent):
     counts = inline_rows(spark, [(part, whole)], "part bigint, whole bigint")
     result = counts.select(
-        ratios.rate(counts.part, counts.whole, 1000), ratios.format_percent(counts.part, counts.whole)
+        ratios.rate(counts.part, counts.whole, 1000),
+        ratios.format_percent(counts.part, counts.whole),
     )
     assert tuple(result.first()) == (rate, percent)
 

@@ -47,7 +47,10 @@ def area_populations(data_dir):
         areas[row["province_code"], row["department_code"]].append(row)
     return [
         {"province_code": province, "department_code": department}
-        | {name: sum(r["population"] for r in rows if r["age"] in ages) for name, ages in bands.items()}
+        | {
+            name: sum(row["population"] for row in rows if row["age"] in ages)
+            for name, ages in bands.items()
+        }
         for (province, department), rows in areas.items()
     ]
 
@@ -75,7 +78,8 @@ def test_crashes_and_redeliveries_neither_lose_nor_double_rows(
                 commit(table, *arguments)
             raise OSError("power cut")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        crashes = pytest.raises(StreamingQueryException, match="power cut")
+        with monkeypatch.context() as patch, crashes:
             patch.setattr(VersionedTable, "commit", fail)
             live.catch_up()
 
