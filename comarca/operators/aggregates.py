@@ -18,9 +18,9 @@ def banded_sums(
     ]
 
 
-def count_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    """The number of rows per value of ``key``."""
-    return df.groupBy(key).agg(F.count("*").alias(name))
+def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of rows per value of the keys."""
+    return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def most_frequent(value: str, count: str) -> Column:

@@ -42,4 +42,4 @@ def apportion(claims: DataFrame, group: str, budget: Column) -> DataFrame:
     quotient = ratio_sort_keys(weight, held + F.col("nth"))
     turns = number_within(all_bids, [group], [*(key.desc() for key in quotient), "id"], "turn")
     won = turns.where(F.col("turn") <= F.col("budget"))
-    return attach_totals(claims, "id", count_by(won, "id", "granted"))
+    return attach_totals(claims, "id", count_by(won, ["id"], "granted"))

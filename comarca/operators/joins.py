@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.storage import checkpoint, estimated_bytes, materialize
+from comarca.sizes import is_small
+from comarca.storage import checkpoint, materialize
 
 ROWS_PER_SALT = 100_000
 
@@ -24,10 +25,10 @@ def lookup_join(
     ``inner``, ``semi`` or ``anti``.
     """
     on = list(on)
-    if not _fits_broadcast(table):
+    if not is_small(table):
         # Estimates of derived tables run far too high; writing the table gives its real size.
         table = materialize(table)
-    if _fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
         # A micro-batch is bounded by its trigger, so none of its keys needs salt.
@@ -86,7 +87,3 @@ def attach_totals(dimension: DataFrame, key: str, *totals: DataFrame) -> DataFra
     for table in totals:
         dimension = dimension.join(table, key, "left")
     return dimension.fillna(0, [name for table in totals for name in table.columns if name != key])
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

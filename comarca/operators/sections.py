@@ -8,24 +8,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.operators.ordering import BLOCK_KEY, with_file_block
+from comarca.sizes import is_small
 
 
 def fill_down(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the column's latest value above, by ``row_no`` within ``source_file``.
 
     Fill a header as one struct, so that its empty cells do not inherit the previous header's.
-    A file is filled block by block, so one huge file is as parallel as many small ones.
+    Files are filled block by block, so one huge file is as parallel as many small ones. Only for a
+    small table is that not worth the extra stages.
     """
+    if is_small(df):
+        return _fill_within(df, ["source_file"], columns)
     blocked = with_file_block(df)
-    rows_above = _so_far(Window.partitionBy(*BLOCK_KEY).orderBy("row_no"))
     return (
-        blocked.withColumns({c: F.last(c, True).over(rows_above) for c in columns})
+        _fill_within(blocked, BLOCK_KEY, columns)
         .join(_carried_into_blocks(blocked, columns), BLOCK_KEY, "left")
         .withColumns({c: F.coalesce(c, f"_carried_{c}") for c in columns})
         .select(*df.columns)
     )
 
 
+def _fill_within(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    rows_above = _so_far(Window.partitionBy(*keys).orderBy("row_no"))
+    return df.withColumns({c: F.last(c, True).over(rows_above) for c in columns})
+
+
 def _carried_into_blocks(blocked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per block, with the values that the file's earlier blocks leave to it."""
     last_values = (F.max_by(c, F.when(F.isnotnull(c), F.col("row_no"))).alias(c) for c in columns)

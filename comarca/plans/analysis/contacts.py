@@ -61,6 +61,6 @@ def contact_groups(centre_emails: DataFrame) -> DataFrame:
         .join(members, "centre_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "centre_id"))
     )
-    return lookup_join(grouped, count_by(members, "group_id", "others"), ["group_id"]).select(
+    return lookup_join(grouped, count_by(members, ["group_id"], "others"), ["group_id"]).select(
         "centre_id", "group_id", (F.zeroifnull("others") + 1).alias("group_size")
     )

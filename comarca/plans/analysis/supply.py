@@ -7,7 +7,7 @@ from comarca.conventions import STAGES
 from comarca.functions.ratios import exact_product, floor_divide, rate, ratio_sort_keys
 from comarca.operators.aggregates import varies
 from comarca.operators.apportion import apportion
-from comarca.operators.joins import attach_totals, lookup_join
+from comarca.operators.joins import attach_totals
 from comarca.operators.ordering import running_totals, top_per_group_with_ties
 from comarca.operators.quantiles import group_quantiles
 from comarca.operators.reshape import stack_measures
@@ -66,10 +66,10 @@ def service_gaps(model: Model) -> DataFrame:
         for stage in STAGES
     }
     services["Centros"] = {"supply": "centres", "people": "population"}
-    by_stage = coverage.level_coverage(model)
-    centres = coverage.centre_counts(model.centre_facts)
-    people = coverage.population_totals(model.head_counts)
-    departments = attach_totals(by_stage, "department_id", centres, people)
+    by_stage, *totals = model.compute(
+        coverage.level_coverage, coverage.centre_counts, coverage.population_totals
+    )
+    departments = attach_totals(by_stage, "department_id", *totals)
     return (
         stack_measures(departments, coverage.PLACE, "service", services)
         .where((F.col("supply") == 0) & (F.col("people") > 0))
@@ -121,28 +121,25 @@ def rate_correlation(rates: DataFrame) -> DataFrame:
 
 def capacity_by_province(model: Model) -> DataFrame:
     """Each province's places in cultural centres: in total, at the median and per 1,000 people."""
-    provinces, facts, head_counts = model.tables("provinces", "centre_facts", "head_counts")
+    known = F.when(F.col("capacity") > 0, F.col("capacity")).alias("capacity")
+    sizes = model.summarise_centres(lambda centres, place: centres.groupBy(*place, known).count())
     owners = model.departments.select("department_id", "province_id")
-    known = F.when(F.col("capacity") > 0, F.col("capacity"))
-    centres = materialize(
-        lookup_join(facts, owners, ["department_id"]).select(
-            "province_id", known.alias("capacity")
-        )
-    )
-    counts = centres.groupBy("province_id").agg(
-        F.count("*").alias("centres"),
-        F.count("capacity").alias("with_capacity"),
-        F.sum("capacity").alias("total_capacity"),
+    sizes = materialize(sizes.join(owners, "department_id"))
+    count = F.col("count")
+    counts = sizes.groupBy("province_id").agg(
+        F.sum(count).alias("centres"),
+        F.sum(F.when(F.isnotnull("capacity"), count)).alias("with_capacity"),
+        F.sum(F.col("capacity") * count).alias("total_capacity"),
     )
     people = (
-        coverage.population_totals(head_counts)
+        coverage.population_totals(model)
         .join(owners, "department_id")
         .groupBy("province_id")
         .agg(F.sum("population").alias("population"))
     )
-    medians = group_quantiles(centres, ["province_id"], "capacity", {"median_capacity": 0.5})
+    medians = group_quantiles(sizes, ["province_id"], "capacity", {"median_capacity": 0.5}, "count")
     return (
-        attach_totals(provinces, "province_id", counts, people)
+        attach_totals(model.provinces, "province_id", counts, people)
         .join(medians, "province_id", "left")
         .withColumn("capacity_per_1000", rate(F.col("total_capacity"), F.col("population"), 1000))
         .drop("population", "observations")

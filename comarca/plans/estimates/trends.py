@@ -26,9 +26,8 @@ def fit_supply_lines(points: DataFrame) -> DataFrame:
 
 def inhabited_departments(model: Model) -> DataFrame:
     """The ``population`` and ``centres`` of each reported department where people live."""
-    places, people, centres = model.tables("places", "head_counts", "centre_facts")
-    departments = known_places(places).select("department_id")
-    totals = population_totals(people), centre_counts(centres)
+    places, *totals = model.compute(known_places, population_totals, centre_counts)
+    departments = places.select("department_id")
     return attach_totals(departments, "department_id", *totals).where(F.col("population") > 0)
 
 

@@ -1,5 +1,7 @@
 """The model's tables of schools and centres."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ def build_centres(placed: DataFrame) -> DataFrame:
     return placed.select("centre_id", name, capacity(), "department_id")
 
 
-def centre_facts(placed: DataFrame) -> DataFrame:
-    """Each centre's ``department_id``, ``capacity`` and list of ``emails``."""
+def centre_facts(centres: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each centre's ``place`` columns, ``capacity`` and list of ``emails``."""
     emails = extract_emails(F.col("email_text")).alias("emails")
-    return placed.select("department_id", capacity(), emails)
+    return centres.select(*place, capacity(), emails)
 
 
 def build_centre_emails(centres: DataFrame) -> DataFrame:
@@ -33,10 +35,10 @@ def build_centre_emails(centres: DataFrame) -> DataFrame:
     return centres.select("centre_id", emails.alias("email"))
 
 
-def build_schools(placed: DataFrame) -> DataFrame:
-    """The distinct schools. An id that comes with several names or departments keeps them all."""
+def build_schools(cleaned: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The distinct schools. An id that comes with several names or places keeps them all."""
     name = F.col("school_name").alias("name")
-    return placed.select(school_id(), name, "department_id").distinct()
+    return cleaned.select(school_id(), name, *place).distinct()
 
 
 def build_school_levels(rows: DataFrame) -> DataFrame:

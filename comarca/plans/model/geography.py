@@ -9,11 +9,16 @@ from comarca.conventions import NO_DATA, Stage
 from comarca.functions.cells import as_integer
 from comarca.functions.text import title_case
 from comarca.operators.aggregates import banded_sums, most_frequent
-from comarca.operators.joins import resolve_key
+from comarca.operators.joins import lookup_join, resolve_key
 from comarca.operators.ordering import surrogate_key
 
 AREA_KEY = ("province_code", "department_code")
 
+# The cleaned columns by which each register tells a department. Different values of them never
+# lead to the same department.
+CENTRE_PLACE = ("province_id", "department")
+SCHOOL_PLACE = ("province", "department")
+
 
 def province_id() -> Column:
     """The province's id, so that the codes ``06`` and ``6`` are one province."""
@@ -82,13 +87,21 @@ def merge_renamed_areas(departments: DataFrame, amounts: Sequence[str]) -> DataF
 
 def place_centres(centres: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``province_id`` and ``department_id``, by province code and department name."""
-    match_name = F.col("match_name").alias("department")
-    names = departments.select("department_id", "province_id", match_name)
     coded = centres.select("*", province_id())
-    return resolve_key(coded, names, ["province_id", "department"], "department_id")
+    return lookup_join(coded, _department_ids(departments, CENTRE_PLACE), CENTRE_PLACE)
 
 
 def place_schools(schools: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``department_id``, by the exact province name and the department name."""
-    names = places.select("department_id", "province", F.col("match_name").alias("department"))
-    return resolve_key(schools, names, ["province", "department"], "department_id")
+    return lookup_join(schools, _department_ids(places, SCHOOL_PLACE), SCHOOL_PLACE)
+
+
+def key_by_department(summary: DataFrame, places: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Swap the ``place`` columns of aggregated rows for ``department_id``, dropping the misses."""
+    return summary.join(_department_ids(places, place), list(place)).drop(*place)
+
+
+def _department_ids(departments: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The department that each place stands for; of namesakes, the one with the lowest id."""
+    matchable = departments.withColumn("department", F.col("match_name"))
+    return matchable.groupBy(*place).agg(F.min("department_id").alias("department_id"))

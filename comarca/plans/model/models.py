@@ -1,7 +1,9 @@
 """The model as reports see it, whether derived from the registers or read from an export."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from functools import partial
+from operator import attrgetter
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from comarca.operators.joins import lookup_join
 from comarca.plans.cleaning.census import PLACE_COLUMNS, department_ages
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.model import entities, geography
+from comarca.plans.model.geography import CENTRE_PLACE, SCHOOL_PLACE
 from comarca.sources.sinks import read_csv_output
 from comarca.sources.tables import range_dimension
 from comarca.storage import materialize
@@ -28,9 +31,12 @@ MODEL_SCHEMAS = {
     "levels": "level_id bigint, level string",
 }
 
+# Takes rows and the columns that tell their department, and aggregates within those columns.
+Summarise = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-class Model:
-    """The eight tables, and three views of them that spare reports a join or a shuffle."""
+
+class Model(ABC):
+    """The eight tables, and the views of them from which reports are made."""
 
     provinces: DataFrame
     departments: DataFrame
@@ -44,9 +50,6 @@ class Model:
     places: DataFrame
     """The departments with the name of their province, which is null if it is unknown."""
 
-    centre_facts: DataFrame
-    """Each centre's ``department_id``, ``capacity`` and list of ``emails``, without its id."""
-
     head_counts: DataFrame
     """Per department in the census, its whole ``population`` and that of each stage's ages."""
 
@@ -54,17 +57,31 @@ class Model:
         self.spark = spark
         self.stages = stages
 
+    @abstractmethod
+    def summarise_schools(self, summarise: Summarise) -> DataFrame:
+        """Figures by ``department_id``, from each placed school's ``school_id`` and ``name``."""
+
+    @abstractmethod
+    def summarise_centres(self, summarise: Summarise) -> DataFrame:
+        """Figures by ``department_id``, from each placed centre's ``capacity`` and ``emails``."""
+
+    def compute(self, *steps: Callable[[Self], DataFrame]) -> list[DataFrame]:
+        """The results of several functions of this model, prepared side by side."""
+        return run_together(self.spark, (partial(step, self) for step in steps))
+
     def tables(self, *names: str) -> list[DataFrame]:
         """The named tables, prepared side by side."""
-        return run_together(self.spark, (partial(getattr, self, name) for name in names))
+        return self.compute(*map(attrgetter, names))
 
 
 class DerivedModel(Model):
     """The model of a set of registers. Each table is planned when it is first asked for.
 
-    The geography feeds several tables, so it is computed once and stored. Reports need only the
-    census totals that come with it. Set ``by_age`` if ``population`` will be read too, so that the
-    flattened census is stored rather than computed twice.
+    The geography feeds several tables, so it is computed once and stored. Summaries are made by
+    place name while that happens, so that only their few rows have to be joined to it.
+
+    Reports need only the census totals that come with the geography. Set ``by_age`` if
+    ``population`` will be read too, so that the flattened census is stored and not computed twice.
     """
 
     def __init__(
@@ -79,6 +96,22 @@ class DerivedModel(Model):
         """The model of the raw tables in a data folder."""
         return cls(Registers.from_folder(spark, data_dir), by_age=by_age)
 
+    def summarise_schools(self, summarise: Summarise) -> DataFrame:
+        def by_name(model: Self) -> DataFrame:
+            schools = entities.build_schools(model.registers.schools, SCHOOL_PLACE)
+            return materialize(summarise(schools, SCHOOL_PLACE))
+
+        summary, places = self.compute(by_name, attrgetter("places"))
+        return geography.key_by_department(summary, places, SCHOOL_PLACE)
+
+    def summarise_centres(self, summarise: Summarise) -> DataFrame:
+        def by_name(model: Self) -> DataFrame:
+            coded = model.registers.centre_records.select("*", geography.province_id())
+            return materialize(summarise(entities.centre_facts(coded, CENTRE_PLACE), CENTRE_PLACE))
+
+        summary, places = self.compute(by_name, attrgetter("places"))
+        return geography.key_by_department(summary, places, CENTRE_PLACE)
+
     @computed_once
     def census(self) -> DataFrame:
         """The census's age rows, with their department's codes and folded name."""
@@ -95,21 +128,7 @@ class DerivedModel(Model):
     def places(self) -> DataFrame:
         departments, provinces = self.tables("department_keys", "provinces")
         names = departments.select("department_id", "department", "match_name", "province_id")
-        return materialize(lookup_join(names, provinces, ["province_id"]))
-
-    @computed_once
-    def placed_centres(self) -> DataFrame:
-        """The cleaned centre records with their ``province_id`` and ``department_id``."""
-        return geography.place_centres(self.registers.centre_records, self.department_keys)
-
-    @computed_once
-    def placed_schools(self) -> DataFrame:
-        """The cleaned school rows with their ``department_id``."""
-        return geography.place_schools(self.registers.schools, self.places)
-
-    @computed_once
-    def centre_facts(self) -> DataFrame:
-        return entities.centre_facts(self.placed_centres)
+        return lookup_join(names, provinces, ["province_id"])
 
     @computed_once
     def head_counts(self) -> DataFrame:
@@ -129,10 +148,14 @@ class DerivedModel(Model):
     def population(self) -> DataFrame:
         return geography.build_population(self.census, self.department_keys)
 
+    @computed_once
+    def placed_centres(self) -> DataFrame:
+        """The cleaned, numbered centres with their ``province_id`` and ``department_id``."""
+        return geography.place_centres(*self.tables("registers.centres", "department_keys"))
+
     @computed_once
     def centres(self) -> DataFrame:
-        placed = geography.place_centres(self.registers.centres, self.department_keys)
-        return entities.build_centres(placed)
+        return entities.build_centres(self.placed_centres)
 
     @computed_once
     def centre_emails(self) -> DataFrame:
@@ -140,7 +163,8 @@ class DerivedModel(Model):
 
     @computed_once
     def schools(self) -> DataFrame:
-        return entities.build_schools(self.placed_schools)
+        placed = geography.place_schools(*self.tables("registers.schools", "places"))
+        return entities.build_schools(placed, ["department_id"])
 
     @computed_once
     def school_levels(self) -> DataFrame:
@@ -159,15 +183,18 @@ class StoredModel(Model):
         for name, schema in MODEL_SCHEMAS.items():
             setattr(self, name, read_csv_output(spark, f"{folder}/{name}", schema))
 
-    @computed_once
-    def places(self) -> DataFrame:
-        return lookup_join(self.departments, self.provinces, ["province_id"])
+    def summarise_schools(self, summarise: Summarise) -> DataFrame:
+        return summarise(self.schools.dropna(subset="department_id"), ["department_id"])
 
-    @computed_once
-    def centre_facts(self) -> DataFrame:
+    def summarise_centres(self, summarise: Summarise) -> DataFrame:
         # A centre's addresses all came from one cell, which bounds their list.
         lists = self.centre_emails.groupBy("centre_id").agg(F.collect_list("email").alias("emails"))
-        return self.centres.join(lists, "centre_id", "left")
+        placed = self.centres.dropna(subset="department_id")
+        return summarise(placed.join(lists, "centre_id", "left"), ["department_id"])
+
+    @computed_once
+    def places(self) -> DataFrame:
+        return lookup_join(self.departments, self.provinces, ["province_id"])
 
     @computed_once
     def head_counts(self) -> DataFrame:

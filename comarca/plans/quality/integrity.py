@@ -1,14 +1,14 @@
 """Checks that the model is sound and accounts for every raw row."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.concurrency import run_together
 from comarca.functions.cells import is_set
 from comarca.operators.joins import lookup_join
+from comarca.plans.model.geography import place_centres
 from comarca.plans.model.models import DerivedModel
 
 
@@ -19,7 +19,8 @@ def row_reconciliation(model: DerivedModel) -> DataFrame:
     reach it out again.
     """
     table = model.registers.table
-    centres, schools, population = model.tables("centre_facts", "schools", "population")
+    schools, population = model.tables("schools", "population")
+    centres = place_centres(model.registers.centre_records, model.department_keys)
     rows, placed = F.count("*"), F.count("department_id")
     mainstream = F.count_if(is_set(F.col("mainstream")))
     by_match = {"modelled": placed, "unmatched": rows - placed}
@@ -43,8 +44,7 @@ def row_reconciliation(model: DerivedModel) -> DataFrame:
 
 def key_violations(model: DerivedModel) -> DataFrame:
     """Each broken ``rule`` of the model's keys and references, with the id that breaks it."""
-    checks = _school_violations, _department_violations, _centre_violations
-    found = run_together(model.spark, (partial(check, model) for check in checks))
+    found = model.compute(_school_violations, _department_violations, _centre_violations)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -57,7 +57,7 @@ def _school_violations(model: DerivedModel) -> DataFrame:
 
 def _department_violations(model: DerivedModel) -> DataFrame:
     natural_key = ["province_id", "match_name"]
-    namesakes = model.places.groupBy(*natural_key).count()
+    namesakes = model.department_keys.groupBy(*natural_key).count()
     counted = model.places.join(model.head_counts, "department_id", "left")
     departments = lookup_join(counted, namesakes, natural_key)
     rules = {

@@ -1,5 +1,7 @@
 """Place names that match no department, and the aliases that could rescue them."""
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def suggest_aliases(model: DerivedModel, max_distance: int = 3) -> DataFrame:
         .groupBy(*group)
         .agg(F.sum("count").alias("lost_rows"))
     )
-    names = model.places.select("province_id", F.col("match_name").alias("text"), "department_id")
+    names = model.department_keys.selectExpr("province_id", "match_name AS text", "department_id")
     close = edit_distance_join(spellings, names, ["province_id"], max_distance)
     return (
         top_per_group_with_ties(close, ["province_id", "text"], ["distance"])
@@ -112,7 +114,8 @@ def alias_usage(model: DerivedModel) -> DataFrame:
     )
     names = model.department_keys.select(F.col("match_name").alias("replacement"))
     aliases = registers.table("department_aliases").join(uses, ["used_for", "spelling"], "left")
-    return lookup_join(aliases, count_by(names, "replacement", "targets"), ["replacement"]).select(
+    targets = count_by(names, ["replacement"], "targets")
+    return lookup_join(aliases, targets, ["replacement"]).select(
         "used_for",
         "spelling",
         "replacement",
@@ -129,16 +132,15 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
 
 def source_code_conflicts(model: DerivedModel) -> DataFrame:
     """The centres whose claimed area code leads to another department than their place name."""
-    departments = model.department_keys
-    areas = departments.select(
-        as_integer(F.concat(*AREA_KEY)).alias("area_number"),
-        F.col("department_id").alias("id_by_code"),
-    )
-    centres = place_centres(model.registers.centres, departments).select(
+    centres = model.placed_centres.select(
         "centre_id",
         F.col("department_id").alias("id_by_name"),
         as_integer(F.col("department_code")).alias("area_number"),
     )
+    areas = model.department_keys.select(
+        as_integer(F.concat(*AREA_KEY)).alias("area_number"),
+        F.col("department_id").alias("id_by_code"),
+    )
     status = F.when(F.isnull("id_by_name"), "code_only").otherwise("conflict")
     return (
         resolve_key(centres, areas, ["area_number"], "id_by_code")
@@ -149,14 +151,23 @@ def source_code_conflicts(model: DerivedModel) -> DataFrame:
 
 def _lost_rows(model: DerivedModel) -> DataFrame:
     """Counts of the rows without a department; ``province_id`` is null if that is unknown too."""
-    provinces, schools, centres = model.tables("provinces", "placed_schools", "placed_centres")
-    lost = F.isnull("department_id")
-    schools = schools.where(lost).groupBy("province", "department").count()
+    schools, centres, places = model.compute(_school_places, _centre_places, attrgetter("places"))
+    provinces, lost = model.provinces, F.isnull("department_id")
+    schools = place_schools(schools, places).where(lost)
     schools = resolve_key(schools, provinces, ["province"], "province_id")
 
-    claimed_id = F.col("province_id").alias("claimed_id")
-    centres = centres.where(lost).groupBy("province", "department", claimed_id).count()
-    centres = lookup_join(centres, provinces.select(claimed_id, "province_id"), ["claimed_id"])
-    return schools.withColumn("register", F.lit("schools")).unionByName(
-        centres.drop("claimed_id").withColumn("register", F.lit("centres"))
-    )
+    centres = place_centres(centres, model.department_keys).where(lost)
+    known_ids = provinces.select(F.col("province_id").alias("claimed_id"), "province_id")
+    claims = centres.withColumnRenamed("province_id", "claimed_id")
+    centres = lookup_join(claims, known_ids, ["claimed_id"])
+    return schools.unionByName(centres.select(*schools.columns))
+
+
+def _school_places(model: DerivedModel) -> DataFrame:
+    register = F.lit("schools").alias("register")
+    return materialize(model.registers.schools.groupBy(register, "province", "department").count())
+
+
+def _centre_places(model: DerivedModel) -> DataFrame:
+    place = [F.lit("centres").alias("register"), "province_code", "province", "department"]
+    return materialize(model.registers.centre_records.groupBy(*place).count())

@@ -37,7 +37,7 @@ _SHAPES = {
 def detect_shifted(rows: DataFrame, patches: DataFrame) -> DataFrame:
     """The records with two or more implausible cells, and whether any patch names them."""
     shifted = _with_failures(rows).where("is_shifted")
-    patched_names = count_by(patches, "centre_name", "patches")
+    patched_names = count_by(patches, ["centre_name"], "patches")
     return lookup_join(shifted, patched_names, ["centre_name"]).select(
         *ROW_ID, "centre_name", "failed_columns", F.isnotnull("patches").alias("has_patch")
     )

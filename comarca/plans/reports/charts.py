@@ -18,8 +18,7 @@ from comarca.storage import materialize
 
 def centres_per_province(model: Model, province_aliases: DataFrame) -> DataFrame:
     """The centres of each province name, zeros included, under its short label."""
-    places, centres = model.tables("places", "centre_facts")
-    counted = known_places(places).join(centre_counts(centres), "department_id")
+    counted = centre_counts(model).join(known_places(model), "department_id")
     zeros = model.provinces.select("province", F.lit(0).alias("centres"))
     totals = (
         counted.select("province", "centres")
@@ -48,11 +47,10 @@ def school_observations(
 
     The capital is left out: as a single department it has no distribution.
     """
-    places, schools = model.tables("places", "schools")
     counted = (
-        known_places(places)
+        school_counts(model)
+        .join(known_places(model), "department_id")
         .where(F.col("province") != territory.capital_province)
-        .join(school_counts(schools), "department_id")
     )
     return apply_aliases(counted, "province", province_aliases, "charts")
 

@@ -1,11 +1,11 @@
 """Schools and cultural centres against population, per department."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.conventions import Stage
 from comarca.operators.aggregates import count_by
 from comarca.operators.joins import attach_totals
 from comarca.plans.model.models import Model
@@ -13,31 +13,49 @@ from comarca.plans.model.models import Model
 PLACE = ("department_id", "province", "department")
 
 
-def known_places(places: DataFrame) -> DataFrame:
+def known_places(model: Model) -> DataFrame:
     """The departments that reports show: those whose province is known."""
-    return places.where(F.isnotnull("province")).select(*PLACE, "province_id")
+    return model.places.where(F.isnotnull("province")).select(*PLACE, "province_id")
 
 
-def school_counts(schools: DataFrame) -> DataFrame:
+def school_counts(model: Model) -> DataFrame:
     """``schools`` per department that has any."""
-    return count_by(schools, "department_id", "schools")
+    return model.summarise_schools(partial(count_by, name="schools"))
 
 
-def centre_counts(centres: DataFrame) -> DataFrame:
+def centre_counts(model: Model) -> DataFrame:
     """``centres`` per department that has any."""
-    return count_by(centres, "department_id", "centres")
+    return model.summarise_centres(partial(count_by, name="centres"))
 
 
-def population_totals(head_counts: DataFrame) -> DataFrame:
+def population_totals(model: Model) -> DataFrame:
     """``population`` per department that the census covers."""
-    return head_counts.select("department_id", "population")
+    return model.head_counts.select("department_id", "population")
+
+
+def offerings(model: Model) -> DataFrame:
+    """Per department that has any, each stage's pairs of a school and one of its levels."""
+    stages = {stage.offerings_column: stage.levels for stage in model.stages}
+
+    def count(schools: DataFrame, place: Sequence[str]) -> DataFrame:
+        per_id = model.school_levels.groupBy("school_id").agg(
+            *(F.count_if(F.col("level_id").isin(*ids)).alias(name) for name, ids in stages.items())
+        )
+        # Both sides are reduced first, so an id that very many rows share joins once per place.
+        return (
+            count_by(schools, ["school_id", *place], "entries")
+            .join(per_id, "school_id")
+            .groupBy(*place)
+            .agg(*(F.sum(F.col("entries") * F.col(name)).alias(name) for name in stages))
+        )
+
+    return model.summarise_schools(count)
 
 
 def department_totals(model: Model) -> DataFrame:
     """The schools, centres and people of each department, with its ``province_id``."""
-    places, schools, centres = model.tables("places", "schools", "centre_facts")
-    totals = school_counts(schools), centre_counts(centres), population_totals(model.head_counts)
-    return attach_totals(known_places(places), "department_id", *totals)
+    places, *totals = model.compute(known_places, school_counts, centre_counts, population_totals)
+    return attach_totals(places, "department_id", *totals)
 
 
 def department_summary(model: Model) -> DataFrame:
@@ -46,41 +64,19 @@ def department_summary(model: Model) -> DataFrame:
 
 
 def level_coverage(model: Model) -> DataFrame:
-    """Per department in the census, each stage's offerings beside the people of its ages.
-
-    An offering is a school and one of its levels, so a school with two levels of a stage counts
-    twice.
-    """
-    places, schools, people = model.tables("places", "schools", "head_counts")
-    populated = known_places(places).join(people, "department_id")
-    offerings = _offerings(schools, model.school_levels, model.stages)
+    """Per department in the census, each stage's offerings beside the people of its ages."""
+    places, offered = model.compute(known_places, offerings)
+    populated = places.join(model.head_counts, "department_id")
     figures = (c for s in model.stages for c in (s.offerings_column, s.population_column))
-    return attach_totals(populated, "department_id", offerings).select(*PLACE, *figures)
+    return attach_totals(populated, "department_id", offered).select(*PLACE, *figures)
 
 
 def large_centres(model: Model, threshold: int = 100) -> DataFrame:
     """The centres that hold more than ``threshold`` people, per pair of place names."""
-    places, centres = model.tables("places", "centre_facts")
-    counts = centres.groupBy("department_id").agg(
-        F.count_if(F.col("capacity") > threshold).alias("large_centres")
-    )
+    large = F.count_if(F.col("capacity") > threshold).alias("large_centres")
+    counts = model.summarise_centres(lambda centres, place: centres.groupBy(*place).agg(large))
     return (
-        attach_totals(places, "department_id", counts)
+        attach_totals(model.places, "department_id", counts)
         .groupBy("province", "department")
         .agg(F.sum("large_centres").alias("large_centres"))
     )
-
-
-def _offerings(schools: DataFrame, school_levels: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    # Both sides are reduced first, so an id that very many rows share joins once per department.
-    per_school = school_levels.groupBy("school_id").agg(
-        *(F.count_if(F.col("level_id").isin(*s.levels)).alias(s.offerings_column) for s in stages)
-    )
-    names = [stage.offerings_column for stage in stages]
-    return (
-        schools.groupBy("school_id", "department_id")
-        .count()
-        .join(per_school, "school_id")
-        .groupBy("department_id")
-        .agg(*(F.sum(F.col("count") * F.col(name)).alias(name) for name in names))
-    )

@@ -9,9 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from comarca.folders import Folder
+from comarca.sizes import estimated_bytes
 from comarca.sources.csv_files import scan_csv
 from comarca.sources.schemas import TABLE_SCHEMAS
-from comarca.storage import estimated_bytes
 
 HAND_KEPT_TABLES = ("centre_patches", "department_aliases", "province_aliases", "extra_departments")
 

@@ -35,11 +35,6 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen or f"{shared_folder(spark)}/comarca-outputs/{job}-{uuid.uuid4().hex}"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of a table's size: close for a stored table, far too high after joins."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and row order."""
     shared_folder(df.sparkSession)

@@ -16,17 +16,17 @@ def top_email_providers(centre_rows: DataFrame, model: DerivedModel, out_dir: st
     """Each department's leading providers, with the number of centres that use them."""
     schema = "department_id bigint, provider string, centres bigint"
     path = f"{out_dir}/top_email_providers"
-    table = VersionedTable(centre_rows.sparkSession, path, schema, ["department_id"])
+    place = ["department_id"]
+    table = VersionedTable(centre_rows.sparkSession, path, schema, place)
 
     centres = model.registers.replacing(centre_rows=centre_rows).centre_records
-    scores = provider_scores(centre_facts(place_centres(centres, model.department_keys)))
+    placed = place_centres(centres, model.department_keys)
+    scores = provider_scores(centre_facts(placed, place), place)
 
     def new_leaders(risen: DataFrame, _: int) -> DataFrame:
         # Scores only grow, so a leader either led before or has just risen.
         risen = materialize(risen)
-        contenders = table.read(only=risen).unionByName(risen)
-        return leading_providers(
-            contenders.groupBy("department_id", "provider").agg(F.max("centres").alias("centres"))
-        )
+        contenders = table.read(only=risen).unionByName(risen).groupBy(*place, "provider")
+        return leading_providers(contenders.agg(F.max("centres").alias("centres")), place)
 
     return feed_table(scores, table, new_leaders)

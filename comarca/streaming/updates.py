@@ -21,7 +21,7 @@ def conformed_updates(updates: DataFrame, model: DerivedModel, out_dir: str) ->
     )
     path = f"{out_dir}/conformed_updates"
     table = VersionedTable(updates.sparkSession, path, schema, ["update_id"])
-    places = model.places
+    places = materialize(model.places)
 
     def conform(batch: DataFrame, version: int) -> DataFrame:
         rejects = f"{out_dir}/quarantine/school_updates/version={version}"
