@@ -33,15 +33,11 @@ class SchoolRegister:
 
     def merge(self, states: DataFrame) -> None:
         """Apply those of a batch of resulting states that are newer than the stored ones."""
-        update = F.struct("update_id", "changed_at", "received_at", "state")
-        latest = states.groupBy("school_id").agg(F.max_by(update, precedence()).alias("update"))
-        stored = self.table.read(only=states).select(
-            "school_id", precedence().alias("applied"), F.col("state").alias("previous_state")
-        )
+        applied = F.struct("stored.changed_at", "stored.update_id")
         self.table.commit(
-            latest.select("school_id", "update.*")
-            .join(stored, "school_id", "left")
-            .where(F.isnull("applied.update_id") | (precedence() > F.col("applied")))
+            self.table.beside_stored(states, precedence())
+            .where(F.isnull("stored.update_id") | (precedence() > applied))
+            .withColumn("previous_state", F.col("stored.state"))
         )
 
     def schools(self) -> DataFrame:

@@ -41,6 +41,9 @@ def decode_csv_files(
         .withColumns({"positions": positions, "width": F.size("header")})
         .select("*", F.posexplode_outer("records").alias("row_no", "record"))
         .where((F.col("row_no") > 0) | F.isnotnull("reason"))
+        .drop("records", "header")
+        # Most of the work lies in the cells, so the records of a large file are shared out first.
+        .hint("rebalance", "file_name", "row_no")
     )
     cells = F.transform(
         _split_cells(F.col("record")), lambda cell: F.when(~cell.isin(*null_tokens), cell)
@@ -73,5 +76,6 @@ def _split_cells(record: Column) -> Column:
         inner = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-    line = F.concat(F.lit(","), F.regexp_replace(record, r"\r?\n\z", ""))
-    return F.transform(F.regexp_extract_all(line, F.lit(f",({_CELL})"), 1), unquote)
+    line = F.regexp_replace(record, r"\r?\n\z", "")
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(F.split(line, ","))

@@ -34,7 +34,8 @@ def sink_csv(df: DataFrame, path: str) -> None:
     header = ",".join(map(_header_field, df.columns)) + _LINE_END
     values = df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
     line = F.concat_ws(",", *map(_field, values.schema))
-    # The explode keeps Spark from evaluating the next step of a literal table before splitting it.
+    # A partition's first row brings the header. Without the explode, Spark would number the rows of
+    # a literal table while planning, before they are split into partitions.
     records = values.select(F.explode(F.array(line)).alias("line"))
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))

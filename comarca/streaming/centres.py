@@ -26,7 +26,8 @@ def top_email_providers(centre_rows: DataFrame, model: DerivedModel, out_dir: st
     def new_leaders(risen: DataFrame, _: int) -> DataFrame:
         # Scores only grow, so a leader either led before or has just risen.
         risen = materialize(risen)
-        contenders = table.read(only=risen).unionByName(risen).groupBy(*place, "provider")
+        led_before = table.recent(risen).drop("version")
+        contenders = led_before.unionByName(risen).groupBy(*place, "provider")
         return leading_providers(contenders.agg(F.max("centres").alias("centres")), place)
 
     return feed_table(scores, table, new_leaders)

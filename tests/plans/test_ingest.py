@@ -1,9 +1,16 @@
 """Delivered files come back as the rows that they were made from."""
 
+import csv
+import io
+from contextlib import suppress
+from itertools import zip_longest
+
 import pytest
 
 from comarca.plans.cleaning.jobs import flatten_census
 from comarca.plans.ingest import jobs
+from comarca.sources.csv_files import NULL_TOKENS
+from comarca.sources.schemas import CENTRE_HEADERS
 from tests.support.files import numbered, workbook_bytes, write_tables
 from tests.support.frames import assert_same_records, records, stored_records
 
@@ -27,6 +34,22 @@ def test_round_trip_with_the_damaged_file_in_quarantine(
     assert rejected.reason
 
 
+def test_sample_csv_files_are_read_as_by_the_standard_library(spark, sample_dir):
+    expected = []
+    for file in stored_records(sample_dir, "centre_files"):
+        with suppress(UnicodeDecodeError, csv.Error):
+            text = io.StringIO(file["content"].decode("utf-8-sig"), newline="")
+            header, *rows = filter(None, csv.reader(text, strict=True))
+            for row_no, row in enumerate(rows, 1):
+                leftmost = dict(reversed(list(zip_longest(header, row))))
+                cells = {column: leftmost.get(name) for column, name in CENTRE_HEADERS.items()}
+                record = {c: None if cell in NULL_TOKENS else cell for c, cell in cells.items()}
+                if len(row) <= len(header):
+                    expected.append({"source_file": file["file_name"], "row_no": row_no, **record})
+    assert expected
+    assert_same_records(records(jobs.ingest_centre_csv(spark, sample_dir)), expected)
+
+
 def test_unreadable_age_rows_are_quarantined(spark, tmp_path):
     cells = [
         ("x", "1", "0.1"),

@@ -1,5 +1,7 @@
 """Delivered CSV files and CSV outputs. The damaged files are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -36,7 +38,7 @@ FILES = {
 
 def decode(spark, content):
     files = inline_rows(spark, [("f.csv", content)], "file_name string, content binary")
-    return decode_csv_files(files, HEADERS).drop("source_file").collect()
+    return decode_csv_files(files, HEADERS).drop("source_file").orderBy("row_no").collect()
 
 
 @pytest.mark.parametrize("case", FILES)
@@ -60,6 +62,14 @@ def test_huge_cells_and_records_are_decoded_whole(spark):
     assert decode(spark, content) == [(1, notes, None, None)]
 
 
+def test_the_records_of_one_file_are_spread_over_tasks(split_spark):
+    content = csv_bytes([["Nombre"], *[["a"]] * 400])
+    files = inline_rows(split_spark, [("f.csv", content)], "file_name string, content binary")
+    per_task = Counter(decode_csv_files(files, HEADERS).select(F.spark_partition_id()).collect())
+    assert per_task.total() == 400
+    assert max(per_task.values()) < 150
+
+
 def test_scan_reads_text_without_inferring_types(spark, tmp_path):
     (tmp_path / "f.csv").write_bytes(csv_bytes([["C. P.", "Mail "], ["06", 'a\n"b"']]))
     assert scan_csv(spark, str(tmp_path)).first().asDict() == {"C. P.": "06", "Mail ": 'a\n"b"'}

@@ -29,6 +29,13 @@ def test_every_kind_of_cell():
     ]
 
 
+def test_a_sheet_and_its_strings_may_span_many_chunks():
+    strings = "".join(f"<si><t>ñ{n}</t></si>" for n in range(9_000))
+    rows = "".join(f'<row><c t="s"><v>{n}</v></c><c><v>{n}</v></c></row>' for n in range(9_000))
+    expected = [(n + 1, {0: f"ñ{n}", 1: str(n)}) for n in range(9_000)]
+    assert list(first_sheet_rows(workbook_from_xml(rows, strings))) == expected
+
+
 def test_cells_go_to_columns_by_header(spark):
     sheet = {1: ["A"], 2: ["?", "B", "A", "B"], 3: ["1", "2", "3", "4"], 4: [], 9: ["only unknown"]}
     assert decode(spark, workbook_bytes(sheet), {"a": "A", "b": "B", "c": "C"}, skip_rows=1) == [

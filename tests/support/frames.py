@@ -33,6 +33,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[SparkSession]:
         patch.setattr(joins, "ROWS_PER_SALT", 10)
         patch.setattr(ordering, "FILE_BLOCK_ROWS", 4)
         patch.setattr(similarity, "SMALL_BLOCK_TEXTS", 2)
+        patch.setattr(similarity, "LENGTH_BAND", 7)
         patch.setattr(apportion, "BIDS_PER_CHUNK", 3)
         yield session
 
