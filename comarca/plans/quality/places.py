@@ -11,8 +11,7 @@ from comarca.functions.text import fold_accents, title_case
 from comarca.operators.aggregates import count_by, most_frequent
 from comarca.operators.graphs import follow_chains
 from comarca.operators.joins import lookup_join, resolve_key
-from comarca.operators.ordering import top_per_group_with_ties
-from comarca.operators.similarity import edit_distance_join
+from comarca.operators.similarity import closest_texts
 from comarca.plans.cleaning.schools import mainstream_rows, spell_departments
 from comarca.plans.model.geography import AREA_KEY, place_centres, place_schools
 from comarca.plans.model.models import DerivedModel
@@ -66,9 +65,8 @@ def suggest_aliases(model: DerivedModel, max_distance: int = 3) -> DataFrame:
         .agg(F.sum("count").alias("lost_rows"))
     )
     names = model.department_keys.selectExpr("province_id", "match_name AS text", "department_id")
-    close = edit_distance_join(spellings, names, ["province_id"], max_distance)
     return (
-        top_per_group_with_ties(close, ["province_id", "text"], ["distance"])
+        closest_texts(spellings, names, ["province_id"], max_distance)
         .join(spellings, ["province_id", "text"])
         .join(names.withColumnRenamed("text", "other_text"), ["province_id", "other_text"])
         .select(*group, "department_id", "other_text", "distance", "lost_rows")
