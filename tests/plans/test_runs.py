@@ -157,6 +157,8 @@ def test_an_output_never_replaces_files_that_are_no_output(spark, awkward_dir, t
         Attempt(unread_registers(spark), str(tmp_path)).write("levels")
     with pytest.raises(FileExistsError):
         sink_table(spark.range(1), str(delivered))
+    with pytest.raises(ValueError, match="own folder"):
+        full_run_from_files(spark, awkward_dir, f"{awkward_dir}/")
     assert delivered.read_text() == "kept"
 
 

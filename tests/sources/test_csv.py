@@ -75,8 +75,9 @@ def test_scan_reads_text_without_inferring_types(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path)).first().asDict() == {"C. P.": "06", "Mail ": 'a\n"b"'}
 
 
-def test_values_survive_writing(spark, tmp_path):
-    values = ["a\nb", "a\r\nb", "z\r", " x ", "", None, 'q"q', '"', "a,b", "#x", "b\\", "NA", "ñ🎭"]
+@pytest.mark.parametrize("broken_lines", [[], ["a\nb", "a\r\nb", "a\n\nb"]])
+def test_values_survive_writing(spark, tmp_path, broken_lines):
+    values = [*broken_lines, "z\r", " x ", "", None, 'q"q', '"', "a,b", "#x", "b\\", "NA", "ñ🎭"]
     rows = [(value, n, value) for n, value in enumerate(values)]
     schema = "first string, n bigint, last string"
     sink_csv(inline_rows(spark, rows, schema), str(tmp_path))
@@ -87,10 +88,15 @@ def test_values_survive_writing(spark, tmp_path):
     assert written == [[value or "", str(n), value or ""] for n, value in enumerate(values)]
 
 
-def test_dialect(spark, tmp_path):
-    frame = spark.range(1).select("id", F.lit(None).alias("a,b"), F.lit(" x").alias("c.d"))
-    sink_csv(frame.coalesce(1), str(tmp_path))
-    assert [part.read_bytes() for part in tmp_path.glob("part-*")] == [b'id,"a,b",c.d\r\n0,, x\r\n']
+@pytest.mark.parametrize(
+    ("value", "field", "suffix"), [(" x", b" x", "csv"), ("x\ny", b'"x\ny"', "txt")]
+)
+def test_dialect(spark, tmp_path, value, field, suffix):
+    frame = spark.range(1).select("id", F.lit(None).cast("string"), F.lit(value))
+    sink_csv(frame.toDF("id", "a,b", "c.d").coalesce(1), str(tmp_path))
+    (part,) = tmp_path.glob("part-*")
+    assert part.suffix == f".{suffix}"
+    assert part.read_bytes() == b'id,"a,b",c.d\r\n0,,' + field + b"\r\n"
 
 
 def test_writing_again_replaces_and_no_rows_leave_a_header(spark, tmp_path):
