@@ -205,8 +205,8 @@ def detect_shifted_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_centre_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the patches that move the cells of shifted centre records back.
 
-    ``centre_name``, ``field_name`` and ``new_value`` can go into ``centre_patches`` wherever
-    ``name_is_safe``. ``hand_value`` is what an existing patch writes, for comparison.
+    The rows have the columns of ``centre_patches`` and can be added to it wherever
+    ``name_is_safe``. They never override a hand-made patch, whose value is shown as ``hand_value``.
     """
     return shifted.propose_patches(
         read_table(spark, data_dir, "centre_rows"), read_table(spark, data_dir, "centre_patches")

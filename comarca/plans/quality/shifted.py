@@ -10,6 +10,7 @@ from comarca.functions.cells import as_integer, as_number, missing_to_null
 from comarca.functions.literals import array_literal
 from comarca.operators.aggregates import count_by, varies
 from comarca.operators.joins import lookup_join
+from comarca.operators.ordering import surrogate_key
 from comarca.operators.patches import winning_patches
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
 from comarca.storage import materialize
@@ -51,6 +52,7 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
 
     ``hand_value`` is what an existing patch writes to the cell. ``name_is_safe`` is false if a
     record that needs another repair, or none, has the same name and would be overwritten too.
+    Each ``patch_id`` is negative and below the existing ones, so a hand-made patch always wins.
     """
     checked = _with_failures(rows).select(
         *ROW_ID, "centre_name", "is_shifted", F.array(*_MOVABLE_CELLS).alias("cells")
@@ -65,7 +67,7 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
         .where(index >= F.col("stray"))
     )
     by_hand = winning_patches(patches, "centre_name", _MOVABLE_CELLS)
-    return lookup_join(proposals, by_hand, ["centre_name", "field_name"]).select(
+    compared = lookup_join(proposals, by_hand, ["centre_name", "field_name"]).select(
         *ROW_ID,
         "centre_name",
         "field_name",
@@ -74,6 +76,9 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
         F.col("new_value").alias("hand_value"),
         F.col("is_safe").eqNullSafe(True).alias("name_is_safe"),
     )
+    lowest_id = patches.agg(F.least(F.min("patch_id"), F.lit(0))).first()[0]
+    numbered = surrogate_key(compared, [*ROW_ID, "field_name"], "patch_id")
+    return numbered.withColumn("patch_id", lowest_id - F.col("patch_id"))
 
 
 def _with_failures(rows: DataFrame) -> DataFrame:

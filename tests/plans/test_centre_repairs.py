@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from comarca.operators.patches import patch_rows, winning_patches
 from comarca.plans.quality.jobs import propose_centre_patches
-from comarca.plans.quality.shifted import propose_patches
+from comarca.plans.quality.shifted import detect_shifted, propose_patches
 from comarca.plans.revisions.linkage import link_centres
-from comarca.sources.schemas import CENTRE_HEADERS
+from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
+from comarca.sources.tables import read_table
 from tests.support.centres import plausible_centre
 from tests.support.files import numbered
 from tests.support.frames import input_frame
@@ -53,6 +55,23 @@ def test_proposals_agree_with_the_hand_made_patches(spark, sample_dir):
     assert [patch.new_value for patch in comparable] == [patch.hand_value for patch in comparable]
 
 
+def test_safe_proposals_repair_their_records_and_yield_to_hand_made_patches(spark, sample_dir):
+    rows, by_hand = (read_table(spark, sample_dir, n) for n in ("centre_rows", "centre_patches"))
+    proposals = propose_patches(rows, by_hand).where("name_is_safe")
+    patches = by_hand.unionByName(proposals.select(*by_hand.columns))
+
+    def row_ids(table):
+        return set(table.select(*ROW_ID).collect())
+
+    def still_shifted(applied):
+        return row_ids(detect_shifted(patch_rows(rows, "centre_name", applied, CELLS), applied))
+
+    assert still_shifted(by_hand) & row_ids(proposals)
+    assert still_shifted(patches) == still_shifted(by_hand) - row_ids(proposals)
+    before, after = (winning_patches(p, "centre_name", CELLS).collect() for p in (by_hand, patches))
+    assert set(before) < set(after)
+
+
 @pytest.mark.parametrize("session", ["spark", "split_spark"])
 def test_later_records_are_linked_to_their_true_origin(request, session):
     spark = request.getfixturevalue(session)

@@ -1,4 +1,4 @@
-"""Column functions, against fixed cases and against plain Python."""
+"""Column functions, against fixed cases and plain Python. Addresses are made up for the tests."""
 
 import re
 import unicodedata
