@@ -27,12 +27,9 @@ def lookup_join(
     on = list(on)
     if not is_small(table):
         # Estimates of derived tables run far too high; writing the table gives its real size.
-        table = materialize(table)
+        table = materialize(table.select(*on).distinct() if how in ("semi", "anti") else table)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    if rows.isStreaming:
-        # A micro-batch is bounded by its trigger, so none of its keys needs salt.
-        return rows.join(table, on, how)
     return salted_join(rows, table, on, how)
 
 

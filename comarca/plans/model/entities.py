@@ -10,6 +10,7 @@ from comarca.functions.cells import as_rounded_integer
 from comarca.functions.emails import extract_emails
 from comarca.operators.reshape import flags_to_bridge
 from comarca.plans.cleaning.schools import mainstream_rows, parse_level_flags, school_id
+from comarca.plans.model.geography import province_id
 
 
 def capacity() -> Column:
@@ -23,10 +24,10 @@ def build_centres(placed: DataFrame) -> DataFrame:
     return placed.select("centre_id", name, capacity(), "department_id")
 
 
-def centre_facts(centres: DataFrame, place: Sequence[str]) -> DataFrame:
-    """Each centre's ``place`` columns, ``capacity`` and list of ``emails``."""
+def centre_facts(cleaned: DataFrame) -> DataFrame:
+    """Each centre's ``province_id``, ``department`` name, ``capacity`` and list of ``emails``."""
     emails = extract_emails(F.col("email_text")).alias("emails")
-    return centres.select(*place, capacity(), emails)
+    return cleaned.select(province_id(), "department", capacity(), emails)
 
 
 def build_centre_emails(centres: DataFrame) -> DataFrame:

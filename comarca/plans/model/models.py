@@ -106,8 +106,8 @@ class DerivedModel(Model):
 
     def summarise_centres(self, summarise: Summarise) -> DataFrame:
         def by_name(model: Self) -> DataFrame:
-            coded = model.registers.centre_records.select("*", geography.province_id())
-            return materialize(summarise(entities.centre_facts(coded, CENTRE_PLACE), CENTRE_PLACE))
+            centres = entities.centre_facts(model.registers.centre_records)
+            return materialize(summarise(centres, CENTRE_PLACE))
 
         summary, places = self.compute(by_name, attrgetter("places"))
         return geography.key_by_department(summary, places, CENTRE_PLACE)

@@ -4,30 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.plans.model.entities import centre_facts
-from comarca.plans.model.geography import place_centres
+from comarca.plans.model.geography import CENTRE_PLACE, key_by_department
 from comarca.plans.model.models import DerivedModel
 from comarca.plans.reports.providers import leading_providers, provider_scores
 from comarca.sources.versioned import VersionedTable
-from comarca.storage import materialize
 from comarca.streaming.feeds import LiveTable, feed_table
 
+_SCHEMA = "department_id bigint, provider string, centres bigint"
+_DEPARTMENT = ["department_id"]
+_SCORE_KEY = ["department_id", "provider"]
+
 
 def top_email_providers(centre_rows: DataFrame, model: DerivedModel, out_dir: str) -> LiveTable:
-    """Each department's leading providers, with the number of centres that use them."""
-    schema = "department_id bigint, provider string, centres bigint"
-    path = f"{out_dir}/top_email_providers"
-    place = ["department_id"]
-    table = VersionedTable(centre_rows.sparkSession, path, schema, place)
+    """Each department's leading providers, with the number of centres that use them.
+
+    The scores of all providers are kept beside them. Records are cleaned batch by batch, where the
+    lookups can count and split their hot keys, which they could not do in the stream itself.
+    """
+    spark, departments = centre_rows.sparkSession, model.department_keys
+    scores = VersionedTable(spark, f"{out_dir}/provider_scores", _SCHEMA, _SCORE_KEY)
+    leaders = VersionedTable(spark, f"{out_dir}/top_email_providers", _SCHEMA, _DEPARTMENT)
 
-    centres = model.registers.replacing(centre_rows=centre_rows).centre_records
-    placed = place_centres(centres, model.department_keys)
-    scores = provider_scores(centre_facts(placed, place), place)
+    def add_to_scores(batch: DataFrame, version: int) -> None:
+        centres = model.registers.replacing(centre_rows=batch).centre_records
+        by_name = provider_scores(centre_facts(centres), CENTRE_PLACE)
+        gains = key_by_department(by_name, departments, CENTRE_PLACE)
+        scores.commit(scores.plus(gains, ["centres"]), version)
 
-    def new_leaders(risen: DataFrame, _: int) -> DataFrame:
+    def new_leaders(batch: DataFrame, version: int) -> DataFrame:
+        if version not in scores.versions():
+            add_to_scores(batch, version)
         # Scores only grow, so a leader either led before or has just risen.
-        risen = materialize(risen)
-        led_before = table.recent(risen).drop("version")
-        contenders = led_before.unionByName(risen).groupBy(*place, "provider")
-        return leading_providers(contenders.agg(F.max("centres").alias("centres")), place)
+        risen = scores.changes(version)
+        contenders = leaders.recent(risen).drop("version").unionByName(risen)
+        best = contenders.groupBy(*_SCORE_KEY).agg(F.max("centres").alias("centres"))
+        return leading_providers(best, _DEPARTMENT)
 
-    return feed_table(scores, table, new_leaders)
+    return feed_table(centre_rows, leaders, new_leaders)

@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and the shape that all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,8 @@ from comarca.sources.tables import base_name
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import scratch_scope
 
-MAX_BYTES_PER_BATCH = 16 * 2**30
+_LANDING_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 16 * 2**30}
+_COPY_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -32,18 +33,26 @@ class LiveTable:
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the named input table's schema."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_LANDING_OPTIONS).parquet(folder)
 
 
 def read_landing_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Stream the files that arrive in a folder, as ``file_name``, ``file_kind`` and ``content``."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    files = reader.schema(schema).load(folder)
+    files = spark.readStream.load(folder, "binaryFile", schema, **_LANDING_OPTIONS)
     return files.select(base_name("path"), F.lit(kind).alias("file_kind"), "content")
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, however often it is delivered.
+
+    Unlike an aggregation, ``dropDuplicates`` in a stream does nothing before its shuffle. A salted
+    first pass therefore thins out a row of which there are very many copies.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
 def feed_table(
     stream: DataFrame,
     table: VersionedTable,

@@ -10,7 +10,7 @@ from comarca.plans.revisions.updates import UPSERT, check_updates, precedence, v
 from comarca.sources.sinks import quarantine
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import materialize
-from comarca.streaming.feeds import LiveTable, feed_table
+from comarca.streaming.feeds import LiveTable, feed_table, first_sightings
 
 
 def conformed_updates(updates: DataFrame, model: DerivedModel, out_dir: str) -> LiveTable:
@@ -31,7 +31,7 @@ def conformed_updates(updates: DataFrame, model: DerivedModel, out_dir: str) ->
             "department_id", F.when(F.col("change_kind") == UPSERT, F.col("department_id"))
         )
 
-    return feed_table(updates.dropDuplicates(["update_id"]), table, conform)
+    return feed_table(first_sightings(updates, ["update_id"]), table, conform)
 
 
 def latest_school_states(updates: DataFrame, out_dir: str) -> LiveTable:
@@ -48,10 +48,9 @@ def latest_school_states(updates: DataFrame, out_dir: str) -> LiveTable:
         is_open.alias("is_open"),
         F.when(is_open, F.col("school_name")).alias("school_name"),
     )
+    needed = ("update_id", "school_id", "changed_at", "change_kind", "school_name")
     states = (
-        valid_updates(updates)
-        .select("update_id", "school_id", "changed_at", "change_kind", "school_name")
-        .dropDuplicates(["update_id"])
+        first_sightings(valid_updates(updates).select(*needed), ["update_id"])
         .groupBy("school_id")
         .agg(F.max_by(state, precedence()).alias("state"), F.count("*").alias("updates"))
     )
@@ -68,12 +67,12 @@ def daily_update_counts(updates: DataFrame, out_dir: str) -> LiveTable:
     dated = valid_updates(updates).withColumn("change_day", utc_date(F.col("changed_at")))
     is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > MICROS_PER_DAY
 
-    # A stream cannot count distinct values, so first sightings of each kind are counted instead.
-    timed = dated.select(*day, "update_id", is_late.alias("is_late"))
-    new_updates = timed.dropDuplicates(["update_id"])
-    new_schools = dated.select(*day, "school_id").dropDuplicates()
+    # A stream cannot count distinct values, so each day's first sightings are counted instead.
+    sightings = dated.select(*day, "update_id", is_late.alias("is_late")).unionByName(
+        dated.select(*day, "school_id"), allowMissingColumns=True
+    )
     counts = (
-        new_updates.unionByName(new_schools, allowMissingColumns=True)
+        first_sightings(sightings, [*day, "update_id", "school_id"])
         .groupBy(*day)
         .agg(
             F.count("update_id").alias("updates"),

@@ -6,14 +6,15 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from comarca.conventions import Territory
 from comarca.plans.model.models import DerivedModel
 from comarca.session import CLUSTER_SETTINGS
 from comarca.sources.versioned import VersionedTable
 from comarca.streaming import census, centres, jobs, updates
-from comarca.streaming.feeds import read_landing
-from tests.support.files import arrow_table
+from comarca.streaming.feeds import feed_table, first_sightings, read_landing
+from tests.support.files import arrow_table, write_tables
 from tests.support.frames import assert_same_records, records, spec_records, stored_records
 
 # Each stream's input table, and how it is built from the input, the model and a folder.
@@ -74,9 +75,10 @@ def test_crashes_and_redeliveries_neither_lose_nor_double_rows(
 
     def crash(live, after_commit):
         def fail(table, *arguments):
-            if after_commit:
+            if after_commit or table is not live.table:
                 commit(table, *arguments)
-            raise OSError("power cut")
+            if table is live.table:
+                raise OSError("power cut")
 
         crashes = pytest.raises(StreamingQueryException, match="power cut")
         with monkeypatch.context() as patch, crashes:
@@ -95,6 +97,20 @@ def test_crashes_and_redeliveries_neither_lose_nor_double_rows(
     assert live.table.versions() == [1, 2, 3]
 
 
+def test_copies_of_one_row_are_thinned_out_before_they_meet(spark, tmp_path):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    spark.range(0, 900, 1, 6).select(key).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("key bigint").parquet(str(tmp_path / "in"))
+    table = VersionedTable(spark, str(tmp_path / "out"), "key bigint", ["key"])
+    query = feed_table(first_sightings(stream, ["key"]), table).writer.start()
+    query.processAllAvailable()
+    query.stop()
+
+    assert sorted(table.changes().collect()) == [(n,) for n in range(900) if n % 3 or n == 0]
+    unsalted = query.recentProgress[0].stateOperators[0]
+    assert unsalted.customMetrics["numDroppedDuplicateRows"] < 6
+
+
 def test_backfilling_again_adds_nothing_and_bad_files_are_set_aside(
     spark, awkward_dir, delivered_dir, tmp_path
 ):
@@ -105,6 +121,27 @@ def test_backfilling_again_adds_nothing_and_bad_files_are_set_aside(
     assert [row.source_file for row in rejected] == ["census-cut.dat"]
 
 
+@pytest.mark.parametrize("name", ["stream_latest_school_state", "stream_census_workbooks"])
+def test_a_backfilled_table_goes_on_from_a_landing_folder(
+    spark, awkward_dir, delivered_dir, tmp_path, name
+):
+    source, job = STREAMS[name][0], getattr(jobs, name)
+    rows = [row for row in stored_records(awkward_dir, source) if row.get("file_kind") != "schools"]
+    archive = write_tables(tmp_path / "archive", **{source: rows[: len(rows) // 2]})
+    job(spark, archive, str(tmp_path / "out"))
+
+    landing = tmp_path / "arrivals"
+    landing.mkdir()
+    if source == "workbook_files":
+        expected = area_populations(delivered_dir)
+        for file in rows[1:]:
+            (landing / file["file_name"]).write_bytes(file["content"])
+    else:
+        expected = spec_records(name, awkward_dir)
+        pq.write_table(arrow_table(source, rows[1:]), landing / "later.parquet")
+    assert_same_records(records(job(spark, archive, str(tmp_path / "out"), str(landing))), expected)
+
+
 def test_workbooks_are_picked_up_from_a_landing_folder(spark, awkward_dir, delivered_dir, tmp_path):
     session = spark.newSession()
     for key, value in CLUSTER_SETTINGS.items():
