@@ -7,10 +7,10 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-# All pairs, Python row by row, or one task for anything but the last step of a grand total.
+# All pairs, Python row by row, or one task for anything but a literal table or a grand total.
 _UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1\b"
-    r"|Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+    r"|Exchange SinglePartition.*\n(?!.*(LocalTableScan|Aggregate\(keys?=\[\]))"
 )
 
 
