@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from comarca.functions.ratios import floor_divide
 from comarca.operators.joins import lookup_join
 
-# Tickets are counted in 2**14 ranges per stratum.
-_RANGE_SHIFT = 64 - 14
+# Tickets are counted in ranges that share this many leading bits.
+_RANGE_BITS = 14
 
 
 def stratified_sample(
@@ -21,7 +21,10 @@ def stratified_sample(
     range shows where the winners end, so no stratum is sorted as a whole. Strata must not be null.
     """
     ticket = F.xxhash64(F.lit(seed), *row_id)
-    tickets = df.withColumns({"_ticket": ticket, "_range": F.shiftright(ticket, _RANGE_SHIFT)})
+    # Only in a tiny stratum can a ticket far beyond the share win, so one range holds all of those.
+    last_range = 4 * 2**_RANGE_BITS // one_in + 1 - 2 ** (_RANGE_BITS - 1)
+    own_range = F.least(F.shiftright(ticket, 64 - _RANGE_BITS), F.lit(last_range))
+    tickets = df.withColumns({"_ticket": ticket, "_range": own_range})
     ticket_range = [*strata, "_range"]
 
     stratum = Window.partitionBy(*strata)

@@ -72,37 +72,41 @@ def predict_lowest_level(school_rows: DataFrame) -> DataFrame:
     """
     lowest = F.coalesce(*(F.when(is_set(F.col(flag)), n) for flag, n in LEVEL_FLAGS.items()))
     schools = materialize(
-        mainstream_rows(school_rows)
-        .withColumn("first_words", _folded_words("school_name", 2))
-        .select(
+        mainstream_rows(school_rows).select(
             *ROW_ID,
             lowest.cast("bigint").alias("known_level"),
             _held_out(),
-            F.substring_index("first_words", " ", 1).alias("first_word"),
-            "first_words",
+            _folded_words("school_name", 2).alias("first_words"),
             *(mark_missing(F.col(cell)).alias(cell) for cell in ("sector", "setting")),
         )
     )
-    training = schools.where(F.isnotnull("known_level") & ~F.col("held_out"))
-    level_counts = [F.count_if(F.col("known_level") == n) for n in LEVEL_FLAGS.values()]
+    description = SCHOOL_CONTEXTS[-1]
+    trained_level = F.when(~F.col("held_out"), F.col("known_level"))
+    counts = (F.count_if(trained_level == n).alias(flag) for flag, n in LEVEL_FLAGS.items())
+    predictions = _likeliest_levels(materialize(schools.groupBy(*description).agg(*counts)))
+    return lookup_join(schools, predictions, description).select(
+        *ROW_ID, "known_level", "held_out", "predicted_level"
+    )
+
 
-    overall = training.agg(*level_counts).first()
-    scored = schools.withColumns(
+def _likeliest_levels(counts: DataFrame) -> DataFrame:
+    """The ``predicted_level`` of each description, from its training rows per level."""
+    counts = counts.withColumn("first_word", F.substring_index("first_words", " ", 1))
+    sums = [F.zeroifnull(F.sum(flag)) for flag in LEVEL_FLAGS]
+    overall = counts.agg(*sums).first()
+    chances = counts.withColumns(
         {flag: F.lit(count / (sum(overall) or 1)) for flag, count in zip(LEVEL_FLAGS, overall)}
     )
+    smoothed = {
+        flag: (F.col("seen")[index] + PRIOR_ROWS * F.col(flag)) / (F.col("rows") + PRIOR_ROWS)
+        for index, flag in enumerate(LEVEL_FLAGS)
+    }
     for context in SCHOOL_CONTEXTS:
-        seen = training.groupBy(*context).agg(
-            F.array(*level_counts).alias("seen"), F.count("*").alias("rows")
-        )
-        chances = {
-            flag: (F.zeroifnull(F.col("seen")[index]) + PRIOR_ROWS * F.col(flag))
-            / (F.zeroifnull("rows") + PRIOR_ROWS)
-            for index, flag in enumerate(LEVEL_FLAGS)
-        }
-        scored = lookup_join(scored, seen, context).withColumns(chances).drop("seen", "rows")
+        seen = counts.groupBy(*context).agg(F.array(*sums).alias("seen"), sum(sums).alias("rows"))
+        chances = lookup_join(chances, seen, context).withColumns(smoothed).drop("seen", "rows")
 
     best = F.array_position(F.array(*LEVEL_FLAGS), F.nullifzero(F.greatest(*LEVEL_FLAGS)))
-    return scored.select(*ROW_ID, "known_level", "held_out", best.alias("predicted_level"))
+    return chances.select(*SCHOOL_CONTEXTS[-1], best.alias("predicted_level"))
 
 
 def _held_out() -> Column:

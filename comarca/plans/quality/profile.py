@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.cells import (
@@ -27,6 +27,8 @@ _SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 1_000
 # Tracking this many hosts keeps a count within about 0.02% of all addresses.
 _TRACKED_HOSTS = 10_000
+# Each task's sketch is first merged within one of so many groups, so that no task gets them all.
+_MERGE_GROUPS = 256
 
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,19 +75,20 @@ def approx_distinct_contacts(school_rows: DataFrame) -> DataFrame:
     addresses = school_rows.select(
         mark_missing(F.col("province")).alias("province"), school_id(), "email_text"
     ).select("*", F.posexplode_outer(extract_emails(F.col("email_text"))).alias("nth", "email"))
-    provinces = materialize(
-        addresses.groupBy("province").agg(
-            F.count_if(F.zeroifnull("nth") == 0).alias("row_count"),
-            F.hll_sketch_agg("school_id", _SKETCH_BITS).alias("schools"),
-            F.hll_sketch_agg(F.lower("email"), _SKETCH_BITS).alias("addresses"),
-        )
-    )
     sketches = ("schools", "addresses")
-    country = provinces.agg(
-        F.lit("country").alias("area_level"),
-        F.lit("all").alias("province"),
+    parts = addresses.withColumn("part", _merge_group()).groupBy("province", "part")
+    filled = parts.agg(
+        F.count_if(F.zeroifnull("nth") == 0).alias("row_count"),
+        F.hll_sketch_agg("school_id", _SKETCH_BITS).alias("schools"),
+        F.hll_sketch_agg(F.lower("email"), _SKETCH_BITS).alias("addresses"),
+    )
+    merged = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *(F.hll_union_agg(sketch).alias(sketch) for sketch in sketches),
+    ]
+    provinces = materialize(filled.groupBy("province").agg(*merged))
+    country = provinces.agg(
+        F.lit("country").alias("area_level"), F.lit("all").alias("province"), *merged
     )
     areas = country.unionByName(provinces.withColumn("area_level", F.lit("province")))
     return areas.withColumns({sketch: F.hll_sketch_estimate(sketch) for sketch in sketches})
@@ -114,15 +117,22 @@ def frequent_email_hosts(school_rows: DataFrame, min_share: float = 0.0015) -> D
 
     A sketch of fixed size does the counting, so the long tail of rare hosts is never shuffled.
     """
-    most_hosts = int(1 / min_share) * 2
+    top = F.expr(f"approx_top_k_estimate(sketch, {int(1 / min_share) * 2})")
     return (
         school_rows.select(F.explode(extract_emails(F.col("email_text"))).alias("email"))
-        .select(email_host(F.col("email")).alias("host"))
+        .select(email_host(F.col("email")).alias("host"), _merge_group().alias("part"))
+        .groupBy("part")
         .agg(
-            F.expr(f"approx_top_k(host, {most_hosts}, {_TRACKED_HOSTS})").alias("top"),
+            F.expr(f"approx_top_k_accumulate(host, {_TRACKED_HOSTS})").alias("sketch"),
             F.count("*").alias("total"),
         )
-        .select("total", F.inline("top").alias("host", "addresses"))
+        # Without a key, empty partitions would be combined too, and that fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_HOSTS})").alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+        .select("total", F.inline(top).alias("host", "addresses"))
         .where(F.col("addresses") >= F.col("total") * min_share)
         .drop("total")
     )
@@ -133,3 +143,7 @@ def audit_sample(school_rows: DataFrame, one_in: int = 100, seed: int = 0) -> Da
     strata = ["province", "sector"]
     rows = school_rows.select(*ROW_ID, *(mark_missing(F.col(cell)).alias(cell) for cell in strata))
     return stratified_sample(rows, strata, ROW_ID, one_in, seed)
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

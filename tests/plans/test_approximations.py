@@ -10,7 +10,7 @@ import pytest
 from comarca.functions.emails import EMAIL_PATTERN
 from comarca.plans.analysis import jobs as analysis
 from comarca.plans.quality import jobs as quality
-from comarca.plans.quality.profile import frequent_email_hosts
+from comarca.plans.quality.profile import approx_distinct_contacts, frequent_email_hosts
 from tests.support.awkward import MISSING
 from tests.support.frames import spec_records, stored_records
 from tests.support.geometry import assert_good_clusters, assert_nearest
@@ -52,6 +52,20 @@ def test_distinct_contacts(spark, data_dir):
         assert estimate[3:] == pytest.approx((len(schools), len(emails)), rel=0.02)
 
 
+def test_sketches_of_many_tasks_are_merged(split_spark):
+    # The addresses are made up for the test. Half the tasks have none, and the others overlap.
+    rows = split_spark.range(0, 600, 1, 6).selectExpr(
+        "'Sur' AS province",
+        "string(id % 150 + 1) AS school_code",
+        "if(id < 300, concat('a', id % 120, '@h', id % 2, '.example'), NULL) AS email_text",
+    )
+    assert sorted(approx_distinct_contacts(rows).collect()) == [
+        ("country", "all", 600, 150, 120),
+        ("province", "Sur", 600, 150, 120),
+    ]
+    assert dict(frequent_email_hosts(rows).collect()) == {"h0.example": 150, "h1.example": 150}
+
+
 def test_capacity_quantiles(spark, data_dir):
     capacities = defaultdict(list)
     for row in stored_records(data_dir, "centre_rows"):
