@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from comarca.operators.joins import resolve_key
 from comarca.sources.csv_files import decode_csv_files
+from comarca.sources.delivered import DeliveredFiles
+from comarca.sources.large_csv import decode_csv_lines
 from comarca.sources.schemas import CENSUS_CELLS, CENTRE_HEADERS, ROW_ID, SCHOOL_HEADERS
 from comarca.sources.sinks import quarantine
-from comarca.sources.tables import read_delivered_files
 from comarca.sources.workbooks import decode_workbooks
 from comarca.storage import materialize
 
@@ -23,20 +24,24 @@ class FileKind:
     name: str
     rejects: str
     decode: Callable[[DataFrame], DataFrame]
+    decode_lines: Callable[[DataFrame], DataFrame] | None = None
 
     def ingest(self, spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-        """The raw rows of a data folder's files of this kind."""
-        files = read_delivered_files(spark, data_dir, self.name)
-        return self.readable_rows(files, f"{out_dir}/quarantine/{self.rejects}")
+        """The readable raw rows of a data folder's files of this kind."""
+        decoded = self.decode_all(DeliveredFiles(spark, data_dir, self.name))
+        return readable_rows(decoded, f"{out_dir}/quarantine/{self.rejects}")
 
-    def readable_rows(self, files: DataFrame, quarantine_dir: str) -> DataFrame:
-        """The raw rows of the files. Unreadable files and records are quarantined."""
-        # Written once, so that no later step has to decode the files again.
-        return quarantine(materialize(self.decode(files)), quarantine_dir, ROW_ID)
+    def decode_all(self, files: DeliveredFiles) -> DataFrame:
+        """The rows of small and large files alike; unreadable ones have a ``reason``."""
+        rows = self.decode(files.whole())
+        return rows.unionByName(self.decode_lines(files.large_lines())) if files.has_large else rows
 
 
 CENTRE_FILES = FileKind(
-    "centres", "centre_files", partial(decode_csv_files, headers=CENTRE_HEADERS)
+    "centres",
+    "centre_files",
+    partial(decode_csv_files, headers=CENTRE_HEADERS),
+    partial(decode_csv_lines, headers=CENTRE_HEADERS),
 )
 SCHOOL_FILES = FileKind(
     "schools", "school_files", partial(decode_workbooks, columns=SCHOOL_HEADERS, skip_rows=6)
@@ -50,21 +55,25 @@ CENSUS_FILES = FileKind(
 FILE_KINDS = {"centre_rows": CENTRE_FILES, "school_rows": SCHOOL_FILES, "census_rows": CENSUS_FILES}
 
 
-def manifest(files: DataFrame, kind: FileKind) -> DataFrame:
+def readable_rows(decoded: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Quarantine the unreadable files and records, and return the other rows."""
+    # Written once, so that no later step has to decode the files again.
+    return quarantine(materialize(decoded), quarantine_dir, ROW_ID)
+
+
+def manifest(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     """Each file's size, its rows read and rejected, and the earlier file that it is a copy of."""
-    reason = F.col("reason")
-    contents = kind.decode(files).groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count_if(reason.isNull()).alias("rows_read"),
-        F.count_if(reason.isNotNull() & F.isnotnull("row_no")).alias("rows_rejected"),
-        F.min(reason).alias("reason"),
-    )
-    listed = materialize(
-        files.select(
-            "file_name",
-            F.octet_length("content").cast("bigint").alias("bytes"),
-            F.sha2("content", 256).alias("digest"),
+    files, reason = DeliveredFiles(spark, data_dir, kind.name), F.col("reason")
+    contents = (
+        kind.decode_all(files)
+        .groupBy(F.col("source_file").alias("file_name"))
+        .agg(
+            F.count_if(reason.isNull()).alias("rows_read"),
+            F.count_if(reason.isNotNull() & F.isnotnull("row_no")).alias("rows_rejected"),
+            F.min(reason).alias("reason"),
         )
     )
+    listed = materialize(files.listing())
     originals = listed.select("digest", F.col("file_name").alias("original"))
     return (
         resolve_key(listed, originals, ["digest"], "original")

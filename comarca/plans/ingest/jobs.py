@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.plans.ingest import deliveries
-from comarca.sources.tables import read_delivered_files
 from comarca.storage import output_folder
 
 
@@ -46,10 +45,8 @@ def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered file with what it yields, to accept or refuse a delivery.
 
     It also shows what no quarantine does: files without any row, and copies of another file, whose
-    rows would count twice.
+    rows would count twice. Copies among very large CSV files are not looked for.
     """
-    manifests = (
-        deliveries.manifest(read_delivered_files(spark, data_dir, kind.name), kind)
-        for kind in deliveries.FILE_KINDS.values()
-    )
+    kinds = deliveries.FILE_KINDS.values()
+    manifests = (deliveries.manifest(spark, data_dir, kind) for kind in kinds)
     return reduce(DataFrame.unionByName, manifests)

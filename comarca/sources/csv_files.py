@@ -1,6 +1,6 @@
 """Reading CSV: well-formed files by Spark's reader, and deliveries that cannot be trusted."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 # What exporting tools write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+# Why a whole file is refused.
+NOT_UTF8 = "not valid UTF-8"
+OPEN_QUOTES = "ends inside quotes"
+
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\n]*+'
-_RECORD_OR_REST = rf"(?s){_CELL}(?:,{_CELL})*+\n|.+"
+_RECORD = rf"{_CELL}(?:,{_CELL})*+"
+_RECORD_OR_REST = rf"(?s){_RECORD}\n|.+"
+WHOLE_RECORD = rf"\A{_RECORD}\z"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
@@ -21,35 +27,43 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None, **option
     return spark.read.csv(path, schema=schema, header=True, **{**dialect, **options})
 
 
-def decode_csv_files(
-    files: DataFrame, headers: Mapping[str, str], null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
+def decode_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Split delivered CSV files (``file_name``, ``content``) into numbered records of text.
 
     Spark's reader can neither number records nor follow a different column order in each file,
     so the splitting is done with column expressions. ``headers`` maps columns to the header that
     feeds them. An unreadable file, or a record with too many cells, gives a row with a ``reason``.
     """
-    records = _split_records(files)
-    header = _split_cells(F.get("records", 0))
+    records = (
+        with_layout(_split_records(files), F.get("records", 0), headers)
+        .select("*", F.posexplode_outer("records").alias("row_no", "record"))
+        .where((F.col("row_no") > 0) | F.isnotnull("reason"))
+        .drop("records")
+    )
+    # Most of the work lies in the cells, so the records of a long file are shared out first.
+    return to_cells(records.hint("rebalance", "file_name", "row_no"), headers)
+
+
+def with_layout(rows: DataFrame, header_record: Column, headers: Mapping[str, str]) -> DataFrame:
+    """Add the header's ``width`` and the ``positions`` in it of the wanted headers, or -1."""
     positions = F.transform(
         F.lit(list(headers.values())),
         lambda name: F.array_position("header", name).cast("int") - 1,
     )
-    numbered = (
-        records.withColumn("header", header)
+    return (
+        rows.withColumn("header", _split_cells(header_record))
         .withColumns({"positions": positions, "width": F.size("header")})
-        .select("*", F.posexplode_outer("records").alias("row_no", "record"))
-        .where((F.col("row_no") > 0) | F.isnotnull("reason"))
-        .drop("records", "header")
-        # Most of the work lies in the cells, so the records of a large file are shared out first.
-        .hint("rebalance", "file_name", "row_no")
+        .drop("header")
     )
+
+
+def to_cells(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Turn each numbered ``record``, which comes with its file's layout, into a raw row."""
     cells = F.transform(
-        _split_cells(F.col("record")), lambda cell: F.when(~cell.isin(*null_tokens), cell)
+        _split_cells(F.col("record")), lambda cell: F.when(~cell.isin(*NULL_TOKENS), cell)
     )
     overlong = F.when(F.size("cells") > F.col("width"), "more cells than the header")
-    return numbered.withColumn("cells", cells).select(
+    return records.withColumn("cells", cells).select(
         F.col("file_name").alias("source_file"),
         F.col("row_no").cast("bigint"),
         *(F.expr(f"get(cells, positions[{i}]) AS `{name}`") for i, name in enumerate(headers)),
@@ -62,9 +76,8 @@ def _split_records(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
     # The added empty line comes back as a record of its own unless a quote was left open.
     lines = F.regexp_extract_all(F.concat(text, F.lit("\n\n")), F.lit(_RECORD_OR_REST), 0)
-    reason = F.when(F.isnull("lines"), "not valid UTF-8").when(
-        F.try_element_at("lines", F.lit(-1)) != "\n", "ends inside quotes"
-    )
+    is_open = F.try_element_at("lines", F.lit(-1)) != "\n"
+    reason = F.when(F.isnull("lines"), NOT_UTF8).when(is_open, OPEN_QUOTES)
     records = F.when(reason.isNull(), F.array_remove(F.array_remove("lines", "\n"), "\r\n"))
     return files.withColumn("lines", lines).select(
         "file_name", reason.alias("reason"), records.alias("records")

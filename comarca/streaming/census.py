@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comarca.conventions import STAGES, Territory
 from comarca.plans.cleaning.census import department_ages
-from comarca.plans.ingest.deliveries import CENSUS_FILES
+from comarca.plans.ingest.deliveries import CENSUS_FILES, readable_rows
 from comarca.plans.model.geography import AREA_KEY, count_heads
 from comarca.sources.schemas import text_fields
 from comarca.sources.versioned import VersionedTable
@@ -20,7 +20,7 @@ def area_populations(files: DataFrame, territory: Territory, out_dir: str) -> Li
 
     def add_files(batch: DataFrame, version: int) -> DataFrame:
         rejects = f"{out_dir}/quarantine/{CENSUS_FILES.rejects}/version={version}"
-        rows = CENSUS_FILES.readable_rows(batch, rejects)
+        rows = readable_rows(CENSUS_FILES.decode(batch), rejects)
         increments = count_heads(department_ages(rows, territory), AREA_KEY, STAGES)
         return table.plus(increments, amounts)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from comarca.folders import Folder
+from comarca.sources.delivered import base_name
 from comarca.sources.schemas import TABLE_SCHEMAS
 from comarca.sources.sinks import replacing_writer
-from comarca.sources.tables import base_name
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import scratch_scope
 

@@ -9,6 +9,7 @@ import pytest
 
 from comarca.plans.cleaning.jobs import flatten_census
 from comarca.plans.ingest import jobs
+from comarca.sources import delivered
 from comarca.sources.csv_files import NULL_TOKENS
 from comarca.sources.schemas import CENTRE_HEADERS
 from tests.support.files import numbered, workbook_bytes, write_tables
@@ -89,3 +90,18 @@ def test_the_manifest_lists_empty_damaged_and_copied_files(spark, tmp_path):
         ("centres", "c", 7, 0, 0, None, None),
         ("centres", "d", 1, 0, 0, "not valid UTF-8", None),
     ]
+
+
+def test_a_delivery_may_mix_large_and_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delivered, "LARGE_CSV_BYTES", 9)
+    (tmp_path / "centres").mkdir()
+    (tmp_path / "centres" / "small").write_bytes(b"Nombre\na\n")
+    (tmp_path / "centres" / "large").write_bytes(b'Nombre\n"b\nc"\nd\n')
+    data_dir = write_tables(tmp_path)
+
+    rows = jobs.ingest_centre_csv(spark, data_dir).select("source_file", "row_no", "centre_name")
+    assert sorted(rows.collect()) == [("large", 1, "b\nc"), ("large", 2, "d"), ("small", 1, "a")]
+    assert sorted(jobs.delivery_manifest(spark, data_dir).collect()) == [
+        ("centres", "large", 15, 2, 0, None, None),
+        ("centres", "small", 9, 1, 0, None, None),
+    ]

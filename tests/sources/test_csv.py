@@ -1,15 +1,20 @@
 """Delivered CSV files and CSV outputs. The damaged files are made up for the tests."""
 
+import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from comarca.sources import delivered
 from comarca.sources.csv_files import decode_csv_files, scan_csv
+from comarca.sources.large_csv import decode_csv_lines
 from comarca.sources.sinks import read_csv_output, sink_csv
 from comarca.sources.tables import inline_rows
+from comarca.storage import checkpoint
 from tests.support.files import csv_bytes, read_csv_folder
 
 HEADERS = {"name": "Nombre", "mail": "Mail "}
@@ -70,6 +75,26 @@ def test_the_records_of_one_file_are_spread_over_tasks(split_spark):
     assert max(per_task.values()) < 150
 
 
+def test_files_split_over_many_tasks_equal_those_read_whole(split_spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    contents = {name: content for name, (content, _) in FILES.items()}
+    for n in range(40):
+        soup = "".join(rng.choices('aañ,,""\r\n\n', k=rng.randrange(300)))
+        contents[f"soup+{n}%"] = f"Nombre,Mail ,x\n{soup}".encode()
+    (tmp_path / "centres").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "centres" / name).write_bytes(content)
+    files = partial(delivered.DeliveredFiles, split_spark, str(tmp_path), "centres")
+    expected = Counter(decode_csv_files(files().whole(), HEADERS).collect())
+
+    monkeypatch.setattr(delivered, "LARGE_CSV_BYTES", 0)
+    split_spark.conf.set("spark.sql.files.maxPartitionBytes", 64)
+    lines = checkpoint(files().large_lines())
+    split_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert lines.rdd.getNumPartitions() > 2 * len(contents)
+    assert Counter(decode_csv_lines(lines, HEADERS).collect()) == expected
+
+
 def test_scan_reads_text_without_inferring_types(spark, tmp_path):
     (tmp_path / "f.csv").write_bytes(csv_bytes([["C. P.", "Mail "], ["06", 'a\n"b"']]))
     assert scan_csv(spark, str(tmp_path)).first().asDict() == {"C. P.": "06", "Mail ": 'a\n"b"'}
