@@ -34,9 +34,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    if not is_local(spark):
-        for key, value in CLUSTER_SETTINGS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
+    # A stream keeps state in every shuffle partition, and Spark's 200 are slow on one machine.
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, default in (local if is_local(spark) else CLUSTER_SETTINGS).items():
+        spark.conf.set(key, spark.conf.get(key, default))
     return spark
 
 

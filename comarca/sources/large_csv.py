@@ -46,6 +46,7 @@ def _mark_open_quotes(lines: DataFrame) -> DataFrame:
     ).withColumns({"lines": F.lit(1), "flips": (opens & ~stays_open).cast("int")})
     counted = running_totals(effects, ["source_file"], ["position"], ["lines", "flips"])
 
+    # A settled state is carried down with the flips before it added, so that those cancel out.
     flips = F.col("flips_before") + F.col("flips")
     settled = F.when(opens == stays_open, opens.cast("int") + flips)
     anchored = counted.withColumns({"row_no": F.col("lines_before"), "settled": settled})
