@@ -34,6 +34,7 @@ def name_forms(school_rows: DataFrame, centre_rows: DataFrame) -> DataFrame:
         )
         .withColumn("folded", fold_accents(F.col("spelling")))
     )
+    # The window holds a name's distinct spellings, however many rows use them.
     return forms.select(
         "spelling",
         "folded",

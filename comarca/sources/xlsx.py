@@ -19,6 +19,7 @@ READ_ERRORS = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -91,12 +92,18 @@ def _value(cell: Element, strings: list[str]) -> str | None:
         if child.tag.endswith("}v"):
             if child.text is None:
                 return "" if kind == "str" else None
-            return strings[int(child.text)] if kind == "s" else child.text
+            return _shared_string(strings, int(child.text)) if kind == "s" else child.text
         if child.tag.endswith("}is"):
             return _text(child)
     return None
 
 
+def _shared_string(strings: list[str], index: int) -> str:
+    if not 0 <= index < len(strings):
+        raise IndexError(f"no shared string {index}")
+    return strings[index]
+
+
 def _text(item: Element) -> str:
     """Plain text and formatted runs, without phonetic hints."""
     text = ""

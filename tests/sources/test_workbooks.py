@@ -59,8 +59,17 @@ def test_cells_go_to_columns_by_position(spark):
         workbook_bytes({1: ["a"]})[:-30],
         workbook_from_xml("<row><c><v>1</v></c></row>" * 20_000 + "<row>"),
         workbook_from_xml('<row><c t="s"><v>5</v></c></row>'),
+        workbook_from_xml('<row><c t="s"><v>-1</v></c></row>', "<si><t>a</t></si>"),
+        workbook_from_xml(f'<row r="{10**30}"><c><v>1</v></c></row>'),
+    ],
+    ids=[
+        "empty",
+        "truncated",
+        "breaks after many rows",
+        "missing shared string",
+        "negative shared string",
+        "absurd row number",
     ],
-    ids=["empty", "truncated", "breaks after many rows", "missing shared string"],
 )
 def test_an_unreadable_workbook_gives_only_its_reason(spark, content):
     (row,) = decode(spark, content, ["a"], skip_rows=0)
