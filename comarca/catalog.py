@@ -7,16 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import comarca
+from comarca import plans, streaming
 
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of every ``jobs`` module in the package."""
+    """The public functions of the ``jobs`` modules, for batches and for streams."""
     modules = (
         importlib.import_module(found.name)
-        for found in pkgutil.walk_packages(comarca.__path__, "comarca.")
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if found.name.endswith(".jobs")
     )
     return {

@@ -2,15 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from comarca.folders import Folder
-from comarca.session import is_local
+from comarca.session import is_local, with_settings
+
+# Between stored tables, no shuffle is read twice and no later step relies on its partitioning.
+_STAGED_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 _SCRATCH_NAME = f"comarca-scratch-{uuid.uuid4().hex}"
 _scratch_roots: set[str] = set()
@@ -46,10 +55,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a measured size and its readers can skip columns.
     """
-    spark = df.sparkSession
-    path = _scratch_path(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, _scratch_path(df.sparkSession))
+
+
+def staged(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame that works from one scratch table to the next.
+
+    Only its result is kept, as a scratch table. Its shuffle files go as soon as each step is
+    stored, and its other tables when it returns. Spark splits the hot keys of its joins.
+    """
+
+    @wraps(steps)
+    def run(df: DataFrame, *arguments, **options) -> DataFrame:
+        spark = df.sparkSession
+        path = _scratch_path(spark)
+        with scratch_scope(spark), with_settings(spark, _STAGED_SETTINGS):
+            return _store(steps(df, *arguments, **options), path)
+
+    return run
 
 
 def materialize_batches(df: DataFrame, batch: Column) -> list[DataFrame]:
@@ -78,6 +101,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch_scope.reset(outer)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _scratch_path(spark: SparkSession) -> str:
     root = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
     with _setup_lock:
