@@ -12,7 +12,10 @@ from comarca.llm.bpe import decode_documents, encode_documents
 from comarca.llm.bpe.vocabulary import read_vocabulary
 from comarca.llm.documents import read_corpus_table, tokenizer_file
 from comarca.llm.exact_dedup import find_exact_duplicates, without_white_space
+from comarca.llm.jaccard import find_near_duplicates
 from comarca.llm.licenses import scan_licenses
+from comarca.llm.line_dedup import find_repeated_lines
+from comarca.llm.quality import MIN_QUALITY, is_held_out, quality_score, train_quality_model
 from comarca.llm.sharding import DIMENSIONS, assign_shards, stored_size
 from comarca.llm.token_counts import count_tokens, read_word_pieces
 from comarca.llm.tokenizing import tokenize_documents
@@ -21,11 +24,26 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states, and how restrictive they are."""
     return scan_licenses(read_corpus_table(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels what good text looks like, and score every document."""
+    docs = read_corpus_table(spark, data_dir)
+    model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
+    scored = docs.select(
+        "doc_id", is_held_out().alias("held_out"), quality_score(model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +59,11 @@ def bpe_round_trip(
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the lines that an earlier one has, exactly or nearly."""
+    return find_repeated_lines(read_corpus_table(spark, data_dir))
+
+
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
