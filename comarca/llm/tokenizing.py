@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -22,10 +23,15 @@ ID_BYTES = 4
 
 # A task remembers the ids of the words that it has met, up to this size. That pays off only if it
 # reads enough, so smaller partitions are combined as long as every core stays busy.
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 24 << 20
 TASK_BYTES = 128 << 20
 
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 512
+
+# The Latin letters, but for the dotted capital I, whose lower case is a letter and a mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180)))).replace("İ", "")
+_STOPS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_STOPS}]?$"
 
 
 def id_bytes(token_id: int) -> bytes:
@@ -48,10 +54,9 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> Dat
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _treats_words_apart(tokenizer):
-            yield from _encode_by_word(tokenizer, portions(batches))
-        else:
-            yield from (_encode(tokenizer, texts) for texts in portions(batches))
+        shortcut = _WordByWord(tokenizer)
+        encode = shortcut.encode if shortcut.is_faithful() else partial(_encode, tokenizer)
+        return map(encode, portions(batches))
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(cores, math.ceil(estimated_bytes(docs) / TASK_BYTES)), 2**31 - 1)
@@ -61,36 +66,72 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> Dat
     return materialize(tokenized.withColumn("doc_tokens", doc_tokens))
 
 
-def _treats_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at ASCII white space and keeps no trace of it."""
-    text = " One  two,\t3\n\nfour's\v(five)\f66\r\n"
-    whole, apart = (_encode(tokenizer, pa.array(parts)) for parts in ([text], text.split()))
-    return bytes(joined_bytes(whole)) == bytes(joined_bytes(apart))
-
+class _WordByWord:
+    """A shortcut for tokenizers that treat each word by itself and drop the space between.
 
-def _encode_by_word(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    known, known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-    for words in map(split_words, batches):
-        distinct = words.distinct.cast(pa.large_string())
-        found = pc.index_in(known, distinct)
-        places = np.full(len(distinct), -1)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        word_ids = pa.concat_arrays([known_ids, _encode(tokenizer, new)])
-        if known.nbytes + known_ids.nbytes < MEMORY_BYTES:
-            known, known_ids = pa.concat_arrays([known, new]), word_ids
+    Each distinct word is encoded once. Plain words, of Latin letters and perhaps a final stop, are
+    spelled letter by letter as the tokenizer would, and go straight to its model.
+    """
 
-        ids = word_ids.take(places[words.indexes])
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._spellings = {ord(letter): self._spell(letter) for letter in _LETTERS}
+        self._spellings |= {ord(stop): f" {self._spell(stop)}" for stop in _STOPS}
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
+
+    def is_faithful(self) -> bool:
+        """Whether the shortcut agrees with the tokenizer on a text with every kind of word."""
+        words = [f"The{letter}{stop}" for letter in _LETTERS for stop in ["", *_STOPS]]
+        text = pa.array([f" One  two,\t3\n\nfour's\v(five)\f66\r\n{_LETTERS} {' '.join(words)}"])
+        return self.encode(text) == _encode(self._tokenizer, text)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        words = split_words(texts)
+        ids = self._recall(words.distinct.cast(pa.large_string())).take(words.indexes)
         offsets = offsets_of(pc.binary_length(ids).to_numpy())
-        yield cut_bytes(joined_bytes(ids), offsets[words.offsets])
+        return cut_bytes(joined_bytes(ids), offsets[words.offsets])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        found = pc.index_in(self._known, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays(
+            [self._known_ids, _pack(self._encode_plain, plain), _encode(self._tokenizer, others)]
+        )
+        if self._known.nbytes + ids.nbytes < MEMORY_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, plain, others]), ids
+        return ids.take(places)
+
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (word.translate(self._spellings).split(" ") for word in words)
+        return [[token.id for part in parts for token in tokenize(part)] for parts in spelled]
+
+    def _spell(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        parts = splitter.pre_tokenize_str(text) if splitter is not None else [(text, None)]
+        return "".join(part for part, _ in parts)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    def encode(some: list[str]) -> list[list[int]]:
+        return [text.ids for text in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    return _pack(encode, texts)
+
+
+def _pack(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.Array:
+    """Encode a few texts at a time, as Python's lists take many times the room of packed ids."""
     parts = [pa.array([], pa.large_binary())]
     for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        lists = [text.ids for text in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), "<u4")
+        lists = encode(texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
+        ids = np.fromiter(chain.from_iterable(lists), np.int64).astype("<u4")
         parts.append(cut_bytes(ids.tobytes(), ID_BYTES * offsets_of(list(map(len, lists)))))
     return pa.concat_arrays(parts)
