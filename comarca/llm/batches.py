@@ -8,7 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
+
+# Spark keeps several copies of a batch outside the heap, so steps that run at once ask for less.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": f"{PORTION_BYTES}b"}
 
 
 class Words(NamedTuple):
@@ -21,8 +24,8 @@ class Words(NamedTuple):
 
 def portion_slices(texts: pa.Array) -> list[slice]:
     """Runs of whole texts that exceed ``PORTION_BYTES`` by one text at most."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // PORTION_BYTES, prepend=-1)).tolist()
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(offsets // PORTION_BYTES, prepend=-1)).tolist()
     return [slice(start, stop) for start, stop in pairwise([*starts, len(texts)])]
 
 

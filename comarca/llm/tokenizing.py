@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from comarca.llm.batches import cut_bytes, joined_bytes, offsets_of, portions, split_words
+from comarca.llm.batches import (
+    SMALL_BATCHES,
+    cut_bytes,
+    joined_bytes,
+    offsets_of,
+    portions,
+    split_words,
+)
 from comarca.llm.documents import text_or_empty
+from comarca.session import with_settings
 from comarca.sizes import estimated_bytes
 from comarca.storage import materialize
 
@@ -63,7 +71,8 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> Dat
     ids = F.concat(tokenize(text_or_empty()), F.lit(id_bytes(end_id)))
     tokenized = docs.coalesce(tasks).select("doc_id", ids.alias("ids"))
     doc_tokens = (F.length("ids") / ID_BYTES).cast("bigint")
-    return materialize(tokenized.withColumn("doc_tokens", doc_tokens))
+    with with_settings(docs.sparkSession, SMALL_BATCHES):
+        return materialize(tokenized.withColumn("doc_tokens", doc_tokens))
 
 
 class _WordByWord:
