@@ -16,10 +16,13 @@ CATEGORIES = (
     "proprietary",
 )
 
+# A sentence with one of these words deserves review if it is not known.
+LEGAL_WORDS = ("licen", "copyright", "permission", "warrant", "redistribut")
+
 # Every known sentence holds one of these, so a text without any needs no closer look.
 KEYWORDS = (
-    "licen", "copyright", "reserved", "permission", "warrant", "domain", "redistribut",
-    "advertising",
+    *LEGAL_WORDS,
+    *("reserved", "domain", "advertising", "under", "subject", "covered", "governed"),
 )
 
 
@@ -65,7 +68,7 @@ _GRANT = (
     r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?)?"
     r"|spdx license identifier|^license|\G (?:or|and))(?: the| an?)? "
 )
-_VERSION = "(?: license)?(?: version| v)? ?"
+_VERSION = "(?: license)?(?: version| ?v)? ?"
 _GNU_PUBLISHER = "(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?"
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 
@@ -141,7 +144,7 @@ RULES = (
         "permissive",
         "bsd-grant bsd-source bsd-binary bsd-advertising other? bsd-endorsement",
     ),
-    Rule("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-endorsement"),
+    Rule("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary other? bsd-endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd-grant bsd-source bsd-binary"),
     Rule("MIT", "permissive", "mit-grant mit-notice mit-warranty?"),
     Rule("MIT-0", "permissive", "mit-grant mit-warranty"),

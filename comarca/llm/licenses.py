@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.documents import text_or_empty
-from comarca.llm.license_rules import CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
+from comarca.llm.license_rules import CATEGORIES, KEYWORDS, LEGAL_WORDS, RULES, SENTENCES, Rule
 
 # Licence texts are wrapped and commented, so only a line without words ends a sentence.
-_SENTENCE_END = r"(?<!\bv)[.!?]\s|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"[.!?]\s(?<!\b(?:v|inc|ltd|corp)\.\s)|\n[^\p{L}\p{N}\n]*+\n"
+_TAG_LINE = r"spdx-license-identifier:.*"
 
-# The identifier of a sentence that is not known: one with a keyword, and any other.
+# The identifier of a sentence that is not known: one with a legal word, and any other.
 _UNKNOWN, _OTHER = "unknown", "other"
 
 
@@ -35,21 +36,19 @@ def scan_licenses(
     ``findings`` lists each ``license`` in text order, with its ``category`` and the numbers of its
     ``first_sentence`` and ``last_sentence``, from 0. ``licenses`` are their distinct names and
     ``category`` the most restrictive one; reserved rights count only if no licence is granted.
-    ``unknown_sentences`` counts those that have a keyword but are not known, for review.
+    ``unknown_sentences`` counts those that have a legal word but are not known, for review.
 
     A null, empty or silent text has empty lists and a null category. Nothing is shuffled, and
     other columns are not read.
     """
 
-    def has_keyword(text: Column) -> Column:
-        return reduce(or_, (text.contains(keyword) for keyword in keywords))
-
     def identify(sentence: Column, number: Column) -> Column:
         """A sentence may join several known ones, as in a list of clauses or of licences."""
         wordings = F.regexp_extract_all(sentence, F.lit(rf"\b(?:{_any(sentences.values())})\b"), 0)
         known = F.transform(wordings, lambda wording: _first_match(wording, names))
-        all_known = F.regexp_replace(F.array_join(known, " "), "^$", _UNKNOWN)
-        identifiers = F.when(has_keyword(sentence), all_known).otherwise(_OTHER)
+        fallback = F.when(_has_any(sentence, LEGAL_WORDS), _UNKNOWN).otherwise(_OTHER)
+        found = F.when(_has_any(sentence, keywords), F.array_join(known, " ")).otherwise("")
+        identifiers = F.regexp_replace(found, F.lit("^$"), fallback)
         return F.regexp_replace(identifiers, F.lit(" |$"), F.concat(F.lit(":"), number, F.lit(" ")))
 
     def finding(matched: Column) -> Column:
@@ -62,7 +61,7 @@ def scan_licenses(
     any_rule = rf"(?<!\S)(?:{_any(pattern for pattern, _ in outcomes)})"
 
     lowered = docs.select("doc_id", F.lower(text_or_empty()).alias("text"))
-    relevant = F.when(has_keyword(F.col("text")), F.col("text")).otherwise("")
+    relevant = F.when(_has_any(F.col("text"), keywords), F.col("text")).otherwise("")
     sequence = F.array_join(F.transform(normalised_sentences(relevant), identify), "")
     matches = F.regexp_extract_all("sequence", F.lit(any_rule), 0)
     scanned = lowered.select("doc_id", sequence.alias("sequence")).select(
@@ -85,7 +84,8 @@ def scan_licenses(
 def normalised_sentences(lowered: Column) -> Column:
     """The sentences of a lower-cased text that hold a word, as the patterns expect them."""
     spelled = F.replace(lowered, F.lit("licenc"), F.lit("licens"))
-    sentences = F.split(F.regexp_replace(spelled, r"\+(?<=\d\+)", " or later"), _SENTENCE_END)
+    ended = F.regexp_replace(spelled, _TAG_LINE, "$0. ")
+    sentences = F.split(F.regexp_replace(ended, r"\+(?<=\d\+)", " or later"), _SENTENCE_END)
     words = F.transform(
         sentences,
         lambda sentence: F.array_join(
@@ -95,6 +95,10 @@ def normalised_sentences(lowered: Column) -> Column:
     return F.filter(words, lambda sentence: sentence.rlike(r"\p{L}{2}"))
 
 
+def _has_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(or_, map(text.contains, words))
+
+
 def _any(patterns: Iterable[str]) -> str:
     return "|".join(f"(?:{pattern})" for pattern in patterns)
 
