@@ -1,35 +1,34 @@
 """The forms of a place name: one to match on and one to show."""
 
+import json
+import sys
 import unicodedata
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPOSED_CHARACTERS = range(0xC0, 0x3100)
+# Below this lie Latin, Greek and Cyrillic, where every character has a single base letter.
+_COMMON_END = 0x530
 
-
-@cache
-def _base_letters() -> tuple[str, str]:
-    """Characters that decompose into one base plus non-spacing marks, and those bases."""
-    bases = {}
-    for char in filter(unicodedata.decomposition, map(chr, _COMPOSED_CHARACTERS)):
-        base = [c for c in unicodedata.normalize("NFD", char) if unicodedata.category(c) != "Mn"]
-        if len(base) == 1 and base != [char]:
-            bases[char] = base[0]
-    return "".join(bases), "".join(bases.values())
+# A Hangul syllable is numbered by its three letters; the last may be absent.
+_FIRST_SYLLABLE = 0xAC00
+_LEADS, _VOWELS, _TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A7, 0x11C3)
 
 
 def fold_accents(text: Column) -> Column:
     """Drop accents and lower the case: ``Ñandú`` gives ``nandu``, while ``º`` and ``§`` stay.
 
-    This equals canonical decomposition without non-spacing marks, except that CJK compatibility
-    ideographs and characters made of several letters (Hangul syllables, Indic two-part vowels)
-    are left as they are.
+    In every script, each character is decomposed canonically and loses its non-spacing marks.
     """
-    stripped = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{Mn}+", "")
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.lower(F.when(is_ascii, text).otherwise(stripped))
+    common = _bases(_COMMON_END)
+    translated = F.translate(text, "".join(common), "".join(common.values()))
+    return F.lower(
+        F.when(F.octet_length(text) == F.length(text), text)
+        .when(text.rlike(rf"[^\x00-\x{{{_COMMON_END - 1:x}}}]"), _strip_any_script(text))
+        .otherwise(F.regexp_replace(translated, r"\p{Mn}+", ""))
+    )
 
 
 def title_case(text: Column) -> Column:
@@ -45,3 +44,47 @@ def collapse_prefix(text: Column, prefix: str | Column, label: str) -> Column:
 def leading_words(text: Column, count: int) -> Column:
     """The first ``count`` space-separated words, joined by single spaces."""
     return F.array_join(F.slice(F.split(F.trim(text), " +", count + 1), 1, count), " ")
+
+
+def _strip_any_script(text: Column) -> Column:
+    composed, single_bases, several_bases, marks = _rare_tables()
+
+    def decompose(character: Column) -> Column:
+        number = F.ascii(character) - _FIRST_SYLLABLE
+        places = number / (len(_VOWELS) * len(_TAILS)), number / len(_TAILS), number
+        letters = (
+            F.substring(F.lit("".join(map(chr, choices))), place.cast("int") % len(choices) + 1, 1)
+            for choices, place in zip((_LEADS, _VOWELS, _TAILS), places)
+        )
+        syllable = F.replace(F.concat(*letters), F.lit(chr(_TAILS[0])))
+        is_syllable = number.between(0, len(_LEADS) * len(_VOWELS) * len(_TAILS) - 1)
+        listed = F.from_json(F.lit(several_bases), "map<string,string>")[character]
+        return F.coalesce(F.when(is_syllable, syllable), listed, character)
+
+    unmarked = F.regexp_replace(F.translate(text, composed, single_bases), marks, "")
+    return F.array_join(F.transform(F.split(unmarked, ""), decompose), "")
+
+
+@cache
+def _bases(end: int) -> dict[str, str]:
+    """What the composed characters below ``end`` are without their marks, Hangul aside."""
+    bases = {
+        composed: "".join(
+            c for c in unicodedata.normalize("NFD", composed) if unicodedata.category(c) != "Mn"
+        )
+        for composed in filter(unicodedata.decomposition, map(chr, range(end)))
+    }
+    return {composed: base for composed, base in bases.items() if base not in ("", composed)}
+
+
+@cache
+def _rare_tables() -> tuple[str, str, str, str]:
+    """The characters with one base, those bases, the others as JSON, and a pattern of all marks."""
+    bases = _bases(sys.maxunicode + 1)
+    single = {composed: base for composed, base in bases.items() if len(base) == 1}
+    several = {c: base for c, base in bases.items() if len(base) > 1 and ord(base[0]) not in _LEADS}
+    kinds = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    marks = [code for code, kind in enumerate(kinds) if kind == "Mn"]
+    runs = [list(run) for _, run in groupby(enumerate(marks), lambda mark: mark[1] - mark[0])]
+    pattern = "[" + "".join(rf"\x{{{run[0][1]:x}}}-\x{{{run[-1][1]:x}}}" for run in runs) + "]"
+    return "".join(single), "".join(single.values()), json.dumps(several), pattern

@@ -1,10 +1,11 @@
 """Writing results. Each output has a folder of its own, and writing it again replaces it."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.folders import Folder
@@ -12,13 +13,8 @@ from comarca.sources.csv_files import scan_csv
 
 _LINE_END = "\r\n"
 _SPECIAL_CHARACTERS = '",\r\n'
-_CSV_DIALECT = {
-    "header": True,
-    "lineSep": _LINE_END,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_NEVER_QUOTED = ("int", "bigint", "double", "boolean", "date")
+_RENAMING_THREADS = 16
 
 # What Spark's writers leave in a folder, whether they finish or not.
 _WRITTEN_BY_SPARK = "{part-*,.part-*,_*,._*,.spark-staging-*,*=*}"
@@ -36,16 +32,32 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
     Every part file has the header. Null is an empty field, and empty text is ``""``.
 
-    Spark's CSV writer turns a line feed inside a value into CRLF too. The rare table in which the
-    write comes across one is written again, exactly, by the text writer, as ``part-*.txt``.
+    With CRLF line ends, Spark's CSV writer would change a line feed inside a value. The records are
+    therefore formatted here and go through its text writer, whose files then get their suffix.
     """
-    values = (F.col("`" + name.replace("`", "``") + "`") for name in _text_columns(df))
-    has_line_feed = reduce(or_, (value.contains("\n") for value in values), F.lit(False))
-    seen = Observation()
-    watched = df.observe(seen, F.count_if(has_line_feed).alias("altered_rows"))
-    replacing_writer(watched, path, "csv").save(**_CSV_DIALECT)
-    if seen.get["altered_rows"]:
-        _write_csv_lines(df, path)
+    header = ",".join(map(_header_field, df.columns)) + _LINE_END
+    values = df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
+    line = F.concat_ws(",", *(_field(*column) for column in values.dtypes))
+    # A partition's first row brings the header. Without the explode, Spark would number the rows of
+    # a literal table while planning, before they are split into partitions.
+    records = values.select(F.explode(F.array(line)).alias("line"))
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    replacing_writer(lines, path, "text").save(lineSep=_LINE_END, maxRecordsPerFile=0, **unmarked)
+
+    folder = Folder(df.sparkSession, path)
+
+    def finish(name: str, size: int) -> None:
+        # Spark writes the first part file even when that partition has no rows.
+        if size == 0:
+            folder.write(name, header)
+        folder.rename(name, name.removesuffix(".txt") + ".csv")
+
+    parts = folder.sizes("part-*")
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(finish, parts, parts.values()))
+    folder.write("_SUCCESS")
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -67,30 +79,10 @@ def quarantine(checked: DataFrame, path: str, columns: Sequence[str]) -> DataFra
     return checked.where(~rejected).drop("reason")
 
 
-def _text_columns(df: DataFrame) -> list[str]:
-    return [name for name, kind in df.dtypes if kind == "string"]
-
-
-def _write_csv_lines(df: DataFrame, path: str) -> None:
-    header = ",".join(map(_header_field, df.columns)) + _LINE_END
-    values = df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
-    line = F.concat_ws(",", *map(_field, values.columns))
-    # A partition's first row brings the header. Without the explode, Spark would number the rows of
-    # a literal table while planning, before they are split into partitions.
-    records = values.select(F.explode(F.array(line)).alias("line"))
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
-    replacing_writer(lines, path, "text").save(lineSep=_LINE_END, maxRecordsPerFile=0)
-
-    # Spark writes the first part file even when that partition has no rows.
-    folder = Folder(df.sparkSession, path)
-    for name, size in folder.sizes("part-00000-*").items():
-        if size == 0:
-            folder.write(name, header)
-
-
-def _field(column: str) -> Column:
+def _field(column: str, kind: str) -> Column:
     text, quote = F.col(column).cast("string"), F.lit('"')
+    if kind in _NEVER_QUOTED:
+        return F.coalesce(text, F.lit(""))
     needs_quotes = reduce(or_, map(text.contains, _SPECIAL_CHARACTERS), text == "")
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
     return F.when(text.isNull(), "").when(needs_quotes, quoted).otherwise(text)

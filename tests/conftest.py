@@ -46,6 +46,8 @@ def split_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

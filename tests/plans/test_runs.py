@@ -129,7 +129,7 @@ def test_resuming_keeps_finished_outputs_and_redoes_unfinished_ones(spark, awkwa
     stopped = Attempt(registers, str(tmp_path), stop_at="level_coverage")
     with pytest.raises(RunStopped):
         stopped.write("level_coverage", "large_centres")
-    (tmp_path / "level_coverage" / "part-99999.txt").write_text("half a reco")
+    (tmp_path / "level_coverage" / "part-99999.csv").write_text("half a reco")
     before = model_files()
 
     resumed = Attempt(unread_registers(spark), str(tmp_path), resume=True)

@@ -113,14 +113,12 @@ def test_values_survive_writing(spark, tmp_path, broken_lines):
     assert written == [[value or "", str(n), value or ""] for n, value in enumerate(values)]
 
 
-@pytest.mark.parametrize(
-    ("value", "field", "suffix"), [(" x", b" x", "csv"), ("x\ny", b'"x\ny"', "txt")]
-)
-def test_dialect(spark, tmp_path, value, field, suffix):
+@pytest.mark.parametrize(("value", "field"), [(" x", b" x"), ("x\ny", b'"x\ny"')])
+def test_dialect(spark, tmp_path, value, field):
     frame = spark.range(1).select("id", F.lit(None).cast("string"), F.lit(value))
     sink_csv(frame.toDF("id", "a,b", "c.d").coalesce(1), str(tmp_path))
     (part,) = tmp_path.glob("part-*")
-    assert part.suffix == f".{suffix}"
+    assert part.suffix == ".csv"
     assert part.read_bytes() == b'id,"a,b",c.d\r\n0,,' + field + b"\r\n"
 
 

@@ -60,9 +60,12 @@ def test_folding_drops_accents_but_keeps_ordinal_signs(spark):
     check(spark, text.fold_accents, {**cases, None: None})
 
 
-def test_folding_agrees_with_unicode_for_latin_greek_and_cyrillic(spark):
-    codes = [*range(0x20, 0x530), *range(0x1E00, 0x2000), 0x2126, 0x212A, 0x212B]
-    words = [f"x{chr(code)}x" for code in codes]
+def test_folding_agrees_with_unicode_for_every_composed_character_and_mark(spark):
+    def is_affected(c):
+        is_composed = not unicodedata.is_normalized("NFD", c)
+        return c < "\u0530" or is_composed or unicodedata.category(c) == "Mn"
+
+    words = [f"x{c}x" for c in map(chr, range(0x110000)) if is_affected(c)] + ["Ñ한글é각ஔ"]
     expected = [
         "".join(
             c for c in unicodedata.normalize("NFD", w) if unicodedata.category(c) != "Mn"
