@@ -32,6 +32,21 @@ class Folder:
             for status in self._matching(pattern)
         }
 
+    def count_files(self) -> int:
+        """The number of files here and in all subfolders."""
+        return self._files.getContentSummary(self._root).getFileCount()
+
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The full path and the size of every file here and in all subfolders."""
+        listing = self._files.listFiles(self._root, True)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.getLen()
+
+    def depth(self) -> int:
+        """The number of parts in the folder's full path, its scheme and host included."""
+        return sum(map(bool, self._files.makeQualified(self._root).toString().split("/")))
+
     def write(self, name: str, text: str = "") -> None:
         """Write a small file, such as a marker."""
         stream = self._files.create(self._make_path(self._root, name), True)

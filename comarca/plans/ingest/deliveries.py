@@ -34,7 +34,11 @@ class FileKind:
     def decode_all(self, files: DeliveredFiles) -> DataFrame:
         """The rows of small and large files alike; unreadable ones have a ``reason``."""
         rows = self.decode(files.whole())
-        return rows.unionByName(self.decode_lines(files.large_lines())) if files.has_large else rows
+        if files.has_large:
+            rows = rows.unionByName(self.decode_lines(files.large_lines()))
+        if files.unread is None:
+            return rows
+        return rows.unionByName(as_rejects(files.unread), allowMissingColumns=True)
 
 
 CENTRE_FILES = FileKind(
@@ -55,6 +59,11 @@ CENSUS_FILES = FileKind(
 FILE_KINDS = {"centre_rows": CENTRE_FILES, "school_rows": SCHOOL_FILES, "census_rows": CENSUS_FILES}
 
 
+def as_rejects(unread_files: DataFrame) -> DataFrame:
+    """Files that were not read, as rows for the quarantine."""
+    return unread_files.selectExpr("file_name AS source_file", "bigint(NULL) AS row_no", "reason")
+
+
 def readable_rows(decoded: DataFrame, quarantine_dir: str) -> DataFrame:
     """Quarantine the unreadable files and records, and return the other rows."""
     # Written once, so that no later step has to decode the files again.

@@ -45,7 +45,7 @@ def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered file with what it yields, to accept or refuse a delivery.
 
     It also shows what no quarantine does: files without any row, and copies of another file, whose
-    rows would count twice. Copies among very large CSV files are not looked for.
+    rows would count twice. Loose files go by their path, and empty or hidden ones are listed too.
     """
     kinds = deliveries.FILE_KINDS.values()
     manifests = (deliveries.manifest(spark, data_dir, kind) for kind in kinds)

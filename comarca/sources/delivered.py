@@ -1,4 +1,8 @@
-"""The delivered files of one kind in a data folder: centres, schools or census."""
+"""The delivered files of one kind in a data folder: centres, schools or census.
+
+A loose file is known by its path within its kind's folder, so namesakes in two subfolders are two
+files. Every file is either read or listed as unread, with a reason.
+"""
 
 from functools import cached_property
 
@@ -6,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.folders import Folder
+from comarca.operators.ordering import number_within
 from comarca.sizes import estimated_bytes
-from comarca.sources.tables import read_table
+from comarca.sources.tables import inline_rows, read_table
 
 # Loose CSV files above this size are read by lines, in many tasks.
 LARGE_CSV_BYTES = 128 * 2**20
 
+EMPTY_FILE = "empty file"
+HIDDEN_FILE = "named like a hidden or unfinished file; rename it to have it read"
+
 _CSV_KIND = "centres"
 _PACKED_BYTES_PER_TASK = 32 * 2**20
 
@@ -23,20 +31,26 @@ class DeliveredFiles:
         self.spark = spark
         self.kind = kind
         self._data_dir = data_dir
+        self._folder = f"{data_dir}/{kind}"
         self._is_loose = Folder(spark, data_dir).has(kind)
+        self._can_be_large = self._is_loose and kind == _CSV_KIND
         self._is_large = F.col("length") > LARGE_CSV_BYTES
 
     @cached_property
     def has_large(self) -> bool:
         """Whether any file has to be read by :meth:`large_lines` instead of :meth:`whole`."""
-        can_have = self._is_loose and self.kind == _CSV_KIND
-        return can_have and not self._loose.where(self._is_large).isEmpty()
+        return self._can_be_large and not self._loose.where(self._is_large).isEmpty()
+
+    @cached_property
+    def unread(self) -> DataFrame | None:
+        """The rows of :func:`unread_files`, if there are any."""
+        return unread_files(self.spark, self._folder) if self._is_loose else None
 
     def whole(self) -> DataFrame:
-        """The ``file_name`` and ``content`` of each file but the large ones."""
+        """The ``file_name`` and ``content`` of each readable file but the large ones."""
         if self._is_loose:
             files = self._loose.where(~self._is_large) if self.has_large else self._loose
-            return files.select(base_name("path"), "content")
+            return files.select("file_name", "content")
         # One row group can hold thousands of files, each far slower to decode than to move.
         tasks = estimated_bytes(self._packed) // _PACKED_BYTES_PER_TASK
         cores = self.spark.sparkContext.defaultParallelism
@@ -44,28 +58,49 @@ class DeliveredFiles:
 
     def large_lines(self) -> DataFrame:
         """Each ``line`` of the large files, with ``source_file`` and a ``position`` to sort by."""
-        lines = self.spark.read.text(f"{self._data_dir}/{self.kind}", lineSep="\n")
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        return lines.where(F.col("_metadata.file_size") > LARGE_CSV_BYTES).select(
-            name.alias("source_file"), position.alias("position"), F.col("value").alias("line")
-        )
+        return self._lines(above_bytes=LARGE_CSV_BYTES)
 
     def listing(self) -> DataFrame:
-        """Each ``file_name`` with its ``bytes`` and, unless it is large, a ``digest``."""
-        listed = self.whole().select(
-            "file_name",
-            F.octet_length("content").cast("bigint").alias("bytes"),
-            F.sha2("content", 256).alias("digest"),
-        )
-        if not self.has_large:
+        """Each ``file_name`` with its ``bytes`` and, if it is read, a ``digest`` of its content."""
+        if self._can_be_large:
+            sizes = self._loose.select("file_name", F.col("length").alias("bytes"))
+            listed = sizes.join(self._line_hashes(), "file_name", "left").select(
+                *sizes.columns, F.concat("bytes", F.lit("/"), "hash").alias("digest")
+            )
+        else:
+            listed = self.whole().select(
+                "file_name",
+                F.octet_length("content").cast("bigint").alias("bytes"),
+                F.sha2("content", 256).alias("digest"),
+            )
+        if self.unread is None:
             return listed
-        large = self._loose.where(self._is_large).select(base_name("path"), "length", F.lit(None))
-        return listed.union(large)
+        return listed.unionByName(self.unread.drop("reason"), allowMissingColumns=True)
+
+    def _line_hashes(self) -> DataFrame:
+        """A ``hash`` of each file's numbered lines, which is the same however it is split."""
+        lines = self._lines(above_bytes=0, ignoreCorruptFiles=True)
+        hashed = lines.withColumn("line", F.xxhash64("line"))
+        return (
+            number_within(hashed, ["source_file"], ["position"], "line_no")
+            .groupBy(F.col("source_file").alias("file_name"))
+            .agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("hash"))
+        )
+
+    def _lines(self, above_bytes: int, **options: bool) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, **options)
+        lines = reader.text(self._folder, lineSep="\n")
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return lines.where(F.col("_metadata.file_size") > above_bytes).select(
+            path_within(self.spark, self._folder, path).alias("source_file"),
+            position.alias("position"),
+            F.col("value").alias("line"),
+        )
 
     @cached_property
     def _loose(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(f"{self._data_dir}/{self.kind}")
+        return _readable_files(self.spark, self._folder)
 
     @cached_property
     def _packed(self) -> DataFrame:
@@ -75,6 +110,26 @@ class DeliveredFiles:
         return workbooks.where(F.col("file_kind") == self.kind).drop("file_kind")
 
 
-def base_name(path: str) -> Column:
-    """The ``file_name`` at the end of a column of paths."""
-    return F.substring_index(path, "/", -1).alias("file_name")
+def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ``file_name``, ``bytes`` and ``reason`` of the files that Spark's readers pass over.
+
+    Those are empty, or have a name, or lie in a subfolder, that starts with ``_`` or ``.``.
+    """
+    readable, files = _readable_files(spark, folder), Folder(spark, folder)
+    if readable.count() == files.count_files():
+        return None
+    listed = inline_rows(spark, list(files.walk()), "path string, bytes bigint")
+    reason = F.when(F.col("bytes") == 0, EMPTY_FILE).otherwise(HIDDEN_FILE).alias("reason")
+    named = listed.select(path_within(spark, folder, F.col("path")), "bytes", reason)
+    return named.join(readable, "file_name", "anti")
+
+
+def path_within(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The ``file_name``: what follows the folder in a column of full paths."""
+    parts = Folder(spark, folder).depth()
+    return F.regexp_replace(path, rf"\A(?:[^/]+/+){{{parts}}}", "").alias("file_name")
+
+
+def _readable_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    return files.select(path_within(spark, folder, F.col("path")), "length", "content")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from comarca.folders import Folder
-from comarca.sources.delivered import base_name
+from comarca.sources.delivered import path_within
 from comarca.sources.schemas import TABLE_SCHEMAS
 from comarca.sources.sinks import replacing_writer
 from comarca.sources.versioned import VersionedTable
@@ -37,10 +37,14 @@ def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Stream the files that arrive in a folder, as ``file_name``, ``file_kind`` and ``content``."""
+    """Stream the files that arrive in a folder, as ``file_name``, ``file_kind`` and ``content``.
+
+    The name is the path within the folder.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.load(folder, "binaryFile", schema, **_LANDING_OPTIONS)
-    return files.select(base_name("path"), F.lit(kind).alias("file_kind"), "content")
+    name = path_within(spark, folder, F.col("path"))
+    return files.select(name, F.lit(kind).alias("file_kind"), "content")
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -105,3 +105,38 @@ def test_a_delivery_may_mix_large_and_small_files(spark, tmp_path, monkeypatch):
         ("centres", "large", 15, 2, 0, None, None),
         ("centres", "small", 9, 1, 0, None, None),
     ]
+
+
+def write_loose(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return write_tables(folder)
+
+
+@pytest.mark.parametrize("large_above", [5, 500])
+def test_copies_are_found_at_every_size(spark, tmp_path, monkeypatch, large_above):
+    monkeypatch.setattr(delivered, "LARGE_CSV_BYTES", large_above)
+    contents = {"a": b"Nombre\nx\ny\n", "sub dir/a": b"Nombre\nx\ny\n", "b": b"Nombre\ny\nx\n"}
+    data_dir = write_loose(tmp_path, {f"centres/{name}": data for name, data in contents.items()})
+    manifest = jobs.delivery_manifest(spark, data_dir).select("file_name", "rows_read", "copy_of")
+    assert sorted(manifest.collect()) == [("a", 2, None), ("b", 2, None), ("sub dir/a", 2, "a")]
+
+
+def test_every_loose_file_is_read_or_quarantined(spark, tmp_path):
+    sheet = workbook_bytes({14: [None, "3", "40"]})
+    read = ["north/census.xlsx", "south/census.xlsx"]
+    unread = {
+        "_c.xlsx": delivered.HIDDEN_FILE,
+        ".old/d.xlsx": delivered.HIDDEN_FILE,
+        "north/nothing.xlsx": delivered.EMPTY_FILE,
+    }
+    files = {f"census/{name}": b"" if "nothing" in name else sheet for name in [*read, *unread]}
+    data_dir = write_loose(tmp_path / "in", files)
+
+    rows = jobs.ingest_census_workbooks(spark, data_dir, str(tmp_path / "out"))
+    assert sorted(row.source_file for row in rows.collect()) == read
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/census_files")
+    assert dict(rejected.select("source_file", "reason").collect()) == unread
+    manifest = jobs.delivery_manifest(spark, data_dir)
+    assert dict(manifest.select("file_name", "reason").collect()) == dict.fromkeys(read) | unread
