@@ -1,8 +1,9 @@
 """Jobs that take the caller's own SQL or functions. Their defaults are worked examples."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from comarca.plans.custom.search import compatibility_fold, letter_runs, search_forms
 from comarca.plans.custom.statements import run_statements
@@ -45,12 +46,15 @@ def sql_over_model(
 def apply_user_function(
     spark: SparkSession,
     data_dir: str,
-    normalise: Callable[[str], str] = compatibility_fold,
-    split: Callable[[str], list[str]] = letter_runs,
+    normalise: Callable = compatibility_fold,
+    split: Callable = letter_runs,
+    result_types: Sequence[str | DataType] = ("string", "array<string>"),
+    column: str = "school_name",
 ) -> DataFrame:
     """Apply two Python functions to the school names: one for a search form, one for its words.
 
-    ``split`` is given the result of ``normalise``; neither sees a null. For other columns and
-    result types, use :func:`comarca.functions.user.apply_scalar` directly.
+    ``split`` is given the result of ``normalise``; neither sees a null. They may return anything
+    that ``result_types`` declares, and ``column`` may be any cell of the register.
     """
-    return search_forms(read_table(spark, data_dir, "school_rows"), "school_name", normalise, split)
+    rows = read_table(spark, data_dir, "school_rows")
+    return search_forms(rows, column, normalise, split, result_types)

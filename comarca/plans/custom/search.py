@@ -1,11 +1,12 @@
 """Search forms of names, made by Python functions of one value."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from comarca.functions.user import apply_scalar
 from comarca.sources.schemas import ROW_ID
@@ -24,13 +25,15 @@ def letter_runs(name: str) -> list[str]:
 def search_forms(
     rows: DataFrame,
     column: str,
-    normalise: Callable[[str], str],
-    split: Callable[[str], list[str]],
+    normalise: Callable,
+    split: Callable,
+    result_types: Sequence[str | DataType],
 ) -> DataFrame:
     """Each raw row's ``search_name`` and its ``words``, as the caller's functions define them."""
+    name_type, words_type = result_types
     return (
         rows.select(*ROW_ID, column)
-        .withColumn("search_name", apply_scalar(F.col(column), normalise, "string"))
-        .withColumn("words", apply_scalar(F.col("search_name"), split, "array<string>"))
+        .withColumn("search_name", apply_scalar(F.col(column), normalise, name_type))
+        .withColumn("words", apply_scalar(F.col("search_name"), split, words_type))
         .drop(column)
     )

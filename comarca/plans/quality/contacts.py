@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.cells import missing_to_null
-from comarca.functions.emails import extract_emails
+from comarca.functions.emails import EMAIL_PATTERN, extract_emails
 from comarca.sources.schemas import ROW_ID
 
-# A letter outside ASCII within the part before an "@", where no address can have one.
-_FOREIGN_LETTER = r"[^\x00-\x7F\P{L}][a-zA-Z0-9._%+-]*@"
+# What a reader would take for an address: an "@" with all that belongs to the words on its sides.
+_NAME = r"[\p{L}\p{M}\p{N}._%+'’&*=!#$?^~-]"
+_TOKEN = rf"(?:\G|(?<!{_NAME})){_NAME}*+@[\p{{L}}\p{{M}}\p{{N}}._-]*"
+_PUNCTUATION = r"[^\p{L}\p{M}\p{N}]*"
+_EXTRACTED_WHOLE = rf"\A{_PUNCTUATION}{EMAIL_PATTERN}{_PUNCTUATION}\z"
+_FOREIGN_LETTER = r"[\p{L}\p{M}&&[^\x00-\x7F]]"
 
 
 def malformed_cells(school_rows: DataFrame, centre_rows: DataFrame) -> DataFrame:
@@ -19,13 +23,15 @@ def malformed_cells(school_rows: DataFrame, centre_rows: DataFrame) -> DataFrame
     )
     at_signs = F.length(text) - F.length(F.replace(text, F.lit("@")))
     is_spaced = text.contains(" @") | text.contains("@ ")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     problem = (
         F.when(~text.contains("@"), "no_address")
-        .when(text.rlike(_FOREIGN_LETTER), "foreign_letter")
+        .when(F.exists(tokens, lambda token: token.rlike(_FOREIGN_LETTER)), "foreign_letter")
         .when(
             F.size(extract_emails(text)) < at_signs,
             F.when(is_spaced, "space_at_sign").otherwise("incomplete_address"),
         )
+        .when(F.exists(tokens, lambda token: ~token.rlike(_EXTRACTED_WHOLE)), "cut_short")
     )
     filled = cells.where(missing_to_null(text).isNotNull())
     return filled.withColumn("problem", problem).where(F.isnotnull("problem"))

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.functions.cells import missing_to_null
+from comarca.functions.cells import as_integer, missing_to_null
 from comarca.functions.ratios import rate
+from comarca.functions.text import fold_accents
 
 # Per raw table, pairs of a column and another that it should determine.
 DEPENDENCIES = {
@@ -28,15 +29,18 @@ DEPENDENCIES = {
 def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair, the ``keys`` that have several values and the fewest rows that must change.
 
-    Cells are compared as written, and rows in which either is missing do not count.
+    Each pair is measured in two forms: as ``written``, and ``cleaned`` as the model compares it,
+    with codes as integers and names folded. The difference between them is mere spelling. Rows in
+    which either cell is missing, or a cleaned code is no integer, do not count.
     """
+    cases = [(*pair, form) for pair in pairs for form in ("written", "cleaned")]
     observations = (
         F.struct(
             F.lit(index).alias("pair"),
-            missing_to_null(F.col(determinant)).alias("key"),
-            missing_to_null(F.col(dependent)).alias("value"),
+            _in_form(determinant, form).alias("key"),
+            _in_form(dependent, form).alias("value"),
         )
-        for index, (determinant, dependent) in enumerate(pairs)
+        for index, (determinant, dependent, form) in enumerate(cases)
     )
     per_key = (
         rows.select(F.inline(F.array(*observations)))
@@ -46,12 +50,13 @@ def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         .groupBy("pair", "key")
         .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("deviating"))
     )
-    determinants, dependents = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
+    determinants, dependents, forms = (F.lit(list(side))[F.col("pair")] for side in zip(*cases))
     return (
         per_key.groupBy("pair")
         .agg(
             determinants.alias("determinant"),
             dependents.alias("dependent"),
+            forms.alias("form"),
             F.count("*").alias("keys"),
             F.count_if(F.col("deviating") > 0).alias("ambiguous_keys"),
             F.sum("rows").alias("row_count"),
@@ -60,3 +65,10 @@ def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
         )
         .drop("pair")
     )
+
+
+def _in_form(column: str, form: str) -> Column:
+    cell = missing_to_null(F.col(column))
+    if form == "written":
+        return cell
+    return as_integer(cell).cast("string") if column.endswith("_code") else fold_accents(cell)

@@ -124,7 +124,8 @@ def functional_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame
     """Measure how far codes and names in the raw registers determine what they should.
 
     It shows which columns can serve as keys: a department's name does not tell its province, and a
-    centre's name, by which patches find their rows, may have several addresses.
+    centre's name, by which patches find their rows, may have several addresses. Each pair is
+    measured as written and as cleaned, which tells real conflicts from mere spelling.
     """
     checks = (
         check_dependencies(read_table(spark, data_dir, name), pairs).select(
@@ -138,8 +139,8 @@ def functional_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame
 def malformed_email_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the contact cells whose addresses are lost or cut short when they are extracted.
 
-    Extraction never fails, so without this list a space beside the ``@``, a host without a suffix
-    or an ``ñ`` in the name would go unnoticed.
+    Extraction never fails, so without this list a space beside the ``@``, a host without a suffix,
+    an ``ñ`` on either side or the apostrophe of ``o'neil`` would go unnoticed.
     """
     return contacts.malformed_cells(
         read_table(spark, data_dir, "school_rows"), read_table(spark, data_dir, "centre_rows")
@@ -207,6 +208,7 @@ def propose_centre_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows have the columns of ``centre_patches`` and can be added to it wherever
     ``name_is_safe``. They never override a hand-made patch, whose value is shown as ``hand_value``.
+    Records that one move cannot repair are listed without a patch, for repair by hand.
     """
     return shifted.propose_patches(
         read_table(spark, data_dir, "centre_rows"), read_table(spark, data_dir, "centre_patches")

@@ -15,17 +15,26 @@ WITH observations (table_name, determinant, dependent, key_cell, value_cell) AS
     FROM centre_rows
     UNION ALL
     SELECT 'centre_rows', 'centre_name', 'address', centre_name, address FROM centre_rows
-), compared AS (
-    SELECT *, value_cell <> mode(value_cell) OVER same_key AS deviates
+), forms AS (
+    SELECT table_name, determinant, dependent, unnest(['written', 'cleaned']) AS form,
+           unnest([
+               key_cell,
+               if(determinant LIKE '%code', as_integer(key_cell)::VARCHAR, folded(key_cell))
+           ]) AS key_form,
+           unnest([value_cell, folded(value_cell)]) AS value_form
     FROM observations
     WHERE NOT is_missing(key_cell) AND NOT is_missing(value_cell)
-    WINDOW same_key AS (PARTITION BY table_name, determinant, dependent, key_cell)
+), compared AS (
+    SELECT *, value_form <> mode(value_form) OVER same_key AS deviates
+    FROM forms
+    WHERE key_form IS NOT NULL
+    WINDOW same_key AS (PARTITION BY table_name, determinant, dependent, form, key_form)
 )
-SELECT table_name, determinant, dependent,
-       count(DISTINCT key_cell) AS keys,
-       count(DISTINCT key_cell) FILTER (deviates) AS ambiguous_keys,
+SELECT table_name, determinant, dependent, form,
+       count(DISTINCT key_form) AS keys,
+       count(DISTINCT key_form) FILTER (deviates) AS ambiguous_keys,
        count(*) AS row_count,
        count(*) FILTER (deviates) AS deviating_rows,
        deviating_rows / row_count AS deviating_share
 FROM compared
-GROUP BY table_name, determinant, dependent
+GROUP BY table_name, determinant, dependent, form

@@ -48,3 +48,10 @@ def test_session_settings_describe_another_capital(spark, tmp_path):
     )
     assert clean_schools(session, data_dir).first().department == "sede"
     assert flatten_census(session, data_dir).collect() == [("09", "000", "sede", 3, 4)]
+
+
+def test_functions_may_return_any_declared_type(spark, tmp_path):
+    data_dir = write_tables(tmp_path, school_rows=numbered("a", [{"address": "Sol 12"}]))
+    types = ["bigint", "array<double>"]
+    halves = apply_user_function(spark, data_dir, len, lambda n: [n / 2], types, "address")
+    assert halves.collect() == [("a", 1, 6, [3.0])]
