@@ -4,6 +4,8 @@ Every fifth row of a file is held out of the training, so that the result shows
 estimates are on values that the model has not seen.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,16 @@ CAPACITY_FACTORS = {"kind": 1, "province": 100}
 SCHOOL_CONTEXTS = (("first_word",), ("first_words",), ("first_words", "sector", "setting"))
 PRIOR_ROWS = 10
 
+# A word of a name counts only if its evidence exceeds this many standard errors.
+WORD_SIGNIFICANCE = 2.5
+
 
 def impute_capacity(centre_rows: DataFrame) -> DataFrame:
-    """Estimate every centre's capacity from its kind, the first word of its name, and province.
+    """Estimate every centre's capacity from all the words of its name and from its province.
 
-    This is a median polish of log capacities: each factor explains what those before it left.
-    Medians keep a few absurd capacities from moving the estimates.
+    This is a median polish of log capacities, in which each factor explains what those before it
+    left: the kind, which is the first word, then the province, then the most telling word anywhere
+    in the name. Medians keep a few absurd capacities from moving the estimates.
     """
     capacity = as_number(F.col("capacity"))
     centres = materialize(
@@ -42,6 +48,7 @@ def impute_capacity(centre_rows: DataFrame) -> DataFrame:
             _held_out(),
             _folded_words("centre_name", 1).alias("kind"),
             mark_missing(F.col("province")).alias("province"),
+            _all_words("centre_name"),
         )
     )
     residual = F.when(~F.col("held_out"), F.log("known_capacity") - F.col("fit"))
@@ -61,14 +68,34 @@ def impute_capacity(centre_rows: DataFrame) -> DataFrame:
             .withColumn("fit", F.col("fit") + F.zeroifnull("effect"))
             .drop("effect")
         )
-    return fitted.select(*ROW_ID, "known_capacity", "held_out", F.exp("fit").alias("estimate"))
+    fitted = materialize(fitted.withColumn("residual", residual))
+    estimate = F.exp(F.col("fit") + F.zeroifnull("effect")).alias("estimate")
+    refined = fitted.join(_word_effects(fitted), list(ROW_ID), "left")
+    return refined.select(*ROW_ID, "known_capacity", "held_out", estimate)
+
+
+def _word_effects(fitted: DataFrame) -> DataFrame:
+    """For each row, the largest ``effect`` that one of its words has on the ``residual``."""
+    misses = fitted.select(F.abs("residual").alias("miss"))
+    typical_miss = group_quantiles(misses, [], "miss", {"median": 0.5}).first()["median"] or 0.0
+    # For normal errors, the standard error of a median is 1.86 typical misses over the root of n.
+    noise = WORD_SIGNIFICANCE * 1.86 * typical_miss / F.sqrt("observations")
+    uses = fitted.select(*ROW_ID, "residual", F.explode("words").alias("word"))
+    effects = (
+        group_quantiles(uses, ["word"], "residual", {"median": 0.5})
+        .where((F.col("observations") > 2) & (F.abs("median") > noise))
+        .select("word", (F.col("median") - noise**2 / F.col("median")).alias("effect"))
+    )
+    strongest = F.max_by("effect", F.struct(F.abs("effect"), "word")).alias("effect")
+    return lookup_join(uses, effects, ["word"], "inner").groupBy(*ROW_ID).agg(strongest)
 
 
 def predict_lowest_level(school_rows: DataFrame) -> DataFrame:
     """Predict each mainstream row's lowest level from its name, sector and setting.
 
-    The prediction is the likeliest level among schools of the same description. Rare descriptions
-    are smoothed towards broader ones, and unseen ones fall back on them entirely.
+    A level's chance starts as its share among schools of the same description. Rare descriptions
+    are smoothed towards broader ones, and unseen ones fall back on them entirely. Every word of the
+    name then scales it by how much more often the word comes with that level than expected.
     """
     lowest = F.coalesce(*(F.when(is_set(F.col(flag)), n) for flag, n in LEVEL_FLAGS.items()))
     schools = materialize(
@@ -78,19 +105,43 @@ def predict_lowest_level(school_rows: DataFrame) -> DataFrame:
             _held_out(),
             _folded_words("school_name", 2).alias("first_words"),
             *(mark_missing(F.col(cell)).alias(cell) for cell in ("sector", "setting")),
+            _all_words("school_name"),
         )
     )
     description = SCHOOL_CONTEXTS[-1]
     trained_level = F.when(~F.col("held_out"), F.col("known_level"))
     counts = (F.count_if(trained_level == n).alias(flag) for flag, n in LEVEL_FLAGS.items())
-    predictions = _likeliest_levels(materialize(schools.groupBy(*description).agg(*counts)))
-    return lookup_join(schools, predictions, description).select(
-        *ROW_ID, "known_level", "held_out", "predicted_level"
+    chances = _level_chances(materialize(schools.groupBy(*description).agg(*counts)))
+    judged = lookup_join(schools, chances, description).withColumn("trained_level", trained_level)
+    judged = materialize(judged.drop(*description))
+
+    odds = [F.col(flag) * F.exp(F.zeroifnull(f"{flag}_lift")) for flag in LEVEL_FLAGS]
+    best = F.array_position(F.array(*odds), F.nullifzero(F.greatest(*odds)))
+    return judged.join(_word_lifts(judged), list(ROW_ID), "left").select(
+        *ROW_ID, "known_level", "held_out", best.alias("predicted_level")
     )
 
 
-def _likeliest_levels(counts: DataFrame) -> DataFrame:
-    """The ``predicted_level`` of each description, from its training rows per level."""
+def _word_lifts(judged: DataFrame) -> DataFrame:
+    """For each row and level, the logarithm of the factor that all its words give together."""
+
+    def lift(flag: str, level: int) -> Column:
+        expected = F.sum(flag) + 1
+        surplus = F.count_if(F.col("trained_level") == level) + 1 - expected
+        beyond_noise = F.greatest(F.abs(surplus) - WORD_SIGNIFICANCE * F.sqrt(expected), F.lit(0))
+        return F.log1p(F.signum(surplus) * beyond_noise / expected).alias(f"{flag}_lift")
+
+    uses = judged.withColumn("word", F.explode("words"))
+    training = uses.where(F.isnotnull("trained_level"))
+    lifts = training.groupBy("word").agg(*starmap(lift, LEVEL_FLAGS.items()))
+    names = lifts.columns[1:]
+    telling = lifts.where(F.greatest(*map(F.abs, names)) > 0)
+    found = lookup_join(uses.select(*ROW_ID, "word"), telling, ["word"], "inner")
+    return found.groupBy(*ROW_ID).agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _level_chances(counts: DataFrame) -> DataFrame:
+    """The chance of each level for each description, from its training rows per level."""
     counts = counts.withColumn("first_word", F.substring_index("first_words", " ", 1))
     sums = [F.zeroifnull(F.sum(flag)) for flag in LEVEL_FLAGS]
     overall = counts.agg(*sums).first()
@@ -104,9 +155,7 @@ def _likeliest_levels(counts: DataFrame) -> DataFrame:
     for context in SCHOOL_CONTEXTS:
         seen = counts.groupBy(*context).agg(F.array(*sums).alias("seen"), sum(sums).alias("rows"))
         chances = lookup_join(chances, seen, context).withColumns(smoothed).drop("seen", "rows")
-
-    best = F.array_position(F.array(*LEVEL_FLAGS), F.nullifzero(F.greatest(*LEVEL_FLAGS)))
-    return chances.select(*SCHOOL_CONTEXTS[-1], best.alias("predicted_level"))
+    return chances.select(*SCHOOL_CONTEXTS[-1], *LEVEL_FLAGS)
 
 
 def _held_out() -> Column:
@@ -115,3 +164,8 @@ def _held_out() -> Column:
 
 def _folded_words(cell: str, count: int) -> Column:
     return fold_accents(leading_words(mark_missing(F.col(cell)), count))
+
+
+def _all_words(cell: str) -> Column:
+    words = F.regexp_extract_all(fold_accents(F.col(cell)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_distinct(words).alias("words")
