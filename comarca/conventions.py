@@ -1,6 +1,7 @@
 """What the jobs need to know about the country and its school system."""
 
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,18 @@ STAGES = (
     Stage("Secundarios", "secondaries", "secondary_population", levels=(4, 5), ages=(13, 18)),
 )
 
+AgeBands = Sequence[tuple[int, int]]
+
+AGE_BANDS = tuple(stage.ages for stage in STAGES)
+
+# A cultural centre is large if it holds more people than this.
+CAPACITY_LIMIT = 100
+
+
+def stages_for(age_bands: AgeBands) -> list[Stage]:
+    """The stages of schooling with other ages, one band for each."""
+    return [replace(stage, ages=band) for stage, band in zip(STAGES, age_bands, strict=True)]
+
 
 @dataclass(frozen=True)
 class Territory:

@@ -5,56 +5,101 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.sizes import is_small
-from comarca.storage import checkpoint, materialize
+from comarca.sizes import is_small, is_stored
+from comarca.storage import checkpoint, computed, materialize
 
 ROWS_PER_SALT = 100_000
 
-# A key outside the most frequent 10,000 holds under a ten-thousandth of the rows and joins
-# unsalted. The limit bounds the broadcast list of hot keys, at 16 bytes each.
+# A key outside the most frequent 10,000 holds under a ten-thousandth of the rows and is left to
+# Spark's own handling of skew. The limit bounds the broadcast list of hot keys, at 16 bytes each.
 MAX_SALTED_KEYS = 10_000
 
+# Where both sides have many rows per key, a task pairs about this many of each at a time.
+ROWS_PER_TILE_SIDE = 256
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """A table made ready for any number of lookups.
+
+    Estimates of derived tables run far too high; writing one gives its real size.
+    """
+    return table if is_small(table) or is_stored(table) else materialize(table)
+
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named columns; null keys never match.
 
-    The table is broadcast if its size is within the session's broadcast threshold. Otherwise
-    both sides are shuffled, with the frequent keys of ``rows`` salted. ``how`` is ``left``,
-    ``inner``, ``semi`` or ``anti``.
+    The table is broadcast if its size is within the session's broadcast threshold. Otherwise both
+    sides are shuffled, with the frequent keys of ``rows`` salted. Finding those takes a second look
+    at the rows, unless ``key_counts`` has each key's ``count``; no earlier shuffle is repeated for
+    it. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If the table can have many rows per
+    key, use :func:`fan_out_join`.
     """
     on = list(on)
-    if not is_small(table):
-        # Estimates of derived tables run far too high; writing the table gives its real size.
-        table = materialize(table.select(*on).distinct() if how in ("semi", "anti") else table)
+    if how in ("semi", "anti") and not is_small(table):
+        table = table.select(*on).distinct()
+    table = as_lookup(table)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, on, how)
+    if key_counts is None:
+        rows = computed(rows)
+        key_counts = rows.select(*on, F.lit(1).alias("count"))
+    return _salted_join(rows, table, on, how, key_counts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that splits each frequent key of ``rows`` in proportion to its row count."""
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot_keys = checkpoint(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
+def resolve_distinct(
+    rows: DataFrame, columns: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a chain of lookups to the distinct values of ``columns``, and join the rows once.
+
+    ``resolve`` may change those columns and add new ones, and must pass any others through.
+    """
+    raw = F.struct(*columns).alias("_raw")
+    counts = materialize(rows.groupBy(*columns).count()).select("*", raw)
+    keyed = rows.select("*", raw).drop(*columns)
+    joined = lookup_join(keyed, resolve(counts.drop("count")), ["_raw"], key_counts=counts)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop("_raw")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and so very many pairs.
+
+    A key's pairs are cut into tiles, which are shared out by their output and not by their input.
+    The rows of a side must differ from each other. Both sides are read twice.
+    """
+    left, right = computed(left), computed(right)
+    sided = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    grids = materialize(
+        sided.groupBy(*on)
+        .agg(
+            F.ceil(F.count_if("_is_left") / ROWS_PER_TILE_SIDE).alias("_rows"),
+            F.ceil(F.count_if(~F.col("_is_left")) / ROWS_PER_TILE_SIDE).alias("_columns"),
+        )
+        .where(F.col("_rows") * F.col("_columns") > 1)
     )
-    if hot_keys.isEmpty():
-        return rows.join(table, list(on), how)
+    if grids.isEmpty():
+        return left.join(right, list(on))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+    tile = [*on, "_row", "_column"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition also splits identical rows, and a retried task repeats it.
-    spread_rows = salted(rows, F.spark_partition_id() % salts)
-    copied_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(copied_table, [*on, "_salt"], how).drop("_salt")
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        bands, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        placed = lookup_join(side, grids, on).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), bands).alias(own),
+            F.explode(F.sequence(F.lit(0), copies - 1)).alias(other),
+        )
+        return placed.repartition(tasks, *tile)
+
+    joined = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
 
 
 def resolve_key(
@@ -71,9 +116,9 @@ def resolve_key(
 
 def remap_values(rows: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace each value that is a ``spelling`` in ``aliases`` by its ``replacement``, once."""
-    entries = aliases.select(F.col("spelling").alias(column), F.col("replacement").alias("_alias"))
-    remapped = lookup_join(rows, entries, [column]).withColumn(column, F.coalesce("_alias", column))
-    return remapped.select(*rows.columns)
+    spelled = rows.select(F.col(column).alias("spelling"), "*")
+    remapped = lookup_join(spelled, aliases, ["spelling"])
+    return remapped.withColumn(column, F.coalesce("replacement", column)).select(*rows.columns)
 
 
 def attach_totals(dimension: DataFrame, key: str, *totals: DataFrame) -> DataFrame:
@@ -84,3 +129,29 @@ def attach_totals(dimension: DataFrame, key: str, *totals: DataFrame) -> DataFra
     for table in totals:
         dimension = dimension.join(table, key, "left")
     return dimension.fillna(0, [name for table in totals for name in table.columns if name != key])
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, key_counts: DataFrame
+) -> DataFrame:
+    """Shuffle join that splits each frequent key of ``rows`` in proportion to its row count."""
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    hot_keys = checkpoint(
+        key_counts.groupBy(key_hash)
+        .agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_key_hash")
+        .limit(MAX_SALTED_KEYS)
+    )
+    if hot_keys.isEmpty():
+        return rows.join(table, on, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # Salting by input partition also splits identical rows, and a retried task repeats it.
+    spread_rows = salted(rows, F.spark_partition_id() % salts)
+    copied_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread_rows.join(copied_table, [*on, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.literals import array_literal
 from comarca.functions.ratios import floor_divide
+from comarca.operators.joins import lookup_join
 from comarca.storage import checkpoint, materialize
 
 # Rows of one source file are handled in blocks of this many row numbers.
@@ -93,6 +94,18 @@ def number_within(df: DataFrame, within: Sequence[str], order: SortKeys, name: s
     return counted.select(*df.columns, (F.col("_rows_before") + 1).alias(name))
 
 
+def rank_descending(
+    df: DataFrame, within: Sequence[str], values: Sequence[Column], name: str
+) -> DataFrame:
+    """One plus the number of the group's rows with greater values, for groups of any size."""
+    valued = materialize(df.withColumn("_value", F.struct(*values)))
+    counts = valued.groupBy(*within, "_value").count()
+    ranks = running_totals(counts, within, [F.desc("_value")], ["count"]).select(
+        *within, "_value", (F.col("count_before") + 1).alias(name)
+    )
+    return lookup_join(valued, ranks, [*within, "_value"]).select(*df.columns, name)
+
+
 def top_per_group_with_ties(
     df: DataFrame, keys: Sequence[str], order: SortKeys, places: int = 1
 ) -> DataFrame:

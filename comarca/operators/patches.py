@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.operators.joins import lookup_join
+from comarca.operators.joins import as_lookup, lookup_join
 
 
 def winning_patches(patches: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
@@ -24,16 +24,26 @@ def winning_patches(patches: DataFrame, key: str, fields: Sequence[str]) -> Data
     )
 
 
-def patch_rows(df: DataFrame, key: str, patches: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Overwrite ``fields`` in every row whose key a patch names; the key itself may be one."""
+def patches_by_key(patches: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """One row per patched key, ready for :func:`apply_patches`."""
     field_name, patch_id = F.col("field_name"), F.col("patch_id")
     new_values = (
         F.max_by("new_value", F.when(field_name == field, patch_id)).alias(f"_new_{field}")
         for field in fields
     )
-    per_key = patches.where(field_name.isin(*fields)).groupBy(key).agg(*new_values)
+    return as_lookup(patches.where(field_name.isin(*fields)).groupBy(key).agg(*new_values))
+
+
+def apply_patches(df: DataFrame, key: str, by_key: DataFrame) -> DataFrame:
+    """Overwrite the prepared fields in every row whose key they name; the key may be one."""
+    fields = [field for field in df.columns if f"_new_{field}" in by_key.columns]
     return (
-        lookup_join(df, per_key, [key])
+        lookup_join(df, by_key, [key])
         .withColumns({field: F.coalesce(f"_new_{field}", field) for field in fields})
         .select(*df.columns)
     )
+
+
+def patch_rows(df: DataFrame, key: str, patches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Prepare the patches of ``fields`` and apply them."""
+    return apply_patches(df, key, patches_by_key(patches, key, fields))

@@ -6,15 +6,18 @@ that this radius touches, on a grid just coarse enough for it. A point with a wi
 other close to it, so only a bounded number of points search any one cell.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comarca.operators.joins import lookup_join
-from comarca.operators.ordering import surrogate_key
+from comarca.operators.joins import fan_out_join, lookup_join
+from comarca.operators.ordering import surrogate_key, top_per_group_with_ties
 from comarca.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
+# How many points, or boxes, one bounding box holds.
+BOX_FAN_OUT = 32
+
 _PLACE = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
 _BITS_PER_WORD = 21
@@ -38,15 +41,49 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
 
     shared = F.col("first") != F.col("last")
     twin = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    half_chord = F.when(F.col("chord") > 2, 1.0).otherwise(F.col("chord") / 2)
-    arc = 2 * EARTH_RADIUS_KM * F.asin(half_chord)
     return lookup_join(points, found, _PLACE).select(
         "id",
         F.when(shared, twin).otherwise(F.col("other_id")).alias("nearest_id"),
-        F.when(shared, 0.0).otherwise(arc).alias("distance_km"),
+        F.when(shared, 0.0).otherwise(_arc_km()).alias("distance_km"),
     )
 
 
+def nearest_among(seekers: DataFrame, landmarks: DataFrame, k: int) -> DataFrame:
+    """Each seeker's ``k`` nearest landmarks, as ``nearest_id``, ``distance_km`` and ``rank``.
+
+    Both tables have ``id``, ``latitude`` and ``longitude``. Ties go to the smaller id. Landmarks
+    are packed into nested boxes along the curve. A seeker descends through them and skips each box
+    that lies wholly beyond one with ``k`` landmarks, so a dense city far away costs it little.
+    """
+    first = top_per_group_with_ties(landmarks, _PLACE, ["id"], k).withColumn("at", _unit_vector())
+    points = surrogate_key(first.select("id", "at"), [*_z_order(), "id"], "box", start=0)
+    levels = [points.selectExpr("box", "at AS low", "at AS high", "1L AS held", "id AS nearest_id")]
+    parent = F.floor(F.col("box") / BOX_FAN_OUT)
+    corners = [
+        F.struct(*(bound(f"{corner}.{axis}").alias(axis) for axis in _AXES)).alias(corner)
+        for corner, bound in (("low", F.min), ("high", F.max))
+    ]
+    landmark_count = points.count()
+    while landmark_count > BOX_FAN_OUT ** len(levels):
+        boxes = levels[-1].groupBy(parent.alias("box")).agg(*corners, F.sum("held").alias("held"))
+        levels.append(materialize(boxes))
+
+    sides = [[F.expr(f"low.{a} - at.{a}"), F.expr(f"at.{a} - high.{a}")] for a in _AXES]
+    nearest = _length([F.greatest(*gaps, F.lit(0.0)) for gaps in sides])
+    furthest = _length([F.least(*gaps) for gaps in sides])
+    enough = F.min(F.when(F.col("held") >= k, furthest)).over(Window.partitionBy("id"))
+    reached = seekers.select("id", _unit_vector().alias("at"), F.lit(0).cast("bigint").alias("box"))
+    for boxes in reversed(levels):
+        entered = reached.select("id", "at", F.col("box").alias("parent"))
+        reached = (
+            lookup_join(entered, boxes.withColumn("parent", parent), ["parent"], "inner")
+            .withColumns({"chord": nearest, "enough": enough})
+            .where(F.isnull("enough") | (F.col("chord") <= F.col("enough")))
+        )
+    ranked = top_per_group_with_ties(reached, ["id"], ["chord", "nearest_id"], k)
+    return ranked.select("id", "nearest_id", _arc_km().alias("distance_km"), "rank")
+
+
 def _radii(sites: DataFrame) -> DataFrame:
     """For each site with a single row, the distance to its closer neighbour on the curve."""
     site = F.col("site")
@@ -81,7 +118,7 @@ def _search(sites: DataFrame, radii: DataFrame) -> DataFrame:
         .select(own_cell.alias("cell"), "other", "other_at")
     )
     return (
-        lookup_join(residents, searches, ["cell"], "inner")
+        fan_out_join(residents, searches, ["cell"])
         .where(F.col("site") != F.col("other"))
         .withColumn("chord", _chord())
         .groupBy("site")
@@ -103,10 +140,18 @@ def _unit_vector() -> Column:
 
 
 def _chord() -> Column:
-    gaps = [F.col(f"at.{axis}") - F.col(f"other_at.{axis}") for axis in _AXES]
+    return _length([F.col(f"at.{axis}") - F.col(f"other_at.{axis}") for axis in _AXES])
+
+
+def _length(gaps: list[Column]) -> Column:
     return F.sqrt(sum(gap * gap for gap in gaps))
 
 
+def _arc_km() -> Column:
+    half_chord = F.when(F.col("chord") > 2, 1.0).otherwise(F.col("chord") / 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(half_chord)
+
+
 def _z_order() -> list[Column]:
     """Two words of interleaved coordinate bits, which resolve a few micrometres."""
     word = 2**_BITS_PER_WORD

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.operators.joins import remap_values
+from comarca.operators.joins import as_lookup, remap_values
+
+
+def aliases_for(aliases: DataFrame, used_for: str) -> DataFrame:
+    """A dictionary's entries for one use, ready for lookups."""
+    return as_lookup(aliases.where(F.col("used_for") == used_for).drop("used_for"))
 
 
 def apply_aliases(rows: DataFrame, column: str, aliases: DataFrame, used_for: str) -> DataFrame:
     """Replace names once by the dictionary's entries for one use; chains are not followed."""
-    return remap_values(rows, column, aliases.where(F.col("used_for") == used_for))
+    return remap_values(rows, column, aliases_for(aliases, used_for))

@@ -54,6 +54,15 @@ def area_ages(rows: DataFrame) -> DataFrame:
     return _age_rows(rows, [F.col("age").alias("area")])
 
 
+def area_codes(area: Column, territory: Territory) -> list[Column]:
+    """An area's ``province_code`` and ``department_code``. The wards get those of the capital."""
+    # An area reads "AREA # ", two digits for the province, and the rest for the department.
+    province, department = F.substring(area, 8, 2), F.substr(area, F.lit(10))
+    in_capital = province == territory.capital_province_code
+    merged = F.when(in_capital, territory.capital_department_code).otherwise(department)
+    return [province.alias("province_code"), merged.alias("department_code")]
+
+
 def label_rows(rows: DataFrame, heading: Sequence[Column] = ()) -> DataFrame:
     """Add each raw row's ``role``, and its age and population cells as ``years`` and ``people``.
 
@@ -118,13 +127,8 @@ def _raw_heading() -> list[Column]:
 
 def _place_heading(territory: Territory) -> list[Column]:
     """A header row's codes and folded name. The wards all get those of the capital."""
-    # An area reads "AREA # ", two digits for the province, and the rest for the department.
-    province_code = F.substring("age", 8, 2)
-    in_capital = province_code == territory.capital_province_code
+    province_code, department_code = area_codes(F.col("age"), territory)
     name = collapse_prefix(F.col("population"), territory.ward_prefix, territory.capital_department)
-    values = (
-        province_code,
-        F.when(in_capital, territory.capital_department_code).otherwise(F.substr("age", F.lit(10))),
-        F.when(in_capital, territory.capital_department).otherwise(fold_accents(name)),
-    )
-    return [value.alias(column) for column, value in zip(PLACE_COLUMNS, values)]
+    in_capital = province_code == territory.capital_province_code
+    department = F.when(in_capital, territory.capital_department).otherwise(fold_accents(name))
+    return [province_code, department_code, department.alias("department")]

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from comarca.functions.cells import PLACEHOLDERS, mark_missing
 from comarca.functions.text import fold_accents
-from comarca.operators.joins import lookup_join
+from comarca.operators.joins import lookup_join, remap_values
 from comarca.operators.ordering import row_ordinal
-from comarca.operators.patches import patch_rows, winning_patches
-from comarca.plans.cleaning.aliases import apply_aliases
+from comarca.operators.patches import apply_patches, winning_patches
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
 
 MODEL_CELLS = (
@@ -24,17 +23,23 @@ MODEL_CELLS = (
 )
 
 
-def repair_cells(rows: DataFrame, patches: DataFrame, cells: Sequence[str]) -> DataFrame:
+def marked_cell(cell: str) -> Column:
+    """A cell with its missing values marked. Patches find their rows by the name in this form."""
+    # Unlike in the school register, a single space counts as a value here.
+    return mark_missing(F.col(cell), ("", *PLACEHOLDERS))
+
+
+def repair_cells(rows: DataFrame, patches_by_name: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Keep the row id, the name and ``cells``, with missing values marked and patches applied."""
     kept = dict.fromkeys([*cells, "centre_name"])
-    marked = rows.select(*ROW_ID, *(_mark_missing(cell).alias(cell) for cell in kept))
-    return patch_rows(marked, "centre_name", patches, cells)
+    marked = rows.select(*ROW_ID, *(marked_cell(cell).alias(cell) for cell in kept))
+    return apply_patches(marked, "centre_name", patches_by_name)
 
 
-def standardise_departments(repaired: DataFrame, department_aliases: DataFrame) -> DataFrame:
-    """Bring the department names to the form in which the census has them."""
+def standardise_departments(repaired: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Bring the department names to the census's form, by the aliases for centres."""
     folded = repaired.withColumn("department", fold_accents(F.col("department")))
-    return apply_aliases(folded, "department", department_aliases, "centres")
+    return remap_values(folded, "department", aliases)
 
 
 def number_centres(records: DataFrame, rows: DataFrame) -> DataFrame:
@@ -46,14 +51,9 @@ def patched_cells(rows: DataFrame, patches: DataFrame) -> DataFrame:
     """Every cell that a patch overwrites, with its value before and after."""
     cells = list(CENTRE_HEADERS)
     winners = winning_patches(patches, "centre_name", cells).withColumnRenamed("centre_name", "key")
-    keyed = rows.withColumn("key", _mark_missing("centre_name"))
+    keyed = rows.withColumn("key", marked_cell("centre_name"))
     hits = lookup_join(keyed, winners, ["key"], "inner")
     old_value = F.elt(F.array_position(F.lit(cells), F.col("field_name")).cast("int"), *cells)
     return hits.join(row_ordinal(rows.select(*ROW_ID), "centre_id"), list(ROW_ID)).select(
         "centre_id", "field_name", "patch_id", old_value.alias("old_value"), "new_value"
     )
-
-
-def _mark_missing(cell: str) -> Column:
-    # Unlike in the school register, a single space counts as a value here.
-    return mark_missing(F.col(cell), ("", *PLACEHOLDERS))

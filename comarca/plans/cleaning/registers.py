@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comarca.concurrency import computed_once, once_per_name
 from comarca.conventions import Territory
+from comarca.operators.joins import resolve_distinct
+from comarca.operators.patches import patches_by_key
 from comarca.plans.cleaning import centres, schools
+from comarca.plans.cleaning.aliases import aliases_for
 from comarca.plans.ingest.deliveries import FILE_KINDS
+from comarca.sizes import is_small
 from comarca.sources.schemas import ROW_ID
 from comarca.sources.tables import read_table
 
@@ -30,6 +34,8 @@ class Registers:
     @classmethod
     def from_delivery(cls, spark: SparkSession, data_dir: str, out_dir: str) -> Self:
         """A data folder's delivered files in place of its raw tables; rejects go to ``out_dir``."""
+        if out_dir.rstrip("/") == data_dir.rstrip("/"):
+            raise ValueError("The outputs need their own folder: two are named like input folders.")
 
         def table(name: str) -> DataFrame:
             if name in FILE_KINDS:
@@ -46,18 +52,43 @@ class Registers:
 
     def repaired_centres(self, cells: Sequence[str]) -> DataFrame:
         """The given cells of each centre record, with missing values marked and patches applied."""
-        return centres.repair_cells(self.table("centre_rows"), self.table("centre_patches"), cells)
+        patches = patches_by_key(self.table("centre_patches"), "centre_name", cells)
+        return centres.repair_cells(self.table("centre_rows"), patches, cells)
+
+    def clean_centres(self, rows: DataFrame) -> DataFrame:
+        """Clean any raw centre rows, such as a batch or a later delivery."""
+        repaired = centres.repair_cells(rows, self._model_patches, centres.MODEL_CELLS)
+        return centres.standardise_departments(repaired, self.centre_aliases)
+
+    def standardise_schools(
+        self,
+        rows: DataFrame,
+        locate: Callable[[DataFrame], DataFrame] = lambda places: places,
+        locates_by: Sequence[DataFrame] = (),
+    ) -> DataFrame:
+        """Clean the cells that school rows and corrections share; other columns pass through.
+
+        ``locate`` may add to the cleaned place names, by lookups in the tables ``locates_by``. If
+        any lookup needs a shuffle, all are made on the distinct places, so the rows move only once.
+        """
+
+        def resolve(places: DataFrame) -> DataFrame:
+            return locate(schools.standardise_places(places, *self._school_aliases, self.territory))
+
+        rows = schools.standardise_cells(rows)
+        if all(map(is_small, [*self._school_aliases, *locates_by])):
+            return resolve(rows)
+        return resolve_distinct(rows, ["province", "department"], resolve)
 
-    def standardise_schools(self, rows: DataFrame) -> DataFrame:
-        """Clean the cells that school rows and corrections share; other columns pass through."""
-        aliases = self.table("department_aliases"), self.table("province_aliases")
-        return schools.standardise_schools(rows, *aliases, self.territory)
+    @computed_once
+    def centre_aliases(self) -> DataFrame:
+        """The department aliases for centres."""
+        return aliases_for(self.table("department_aliases"), "centres")
 
     @computed_once
     def centre_records(self) -> DataFrame:
         """The cleaned centres under their row id, for jobs that do not need them numbered."""
-        repaired = self.repaired_centres(centres.MODEL_CELLS)
-        return centres.standardise_departments(repaired, self.table("department_aliases"))
+        return self.clean_centres(self.table("centre_rows"))
 
     @computed_once
     def centres(self) -> DataFrame:
@@ -74,3 +105,12 @@ class Registers:
     def school_register(self) -> DataFrame:
         """One current record per school id."""
         return schools.latest_entries(self.schools)
+
+    @computed_once
+    def _model_patches(self) -> DataFrame:
+        return patches_by_key(self.table("centre_patches"), "centre_name", centres.MODEL_CELLS)
+
+    @computed_once
+    def _school_aliases(self) -> list[DataFrame]:
+        names = ("department_aliases", "province_aliases")
+        return [aliases_for(self.table(name), "schools") for name in names]

@@ -7,7 +7,7 @@ from comarca.conventions import LEVEL_FLAGS, NO_DATA, Territory
 from comarca.functions.cells import as_positive_integer, blank_to_null, is_set, mark_missing
 from comarca.functions.text import collapse_prefix, fold_accents
 from comarca.operators.aggregates import null_cell_ratio
-from comarca.plans.cleaning.aliases import apply_aliases
+from comarca.operators.joins import remap_values
 from comarca.sources.schemas import ROW_ID
 
 MODEL_CELLS = ("province", "school_code", "school_name", "department", *LEVEL_FLAGS)
@@ -60,18 +60,23 @@ def spell_departments(rows: DataFrame, territory: Territory) -> DataFrame:
     return rows.withColumn("department", fold_accents(department)).withColumn("department", merged)
 
 
-def standardise_schools(
+def standardise_places(
     rows: DataFrame,
     department_aliases: DataFrame,
     province_aliases: DataFrame,
     territory: Territory,
 ) -> DataFrame:
-    """Mark missing cells, give places their standard names and turn the level cells to booleans."""
-    marked = spell_departments(rows, territory).withColumns(
-        {cell: mark_missing(F.col(cell)) for cell in ("province", "school_code", "school_name")}
-    )
-    aliased = apply_aliases(marked, "department", department_aliases, "schools")
-    return parse_level_flags(apply_aliases(aliased, "province", province_aliases, "schools"))
+    """Give ``province`` and ``department`` their standard names, by the aliases for schools."""
+    spelled = spell_departments(rows, territory)
+    marked = spelled.withColumn("province", mark_missing(F.col("province")))
+    aliased = remap_values(marked, "department", department_aliases)
+    return remap_values(aliased, "province", province_aliases)
+
+
+def standardise_cells(rows: DataFrame) -> DataFrame:
+    """Mark a missing code or name, and turn the level cells into booleans."""
+    marked = {cell: mark_missing(F.col(cell)) for cell in ("school_code", "school_name")}
+    return parse_level_flags(rows.withColumns(marked))
 
 
 def latest_entries(cleaned: DataFrame) -> DataFrame:

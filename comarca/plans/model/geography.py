@@ -88,20 +88,20 @@ def merge_renamed_areas(departments: DataFrame, amounts: Sequence[str]) -> DataF
 def place_centres(centres: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``province_id`` and ``department_id``, by province code and department name."""
     coded = centres.select("*", province_id())
-    return lookup_join(coded, _department_ids(departments, CENTRE_PLACE), CENTRE_PLACE)
+    return lookup_join(coded, department_ids(departments, CENTRE_PLACE), CENTRE_PLACE)
 
 
 def place_schools(schools: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``department_id``, by the exact province name and the department name."""
-    return lookup_join(schools, _department_ids(places, SCHOOL_PLACE), SCHOOL_PLACE)
+    return lookup_join(schools, department_ids(places, SCHOOL_PLACE), SCHOOL_PLACE)
 
 
 def key_by_department(summary: DataFrame, places: DataFrame, place: Sequence[str]) -> DataFrame:
     """Swap the ``place`` columns of aggregated rows for ``department_id``, dropping the misses."""
-    return summary.join(_department_ids(places, place), list(place)).drop(*place)
+    return summary.join(department_ids(places, place), list(place)).drop(*place)
 
 
-def _department_ids(departments: DataFrame, place: Sequence[str]) -> DataFrame:
+def department_ids(departments: DataFrame, place: Sequence[str]) -> DataFrame:
     """The department that each place stands for; of namesakes, the one with the lowest id."""
     matchable = departments.withColumn("department", F.col("match_name"))
     return matchable.groupBy(*place).agg(F.min("department_id").alias("department_id"))

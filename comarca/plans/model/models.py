@@ -9,14 +9,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.concurrency import computed_once, run_together
+from comarca.concurrency import computed_once, once_per_name, run_together
 from comarca.conventions import LEVEL_LABELS, STAGES, Stage
-from comarca.operators.joins import lookup_join
+from comarca.operators.joins import as_lookup, lookup_join
 from comarca.plans.cleaning.census import PLACE_COLUMNS, department_ages
 from comarca.plans.cleaning.registers import Registers
+from comarca.plans.cleaning.schools import mainstream_rows
 from comarca.plans.model import entities, geography
 from comarca.plans.model.geography import CENTRE_PLACE, SCHOOL_PLACE
-from comarca.sources.sinks import read_csv_output
 from comarca.sources.tables import range_dimension
 from comarca.storage import materialize
 
@@ -61,6 +61,10 @@ class Model(ABC):
     def summarise_schools(self, summarise: Summarise) -> DataFrame:
         """Figures by ``department_id``, from each placed school's ``school_id`` and ``name``."""
 
+    @abstractmethod
+    def offerings(self) -> DataFrame:
+        """Per department that has any, each stage's pairs of a school and one of its levels."""
+
     @abstractmethod
     def summarise_centres(self, summarise: Summarise) -> DataFrame:
         """Figures by ``department_id``, from each placed centre's ``capacity`` and ``emails``."""
@@ -82,19 +86,31 @@ class DerivedModel(Model):
 
     Reports need only the census totals that come with the geography. Set ``by_age`` if
     ``population`` will be read too, so that the flattened census is stored and not computed twice.
+    Set ``whole`` if all tables will be read, so that the numbered centres are stored as well.
     """
 
     def __init__(
-        self, registers: Registers, stages: Sequence[Stage] = STAGES, by_age: bool = False
+        self,
+        registers: Registers,
+        stages: Sequence[Stage] = STAGES,
+        by_age: bool = False,
+        whole: bool = False,
     ):
         super().__init__(registers.spark, stages)
         self.registers = registers
-        self._by_age = by_age
+        self._by_age = by_age or whole
+        self._whole = whole
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, by_age: bool = False) -> Self:
+    def from_folder(cls, spark: SparkSession, data_dir: str, **options) -> Self:
         """The model of the raw tables in a data folder."""
-        return cls(Registers.from_folder(spark, data_dir), by_age=by_age)
+        return cls(Registers.from_folder(spark, data_dir), **options)
+
+    def conform_schools(self, rows: DataFrame) -> DataFrame:
+        """Clean raw school rows or corrections and add their ``department_id``."""
+        ids = self._school_place_ids
+        locate = partial(lookup_join, table=ids, on=SCHOOL_PLACE)
+        return self.registers.standardise_schools(rows, locate, [ids])
 
     def summarise_schools(self, summarise: Summarise) -> DataFrame:
         def by_name(model: Self) -> DataFrame:
@@ -104,6 +120,15 @@ class DerivedModel(Model):
         summary, places = self.compute(by_name, attrgetter("places"))
         return geography.key_by_department(summary, places, SCHOOL_PLACE)
 
+    def offerings(self) -> DataFrame:
+        def by_name(model: Self) -> DataFrame:
+            schools = materialize(entities.schools_with_levels(model.registers.schools))
+            levels = schools.groupBy("school_id").agg(F.bit_or("level_bits").alias("level_bits"))
+            return materialize(entities.count_offerings(schools, levels, SCHOOL_PLACE, self.stages))
+
+        summary, places = self.compute(by_name, attrgetter("places"))
+        return geography.key_by_department(summary, places, SCHOOL_PLACE)
+
     def summarise_centres(self, summarise: Summarise) -> DataFrame:
         def by_name(model: Self) -> DataFrame:
             centres = entities.centre_facts(model.registers.centre_records)
@@ -137,7 +162,8 @@ class DerivedModel(Model):
 
     @computed_once
     def provinces(self) -> DataFrame:
-        centres = self.registers.repaired_centres(["province_code", "province"])
+        cells = ["province_code", "province"]
+        centres = self._numbered_centres if self._whole else self.registers.repaired_centres(cells)
         return materialize(geography.build_provinces(centres))
 
     @computed_once
@@ -151,7 +177,7 @@ class DerivedModel(Model):
     @computed_once
     def placed_centres(self) -> DataFrame:
         """The cleaned, numbered centres with their ``province_id`` and ``department_id``."""
-        return geography.place_centres(*self.tables("registers.centres", "department_keys"))
+        return geography.place_centres(*self.tables("_numbered_centres", "department_keys"))
 
     @computed_once
     def centres(self) -> DataFrame:
@@ -159,12 +185,12 @@ class DerivedModel(Model):
 
     @computed_once
     def centre_emails(self) -> DataFrame:
-        return entities.build_centre_emails(self.registers.centres)
+        return entities.build_centre_emails(self._numbered_centres)
 
     @computed_once
     def schools(self) -> DataFrame:
-        placed = geography.place_schools(*self.tables("registers.schools", "places"))
-        return entities.build_schools(placed, ["department_id"])
+        rows, _ = self.compute(_school_rows, attrgetter("_school_place_ids"))
+        return entities.build_schools(self.conform_schools(rows), ["department_id"])
 
     @computed_once
     def school_levels(self) -> DataFrame:
@@ -174,18 +200,42 @@ class DerivedModel(Model):
     def levels(self) -> DataFrame:
         return range_dimension(self.spark, LEVEL_LABELS, "level")
 
+    @computed_once
+    def _numbered_centres(self) -> DataFrame:
+        return materialize(self.registers.centres) if self._whole else self.registers.centres
+
+    @computed_once
+    def _school_place_ids(self) -> DataFrame:
+        return as_lookup(geography.department_ids(self.places, SCHOOL_PLACE))
+
 
 class StoredModel(Model):
-    """The model that a run has written, one CSV folder per table."""
+    """A model of finished tables, which ``table`` gives by name. Each is asked for once at most."""
 
-    def __init__(self, spark: SparkSession, folder: str, stages: Sequence[Stage] = STAGES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Callable[[str], DataFrame],
+        stages: Sequence[Stage] = STAGES,
+    ):
         super().__init__(spark, stages)
-        for name, schema in MODEL_SCHEMAS.items():
-            setattr(self, name, read_csv_output(spark, f"{folder}/{name}", schema))
+        self._table = once_per_name(table)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in MODEL_SCHEMAS:
+            raise AttributeError(name)
+        return self._table(name)
 
     def summarise_schools(self, summarise: Summarise) -> DataFrame:
         return summarise(self.schools.dropna(subset="department_id"), ["department_id"])
 
+    def offerings(self) -> DataFrame:
+        bits = F.expr("bit_or(shiftleft(1, int(level_id)))").alias("level_bits")
+        levels = self.school_levels.groupBy("school_id").agg(bits)
+        return self.summarise_schools(
+            lambda schools, place: entities.count_offerings(schools, levels, place, self.stages)
+        )
+
     def summarise_centres(self, summarise: Summarise) -> DataFrame:
         # A centre's addresses all came from one cell, which bounds their list.
         lists = self.centre_emails.groupBy("centre_id").agg(F.collect_list("email").alias("emails"))
@@ -199,3 +249,7 @@ class StoredModel(Model):
     @computed_once
     def head_counts(self) -> DataFrame:
         return geography.count_heads(self.population, ["department_id"], self.stages)
+
+
+def _school_rows(model: DerivedModel) -> DataFrame:
+    return mainstream_rows(model.registers.table("school_rows"))

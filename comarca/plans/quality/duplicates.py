@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from comarca.conventions import NO_DATA
 from comarca.functions.cells import mark_missing
 from comarca.functions.text import fold_accents
-from comarca.operators.joins import lookup_join
+from comarca.operators.joins import fan_out_join, lookup_join
 from comarca.operators.similarity import close_text_pairs
 from comarca.plans.cleaning.centres import number_centres
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
@@ -19,7 +19,8 @@ _BLOCK = ["province", "department", "digits"]
 def near_duplicate_schools(register: DataFrame, max_distance: int = 2) -> DataFrame:
     """Every pair of schools of a department whose folded names lie within ``max_distance``.
 
-    The search runs on distinct names; ids come in only for the names that have a partner.
+    The search runs on distinct names; ids come in only for the names that have a partner. The
+    pairs of a name that many schools share are spread over tasks.
     """
     known = ~F.lit(NO_DATA).isin(F.col("school_name"), F.col("province"), F.col("department"))
     schools = materialize(
@@ -35,10 +36,10 @@ def near_duplicate_schools(register: DataFrame, max_distance: int = 2) -> DataFr
     name_pairs = close_text_pairs(schools, _BLOCK, max_distance).unionByName(
         repeated.withColumns({"other_text": F.col("text"), "distance": F.lit(0)})
     )
-    seekers = lookup_join(schools, name_pairs, [*_BLOCK, "text"], "inner").drop("text")
+    seekers = fan_out_join(schools, name_pairs, [*_BLOCK, "text"]).drop("text")
     partners = schools.withColumnsRenamed({"school_id": "other_id", "text": "other_text"})
     return (
-        lookup_join(partners, seekers, [*_BLOCK, "other_text"], "inner")
+        fan_out_join(partners, seekers, [*_BLOCK, "other_text"])
         .where((F.col("distance") > 0) | (F.col("school_id") < F.col("other_id")))
         .select(
             F.least("school_id", "other_id").alias("school_id_a"),

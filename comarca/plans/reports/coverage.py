@@ -1,11 +1,13 @@
 """Schools and cultural centres against population, per department."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.conventions import CAPACITY_LIMIT, Stage
 from comarca.operators.aggregates import count_by
 from comarca.operators.joins import attach_totals
 from comarca.plans.model.models import Model
@@ -33,25 +35,6 @@ def population_totals(model: Model) -> DataFrame:
     return model.head_counts.select("department_id", "population")
 
 
-def offerings(model: Model) -> DataFrame:
-    """Per department that has any, each stage's pairs of a school and one of its levels."""
-    stages = {stage.offerings_column: stage.levels for stage in model.stages}
-
-    def count(schools: DataFrame, place: Sequence[str]) -> DataFrame:
-        per_id = model.school_levels.groupBy("school_id").agg(
-            *(F.count_if(F.col("level_id").isin(*ids)).alias(name) for name, ids in stages.items())
-        )
-        # Both sides are reduced first, so an id that very many rows share joins once per place.
-        return (
-            count_by(schools, ["school_id", *place], "entries")
-            .join(per_id, "school_id")
-            .groupBy(*place)
-            .agg(*(F.sum(F.col("entries") * F.col(name)).alias(name) for name in stages))
-        )
-
-    return model.summarise_schools(count)
-
-
 def department_totals(model: Model) -> DataFrame:
     """The schools, centres and people of each department, with its ``province_id``."""
     places, *totals = model.compute(known_places, school_counts, centre_counts, population_totals)
@@ -65,16 +48,30 @@ def department_summary(model: Model) -> DataFrame:
 
 def level_coverage(model: Model) -> DataFrame:
     """Per department in the census, each stage's offerings beside the people of its ages."""
-    places, offered = model.compute(known_places, offerings)
+    places, offered = model.compute(known_places, methodcaller("offerings"))
     populated = places.join(model.head_counts, "department_id")
-    figures = (c for s in model.stages for c in (s.offerings_column, s.population_column))
-    return attach_totals(populated, "department_id", offered).select(*PLACE, *figures)
+    totals = attach_totals(populated, "department_id", offered)
+    return totals.select(*coverage_columns(model.stages))
+
 
+def coverage_columns(stages: Sequence[Stage]) -> list[str]:
+    """The columns of :func:`level_coverage`."""
+    return [*PLACE, *(c for s in stages for c in (s.offerings_column, s.population_column))]
 
-def large_centres(model: Model, threshold: int = 100) -> DataFrame:
+
+def large_centres(model: Model, threshold: int = CAPACITY_LIMIT) -> DataFrame:
     """The centres that hold more than ``threshold`` people, per pair of place names."""
-    large = F.count_if(F.col("capacity") > threshold).alias("large_centres")
-    counts = model.summarise_centres(lambda centres, place: centres.groupBy(*place).agg(large))
+    return by_place_names(model, centres_above(model, {"large_centres": threshold}))
+
+
+def centres_above(model: Model, limits: Mapping[str, int]) -> DataFrame:
+    """Per department that has centres, how many exceed each of the named capacities."""
+    counts = [F.count_if(F.col("capacity") > limit).alias(name) for name, limit in limits.items()]
+    return model.summarise_centres(lambda centres, place: centres.groupBy(*place).agg(*counts))
+
+
+def by_place_names(model: Model, counts: DataFrame) -> DataFrame:
+    """The departments' ``large_centres``, added up for every pair of place names."""
     return (
         attach_totals(model.places, "department_id", counts)
         .groupBy("province", "department")

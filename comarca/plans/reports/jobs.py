@@ -5,6 +5,7 @@ The four standard reports are also written as CSV, in reading order, to the outp
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comarca.conventions import AGE_BANDS, CAPACITY_LIMIT, AgeBands, stages_for
 from comarca.plans.model.models import DerivedModel
 from comarca.plans.reports import charts, coverage, providers
 from comarca.plans.reports.positions import in_reading_order
@@ -12,25 +13,32 @@ from comarca.sources.sinks import sink_csv
 from comarca.storage import output_folder
 
 
-def level_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def level_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, age_bands: AgeBands = AGE_BANDS
+) -> DataFrame:
     """Report each department's school offerings beside the population of the matching ages.
 
     Kindergarten is levels 1 and 2 and ages 3 to 5, primary level 3 and ages 6 to 12, and secondary
     levels 4 and 5 and ages 13 to 18. A school counts once for each of its levels. Departments that
-    the census lacks are left out.
+    the census lacks are left out. ``age_bands`` gives the three stages other ages.
     """
-    model = DerivedModel.from_folder(spark, data_dir)
+    model = DerivedModel.from_folder(spark, data_dir, stages=stages_for(age_bands))
     return _publish(coverage.level_coverage(model), "level_coverage", out_dir)
 
 
-def large_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def large_centres(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    capacity_limit: int = CAPACITY_LIMIT,
+) -> DataFrame:
     """Report how many cultural centres of each department hold more than 100 people.
 
     Every pair of province and department name has a row, also with a count of 0. A centre of
-    unknown capacity is not large.
+    unknown capacity is not large. ``capacity_limit`` replaces the 100.
     """
     model = DerivedModel.from_folder(spark, data_dir)
-    return _publish(coverage.large_centres(model), "large_centres", out_dir)
+    return _publish(coverage.large_centres(model, capacity_limit), "large_centres", out_dir)
 
 
 def department_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.concurrency import computed_once, once_per_name, run_together
+from comarca.concurrency import once_per_name, run_together
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.cleaning.schools import level_flag_blank_ratio
-from comarca.plans.model.models import MODEL_SCHEMAS, DerivedModel, StoredModel
+from comarca.plans.model.models import MODEL_SCHEMAS, DerivedModel, Model, StoredModel
 from comarca.plans.reports import charts, coverage, providers
 from comarca.plans.reports.positions import READING_ORDERS, in_reading_order
 from comarca.plans.runs.ledger import Ledger
 from comarca.sources.sinks import read_csv_output, sink_csv
+from comarca.storage import materialize
 
 _PLACE = "position bigint, department_id bigint, province string, department string"
 REPORT_SCHEMAS = {
@@ -30,6 +31,15 @@ REPORTS = tuple(REPORT_SCHEMAS)
 CHARTS = ("centres_per_province", "supply_vs_population", "school_distribution", "per_capita_rates")
 HEADLINES = ("level_flag_blank_ratio", "dominant_provider")
 
+# The model tables that people look things up in are written in this order, across their files.
+_FILE_ORDERS = {
+    "provinces": ["province_id"],
+    "departments": ["department_id"],
+    "centres": ["name", "centre_id"],
+    "school_levels": ["school_id", "level_id"],
+}
+_OFTEN_READ = ("provinces", "departments", "centres", "schools")
+
 
 class RunStopped(Exception):
     """The attempt was told to stop. Resuming in the same folder completes the run."""
@@ -38,12 +48,18 @@ class RunStopped(Exception):
 class Attempt:
     """One attempt at a run. With ``resume`` it keeps what earlier attempts have finished.
 
-    ``stop_at`` names an output at which the attempt stops, after writing its files but before
-    recording it, which is the worst moment for a real crash.
+    The model is that of the registers, unless another is given. ``stop_at`` names an output at
+    which the attempt stops, after writing its files but before recording it, which is the worst
+    moment for a real crash.
     """
 
     def __init__(
-        self, registers: Registers, out_dir: str, resume: bool = False, stop_at: str | None = None
+        self,
+        registers: Registers,
+        out_dir: str,
+        resume: bool = False,
+        stop_at: str | None = None,
+        model: Model | None = None,
     ):
         self.spark = registers.spark
         self.out_dir = out_dir
@@ -51,12 +67,16 @@ class Attempt:
         self._registers = registers
         self._stop_at = stop_at
         self._finished_before = self.ledger.finished()
-        self._derived_model = DerivedModel(registers, by_age=True)
+        self._source_model = model or DerivedModel(registers, whole=True)
+        self._stored_model = StoredModel(self.spark, self._parsed)
         self._finish = once_per_name(self._write_unless_finished)
 
     def write(self, *names: str) -> None:
         """Write the named outputs side by side, each after those that it is computed from."""
-        run_together(self.spark, (partial(self._finish, name) for name in names))
+        steps = [partial(self._finish, name) for name in names]
+        if set(REPORTS).intersection(names).difference(self._finished_before):
+            steps.append(partial(self._stored_model.tables, *MODEL_TABLES))
+        run_together(self.spark, steps)
 
     def read(self, name: str) -> DataFrame:
         """A model table or report as it is stored; it is written first if it is unfinished."""
@@ -78,10 +98,9 @@ class Attempt:
         )
         return reduce(DataFrame.unionByName, sizes)
 
-    @computed_once
-    def _stored_model(self) -> StoredModel:
-        self.write(*MODEL_TABLES)
-        return StoredModel(self.spark, self.out_dir)
+    def _parsed(self, name: str) -> DataFrame:
+        """A model table for the reports. Those that many of them read are parsed only once."""
+        return materialize(self.read(name)) if name in _OFTEN_READ else self.read(name)
 
     def _write_unless_finished(self, name: str) -> None:
         if name in self._finished_before:
@@ -98,7 +117,8 @@ class Attempt:
         table, territory = self._registers.table, self._registers.territory
         match name:
             case _ if name in MODEL_TABLES:
-                return getattr(self._derived_model, name)
+                rows = getattr(self._source_model, name)
+                return rows.orderBy(*_FILE_ORDERS[name]) if name in _FILE_ORDERS else rows
             case "level_coverage":
                 return coverage.level_coverage(self._stored_model)
             case "large_centres":

@@ -28,8 +28,6 @@ def full_run_from_files(
     decodes only the files that its unfinished outputs need.
     """
     out_dir = output_folder(spark, out_dir, "full_run_from_files")
-    if out_dir.rstrip("/") == data_dir.rstrip("/"):
-        raise ValueError("The outputs need their own folder, as two are named like input folders.")
     attempt = Attempt(Registers.from_delivery(spark, data_dir, out_dir), out_dir, resume)
     attempt.write(*MODEL_TABLES, *REPORTS, *CHARTS, *HEADLINES)
     return attempt.read("department_summary")

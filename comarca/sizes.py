@@ -1,7 +1,11 @@
 """How large tables are, for choosing between a plan for small ones and a plan for any size."""
 
+import re
+
 from pyspark.sql import DataFrame
 
+_SHUFFLE = re.compile(r"\bExchange ")
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of a table's size: close for a stored table, far too high after joins."""
@@ -11,3 +15,13 @@ def estimated_bytes(df: DataFrame) -> int:
 def is_small(df: DataFrame) -> bool:
     """Whether a table is known to lie within the session's broadcast threshold."""
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def has_shuffle(df: DataFrame) -> bool:
+    """Whether reading a table involves a shuffle, which a second reader would repeat."""
+    return bool(_SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()))
+
+
+def is_stored(df: DataFrame) -> bool:
+    """Whether a table is read just as it lies, so that its size is measured and not estimated."""
+    return df._jdf.queryExecution().optimizedPlan().children().isEmpty()

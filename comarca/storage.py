@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from comarca.folders import Folder
 from comarca.session import is_local, with_settings
+from comarca.sizes import has_shuffle
 
 # Between stored tables, no shuffle is read twice and no later step relies on its partitioning.
 _STAGED_SETTINGS = {
@@ -58,6 +59,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, _scratch_path(df.sparkSession))
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` in a form that is cheap to read twice: as it is, or stored if it takes a shuffle."""
+    return materialize(df) if has_shuffle(df) else df
+
+
 def staged(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function of a DataFrame that works from one scratch table to the next.
 

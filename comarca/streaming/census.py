@@ -1,28 +1,62 @@
 """A stream over delivered census workbooks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.conventions import STAGES, Territory
+from comarca.operators.aggregates import count_by
+from comarca.operators.joins import lookup_join
 from comarca.plans.cleaning.census import department_ages
-from comarca.plans.ingest.deliveries import CENSUS_FILES, readable_rows
+from comarca.plans.ingest.deliveries import CENSUS_FILES, as_rejects, readable_rows
 from comarca.plans.model.geography import AREA_KEY, count_heads
+from comarca.sources.delivered import unread_files
 from comarca.sources.schemas import text_fields
+from comarca.sources.sinks import sink_table
+from comarca.sources.tables import inline_rows
 from comarca.sources.versioned import VersionedTable
 from comarca.streaming.feeds import LiveTable, feed_table
 
+_NAME = ["file_name"]
+
 
 def area_populations(files: DataFrame, territory: Territory, out_dir: str) -> LiveTable:
-    """Each area's people, in all and by stage of schooling. A file name counts only once."""
+    """Each area's people, in all and by stage of schooling. A file name counts only once.
+
+    The names seen are kept in a table beside the figures, so that no workbook has to be shuffled.
+    """
+    spark = files.sparkSession
     amounts = ["population", *(stage.population_column for stage in STAGES)]
     schema = ", ".join([text_fields(AREA_KEY), *(f"{amount} bigint" for amount in amounts)])
-    table = VersionedTable(files.sparkSession, f"{out_dir}/area_populations", schema, AREA_KEY)
+    table = VersionedTable(spark, f"{out_dir}/area_populations", schema, AREA_KEY)
+    seen = VersionedTable(spark, f"{out_dir}/files_seen", "file_name string, copies bigint", _NAME)
 
     def add_files(batch: DataFrame, version: int) -> DataFrame:
-        rejects = f"{out_dir}/quarantine/{CENSUS_FILES.rejects}/version={version}"
-        rows = readable_rows(CENSUS_FILES.decode(batch), rejects)
+        if version not in seen.versions():
+            names = seen.beside_stored(count_by(batch, _NAME, "copies"), F.lit(0))
+            seen.commit(names.where(F.isnull("stored")), version)
+        decoded = CENSUS_FILES.decode(_one_file_per_name(batch, seen.changes(version)))
+        rows = readable_rows(decoded, _rejects(out_dir, version))
         increments = count_heads(department_ages(rows, territory), AREA_KEY, STAGES)
         return table.plus(increments, amounts)
 
-    new_files = files.where(F.col("file_kind") == CENSUS_FILES.name).dropDuplicates(["file_name"])
-    return feed_table(new_files, table, add_files)
+    return feed_table(files.where(F.col("file_kind") == CENSUS_FILES.name), table, add_files)
+
+
+def quarantine_unread(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
+    """List the files that now lie in the landing folder and that the stream passes over."""
+    unread = unread_files(spark, landing_dir)
+    if unread is None:
+        unread = inline_rows(spark, [], "file_name string, reason string")
+    sink_table(as_rejects(unread), _rejects(out_dir, 0))
+
+
+def _one_file_per_name(batch: DataFrame, names: DataFrame) -> DataFrame:
+    repeated = names.where(F.col("copies") > 1)
+    files = lookup_join(batch, names.where(F.col("copies") == 1), _NAME, "semi")
+    if repeated.isEmpty():
+        return files
+    return files.union(lookup_join(batch, repeated, _NAME, "semi").dropDuplicates(_NAME))
+
+
+def _rejects(out_dir: str, version: int) -> str:
+    return f"{out_dir}/quarantine/{CENSUS_FILES.rejects}/version={version}"

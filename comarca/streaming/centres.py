@@ -19,14 +19,15 @@ def top_email_providers(centre_rows: DataFrame, model: DerivedModel, out_dir: st
     """Each department's leading providers, with the number of centres that use them.
 
     The scores of all providers are kept beside them. Records are cleaned batch by batch, where the
-    lookups can count and split their hot keys, which they could not do in the stream itself.
+    lookups can count and split their hot keys, which they could not do in the stream itself. The
+    patches and aliases are prepared once for all batches.
     """
     spark, departments = centre_rows.sparkSession, model.department_keys
     scores = VersionedTable(spark, f"{out_dir}/provider_scores", _SCHEMA, _SCORE_KEY)
     leaders = VersionedTable(spark, f"{out_dir}/top_email_providers", _SCHEMA, _DEPARTMENT)
 
     def add_to_scores(batch: DataFrame, version: int) -> None:
-        centres = model.registers.replacing(centre_rows=batch).centre_records
+        centres = model.registers.clean_centres(batch)
         by_name = provider_scores(centre_facts(centres), CENTRE_PLACE)
         gains = key_by_department(by_name, departments, CENTRE_PLACE)
         scores.commit(scores.plus(gains, ["centres"]), version)

@@ -85,11 +85,13 @@ def stream_census_workbooks(
 ) -> DataFrame:
     """Load census workbooks as they arrive and keep each area's population figures current.
 
-    Its landing folder takes the workbooks themselves.
+    Its landing folder takes the workbooks themselves, in any subfolders. Empty and hidden files
+    there are not read; each run lists them under ``version=0`` of the quarantine.
     """
     out_dir = output_folder(spark, out_dir, "stream_census_workbooks")
     job = partial(census.area_populations, territory=Territory.from_session(spark), out_dir=out_dir)
     if landing_dir:
+        census.quarantine_unread(spark, landing_dir, out_dir)
         return job(read_landing_files(spark, landing_dir, "census")).catch_up().read()
     files = read_table(spark, data_dir, "workbook_files").where(F.col("file_kind") == "census")
     return backfill(files, "workbook_files", _any_instalment("file_name"), out_dir, job).read()

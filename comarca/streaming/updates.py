@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.times import MICROS_PER_DAY, utc_date
-from comarca.plans.model.geography import place_schools
 from comarca.plans.model.models import DerivedModel
 from comarca.plans.revisions.updates import UPSERT, check_updates, precedence, valid_updates
 from comarca.sources.sinks import quarantine
@@ -19,14 +18,12 @@ def conformed_updates(updates: DataFrame, model: DerivedModel, out_dir: str) ->
         "update_id bigint, school_id bigint, changed_at timestamp, change_kind string, "
         "department_id bigint"
     )
-    path = f"{out_dir}/conformed_updates"
-    table = VersionedTable(updates.sparkSession, path, schema, ["update_id"])
-    places = materialize(model.places)
+    table = VersionedTable(updates.sparkSession, f"{out_dir}/conformed_updates", schema)
 
     def conform(batch: DataFrame, version: int) -> DataFrame:
         rejects = f"{out_dir}/quarantine/school_updates/version={version}"
         valid = quarantine(materialize(check_updates(batch)), rejects, updates.columns)
-        placed = place_schools(model.registers.standardise_schools(valid), places)
+        placed = model.conform_schools(valid)
         return placed.withColumn(
             "department_id", F.when(F.col("change_kind") == UPSERT, F.col("department_id"))
         )

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from comarca.operators.spatial import nearest_neighbours
+from comarca.operators.spatial import nearest_among, nearest_neighbours
 from comarca.sources.tables import inline_rows
-from tests.support.geometry import assert_nearest
+from tests.support.geometry import assert_nearest, distances_km
 
 
 def scattered():
@@ -55,3 +55,20 @@ def test_nearest_is_exact_without_broadcasts(split_spark):
 def test_a_lone_point_has_no_neighbour(spark):
     assert search(spark, [(1.0, 2.0)]) == [(0, None, None)]
     assert search(spark, []) == []
+
+
+@pytest.mark.parametrize(("session", "landmarks"), [("split_spark", 400), ("spark", 3)])
+def test_the_five_nearest_landmarks_with_ties_to_the_first(request, session, landmarks):
+    places = scattered()
+    random.Random(5).shuffle(places)
+    rows = [(n, *place) for n, place in enumerate(places)]
+    schema = "id bigint, latitude double, longitude double"
+    points = inline_rows(request.getfixturevalue(session), rows, schema)
+    found = nearest_among(points.where("id >= 400"), points.where(points.id < landmarks), 5)
+
+    km = distances_km(places)
+    assert sorted(found.select("id", "rank", "nearest_id", "distance_km").collect()) == [
+        (seeker, rank, landmark, pytest.approx(km[seeker, landmark], abs=1e-9))
+        for seeker in range(400, len(places))
+        for rank, landmark in enumerate(km[seeker, :landmarks].argsort(kind="stable")[:5], 1)
+    ]

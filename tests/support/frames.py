@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.operators import apportion, joins, ordering, similarity
+from comarca.operators import apportion, joins, ordering, spatial
 from comarca.sources.schemas import TABLE_SCHEMAS
 from comarca.sources.tables import inline_rows
 from comarca.sql_specs import spec_sql
@@ -32,8 +32,8 @@ def as_if_huge(spark: SparkSession) -> Iterator[SparkSession]:
     with pytest.MonkeyPatch.context() as patch, only_scalable_plans():
         patch.setattr(joins, "ROWS_PER_SALT", 10)
         patch.setattr(ordering, "FILE_BLOCK_ROWS", 4)
-        patch.setattr(similarity, "SMALL_BLOCK_TEXTS", 2)
-        patch.setattr(similarity, "LENGTH_BAND", 7)
+        patch.setattr(joins, "ROWS_PER_TILE_SIDE", 3)
+        patch.setattr(spatial, "BOX_FAN_OUT", 4)
         patch.setattr(apportion, "BIDS_PER_CHUNK", 3)
         yield session
 

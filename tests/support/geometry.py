@@ -6,16 +6,21 @@ import numpy as np
 import pytest
 
 
-def assert_nearest(points: Mapping[Hashable, tuple[float, float]], found: Sequence[tuple]) -> None:
-    """Each point has one ``(id, nearest id, km)`` row, and no other point is nearer."""
-    index = {point_id: n for n, point_id in enumerate(points)}
-    latitude, longitude = np.radians(list(points.values())).T
+def distances_km(places: Sequence[tuple[float, float]]) -> np.ndarray:
+    """The haversine distance between every two places."""
+    latitude, longitude = np.radians(places).T
     haversine = (
         np.sin((latitude[:, None] - latitude) / 2) ** 2
         + np.outer(np.cos(latitude), np.cos(latitude))
         * np.sin((longitude[:, None] - longitude) / 2) ** 2
     )
-    km = 2 * 6371 * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+    return 2 * 6371 * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+
+
+def assert_nearest(points: Mapping[Hashable, tuple[float, float]], found: Sequence[tuple]) -> None:
+    """Each point has one ``(id, nearest id, km)`` row, and no other point is nearer."""
+    index = {point_id: n for n, point_id in enumerate(points)}
+    km = distances_km(list(points.values()))
     np.fill_diagonal(km, np.inf)
 
     assert sorted(row[0] for row in found) == sorted(points)

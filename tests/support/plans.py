@@ -1,12 +1,17 @@
 """Checks of physical plans for steps that cannot grow with the data."""
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
+from comarca.session import with_settings
+
 # All pairs, Python row by row, or one task for anything but a literal table or a grand total.
 _UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1\b"
@@ -23,16 +28,53 @@ def physical_plan(df: DataFrame) -> str:
 def only_scalable_plans() -> Iterator[None]:
     """Fail on any unscalable plan that is written, checkpointed or fetched within the block."""
 
-    def checking(action):
-        def checked(df: DataFrame, *arguments):
-            plan = physical_plan(df)
-            assert not _UNSCALABLE.search(plan), plan
+    def check(df: DataFrame) -> None:
+        plan = physical_plan(df)
+        assert not _UNSCALABLE.search(plan), plan
+
+    with _before_each_action(check):
+        yield
+
+
+@contextmanager
+def counted_scans(spark: SparkSession) -> Iterator[Counter[str]]:
+    """How often the plans run within the block scan each file or folder, by its name."""
+    scans: Counter[str] = Counter()
+
+    def count(df: DataFrame) -> None:
+        scans.update(re.findall(r"FileIndex\(1 paths\)\[.*?([^/]+?)\]", physical_plan(df)))
+
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with _before_each_action(count):
+            yield scans
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of rows that some work writes to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+@contextmanager
+def _before_each_action(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    def inspecting(action):
+        def inspected(df: DataFrame, *arguments):
+            inspect(df)
             return action(df, *arguments)
 
-        return checked
+        return inspected
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "write", property(inspecting(DataFrame.write.fget)))
         for action in ("checkpoint", "collect", "toArrow"):
-            patch.setattr(DataFrame, action, checking(getattr(DataFrame, action)))
+            patch.setattr(DataFrame, action, inspecting(getattr(DataFrame, action)))
         yield

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from comarca.plans.cleaning.jobs import clean_schools
 from comarca.plans.model.jobs import build_schools
-from tests.support.plans import only_scalable_plans, physical_plan
+from comarca.plans.model.models import MODEL_SCHEMAS
+from comarca.plans.reports.jobs import level_coverage
+from comarca.plans.runs.jobs import export_model, full_run_from_files
+from tests.support.plans import counted_scans, only_scalable_plans, physical_plan
 
 
 def test_cleaning_schools_shuffles_nothing(spark, awkward_dir):
@@ -33,3 +36,27 @@ def test_the_check_refuses_all_pairs_and_a_single_window(spark):
         for unscalable in (rows.crossJoin(rows), numbered):
             with pytest.raises(AssertionError):
                 unscalable.collect()
+
+
+def test_without_broadcasts_a_chain_of_lookups_scans_the_schools_twice(split_spark, awkward_dir):
+    with counted_scans(split_spark) as scans:
+        build_schools(split_spark, awkward_dir).collect()
+    assert scans["school_rows.parquet"] == 2
+
+
+def test_without_broadcasts_an_export_scans_no_raw_table_over_three_times(split_spark, awkward_dir):
+    with counted_scans(split_spark) as scans:
+        export_model(split_spark, awkward_dir)
+    assert all(0 < scans[f"{raw}_rows.parquet"] <= 3 for raw in ("school", "centre", "census"))
+
+
+def test_the_level_coverage_scans_the_schools_once(spark, awkward_dir):
+    with counted_scans(spark) as scans:
+        level_coverage(spark, awkward_dir)
+    assert scans["school_rows.parquet"] == 1
+
+
+def test_a_whole_run_parses_no_stored_table_over_twice(spark, awkward_dir):
+    with counted_scans(spark) as scans:
+        full_run_from_files(spark, awkward_dir)
+    assert 0 < max(scans[name] for name in MODEL_SCHEMAS) <= 2

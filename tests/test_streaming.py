@@ -14,7 +14,7 @@ from comarca.session import CLUSTER_SETTINGS
 from comarca.sources.versioned import VersionedTable
 from comarca.streaming import census, centres, jobs, updates
 from comarca.streaming.feeds import feed_table, first_sightings, read_landing
-from tests.support.files import arrow_table, write_tables
+from tests.support.files import arrow_table, workbook_bytes, write_tables
 from tests.support.frames import assert_same_records, records, spec_records, stored_records
 
 # Each stream's input table, and how it is built from the input, the model and a folder.
@@ -154,3 +154,23 @@ def test_workbooks_are_picked_up_from_a_landing_folder(spark, awkward_dir, deliv
             (landing / file["file_name"]).write_bytes(file["content"])
         areas = jobs.stream_census_workbooks(session, awkward_dir, str(tmp_path), str(landing))
     assert_same_records(records(areas), area_populations(delivered_dir))
+
+
+def test_namesakes_in_two_subfolders_both_count_and_unread_files_are_listed(spark, tmp_path):
+    landing = tmp_path / "arrivals"
+    for region, code in (("north", "06001"), ("south", "06002")):
+        sheet = workbook_bytes({14: [None, f"AREA # {code}", region], 15: [None, "3", "40", "1"]})
+        (landing / region).mkdir(parents=True)
+        (landing / region / "census.xlsx").write_bytes(sheet)
+    (landing / "nothing.xlsx").touch()
+    areas = jobs.stream_census_workbooks(spark, "unused", str(tmp_path / "out"), str(landing))
+    assert sorted(areas.collect()) == [("06", "001", 40, 40, 0, 0), ("06", "002", 40, 40, 0, 0)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/census_files")
+    assert [row.source_file for row in rejected.collect()] == ["nothing.xlsx"]
+
+
+def test_a_workbook_that_comes_twice_in_one_batch_counts_once(spark, tmp_path):
+    sheet = workbook_bytes({14: [None, "AREA # 06001", "Abra"], 15: [None, "30", "7", "1"]})
+    file = {"file_name": "a.xlsx", "file_kind": "census", "content": sheet}
+    areas = jobs.stream_census_workbooks(spark, write_tables(tmp_path, workbook_files=[file, file]))
+    assert areas.collect() == [("06", "001", 7, 0, 0, 0)]
