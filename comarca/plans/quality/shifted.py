@@ -12,6 +12,7 @@ from comarca.operators.aggregates import count_by, varies
 from comarca.operators.joins import lookup_join
 from comarca.operators.ordering import surrogate_key
 from comarca.operators.patches import winning_patches
+from comarca.plans.cleaning.centres import marked_cell
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
 from comarca.storage import materialize
 
@@ -50,15 +51,23 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
     The sound records teach what each column tends to look like. The stray cell is the one without
     which the record looks most like them. The last cell was pushed out and is proposed empty.
 
-    ``hand_value`` is what an existing patch writes to the cell. ``name_is_safe`` is false if a
-    record that needs another repair, or none, has the same name and would be overwritten too.
-    Each ``patch_id`` is negative and below the existing ones, so a hand-made patch always wins.
+    ``centre_name`` is the name as patches match it, with a missing one marked. ``hand_value`` is
+    what an existing patch writes to the cell. ``name_is_safe`` is false if a record that needs
+    another repair, or none, has the same name and would be overwritten too. Each ``patch_id`` is
+    negative and below the existing ones, so a hand-made patch always wins.
+
+    A shifted record that no move repairs has one row, without a patch and not safe.
     """
+    rows = rows.withColumn("centre_name", marked_cell("centre_name"))
     checked = _with_failures(rows).select(
         *ROW_ID, "centre_name", "is_shifted", F.array(*_MOVABLE_CELLS).alias("cells")
     )
     shifted = checked.where("is_shifted").drop("is_shifted")
-    repaired = _move_back(shifted, _learn_shapes(checked.where("NOT is_shifted")))
+    moved = _move_back(shifted, _learn_shapes(checked.where("NOT is_shifted")))
+    repaired = moved.where("NOT is_shifted")
+    unrepaired = moved.where("is_shifted").select(
+        *ROW_ID, "centre_name", F.lit(False).alias("name_is_safe")
+    )
 
     index = F.col("index")
     proposals = (
@@ -78,7 +87,8 @@ def propose_patches(rows: DataFrame, patches: DataFrame) -> DataFrame:
     )
     lowest_id = patches.agg(F.least(F.min("patch_id"), F.lit(0))).first()[0]
     numbered = surrogate_key(compared, [*ROW_ID, "field_name"], "patch_id")
-    return numbered.withColumn("patch_id", lowest_id - F.col("patch_id"))
+    proposed = numbered.withColumn("patch_id", lowest_id - F.col("patch_id"))
+    return proposed.unionByName(unrepaired, allowMissingColumns=True)
 
 
 def _with_failures(rows: DataFrame) -> DataFrame:
@@ -129,7 +139,7 @@ def _learn_shapes(sound: DataFrame) -> list[list[float]]:
 
 
 def _move_back(shifted: DataFrame, typicality: list[list[float]]) -> DataFrame:
-    """Add the index of the ``stray`` cell, keeping the records that are plausible without it."""
+    """Add the index of the ``stray`` cell, and whether the record ``is_shifted`` without it too."""
     last = len(_MOVABLE_CELLS) - 1
     table, shapes = array_literal(typicality, "array<array<double>>"), F.col("shapes")
 
@@ -150,4 +160,4 @@ def _move_back(shifted: DataFrame, typicality: list[list[float]]) -> DataFrame:
         for index, cell in enumerate(_MOVABLE_CELLS)
     )
     rechecked = _with_failures(located.selectExpr("*", *moved))
-    return rechecked.where("NOT is_shifted").select(*located.columns)
+    return rechecked.select(*located.columns, "is_shifted")

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from comarca.operators.patches import patch_rows, winning_patches
+from comarca.plans.cleaning.registers import Registers
 from comarca.plans.quality.jobs import propose_centre_patches
 from comarca.plans.quality.shifted import detect_shifted, propose_patches
 from comarca.plans.revisions.linkage import link_centres
@@ -13,6 +14,7 @@ from comarca.sources.tables import read_table
 from tests.support.centres import plausible_centre
 from tests.support.files import numbered
 from tests.support.frames import input_frame
+from tests.support.plans import shuffled_rows
 
 CELLS = list(CENTRE_HEADERS)
 
@@ -35,6 +37,9 @@ def test_proposed_patches_restore_shifted_records(spark):
         input_frame(spark, "centre_patches"),
     ).collect()
 
+    (hopeless,) = (row for row in proposals if row.patch_id is None)
+    assert (hopeless.row_no, hopeless.name_is_safe) == (300, False)
+    proposals.remove(hopeless)
     assert {patch.row_no for patch in proposals} == set(strays)
     for patch in proposals:
         assert patch.name_is_safe == (patch.centre_name != "Centro Cultural")
@@ -109,3 +114,53 @@ def test_later_records_are_linked_to_their_true_origin(request, session):
     )
     found = [(link.status, link.centre_id, link.changed_cells) for link in sorted(links.collect())]
     assert found == expected
+
+
+@pytest.mark.parametrize("sound_names", [[], [None, "", "0", "s/d"]])
+def test_safe_proposals_change_no_sound_record_when_names_are_missing(spark, sound_names):
+    rng = random.Random(25)
+    sound = [plausible_centre(rng) for _ in range(100)]
+    sound += [plausible_centre(rng) | {"centre_name": name} for name in sound_names]
+    slipped = shift(plausible_centre(rng) | {"centre_name": "-", "capacity": "777"}, "address")
+    rows = input_frame(spark, "centre_rows", numbered("a.csv", [*sound, slipped]))
+    none = input_frame(spark, "centre_patches")
+    safe = propose_patches(rows, none).where("name_is_safe").select(*none.columns)
+
+    registers = Registers(spark, lambda name: input_frame(spark, name))
+    cleaned = registers.replacing(centre_rows=rows, centre_patches=safe).centres
+    assert [row.capacity for row in sorted(cleaned.collect())] == [
+        *(centre["capacity"] for centre in sound),
+        slipped["capacity"] if sound_names else "777",
+    ]
+
+
+def linked_ids(spark, earlier, later):
+    links = link_centres(
+        input_frame(spark, "centre_rows", numbered("old.csv", earlier)),
+        input_frame(spark, "centre_rows", numbered("new.csv", later)),
+        input_frame(spark, "centre_patches"),
+        input_frame(spark, "department_aliases"),
+    )
+    return [link.centre_id for link in sorted(links.collect())]
+
+
+@pytest.mark.parametrize("count", [2, 900])
+def test_branches_are_told_apart_without_comparing_all_pairs(spark, count):
+    head_office = plausible_centre(random.Random(26))
+    branches = [
+        head_office
+        | {"address": f"Sol {n}", "postcode": f"Z{n % 30}", "start_year": str(1950 + n // 30)}
+        for n in range(count)
+    ]
+    respelt = [branch | {"address": f"Av. {branch['address']}"} for branch in branches]
+
+    def link():
+        assert linked_ids(spark, branches, respelt) == list(range(count))
+
+    assert shuffled_rows(spark, link) < 900 * count
+
+
+def test_every_address_of_a_cell_counts(spark):
+    earlier = [{"centre_name": "Sol", "email_text": "a@uno.example z@dos.example"}]
+    later = [{"centre_name": "Sol", "email_text": "z@dos.example b@tres.example"}]
+    assert linked_ids(spark, earlier, later) == [0]
