@@ -2,15 +2,24 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
 from comarca.catalog import Job, all_jobs
+from comarca.conventions import AgeBands
+from comarca.plans.analysis.scenarios import Scenario
 from comarca.session import build_session
 from comarca.sources.sinks import sink_table
 
 # The flags that only some jobs take, by the name of the job's parameter.
-_JOB_FLAGS = {"resume": "--resume", "landing_dir": "--landing"}
+_JOB_FLAGS = {
+    "resume": "--resume",
+    "landing_dir": "--landing",
+    "age_bands": "--age-bands",
+    "capacity_limit": "--capacity-limit",
+    "scenarios": "--scenario",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             statements = {path.stem: path.read_text(encoding="utf-8") for path in args.files}
             _run(jobs["sql_over_model"], args, statements=statements)
         case "run":
-            options = {name: value for name in _JOB_FLAGS if (value := getattr(args, name))}
+            given = {name: getattr(args, name) for name in _JOB_FLAGS}
+            options = {name: value for name, value in given.items() if value is not None}
             for name in options.keys() - inspect.signature(jobs[args.job]).parameters.keys():
                 parser.error(f"{args.job} does not take {_JOB_FLAGS[name]}")
             _run(jobs[args.job], args, **options)
@@ -62,7 +72,18 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     commands.add_parser("describe", parents=[named], help="explain a job")
     run = commands.add_parser("run", parents=[named, common], help="run a job")
-    run.add_argument("--resume", action="store_true", help="keep what a stopped run has finished")
+    run.add_argument(
+        "--resume", action="store_const", const=True, help="keep what a stopped run has finished"
+    )
+    run.add_argument("--age-bands", type=_age_bands, help="the stages' ages, as 3-5,6-12,13-18")
+    run.add_argument("--capacity-limit", type=int, help="a centre is large above this capacity")
+    run.add_argument(
+        "--scenario",
+        action="append",
+        dest="scenarios",
+        type=_scenario,
+        help="name, age bands and capacity limit, as early:0-5,6-11,12-17:50",
+    )
     run.add_argument("--landing", dest="landing_dir", help="folder where a stream's input arrives")
     sql = commands.add_parser("sql", parents=[common], help="run SQL files over the model")
     sql.add_argument("files", nargs="+", type=Path, help="one query each, named after its file")
@@ -74,3 +95,15 @@ def _setting(text: str) -> tuple[str, str]:
     if not equals:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
+
+
+def _age_bands(text: str) -> AgeBands:
+    if not re.fullmatch(r"\d+-\d+,\d+-\d+,\d+-\d+", text):
+        raise argparse.ArgumentTypeError(f"expected three bands like 3-5,6-12,13-18, got {text!r}")
+    return [tuple(map(int, band.split("-"))) for band in text.split(",")]
+
+
+def _scenario(text: str) -> Scenario:
+    if not (parts := re.fullmatch(r"(.+):(.+):(\d+)", text)):
+        raise argparse.ArgumentTypeError(f"expected NAME:BANDS:LIMIT, got {text!r}")
+    return Scenario(parts[1], _age_bands(parts[2]), int(parts[3]))

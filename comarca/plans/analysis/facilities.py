@@ -1,6 +1,6 @@
 """What the schools offer and where the centres lie."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.conventions import LEVEL_FLAGS
@@ -28,16 +28,21 @@ def level_combinations(school_rows: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("schools") / of_this_kind)
 
 
-def nearest_centres(centre_rows: DataFrame) -> DataFrame:
-    """For each raw centre row with usable coordinates, the nearest other one and its distance."""
-    points = centre_rows.select(
-        F.struct(*ROW_ID).alias("id"),
+def located_points(centres: DataFrame, identity: Column) -> DataFrame:
+    """The ``id``, ``latitude`` and ``longitude`` of the centres whose coordinates are usable."""
+    points = centres.select(
+        identity.alias("id"),
         as_number(F.col("latitude")).alias("latitude"),
         as_number(F.col("longitude")).alias("longitude"),
     )
     # The register writes a zero for an unknown coordinate.
     located = (F.abs(F.nullifzero("latitude")) <= 90) & (F.abs(F.nullifzero("longitude")) <= 180)
-    return nearest_neighbours(points.where(located)).select(
+    return points.where(located)
+
+
+def nearest_centres(centre_rows: DataFrame) -> DataFrame:
+    """For each raw centre row with usable coordinates, the nearest other one and its distance."""
+    return nearest_neighbours(located_points(centre_rows, F.struct(*ROW_ID))).select(
         "id.*",
         "distance_km",
         F.col("nearest_id.source_file").alias("nearest_file"),

@@ -1,9 +1,12 @@
 """Jobs that analyse coverage, age structure, contacts and locations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.conventions import Territory
 from comarca.plans.analysis import contacts, demography, facilities, supply
+from comarca.plans.analysis.scenarios import SCENARIOS, Scenario, compare_scenarios
 from comarca.plans.cleaning.census import department_ages
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.model.jobs import build_population
@@ -11,6 +14,7 @@ from comarca.plans.model.models import DerivedModel
 from comarca.plans.reports import coverage
 from comarca.plans.reports.jobs import per_capita_rates
 from comarca.sources.tables import read_table
+from comarca.storage import output_folder
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +37,22 @@ def underserved_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.underserved_departments(coverage.level_coverage(model))
 
 
+def compare_planning_scenarios(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scenarios: Sequence[Scenario] = SCENARIOS,
+) -> DataFrame:
+    """Show how each department's rank of need moves with the age bands and the capacity limit.
+
+    Departments are ranked within their province, for each stage of schooling and for large centres.
+    ``rank_change`` is against the first scenario. Each scenario's ``level_coverage`` and
+    ``large_centres`` are written to a subfolder of its name.
+    """
+    out_dir = output_folder(spark, out_dir, "compare_planning_scenarios")
+    return compare_scenarios(Registers.from_folder(spark, data_dir), scenarios, out_dir)
+
+
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the inhabited departments that lack a stage of schooling or any cultural centre.
 

@@ -1,6 +1,6 @@
 """How schools and cultural centres are spread over the people."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.conventions import STAGES
@@ -16,6 +16,12 @@ from comarca.plans.reports import charts, coverage
 from comarca.sources.tables import inline_rows
 from comarca.storage import materialize
 
+# Each service, with the columns of its supply and of the people who need it.
+SERVICES = {
+    **{s.label: {"supply": s.offerings_column, "people": s.population_column} for s in STAGES},
+    "Centros": {"supply": "centres", "people": "population"},
+}
+
 _AMOUNTS = ("schools", "centres", "population")
 
 
@@ -37,6 +43,11 @@ def coverage_rollup(totals: DataFrame) -> DataFrame:
     )
 
 
+def need_keys(people: Column, supply: Column) -> list[Column]:
+    """Keys that rise with need: no supply at all is worst, then the exact people per unit."""
+    return [supply == 0, *ratio_sort_keys(people, F.greatest(supply, F.lit(1)))]
+
+
 def underserved_departments(level_coverage: DataFrame, places: int = 3) -> DataFrame:
     """Per province and age group, the departments with the most children per offering.
 
@@ -44,7 +55,7 @@ def underserved_departments(level_coverage: DataFrame, places: int = 3) -> DataF
     """
     population, schools = F.col("population"), F.col("schools")
     points = charts.supply_vs_population(level_coverage, ["province", "department_id"])
-    need = [schools == 0, *ratio_sort_keys(population, F.greatest(schools, F.lit(1)))]
+    need = need_keys(population, schools)
     worst = top_per_group_with_ties(
         points.where(population > 0), ["province", "age_group"], [k.desc() for k in need], places
     )
@@ -61,17 +72,12 @@ def underserved_departments(level_coverage: DataFrame, places: int = 3) -> DataF
 
 def service_gaps(model: Model) -> DataFrame:
     """The departments where people live but a stage of schooling, or any centre, is lacking."""
-    services = {
-        stage.label: {"supply": stage.offerings_column, "people": stage.population_column}
-        for stage in STAGES
-    }
-    services["Centros"] = {"supply": "centres", "people": "population"}
     by_stage, *totals = model.compute(
         coverage.level_coverage, coverage.centre_counts, coverage.population_totals
     )
     departments = attach_totals(by_stage, "department_id", *totals)
     return (
-        stack_measures(departments, coverage.PLACE, "service", services)
+        stack_measures(departments, coverage.PLACE, "service", SERVICES)
         .where((F.col("supply") == 0) & (F.col("people") > 0))
         .select("department_id", "service", "province", "department", "people")
     )

@@ -65,11 +65,9 @@ def suggest_aliases(model: DerivedModel, max_distance: int = 3) -> DataFrame:
         .groupBy(*group)
         .agg(F.sum("count").alias("lost_rows"))
     )
-    names = model.department_keys.selectExpr("province_id", "match_name AS text", "department_id")
     return (
-        closest_texts(spellings, names, ["province_id"], max_distance)
+        closest_departments(spellings, model.department_keys, max_distance)
         .join(spellings, ["province_id", "text"])
-        .join(names.withColumnRenamed("text", "other_text"), ["province_id", "other_text"])
         .select(*group, "department_id", "other_text", "distance", "lost_rows")
         .withColumnsRenamed({"text": "spelling", "other_text": "replacement"})
     )
@@ -131,23 +129,35 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
 
 def source_code_conflicts(model: DerivedModel) -> DataFrame:
     """The centres whose claimed area code leads to another department than their place name."""
-    centres = model.placed_centres.select(
-        "centre_id",
-        F.col("department_id").alias("id_by_name"),
-        as_integer(F.col("department_code")).alias("area_number"),
-    )
-    areas = model.department_keys.select(
-        as_integer(F.concat(*AREA_KEY)).alias("area_number"),
-        F.col("department_id").alias("id_by_code"),
-    )
+    centres = model.placed_centres.withColumnRenamed("department_id", "id_by_name")
     status = F.when(F.isnull("id_by_name"), "code_only").otherwise("conflict")
     return (
-        resolve_key(centres, areas, ["area_number"], "id_by_code")
+        with_id_by_code(centres, model.department_keys)
         .where(F.isnotnull("id_by_code") & ~F.equal_null("id_by_code", "id_by_name"))
         .select("centre_id", "id_by_name", "id_by_code", status.alias("status"))
     )
 
 
+def with_id_by_code(centres: DataFrame, department_keys: DataFrame) -> DataFrame:
+    """Add ``id_by_code``, the first department with the area code that a centre's source claims."""
+    areas = department_keys.select(
+        as_integer(F.concat(*AREA_KEY)).alias("area_number"),
+        F.col("department_id").alias("id_by_code"),
+    )
+    claims = centres.withColumn("area_number", as_integer(F.col("department_code")))
+    return resolve_key(claims, areas, ["area_number"], "id_by_code").drop("area_number")
+
+
+def closest_departments(
+    spellings: DataFrame, department_keys: DataFrame, max_distance: int = 3
+) -> DataFrame:
+    """For each ``province_id`` and ``text``, that province's departments of the closest name."""
+    names = department_keys.selectExpr("province_id", "match_name AS text", "department_id")
+    closest = closest_texts(spellings, names, ["province_id"], max_distance)
+    candidates = names.withColumnRenamed("text", "other_text")
+    return closest.join(candidates, ["province_id", "other_text"])
+
+
 def _lost_rows(model: DerivedModel) -> DataFrame:
     """Counts of the rows without a department; ``province_id`` is null if that is unknown too."""
     schools, centres, places = model.compute(_school_places, _centre_places, attrgetter("places"))

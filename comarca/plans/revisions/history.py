@@ -1,10 +1,12 @@
-"""Every version of each school, with the period in which it held."""
+"""The school register over time: every version of each school, and the counts at month ends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comarca.functions.times import utc_month
 from comarca.operators.ordering import number_within, running_totals
 from comarca.plans.cleaning.schools import SCHOOL_STATE
+from comarca.plans.revisions.updates import precedence
 from comarca.storage import materialize
 
 
@@ -31,6 +33,42 @@ def school_history(schools: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def month_end_counts(schools: DataFrame, states: DataFrame) -> DataFrame:
+    """The schools of each place at the end of every month from the first change to the last.
+
+    A school's updates are first reduced to one per month, and its moves to changes of the counts,
+    so neither window is longer than the number of months.
+    """
+    place = ["province", "department"]
+    in_register = F.when(F.isnotnull("state"), F.struct(*(f"state.{name}" for name in place)))
+    monthly = materialize(
+        states.groupBy("school_id", utc_month(F.col("changed_at")).alias("month")).agg(
+            F.max_by(in_register, precedence()).alias("place")
+        )
+    )
+    span = monthly.agg(F.unix_date(F.min("month")), F.unix_date(F.max("month"))).first()
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in span)
+
+    start = schools.select("school_id", F.struct(*place).alias("place"))
+    was = F.lag("place").over(Window.partitionBy("school_id").orderBy(F.asc_nulls_first("month")))
+    changes = (
+        monthly.unionByName(start, allowMissingColumns=True)
+        .select(F.coalesce("month", first).alias("month"), "place", was.alias("was"))
+        .selectExpr("month", "stack(2, place, 1, was, -1) AS (place, change)")
+        .where(F.isnotnull("place"))
+        .groupBy("place", "month")
+        .agg(F.sum("change").alias("change"))
+    )
+    changes = materialize(changes)
+    months = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    calendar = changes.select("place").distinct().withColumn("later", F.explode(months))
+    every_month = calendar.select("place", F.add_months(first, "later").alias("month"))
+    so_far = F.sum("change").over(Window.partitionBy("place").orderBy("month"))
+    return every_month.join(changes, ["place", "month"], "left").select(
+        F.last_day("month").alias("month_end"), "place.*", F.zeroifnull(so_far).alias("schools")
+    )
+
+
 def _real_changes(timeline: DataFrame) -> DataFrame:
     steps = number_within(timeline, ["school_id"], [F.asc_nulls_first("valid_from")], "step")
     previous = steps.selectExpr("school_id", "step + 1 AS step", "state AS was")
