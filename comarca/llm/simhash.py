@@ -5,42 +5,40 @@ the bits are cut into blocks, a few differing bits must leave the other blocks u
 choice of that many blocks is therefore a key (Manku, Jain and Das Sarma, 2007).
 """
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One 64-bit sum tallies the votes on two bits. A word weighs less than its bytes, and a text has
-# fewer than 2**31 of those, so neither half can overflow.
-_BOTH_HALVES = 1 << 32 | 1
-_SIGNS = -(1 << 63) | 1 << 31
+from comarca.session import with_settings
+
+# One 64-bit sum tallies the votes on four bits, in lanes of sixteen.
+_LANE_BITS = 16
+_LANES = 0x0001_0001_0001_0001
 
 
 def with_fingerprints(rows: DataFrame) -> DataFrame:
     """Replace ``words`` by its ``fingerprint``. The other columns must identify the row.
 
     Rows without words are left out. Short words weigh less, as they are common to all texts.
+
+    The sums may wrap around, since only each bit's margin is read from them. It comes out right
+    up to 32,767 votes; a greater one may invert the bit, but does so for all similar lists alike.
     """
     identity = [name for name in rows.columns if name != "words"]
-    voters = rows.select(*identity, F.explode_outer("words").alias("word")).select(
-        *identity,
-        F.xxhash64("word").alias("hash"),
-        F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(5)).alias("weight"),
-        F.col("word").isNotNull().alias("is_word"),
-    )
-    tallies = (
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_BOTH_HALVES) * F.col("weight"))
-        for bit in range(32)
-    )
-    # Taking a tally from half the total weight flips the top bit of each half that has a majority.
-    halves = F.shiftright(F.sum("weight"), 1) * _BOTH_HALVES + (1 << 31)
-    bits = (
-        F.shiftrightunsigned((halves - tally).bitwiseAND(_SIGNS), 31 - bit)
-        for bit, tally in enumerate(tallies)
-    )
-    fingerprint = reduce(lambda so_far, bit: so_far.bitwiseXOR(bit), bits, F.lit((1 << 32) - 1))
-    return voters.where("is_word").groupBy(*identity).agg(fingerprint.alias("fingerprint"))
+    weight = F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(5)).cast("bigint")
+    votes = (F.shiftright(F.xxhash64("word"), bit).bitwiseAND(_LANES) for bit in range(_LANE_BITS))
+    # This lifts a lane's top bit exactly if its tally is over half the total weight.
+    bias = (0x7FFF - F.shiftright(F.sum(weight), 1)) * _LANES
+    majorities = (F.shiftright(F.sum(ayes * weight) + bias, _LANE_BITS - 1) for ayes in votes)
+    bits = (F.shiftleft(won.bitwiseAND(_LANES), bit) for bit, won in enumerate(majorities))
+    with with_settings(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        # An inner explode would have Spark compute the words once more, to filter on them.
+        voters = rows.select(*identity, F.explode_outer("words").alias("word"))
+        tallied = voters.groupBy(*identity).agg(
+            sum(bits).alias("fingerprint"), F.count("word").alias("voters")
+        )
+        return tallied.where(F.col("voters") > 0).drop("voters")
 
 
 def block_keys(fingerprint: Column, blocks: int, radius: int) -> Column:
