@@ -95,20 +95,19 @@ def _verify(sets: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(described, side)
     total = f"(low_set.size + high_set.size) * {percent:d}"
     return pairs.select(
-        "low",
-        "high",
+        "link",
         F.expr(f"({total} + {99 + percent:d}) DIV {100 + percent:d}").alias("needed"),
         F.col("low_set.prefix").alias("prefix"),
         F.col("low_set.shared").alias("first"),
         F.col("high_set.shared").alias("second"),
-    ).mapInArrow(_overlapping_pairs, "low bigint, high bigint")
+    ).mapInArrow(_overlapping_pairs, "link struct<node: bigint, root: bigint>")
 
 
 def _overlapping_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = ((keys.values.to_numpy() for keys in batch[side]) for side in ("first", "second"))
         links = map(_overlaps, *sets, batch["prefix"].to_numpy(), batch["needed"].to_numpy())
-        yield batch.select(["low", "high"]).filter(np.fromiter(links, bool))
+        yield batch.select(["link"]).filter(np.fromiter(links, bool))
 
 
 def _overlaps(first: np.ndarray, second: np.ndarray, prefix: int, needed: int) -> bool:

@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.documents import with_row_ids
-from comarca.llm.linking import linked_groups, posting_entry
+from comarca.llm.linking import linked_groups, posting_entry, thinned_out
 from comarca.llm.simhash import block_keys, hamming_distance, with_fingerprints
 from comarca.storage import materialize, staged
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+# A run of letters, decimal digits and marks.
+_WORD = r"[\p{LD}\p{M}]+"
 _IDENTITY = ["line_hash", "fingerprint", "size"]
 
-# The documents that hold a candidate are marked in a broadcast bitmap of at most so many words.
-_BITMAP_WORDS = 1 << 20
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -66,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = SIMILARITY
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(is_changed, length).otherwise(F.col("row.n_chars")))
-    surviving = _shortened(docs, similarity).where(~F.col("is_emptied"))
+    surviving = _shortened(docs, similarity).where(~is_changed | F.col("text").rlike(_WORD))
     return surviving.select(row.alias("row")).select("row.*")
 
 
@@ -79,7 +77,6 @@ def _shortened(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return joined.withColumn("lines", lines).select(
         "row",
         F.coalesce("removed", F.array()).alias("removed_lines"),
-        F.coalesce("is_emptied", F.lit(False)).alias("is_emptied"),
         F.coalesce(text, "row.text").alias("text"),
     )
 
@@ -104,12 +101,7 @@ def _removals(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
         place != F.col("node")
     )
     removed = later_copies.select("row_id", "number").union(later_variants.select("node.*"))
-    return (
-        removed.groupBy("row_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("removed"))
-        .join(occurrences.groupBy("row_id").count(), "row_id")
-        .select("row_id", "removed", (F.size("removed") == F.col("count")).alias("is_emptied"))
-    )
+    return removed.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
 
 
 def _words(line: Column) -> Column:
@@ -117,25 +109,21 @@ def _words(line: Column) -> Column:
 
 
 def _block_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The keys of each line that other lines have too.
+    """The keys of each line that other lines may have too.
 
     Nearly all keys belong to one line, so they are first counted on the bare fingerprints.
     """
     reach = F.expr(f"size * 100L DIV {similarity.percent:d}")
-    editable = lines.where(reach > F.col("size"))
     keys = block_keys(F.col("fingerprint"), similarity.blocks, similarity.radius)
-    keyed = editable.select("fingerprint", F.explode(keys).alias("key"))
-    is_close_pair = (F.count("*") == 2) & (
-        F.bit_count(F.bit_xor("fingerprint")) <= similarity.max_bits
-    )
-    counted = keyed.groupBy("key").agg((is_close_pair | (F.count("*") > 2)).alias("is_shared"))
+    keyed = lines.where(reach > F.col("size")).withColumn("key", F.explode(keys))
+    holders, distance = F.count("*"), F.bit_count(F.bit_xor("fingerprint"))
+    is_shared = (holders > 2) | ((holders == 2) & (distance <= similarity.max_bits))
+    counted = keyed.groupBy("key").agg(is_shared.alias("is_shared"))
     shared = materialize(counted.where("is_shared").select("key"))
-    sharing = keyed.join(shared.hint("shuffle_hash"), "key", "semi").groupBy("fingerprint")
     entry = posting_entry(
         F.col("node"), F.col("size"), reach, F.col("copies"), bits=F.col("fingerprint")
     )
-    listed = editable.join(sharing.agg(F.collect_set("key").alias("keys")), "fingerprint")
-    return materialize(listed.withColumn("key", F.explode("keys")).select("key", entry))
+    return materialize(thinned_out(keyed, shared, "key").select("key", entry))
 
 
 def _verify(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
@@ -155,16 +143,12 @@ def _verify(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
     is_close = F.when(F.aggregate(edits, F.lit(0), lambda a, b: a + b) <= allowed, True).otherwise(
         F.call_function("levenshtein", *sides, allowed) >= 0
     )
-    return pairs.where(is_close).select("low", "high")
+    return pairs.where(is_close).select("link")
 
 
 def _fetch_symbols(rows: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at the places, with each word hashed to one of a million characters."""
-    word = F.pmod(F.shiftright("row_id", 6), F.lit(_BITMAP_WORDS)).alias("bitmap_word")
-    bit = F.expr("shiftleft(1L, int(row_id & 63))")
-    bitmap = F.broadcast(places.groupBy(word).agg(F.bit_or(bit).alias("marks")))
-    marked = rows.select("row_id", "row.text", word).join(bitmap, "bitmap_word")
-    wanted = marked.where(bit.bitwiseAND(F.col("marks")) != 0)
+    wanted = thinned_out(rows.select("row_id", "row.text"), places, "row_id")
     lines = wanted.select("row_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
     def character(spelling: Column) -> Column:

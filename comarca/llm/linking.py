@@ -5,8 +5,9 @@ similar. A million near copies share many keys, and joining them would give half
 nearly all between entries that are connected anyway. So the join runs in passes:
 
 1. Under each key, the entry with the highest priority is paired with all others.
-2. Where a key still holds several groups, a few more of its entries are paired with all others.
-3. Every entry that is still outside its key's largest group is paired with all others.
+2. Each stray, an entry outside its key's largest group, is paired with all others. In a crowded
+   key it first meets only a few of them, which is enough to connect most.
+3. The strays that remain in crowded keys are paired with all others.
 
 A pair is skipped only if it is connected already or was verified before, so the groups are exactly
 those of the full join. Everything here is DataFrame operations on stored tables.
@@ -17,12 +18,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comarca.operators.aggregates import varies
 from comarca.storage import materialize
 
-PROBES_PER_KEY = 16
+# A key is crowded if pairing its strays with all its entries would make more pairs than this.
+CROWDED_PAIRS = 2000
+PROBES_PER_KEY = 8
 
-# The entries of a key meet the probing ones in portions of this size, each in any task.
-ENTRIES_PER_SALT = 256
+# The strays of a key meet their partners in portions of this size, each in any task.
+STRAYS_PER_SALT = 64
+
+# Where a join wants few of many rows, a broadcast bitmap of at most so many words thins them out.
+_BITMAP_WORDS = 1 << 20
 
 
 def posting_entry(node: Column, size: Column, reach: Column, priority: Column, **traits) -> Column:
@@ -42,32 +49,35 @@ def linked_groups(
     """Each linked ``node`` with the least node of its group as ``root``; roots are not listed.
 
     ``may_link`` filters pairs of entries within the join. ``verify`` takes the remaining pairs of
-    nodes, as ``low`` and ``high``, and returns those that link. It sees each pair once at most.
+    nodes, as ``low`` and ``high``, and returns the column ``link`` of those that are similar. It
+    sees each pair once at most.
     """
     entry, other = F.col("entry"), F.col("other")
     fits = (entry.size <= other.reach) & (other.size <= entry.reach) & may_link(entry, other)
-    ends = F.least(entry.node, other.node), F.greatest(entry.node, other.node)
 
-    def candidates(paired: DataFrame) -> DataFrame:
-        return paired.where(fits).select(*ends).toDF("low", "high").distinct()
+    def candidates(paired: DataFrame, *groups: str) -> DataFrame:
+        low, high = F.least(entry.node, other.node), F.greatest(entry.node, other.node)
+        link = F.struct(F.greatest(*groups).alias("node"), F.least(*groups).alias("root"))
+        pairs = paired.where(fits).groupBy(low.alias("low"), high.alias("high"))
+        return pairs.agg(F.any_value(link).alias("link"))
 
     def extended(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         if pairs.isEmpty() or (links := materialize(verify(pairs))).isEmpty():
             return groups
-        return connected_groups(groups.union(links.select("high", "low")))
+        return connected_groups(groups.union(links.select("link.*")))
 
     followers = materialize(_with_leaders(postings))
-    tried = materialize(candidates(followers))
-    groups = extended(tried.toDF("node", "root").limit(0), tried)
+    tried = materialize(candidates(followers, "entry.node", "other.node"))
+    groups = extended(tried.select("link.*").limit(0), tried)
     undecided = followers.where(F.col("entries") > 2)
-    for probes in (PROBES_PER_KEY, None):
+    for is_crowded in (F.col("strays") > CROWDED_PAIRS / F.col("entries"), F.lit(False)):
         if undecided.isEmpty():
             break
         contested = materialize(_contested(undecided.select("key", "entry"), groups))
-        pairs = candidates(_with_probes(contested, probes)).join(tried, ["low", "high"], "anti")
-        pairs = materialize(pairs)
+        pairs = candidates(_with_strays(contested, is_crowded), "group", "other_group")
+        pairs = materialize(pairs.join(tried, ["low", "high"], "anti"))
         groups, tried = extended(groups, pairs), tried.union(pairs)
-        undecided = contested.where(F.col("strays") > PROBES_PER_KEY)
+        undecided = contested.where(is_crowded)
     return groups
 
 
@@ -77,21 +87,31 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Each node takes its least neighbour as parent. That link then skips a generation and all others
     move up to the parents, so that long chains halve in every pass (Liu and Tarjan, 2019).
     """
-    node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    ends = F.when(root == parent, node).otherwise(parent), F.coalesce("above", root)
-    has_moved = (root != parent) | F.col("above").isNotNull()
+    root, parent = F.col("root"), F.col("parent")
+    ends = F.when(root == parent, F.col("node")).otherwise(parent), F.coalesce("above", root)
     while True:
-        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
-        moved = materialize(
+        uses = links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+        is_unsettled = varies("root") | (F.count("root") < F.count("*"))
+        summary = F.min("root").alias("parent"), is_unsettled.alias("is_unsettled")
+        nodes = materialize(uses.groupBy("node").agg(*summary).where(parent.isNotNull()))
+        parents = nodes.select("node", "parent")
+        if nodes.where("is_unsettled").isEmpty():
+            return parents.toDF("node", "root")
+        links = materialize(
             links.join(parents, "node")
             .join(parents.toDF("root", "above"), "root", "left")
             .where(ends[0] != ends[1])
-            .groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-            .agg(F.bool_or(has_moved).alias("has_moved"))
+            .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
         )
-        links = moved.drop("has_moved")
-        if moved.where("has_moved").isEmpty():
-            return links
+
+
+def thinned_out(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows with a wanted value of an integer column, and some others, without a shuffle."""
+    word = F.pmod(F.shiftright(column, 6), F.lit(_BITMAP_WORDS)).alias("bitmap_word")
+    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("marks")))
+    marked = rows.select("*", word).join(bitmap, "bitmap_word")
+    return marked.where(bit.bitwiseAND(F.col("marks")) != 0).select(*rows.columns)
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
@@ -126,23 +146,25 @@ def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(materialize(lists.where(F.col("strays") > 0)), "key")
 
 
-def _with_probes(contested: DataFrame, probes: int | None) -> DataFrame:
-    """Pair the entries of each key with its strays, wherever their groups differ.
+def _with_strays(contested: DataFrame, is_crowded: Column) -> DataFrame:
+    """Pair the strays of each key with its entries, wherever their groups differ.
 
-    If there are more strays than ``probes``, about that many stand in for them in this pass,
-    together with as many entries of the highest priority.
+    In a crowded key, only the entries of the highest priority take part, and a few strays drawn by
+    lot, so that a second large group comes together too.
     """
-    probing = contested.where(F.col("group") != F.col("largest"))
-    if probes:
-        place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("entry")))
-        crowded = contested.where(F.col("strays") > probes).withColumn("place", place)
-        lot = F.pmod(F.xxhash64("entry.node"), F.lit(1 << 40)) / (1 << 40)
-        drawn = probing.where(lot * F.col("strays") < probes)
-        probing = drawn.union(crowded.where(F.col("place") <= probes).drop("place"))
-
-    salts = F.ceil(F.col("entries") / ENTRIES_PER_SALT)
-    spread = contested.withColumn("salt", F.pmod(F.xxhash64("entry.node"), salts))
-    copied = probing.select(
+    strays = contested.where(F.col("group") != F.col("largest"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("entry")))
+    ranked = contested.where(is_crowded).withColumn("place", place)
+    lot = F.pmod(F.xxhash64("entry.node"), F.lit(1 << 40)) / (1 << 40)
+    partners = (
+        contested.where(~is_crowded)
+        .union(ranked.where(F.col("place") <= PROBES_PER_KEY).drop("place"))
+        .union(strays.where(is_crowded & (lot * F.col("strays") < PROBES_PER_KEY)))
+    )
+
+    salts = F.ceil(F.col("strays") / STRAYS_PER_SALT)
+    spread = strays.withColumn("salt", F.pmod(F.xxhash64("entry.node"), salts))
+    copied = partners.select(
         "key",
         F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
         F.col("entry").alias("other"),
