@@ -1,7 +1,7 @@
 """A small convolutional network over raw bytes, in numpy.
 
 A text is covered by overlapping chunks. Learned filters slide over each chunk and are max-pooled,
-a hidden layer judges the chunk, and the mean over all chunks gives one probability. Pooling by
+a hidden layer rates the chunk, and the mean over all chunks gives one probability. Pooling by
 chunk lets the network notice what is absent too: in a repetitive passage, few filters fire.
 """
 
@@ -50,7 +50,7 @@ def probabilities(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
 
     chunk_at = sliding_window_view(np.frombuffer(joined_bytes(texts), np.uint8), CHUNK_BYTES)
     evidence = [
-        _judge(network, _pool(network, chunk_at[some])) @ network.output
+        _hidden_layer(network, _pool(network, chunk_at[some])) @ network.output
         for some in np.split(starts, range(_CHUNKS_PER_STEP, len(starts), _CHUNKS_PER_STEP))
     ]
     totals = np.add.reduceat(np.concatenate(evidence), first_chunks)
@@ -95,11 +95,11 @@ def gradients(network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray) -> B
     responses = _respond(network, spans)
     strongest = responses.argmax(axis=1)
     pooled = np.take_along_axis(responses, strongest[:, None], 1)[:, 0] + network.filter_bias
-    judged = _judge(network, pooled)
-    evidence = (judged @ network.output).reshape(texts, per_text).mean(axis=1)
+    hidden = _hidden_layer(network, pooled)
+    evidence = (hidden @ network.output).reshape(texts, per_text).mean(axis=1)
 
-    error = np.repeat((_sigmoid(evidence + network.output_bias) - labels) / len(judged), per_text)
-    at_hidden = np.outer(error, network.output) * (judged > 0)
+    error = np.repeat((_sigmoid(evidence + network.output_bias) - labels) / len(hidden), per_text)
+    at_hidden = np.outer(error, network.output) * (hidden > 0)
     at_pooled = at_hidden @ network.hidden.T
     # Only the bytes under a filter's strongest response affect the result.
     at_filters = np.zeros_like(network.filters)
@@ -111,7 +111,7 @@ def gradients(network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray) -> B
         at_pooled.sum(axis=0),
         pooled.T @ at_hidden,
         at_hidden.sum(axis=0),
-        error @ judged,
+        error @ hidden,
         error.sum(keepdims=True),
     )
 
@@ -132,7 +132,7 @@ def _pool(network: ByteNetwork, chunks: np.ndarray) -> np.ndarray:
     return strongest + network.filter_bias
 
 
-def _judge(network: ByteNetwork, pooled: np.ndarray) -> np.ndarray:
+def _hidden_layer(network: ByteNetwork, pooled: np.ndarray) -> np.ndarray:
     return np.maximum(pooled @ network.hidden + network.hidden_bias, 0)
 
 

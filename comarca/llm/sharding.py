@@ -46,6 +46,7 @@ def assign_shards(
             "size",
             F.xxhash64(F.to_json(F.struct("*"))).alias("lot"),
             F.spark_partition_id().alias("origin"),
+            F.lit(0).alias("shard"),
         )
     )
     coordinates = [F.col("row")[name] for name in dimensions]
@@ -58,7 +59,7 @@ def assign_shards(
     widths = F.array(*(extent / (full or 1) for extent, full in zip(extents, whole)))
 
     # A node is known by the first of its shards and by how many leaves it has yet to become.
-    nodes = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    nodes = points.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
         nodes = _split(nodes, coordinates, widths)
     slotted = number_within(nodes, ["shard"], [*coordinates, "lot", "origin"], "slot")

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from comarca.storage import materialize
@@ -22,6 +22,7 @@ from comarca.storage import materialize
 ROWS_PER_BLOCK = 8192
 ROWS_PER_TILE = 16_384
 QUERIES_PER_TILE = 512
+TILES_PER_TASK = 200
 
 # Queries are answered together until their bitmaps have this many words, which a CPU cache holds.
 _WORDS_PER_STEP = 8192
@@ -60,9 +61,11 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     row_parts = math.ceil((index.agg(F.sum(F.size("ids"))).first()[0] or 1) / ROWS_PER_TILE)
     query_parts = math.ceil((asked.count() or 1) / QUERIES_PER_TILE)
 
-    def tiles(side: DataFrame, row_part: Column, query_part: Column):
-        # The work of a tile far outweighs its bytes, so Spark must not merge the partitions.
-        tasks = min(row_parts * query_parts, 8 * index.sparkSession.sparkContext.defaultParallelism)
+    # The work of a tile far outweighs its bytes, so Spark must not size the tasks by those.
+    tile_count, cores = row_parts * query_parts, index.sparkSession.sparkContext.defaultParallelism
+    tasks = min(tile_count, max(8 * cores, tile_count // TILES_PER_TASK))
+
+    def tiles(side: DataFrame, row_part: Column, query_part: Column) -> GroupedData:
         tiled = side.withColumn("row_part", row_part).withColumn("query_part", query_part)
         return tiled.repartition(tasks, "row_part", "query_part").groupBy("row_part", "query_part")
 
@@ -109,7 +112,9 @@ def _search_tile(k: int, blocks: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.Table.from_batches(matches, _MATCHES)
 
 
-def _search_block(k: int, block: dict, query_ids: np.ndarray, weights: np.ndarray):
+def _search_block(
+    k: int, block: dict, query_ids: np.ndarray, weights: np.ndarray
+) -> pa.RecordBatch:
     ids, lowest = np.array(block["ids"]), np.array(block["lowest"], np.int64)
     candidates = _pack(ids != query_ids[:, None])
     shape = block["depth"], len(lowest), candidates.shape[1]
