@@ -112,17 +112,17 @@ def predict_lowest_level(school_rows: DataFrame) -> DataFrame:
     trained_level = F.when(~F.col("held_out"), F.col("known_level"))
     counts = (F.count_if(trained_level == n).alias(flag) for flag, n in LEVEL_FLAGS.items())
     chances = _level_chances(materialize(schools.groupBy(*description).agg(*counts)))
-    judged = lookup_join(schools, chances, description).withColumn("trained_level", trained_level)
-    judged = materialize(judged.drop(*description))
+    rated = lookup_join(schools, chances, description).withColumn("trained_level", trained_level)
+    rated = materialize(rated.drop(*description))
 
     odds = [F.col(flag) * F.exp(F.zeroifnull(f"{flag}_lift")) for flag in LEVEL_FLAGS]
     best = F.array_position(F.array(*odds), F.nullifzero(F.greatest(*odds)))
-    return judged.join(_word_lifts(judged), list(ROW_ID), "left").select(
+    return rated.join(_word_lifts(rated), list(ROW_ID), "left").select(
         *ROW_ID, "known_level", "held_out", best.alias("predicted_level")
     )
 
 
-def _word_lifts(judged: DataFrame) -> DataFrame:
+def _word_lifts(rated: DataFrame) -> DataFrame:
     """For each row and level, the logarithm of the factor that all its words give together."""
 
     def lift(flag: str, level: int) -> Column:
@@ -131,7 +131,7 @@ def _word_lifts(judged: DataFrame) -> DataFrame:
         beyond_noise = F.greatest(F.abs(surplus) - WORD_SIGNIFICANCE * F.sqrt(expected), F.lit(0))
         return F.log1p(F.signum(surplus) * beyond_noise / expected).alias(f"{flag}_lift")
 
-    uses = judged.withColumn("word", F.explode("words"))
+    uses = rated.withColumn("word", F.explode("words"))
     training = uses.where(F.isnotnull("trained_level"))
     lifts = training.groupBy("word").agg(*starmap(lift, LEVEL_FLAGS.items()))
     names = lifts.columns[1:]

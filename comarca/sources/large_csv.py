@@ -17,13 +17,25 @@ from comarca.operators.sections import fill_down
 from comarca.sources import csv_files
 from comarca.storage import materialize
 
+# Two stray quotes far apart would make one record of all lines between them, too large for a task.
+MAX_RECORD_BYTES = 256 * 2**20
+RUNAWAY_RECORD = "a quoted cell runs on for hundreds of megabytes"
+
 
 def decode_csv_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Like ``decode_csv_files``, from each ``line`` with its ``source_file`` and ``position``."""
     numbered = _number_records(_mark_open_quotes(lines))
-    not_utf8 = F.when(~F.bool_and("is_utf8"), csv_files.NOT_UTF8)
-    reason = not_utf8.when(F.bool_or("is_unclosed"), csv_files.OPEN_QUOTES).alias("reason")
-    unreadable = materialize(numbered.groupBy("file_name").agg(reason).dropna())
+    spans = numbered.groupBy("file_name", "row_no").agg(
+        F.bool_and("is_utf8").alias("is_utf8"),
+        F.bool_or("is_unclosed").alias("is_unclosed"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+    )
+    reason = (
+        F.when(~F.bool_and("is_utf8"), csv_files.NOT_UTF8)
+        .when(F.bool_or("is_unclosed"), csv_files.OPEN_QUOTES)
+        .when(F.max("bytes") > MAX_RECORD_BYTES, RUNAWAY_RECORD)
+    )
+    unreadable = materialize(spans.groupBy("file_name").agg(reason.alias("reason")).dropna())
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     records = materialize(

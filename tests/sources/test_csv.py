@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from comarca.sources import delivered
+from comarca.sources import delivered, large_csv
 from comarca.sources.csv_files import decode_csv_files, scan_csv
 from comarca.sources.large_csv import decode_csv_lines
 from comarca.sources.sinks import read_csv_output, sink_csv
@@ -95,6 +95,14 @@ def test_files_split_over_many_tasks_equal_those_read_whole(split_spark, tmp_pat
     assert Counter(decode_csv_lines(lines, HEADERS).collect()) == expected
 
 
+def test_a_runaway_record_is_refused_before_it_is_put_together(spark, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
+    rows = [("f", *line) for line in enumerate(["Nombre", '"a', *["b"] * 60, 'c"'])]
+    lines = inline_rows(spark, rows, "source_file string, position int, line string")
+    (refused,) = decode_csv_lines(lines, HEADERS).collect()
+    assert refused.reason == large_csv.RUNAWAY_RECORD
+
+
 def test_scan_reads_text_without_inferring_types(spark, tmp_path):
     (tmp_path / "f.csv").write_bytes(csv_bytes([["C. P.", "Mail "], ["06", 'a\n"b"']]))
     assert scan_csv(spark, str(tmp_path)).first().asDict() == {"C. P.": "06", "Mail ": 'a\n"b"'}
