@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.llm.batches import SMALL_BATCHES
 from comarca.llm.documents import text_or_empty, with_row_ids
-from comarca.llm.linking import linked_groups, posting_entry
+from comarca.llm.linking import linked_groups, posting_entry, thinned_out
 from comarca.llm.shingles import commonness, shingle_sets
+from comarca.session import with_settings
 from comarca.storage import materialize, staged
 
 _SUFFIX_FILTER_DEPTH = 3
@@ -44,9 +46,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 @staged
 def _group(rows: DataFrame, words: int, percent: int) -> DataFrame:
     texts = rows.select("row_id", text_or_empty("row.text").alias("text"))
-    sizes, shared = shingle_sets(texts, words)
-    sets = materialize(_with_shared_prefix(shared.join(sizes, "row_id"), percent))
-    groups = linked_groups(_prefix_postings(sets, percent), partial(_verify, sets, percent))
+    # A prefix starts with the document's own shingles. This counts the shared ones after them.
+    prefix = F.expr(f"int(size(shared) - (size * {percent:d} + 99) DIV 100 + 1)")
+    with with_settings(rows.sparkSession, SMALL_BATCHES):
+        sizes, sharing = shingle_sets(texts, words, percent)
+        sets = materialize(sharing.withColumn("prefix", prefix))
+        groups = linked_groups(_prefix_postings(sets, percent), partial(_verify, sets, percent))
 
     ids = rows.select("row_id", "row.doc_id")
     roots = groups.toDF("row_id", "root").join(ids.toDF("root", "root_id"), "root")
@@ -63,13 +68,6 @@ def _group(rows: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
-def _with_shared_prefix(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets whose prefix reaches beyond their own shingles, and by how many it does."""
-    least_overlap = F.expr(f"(size * {percent:d} + 99) DIV 100")
-    prefixed = sets.withColumn("prefix", (F.size("shared") - least_overlap + 1).cast("int"))
-    return prefixed.where(F.col("prefix") > 0).withColumn("shared", F.sort_array("shared"))
-
-
 def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     """One posting for each shared shingle of a prefix.
 
@@ -90,11 +88,12 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _verify(sets: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
+    paired = pairs
     for side in ("low", "high"):
         described = sets.select(F.col("row_id").alias(side), F.struct("*").alias(f"{side}_set"))
-        pairs = pairs.join(described, side)
+        paired = paired.join(thinned_out(described, pairs, side), side)
     total = f"(low_set.size + high_set.size) * {percent:d}"
-    return pairs.select(
+    return paired.select(
         "link",
         F.expr(f"({total} + {99 + percent:d}) DIV {100 + percent:d}").alias("needed"),
         F.col("low_set.prefix").alias("prefix"),

@@ -1,8 +1,8 @@
 """The word n-grams of every document, ordered from the rarest in the corpus to the commonest.
 
 Most shingles occur in one document only. They can match nothing, so a document is described by how
-many shingles it has and by those that it shares. Finding them takes one shuffle, of 64-bit hashes
-in packed arrays, into buckets of bounded size.
+many shingles it has and by those that it shares. Shingles travel as 64-bit hashes in packed
+arrays: to buckets of bounded size to be counted, and the shared ones back to blocks of documents.
 """
 
 import math
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import offsets_of, portion_slices, split_words
@@ -30,19 +30,22 @@ MAX_HOT_SHINGLES = 500_000
 # A shared shingle is known by the logarithm of its frequency, above this many bits of its hash.
 _HASH_BITS = 56
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PRIME = 2**31 - 1
+_PACKED = "bucket int, row_ids array<bigint>, shingles array<bigint>"
 
 
-def shingle_sets(texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
-    """From ``row_id`` and ``text``, each row's ``size``, and the ``shared`` shingles of some.
+def shingle_sets(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """From ``row_id`` and ``text``, each row's ``size``, and some rows' sorted ``shared`` ones.
 
-    A text of fewer words than a shingle is one shingle, and a text without words has none.
+    Those are the rows that share at least ``percent`` of their shingles with any others. A text of
+    fewer words than a shingle is one shingle, and a text without words has none.
     """
-    survey = materialize(
-        texts.mapInArrow(partial(_survey, words), "row_id bigint, shingle bigint, count bigint")
+    tally = materialize(
+        texts.mapInArrow(partial(_tally, words), "row_id bigint, shingle bigint, count bigint")
     )
-    sizes = survey.where(F.col("row_id").isNotNull()).select("row_id", F.col("count").alias("size"))
+    sizes = tally.where(F.col("row_id").isNotNull()).select("row_id", F.col("count").alias("size"))
     hot = (
-        survey.where(F.col("shingle").isNotNull())
+        tally.where(F.col("shingle").isNotNull())
         .groupBy("shingle")
         .agg(F.sum("count").alias("documents"))
         .where(F.col("documents") >= HOT_DOCUMENTS)
@@ -54,21 +57,18 @@ def shingle_sets(texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, math.ceil(total / SHINGLES_PER_BUCKET))
 
+    def in_buckets(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        return _keep_shared(hot, bucket)
-
-    shared = (
-        texts.mapInArrow(
-            partial(_deal, words, hot, buckets),
-            "bucket bigint, row_ids array<bigint>, shingles array<bigint>",
-        )
-        .groupBy("bucket")
-        .applyInArrow(keep_shared, "row_id bigint, shared array<bigint>")
-        .repartition("row_id")
-        .groupBy("row_id")
-        .agg(F.flatten(F.collect_list("shared")).alias("shared"))
-    )
-    return sizes, shared
+        return pa.table(_keep_shared(hot, buckets, bucket))
+
+    dealt = texts.mapInArrow(partial(_deal, words, hot, buckets), _PACKED)
+    shared = in_buckets(dealt).applyInArrow(keep_shared, _PACKED)
+    blocked = sizes.withColumn("bucket", F.pmod(_scatter(F.col("row_id")), buckets).cast("int"))
+    gathered = in_buckets(shared).cogroup(in_buckets(blocked))
+    schema = "row_id bigint, size bigint, shared array<bigint>"
+    return sizes, gathered.applyInArrow(partial(_gather, percent), schema)
 
 
 def commonness(shingle: Column) -> Column:
@@ -76,7 +76,7 @@ def commonness(shingle: Column) -> Column:
     return F.shiftright(shingle, _HASH_BITS)
 
 
-def _survey(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the shingles of each row, and the rows of each shingle that recurs within a portion."""
     for row_ids, sizes, shingles in _shingled(words, batches):
         distinct, counts = np.unique(shingles, return_counts=True)
@@ -94,25 +94,45 @@ def _deal(
     for row_ids, sizes, shingles in _shingled(words, batches):
         owners = np.repeat(row_ids, sizes)
         is_hot = pc.is_in(shingles, hot["shingle"]).to_numpy(zero_copy_only=False)
-        scattered = (owners.view(np.uint64) * _MULTIPLIER >> 16).view(np.int64)
-        bucket = np.where(is_hot, scattered, shingles) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        columns = _runs(bucket[order], owners[order], shingles[order])
-        yield pa.record_batch(columns, ["bucket", "row_ids", "shingles"])
+        yield _pack(np.where(is_hot, _scatter(owners), shingles), buckets, owners, shingles)
 
 
-def _keep_shared(hot: pa.Table, bucket: pa.Table) -> pa.Table:
-    owners = pc.list_flatten(bucket["row_ids"]).to_numpy()
-    shingles = pc.list_flatten(bucket["shingles"]).to_numpy()
+def _keep_shared(hot: pa.Table, buckets: int, bucket: pa.Table) -> pa.RecordBatch:
+    owners, shingles = _unpack(bucket)
     distinct, which, documents = np.unique(shingles, return_inverse=True, return_counts=True)
     listed = hot["documents"].take(pc.index_in(distinct, hot["shingle"]))
     documents = pc.coalesce(listed, documents).to_numpy()[which]
 
-    shared = np.flatnonzero(documents > 1)
-    shared = shared[np.argsort(owners[shared], kind="stable")]
+    shared = documents > 1
     quarters = (4 * np.log2(documents[shared] + 0.5)).astype(np.int64).clip(max=127)
     keys = quarters << _HASH_BITS | shingles[shared] & (1 << _HASH_BITS) - 1
-    return pa.table(_runs(owners[shared], keys), ["row_id", "shared"])
+    return _pack(_scatter(owners[shared]), buckets, owners[shared], keys)
+
+
+def _gather(percent: int, block: pa.Table, sizes: pa.Table) -> pa.Table:
+    owners, keys = _unpack(block)
+    order = np.lexsort([keys, owners])
+    row_ids, shared = _runs(owners[order], keys[order])
+    size = sizes["size"].take(pc.index_in(row_ids, sizes["row_id"])).to_numpy()
+    shares_enough = pc.list_value_length(shared).to_numpy() >= -(-size * percent // 100)
+    return pa.table([row_ids, size, shared], ["row_id", "size", "shared"]).filter(shares_enough)
+
+
+def _scatter[Ids: (np.ndarray, Column)](row_ids: Ids) -> Ids:
+    """Spreads ids of any regular spacing evenly, by arithmetic that Spark and numpy do alike."""
+    reduced = (row_ids % _PRIME + _PRIME) * 1_583_458_089 % _PRIME
+    return reduced * reduced % _PRIME
+
+
+def _pack(lots: np.ndarray, buckets: int, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    bucket = (lots % buckets).astype(np.int32)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    columns = _runs(bucket[order], owners[order], keys[order])
+    return pa.record_batch(columns, ["bucket", "row_ids", "shingles"])
+
+
+def _unpack(bucket: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(bucket[name]).to_numpy() for name in ("row_ids", "shingles")]
 
 
 def _runs(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
