@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from comarca.llm.batches import SMALL_BATCHES
 from comarca.llm.documents import text_or_empty, with_row_ids
-from comarca.llm.linking import linked_groups, posting_entry, thinned_out
+from comarca.llm.linking import all_candidates, linked_groups, posting_entry, thinned_out
 from comarca.llm.shingles import commonness, shingle_sets
 from comarca.session import with_settings
 from comarca.storage import materialize, staged
 
 _SUFFIX_FILTER_DEPTH = 3
+_LINKS = "link struct<node: bigint, root: bigint>, similarity double"
 
 
 def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -43,14 +44,38 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     return rows.join(dropped, "row_id", "anti").select("row.*")
 
 
+def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """The links behind :func:`find_near_duplicates`: ``doc_id``, ``other_id`` and ``similarity``.
+
+    Of rows with equal sets, the first stands for all, and the others link to it alone. Every link
+    between different sets is listed, so many near copies give a result of quadratic size.
+    """
+    return _pair(with_row_ids(docs), words, percent)
+
+
+@staged
+def _pair(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    _, sets = _prefixed_sets(rows, words, percent)
+    copies = sets.where("size = size(shared)")
+    firsts = materialize(copies.groupBy("shared").agg(F.min("row_id").alias("root")))
+    later = copies.join(firsts, "shared").where("row_id > root")
+    members = materialize(later.select("row_id", "root"))
+    postings = _prefix_postings(sets.join(members, "row_id", "anti"), percent)
+    links = _verify(sets, percent, all_candidates(postings)).select("link.*", "similarity")
+
+    ids = rows.select("row_id", "row.doc_id")
+    return (
+        links.union(members.withColumn("similarity", F.lit(1.0)))
+        .join(ids.toDF("root", "doc_id"), "root")
+        .join(ids.toDF("node", "other_id"), "node")
+        .select("doc_id", "other_id", "similarity")
+    )
+
+
 @staged
 def _group(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    texts = rows.select("row_id", text_or_empty("row.text").alias("text"))
-    # A prefix starts with the document's own shingles. This counts the shared ones after them.
-    prefix = F.expr(f"int(size(shared) - (size * {percent:d} + 99) DIV 100 + 1)")
+    sizes, sets = _prefixed_sets(rows, words, percent)
     with with_settings(rows.sparkSession, SMALL_BATCHES):
-        sizes, sharing = shingle_sets(texts, words, percent)
-        sets = materialize(sharing.withColumn("prefix", prefix))
         groups = linked_groups(_prefix_postings(sets, percent), partial(_verify, sets, percent))
 
     ids = rows.select("row_id", "row.doc_id")
@@ -68,6 +93,16 @@ def _group(rows: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def _prefixed_sets(rows: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The size of every set, and the sets that can link, with the length of their ``prefix``."""
+    texts = rows.select("row_id", text_or_empty("row.text").alias("text"))
+    # A prefix starts with the document's own shingles. This counts the shared ones after them.
+    prefix = F.expr(f"int(size(shared) - (size * {percent:d} + 99) DIV 100 + 1)")
+    with with_settings(rows.sparkSession, SMALL_BATCHES):
+        sizes, sharing = shingle_sets(texts, words, percent)
+        return sizes, materialize(sharing.withColumn("prefix", prefix))
+
+
 def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
     """One posting for each shared shingle of a prefix.
 
@@ -92,30 +127,32 @@ def _verify(sets: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
     for side in ("low", "high"):
         described = sets.select(F.col("row_id").alias(side), F.struct("*").alias(f"{side}_set"))
         paired = paired.join(thinned_out(described, pairs, side), side)
-    total = f"(low_set.size + high_set.size) * {percent:d}"
-    return paired.select(
+    return paired.selectExpr(
         "link",
-        F.expr(f"({total} + {99 + percent:d}) DIV {100 + percent:d}").alias("needed"),
-        F.col("low_set.prefix").alias("prefix"),
-        F.col("low_set.shared").alias("first"),
-        F.col("high_set.shared").alias("second"),
-    ).mapInArrow(_overlapping_pairs, "link struct<node: bigint, root: bigint>")
+        "low_set.size + high_set.size AS total",
+        "low_set.prefix",
+        "low_set.shared AS first",
+        "high_set.shared AS second",
+    ).mapInArrow(partial(_similar_enough, percent), _LINKS)
 
 
-def _overlapping_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar_enough(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        totals, prefixes = batch["total"].to_numpy(), batch["prefix"].to_numpy()
+        needed = -(-totals * percent // (100 + percent))
         sets = ((keys.values.to_numpy() for keys in batch[side]) for side in ("first", "second"))
-        links = map(_overlaps, *sets, batch["prefix"].to_numpy(), batch["needed"].to_numpy())
-        yield batch.select(["link"]).filter(np.fromiter(links, bool))
+        overlaps = np.fromiter(map(_promising_overlap, *sets, prefixes, needed), np.int64)
+        measured = {"link": batch["link"], "similarity": overlaps / (totals - overlaps)}
+        yield pa.record_batch(measured).filter(overlaps >= needed)
 
 
-def _overlaps(first: np.ndarray, second: np.ndarray, prefix: int, needed: int) -> bool:
-    """Count the overlap of the prefix, then that of the suffixes unless their bound falls short."""
+def _promising_overlap(first: np.ndarray, second: np.ndarray, prefix: int, needed: int) -> int:
+    """The overlap of two sets, or 0 if the suffix filter shows that it must fall short."""
     border = second.searchsorted(first[prefix - 1], "right")
-    needed -= _overlap(first[:prefix], second[:border])
-    suffixes = first[prefix:], second[border:]
-    passes_filter = overlap_bound(*suffixes, _SUFFIX_FILTER_DEPTH) >= needed
-    return passes_filter and _overlap(*suffixes) >= needed
+    found, suffixes = _overlap(first[:prefix], second[:border]), (first[prefix:], second[border:])
+    if found + overlap_bound(*suffixes, _SUFFIX_FILTER_DEPTH) < needed:
+        return 0
+    return found + _overlap(*suffixes)
 
 
 def overlap_bound(first: np.ndarray, second: np.ndarray, depth: int) -> int:

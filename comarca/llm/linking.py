@@ -13,12 +13,13 @@ A pair is skipped only if it is connected already or was verified before, so the
 those of the full join. Everything here is DataFrame operations on stored tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.operators.aggregates import varies
+from comarca.operators.joins import fan_out_join
 from comarca.storage import materialize
 
 # A key is crowded if pairing its strays with all its entries would make more pairs than this.
@@ -52,14 +53,7 @@ def linked_groups(
     nodes, as ``low`` and ``high``, and returns the column ``link`` of those that are similar. It
     sees each pair once at most.
     """
-    entry, other = F.col("entry"), F.col("other")
-    fits = (entry.size <= other.reach) & (other.size <= entry.reach) & may_link(entry, other)
-
-    def candidates(paired: DataFrame, *groups: str) -> DataFrame:
-        low, high = F.least(entry.node, other.node), F.greatest(entry.node, other.node)
-        link = F.struct(F.greatest(*groups).alias("node"), F.least(*groups).alias("root"))
-        pairs = paired.where(fits).groupBy(low.alias("low"), high.alias("high"))
-        return pairs.agg(F.any_value(link).alias("link"))
+    is_plausible = may_link(F.col("entry"), F.col("other"))
 
     def extended(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         if pairs.isEmpty() or (links := materialize(verify(pairs))).isEmpty():
@@ -67,20 +61,27 @@ def linked_groups(
         return connected_groups(groups.union(links.select("link.*")))
 
     followers = materialize(_with_leaders(postings))
-    tried = materialize(candidates(followers, "entry.node", "other.node"))
+    tried = materialize(_candidates(followers.where(is_plausible)))
     groups = extended(tried.select("link.*").limit(0), tried)
     undecided = followers.where(F.col("entries") > 2)
     for is_crowded in (F.col("strays") > CROWDED_PAIRS / F.col("entries"), F.lit(False)):
         if undecided.isEmpty():
             break
         contested = materialize(_contested(undecided.select("key", "entry"), groups))
-        pairs = candidates(_with_strays(contested, is_crowded), "group", "other_group")
-        pairs = materialize(pairs.join(tried, ["low", "high"], "anti"))
+        paired = _with_strays(contested, is_crowded).where(is_plausible)
+        untried = _candidates(paired, ("group", "other_group")).join(tried, ["low", "high"], "anti")
+        pairs = materialize(untried)
         groups, tried = extended(groups, pairs), tried.union(pairs)
         undecided = contested.where(is_crowded)
     return groups
 
 
+def all_candidates(postings: DataFrame) -> DataFrame:
+    """Every pair that :func:`linked_groups` would verify if it skipped none."""
+    paired = fan_out_join(postings, postings.withColumnRenamed("entry", "other"), ["key"])
+    return materialize(_candidates(paired.where("entry.node < other.node")))
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a lesser ``root`` into one link per node, to its least.
 
@@ -114,6 +115,17 @@ def thinned_out(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return marked.where(bit.bitwiseAND(F.col("marks")) != 0).select(*rows.columns)
 
 
+def _candidates(paired: DataFrame, ends: Sequence[str] = ("entry.node", "other.node")) -> DataFrame:
+    """Each pair of nodes whose sizes fit, once, with the ``link`` that it would make."""
+    nodes = "entry.node", "other.node"
+    link = F.struct(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    return (
+        paired.where("entry.size <= other.reach AND other.size <= entry.reach")
+        .groupBy(F.least(*nodes).alias("low"), F.greatest(*nodes).alias("high"))
+        .agg(F.any_value(link).alias("link"))
+    )
+
+
 def _with_leaders(postings: DataFrame) -> DataFrame:
     """Pair each key's entries with its leader, leaving out those whose size fits no other."""
     lists = postings.groupBy("key").agg(

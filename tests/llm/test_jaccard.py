@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -61,6 +62,19 @@ def test_hot_shingles_and_crowded_keys_lose_no_link(split_spark, monkeypatch):
     assert Counter(found.collect()) == brute_force(rows, words=3, percent=85)
 
 
+def test_every_link_between_different_sets_is_listed_once(split_spark):
+    texts = hard_texts()
+    sets = [shingle_set(text, 5) for text in texts]
+    firsts = [sets.index(shingled) for shingled in sets]
+    expected = [(first, n, 1.0) for n, first in enumerate(firsts) if first != n and sets[n]]
+    for one, other in combinations(sorted(set(firsts)), 2):
+        overlap = len(sets[one] & sets[other])
+        if (similarity := overlap / (len(sets[one]) + len(sets[other]) - overlap)) >= 0.75:
+            expected.append((one, other, similarity))
+    found = jaccard.similar_pairs(documents(split_spark, enumerate(texts)))
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_the_threshold_itself_links_and_the_first_of_a_group_stays(spark):
     words = prose(random.Random(2), 208).split()
     texts = [words[:104], words[:79], words[104:], words[104:182]]
