@@ -19,7 +19,8 @@ from comarca.llm.license_rules import CATEGORIES, KEYWORDS, LEGAL_WORDS, RULES,
 
 # Licence texts are wrapped and commented, so only a line without words ends a sentence.
 _SENTENCE_END = r"[.!?]\s(?<!\b(?:v|inc|ltd|corp)\.\s)|\n[^\p{L}\p{N}\n]*+\n"
-_TAG_LINE = r"spdx-license-identifier:.*"
+# A tag is a sentence by itself, although it has no stop.
+_TAG_LINE = r"(?m)(?:spdx-license-identifier|^license):.*"
 
 # The identifier of a sentence that is not known: one with a legal word, and any other.
 _UNKNOWN, _OTHER = "unknown", "other"
@@ -39,7 +40,7 @@ def scan_licenses(
     ``unknown_sentences`` counts those that have a legal word but are not known, for review.
 
     A null, empty or silent text has empty lists and a null category. Nothing is shuffled, and
-    other columns are not read.
+    other columns are not read. With sentences of your own, each must hold one of the ``keywords``.
     """
 
     def identify(sentence: Column, number: Column) -> Column:
@@ -84,7 +85,7 @@ def scan_licenses(
 def normalised_sentences(lowered: Column) -> Column:
     """The sentences of a lower-cased text that hold a word, as the patterns expect them."""
     spelled = F.replace(lowered, F.lit("licenc"), F.lit("licens"))
-    ended = F.regexp_replace(spelled, _TAG_LINE, "$0. ")
+    ended = F.regexp_replace(spelled, _TAG_LINE, ". $0. ")
     sentences = F.split(F.regexp_replace(ended, r"\+(?<=\d\+)", " or later"), _SENTENCE_END)
     words = F.transform(
         sentences,

@@ -70,15 +70,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = SIMILARITY
 
 def _shortened(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rows = with_row_ids(docs)
-    lines = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    kept = F.filter(F.split("row.text", "\n"), lambda _, number: F.isnull(F.get("marks", number)))
+    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     joined = rows.join(_removals(rows, similarity).hint("shuffle_hash"), "row_id", "left")
-    return joined.withColumn("lines", lines).select(
-        "row",
-        F.coalesce("removed", F.array()).alias("removed_lines"),
-        F.coalesce(text, "row.text").alias("text"),
-    )
+    removed = F.coalesce("removed", F.array())
+    return joined.select("row", removed.alias("removed_lines"), text.alias("text"))
 
 
 @staged
@@ -101,7 +97,18 @@ def _removals(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
         place != F.col("node")
     )
     removed = later_copies.select("row_id", "number").union(later_variants.select("node.*"))
-    return removed.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
+    listed = removed.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
+    return listed.withColumn("marks", _marks_at(F.col("removed")))
+
+
+def _marks_at(numbers: Column) -> Column:
+    """An array that is null except at the ascending numbers, which spares a search per line."""
+    gaps = F.zip_with(numbers, F.array_prepend(numbers, -1), lambda this, last: this - last - 1)
+
+    def up_to_mark(gap: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(None).cast("boolean"), gap), True)
+
+    return F.flatten(F.transform(F.array_compact(gaps), up_to_mark))
 
 
 def _words(line: Column) -> Column:

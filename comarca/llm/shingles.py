@@ -23,7 +23,8 @@ from comarca.storage import materialize
 SHINGLES_PER_BUCKET = 1_500_000
 
 # A shingle of very many documents would swamp its bucket. Such shingles are listed beforehand, at
-# 16 bytes each, and spread over all buckets. One that the list has no room for is still counted.
+# 16 bytes each, and spread over all buckets. They are ordered by their count in that list, which
+# may fall a little short. Any order gives the same links.
 HOT_DOCUMENTS = 1000
 MAX_HOT_SHINGLES = 500_000
 

@@ -48,6 +48,7 @@ CASES = {
     "Released under GPLv2.": ["GPL-2.0-only"],
     "// SPDX-License-Identifier: GPL-2.0+\nint main;": ["GPL-2.0-or-later"],
     "// SPDX-License-Identifier: MIT\nint main;": ["MIT"],
+    "Name: sol\nLicense: ISC\nVersion: 2": ["ISC"],
     "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
     "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If not": ["MPL-2.0"],
     "This is free and unencumbered software released into the public domain.": ["Unlicense"],

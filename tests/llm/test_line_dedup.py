@@ -83,7 +83,7 @@ def test_emptied_documents_go_and_very_long_lines_are_compared_whole(spark):
         f"Home | About\n{long_line}",
         "home about\n\n",
         f"news\n{edited(rng, long_line, 3)}\nHOME, ABOUT",
-        "\n".join(["again"] * 30_000),
+        "\n".join(["again", "-"] * 30_000),
         None,
     ]
     docs = documents(spark, enumerate(texts)).withColumn("n_chars", F.lit(-1).cast("bigint"))
@@ -92,7 +92,7 @@ def test_emptied_documents_go_and_very_long_lines_are_compared_whole(spark):
     assert sorted(kept.select("doc_id", "text", "n_chars", "removed").collect()) == [
         (0, texts[0], -1, "own"),
         (2, "news", 4, "own"),
-        (3, "again", 5, "own"),
+        (3, "again" + "\n-" * 30_000, 60_005, "own"),
         (4, None, -1, "own"),
     ]
 
