@@ -43,7 +43,11 @@ def pack_documents(
     """
     tokenized = tokenize_documents(docs, tokenizer_path, end_id)
     plan = plan_packing(tokenized, capacity)
-    return place_pieces(cut_pieces(tokenized, plan), plan)
+    pieces, key = cut_pieces(tokenized, plan), ["serial", "start"]
+    # The ids stay out of the ranking, and so are shuffled only once.
+    placed = place_pieces(pieces.drop("ids"), plan).hint("shuffle_hash")
+    whole = pieces.select(*key, "ids").join(placed, key)
+    return whole.select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def plan_packing(tokenized: DataFrame, capacity: int, max_waste: float = 0.02) -> PackingPlan:
@@ -85,7 +89,7 @@ def cut_pieces(tokenized: DataFrame, plan: PackingPlan) -> DataFrame:
     length = F.least(F.when(start < tail, plan.capacity).otherwise(plan.tail_step), tokens - start)
     ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
     return tokenized.withColumn("start", F.explode(F.array_remove(cuts, tokens))).select(
-        "doc_id", "start", length.alias("length"), ids.alias("ids"), "doc_tokens"
+        "serial", "doc_id", "start", length.alias("length"), ids.alias("ids"), "doc_tokens"
     )
 
 

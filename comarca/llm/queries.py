@@ -20,6 +20,7 @@ from comarca.llm.sharding import DIMENSIONS, assign_shards, stored_size
 from comarca.llm.token_counts import count_tokens, read_word_pieces
 from comarca.llm.tokenizing import tokenize_documents
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 
@@ -114,13 +115,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packing_manifest(read_corpus_table(spark, data_dir), tokenizer_dir)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The placed pieces of :func:`packing.pack_documents`, with a checksum for their ids."""
-    path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    tokenized = tokenize_documents(docs, path, END_OF_DOCUMENT_ID)
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    tokenized = tokenize_documents(read_corpus_table(spark, data_dir), path, END_OF_DOCUMENT_ID)
     plan = packing.plan_packing(tokenized, SEQUENCE_TOKENS)
     pieces = packing.cut_pieces(tokenized, plan).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"

@@ -50,8 +50,8 @@ def id_bytes(token_id: int) -> bytes:
 def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Store each row's ``doc_id`` with the ``ids`` of its whole text and then ``end_id``.
 
-    ``doc_tokens`` is their number, which is 1 for a null or empty text. No other special token is
-    added, and the tokenizer's own truncation and padding are not used.
+    ``doc_tokens`` is their number, which is 1 for a null or empty text, and ``serial`` tells stored
+    rows apart. No other special token is added, and the tokenizer neither truncates nor pads.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -71,8 +71,9 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> Dat
     ids = F.concat(tokenize(text_or_empty()), F.lit(id_bytes(end_id)))
     tokenized = docs.coalesce(tasks).select("doc_id", ids.alias("ids"))
     doc_tokens = (F.length("ids") / ID_BYTES).cast("bigint")
+    serial = F.monotonically_increasing_id()
     with with_settings(docs.sparkSession, SMALL_BATCHES):
-        return materialize(tokenized.withColumn("doc_tokens", doc_tokens))
+        return materialize(tokenized.withColumns({"doc_tokens": doc_tokens, "serial": serial}))
 
 
 class _WordByWord:
