@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import Context
 from functools import partial, wraps
 
 from pyspark import inheritable_thread_target
@@ -41,7 +42,8 @@ def _run_once[T](outcomes: dict[str, Future], name: str, action: Callable[[], T]
     own = Future()
     if outcomes.setdefault(name, own) is own:
         try:
-            own.set_result(action())
+            # The result is kept, so it must not end with the scratch scope of its first caller.
+            own.set_result(Context().run(action))
         except BaseException as error:
             own.set_exception(error)
     return outcomes[name].result()

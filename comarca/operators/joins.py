@@ -135,7 +135,9 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, key_counts: DataFrame
 ) -> DataFrame:
     """Shuffle join that splits each frequent key of ``rows`` in proportion to its row count."""
-    key_hash = F.xxhash64(*on).alias("_key_hash")
+    # Equal keys of different types hash differently, so both sides hash them in the rows' type.
+    typed_keys = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in on)
+    key_hash = F.xxhash64(*typed_keys).alias("_key_hash")
     hot_keys = checkpoint(
         key_counts.groupBy(key_hash)
         .agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("_salts"))

@@ -72,7 +72,7 @@ def nearest_among(seekers: DataFrame, landmarks: DataFrame, k: int) -> DataFrame
     nearest = _length([F.greatest(*gaps, F.lit(0.0)) for gaps in sides])
     furthest = _length([F.least(*gaps) for gaps in sides])
     enough = F.min(F.when(F.col("held") >= k, furthest)).over(Window.partitionBy("id"))
-    reached = seekers.select("id", _unit_vector().alias("at"), F.lit(0).cast("bigint").alias("box"))
+    reached = materialize(seekers.select("id", _unit_vector().alias("at"), F.lit(0).alias("box")))
     for boxes in reversed(levels):
         entered = reached.select("id", "at", F.col("box").alias("parent"))
         reached = (
