@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 # Below this lie Latin, Greek and Cyrillic, where every character has a single base letter.
 _COMMON_END = 0x530
 
-# A Hangul syllable is numbered by its three letters; the last may be absent.
-_FIRST_SYLLABLE = 0xAC00
-_LEADS, _VOWELS, _TAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A7, 0x11C3)
+# A Hangul syllable is numbered by its lead, its vowel of 21, and its tail of 28, where 0 is none.
+_LEADS, _VOWELS, _TAILS = (
+    "".join(map(chr, letters))
+    for letters in (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3))
+)
+_NUMBER = "(ascii(c) - ascii('가'))"
+_HANGUL_LETTERS = (
+    f"substr('{_LEADS}', int({_NUMBER} DIV 588) + 1, 1)"
+    f" || substr('{_VOWELS}', int({_NUMBER} DIV 28) % 21 + 1, 1)"
+    f" || trim(substr(' {_TAILS}', {_NUMBER} % 28 + 1, 1))"
+)
 
 
 def fold_accents(text: Column) -> Column:
@@ -48,21 +56,12 @@ def leading_words(text: Column, count: int) -> Column:
 
 def _strip_any_script(text: Column) -> Column:
     composed, single_bases, several_bases, marks = _rare_tables()
-
-    def decompose(character: Column) -> Column:
-        number = F.ascii(character) - _FIRST_SYLLABLE
-        places = number / (len(_VOWELS) * len(_TAILS)), number / len(_TAILS), number
-        letters = (
-            F.substring(F.lit("".join(map(chr, choices))), place.cast("int") % len(choices) + 1, 1)
-            for choices, place in zip((_LEADS, _VOWELS, _TAILS), places)
-        )
-        syllable = F.replace(F.concat(*letters), F.lit(chr(_TAILS[0])))
-        is_syllable = number.between(0, len(_LEADS) * len(_VOWELS) * len(_TAILS) - 1)
-        listed = F.from_json(F.lit(several_bases), "map<string,string>")[character]
-        return F.coalesce(F.when(is_syllable, syllable), listed, character)
-
     unmarked = F.regexp_replace(F.translate(text, composed, single_bases), marks, "")
-    return F.array_join(F.transform(F.split(unmarked, ""), decompose), "")
+    decompose = F.expr(
+        f"c -> if(c >= '가' AND c <= '힣', {_HANGUL_LETTERS},"
+        f" coalesce(from_json('{several_bases}', 'map<string,string>')[c], c))"
+    )
+    return F.array_join(F.call_function("transform", F.split(unmarked, ""), decompose), "")
 
 
 @cache
@@ -82,9 +81,10 @@ def _rare_tables() -> tuple[str, str, str, str]:
     """The characters with one base, those bases, the others as JSON, and a pattern of all marks."""
     bases = _bases(sys.maxunicode + 1)
     single = {composed: base for composed, base in bases.items() if len(base) == 1}
-    several = {c: base for c, base in bases.items() if len(base) > 1 and ord(base[0]) not in _LEADS}
+    several = {c: base for c, base in bases.items() if len(base) > 1 and base[0] not in _LEADS}
     kinds = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
     marks = [code for code, kind in enumerate(kinds) if kind == "Mn"]
     runs = [list(run) for _, run in groupby(enumerate(marks), lambda mark: mark[1] - mark[0])]
-    pattern = "[" + "".join(rf"\x{{{run[0][1]:x}}}-\x{{{run[-1][1]:x}}}" for run in runs) + "]"
-    return "".join(single), "".join(single.values()), json.dumps(several), pattern
+    pattern = "[" + "".join(f"{run[0][1]:c}-{run[-1][1]:c}" for run in runs) + "]"
+    listed = json.dumps(several, ensure_ascii=False)
+    return "".join(single), "".join(single.values()), listed, pattern

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.conventions import LEVEL_FLAGS, Stage
 from comarca.functions.cells import as_rounded_integer
 from comarca.functions.emails import extract_emails
-from comarca.operators.aggregates import count_by
 from comarca.operators.reshape import flags_to_bridge
 from comarca.plans.cleaning.schools import mainstream_rows, parse_level_flags, school_id
 from comarca.plans.model.geography import SCHOOL_PLACE, province_id
@@ -49,22 +48,25 @@ def build_school_levels(rows: DataFrame) -> DataFrame:
     return flags_to_bridge(flags, "school_id", LEVEL_FLAGS, "level_id")
 
 
-def schools_with_levels(cleaned: DataFrame) -> DataFrame:
-    """The id and place of each distinct school; bit N of ``level_bits`` stands for level N."""
+def entries_with_levels(cleaned: DataFrame) -> DataFrame:
+    """Per id and place, the ``entries`` in the schools table and the id's ``level_bits``.
+
+    Bit N stands for level N. However many rows share an id, its window has one for each place.
+    """
     bits = sum(F.col(flag).cast("int") * (1 << level) for flag, level in LEVEL_FLAGS.items())
-    schools = cleaned.groupBy(school_id(), "school_name", *SCHOOL_PLACE)
-    return schools.agg(F.bit_or(bits).alias("level_bits")).drop("school_name")
+    return (
+        cleaned.groupBy(school_id(), *SCHOOL_PLACE)
+        .agg(F.count_distinct("school_name").alias("entries"), F.bit_or(bits).alias("level_bits"))
+        .where(F.isnotnull("school_id"))
+        .withColumn("level_bits", F.bit_or("level_bits").over(Window.partitionBy("school_id")))
+    )
 
 
-def count_offerings(
-    schools: DataFrame, levels: DataFrame, place: Sequence[str], stages: Sequence[Stage]
-) -> DataFrame:
-    """Per place, each stage's pairs of a school and one of the ``level_bits`` of its id."""
+def count_offerings(entries: DataFrame, place: Sequence[str], stages: Sequence[Stage]) -> DataFrame:
+    """Per place, each stage's pairs of one of the ``entries`` and one of its ``level_bits``."""
     masks = {s.offerings_column: sum(1 << level for level in s.levels) for s in stages}
     offered = (
         F.sum(F.col("entries") * F.bit_count(F.col("level_bits").bitwiseAND(mask))).alias(name)
         for name, mask in masks.items()
     )
-    # Both sides are reduced first, so an id that very many rows share joins once per place.
-    entries = count_by(schools, ["school_id", *place], "entries")
-    return entries.join(levels, "school_id").groupBy(*place).agg(*offered)
+    return entries.groupBy(*place).agg(*offered)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from comarca.concurrency import computed_once, once_per_name, run_together
 from comarca.conventions import LEVEL_LABELS, STAGES, Stage
+from comarca.operators.aggregates import count_by
 from comarca.operators.joins import as_lookup, lookup_join
 from comarca.plans.cleaning.census import PLACE_COLUMNS, department_ages
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.cleaning.schools import mainstream_rows
 from comarca.plans.model import entities, geography
 from comarca.plans.model.geography import CENTRE_PLACE, SCHOOL_PLACE
+from comarca.sizes import is_small
 from comarca.sources.tables import range_dimension
 from comarca.storage import materialize
 
@@ -122,9 +124,8 @@ class DerivedModel(Model):
 
     def offerings(self) -> DataFrame:
         def by_name(model: Self) -> DataFrame:
-            schools = materialize(entities.schools_with_levels(model.registers.schools))
-            levels = schools.groupBy("school_id").agg(F.bit_or("level_bits").alias("level_bits"))
-            return materialize(entities.count_offerings(schools, levels, SCHOOL_PLACE, self.stages))
+            entries = entities.entries_with_levels(model.registers.schools)
+            return materialize(entities.count_offerings(entries, SCHOOL_PLACE, self.stages))
 
         summary, places = self.compute(by_name, attrgetter("places"))
         return geography.key_by_department(summary, places, SCHOOL_PLACE)
@@ -163,7 +164,9 @@ class DerivedModel(Model):
     @computed_once
     def provinces(self) -> DataFrame:
         cells = ["province_code", "province"]
-        centres = self._numbered_centres if self._whole else self.registers.repaired_centres(cells)
+        # Much waits for the provinces, so they get a scan of their own unless that takes a shuffle.
+        waits = self._whole and not is_small(self.registers.table("centre_patches"))
+        centres = self._numbered_centres if waits else self.registers.repaired_centres(cells)
         return materialize(geography.build_provinces(centres))
 
     @computed_once
@@ -232,9 +235,13 @@ class StoredModel(Model):
     def offerings(self) -> DataFrame:
         bits = F.expr("bit_or(shiftleft(1, int(level_id)))").alias("level_bits")
         levels = self.school_levels.groupBy("school_id").agg(bits)
-        return self.summarise_schools(
-            lambda schools, place: entities.count_offerings(schools, levels, place, self.stages)
-        )
+
+        def count(schools: DataFrame, place: Sequence[str]) -> DataFrame:
+            # Both sides are reduced first, so an id that very many rows share joins once per place.
+            entries = count_by(schools, ["school_id", *place], "entries").join(levels, "school_id")
+            return entities.count_offerings(entries, place, self.stages)
+
+        return self.summarise_schools(count)
 
     def summarise_centres(self, summarise: Summarise) -> DataFrame:
         # A centre's addresses all came from one cell, which bounds their list.

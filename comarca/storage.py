@@ -108,7 +108,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
