@@ -22,11 +22,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def portion_slices(texts: pa.Array) -> list[slice]:
+def portion_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts that exceed ``PORTION_BYTES`` by one text at most."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     starts = np.flatnonzero(np.diff(offsets // PORTION_BYTES, prepend=-1)).tolist()
-    return [slice(start, stop) for start, stop in pairwise([*starts, len(texts)])]
+    for start, stop in pairwise([*starts, len(texts)]):
+        yield slice(start, stop)
+        # Arrow would keep what the portion has freed, even while the worker lies idle.
+        pa.default_memory_pool().release_unused()
 
 
 def portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
