@@ -74,6 +74,7 @@ class Attempt:
     def write(self, *names: str) -> None:
         """Write the named outputs side by side, each after those that it is computed from."""
         steps = [partial(self._finish, name) for name in names]
+        # A report would ask for the model's tables one after another, so they are started at once.
         if set(REPORTS).intersection(names).difference(self._finished_before):
             steps.append(partial(self._stored_model.tables, *MODEL_TABLES))
         run_together(self.spark, steps)
