@@ -93,9 +93,9 @@ def _removals(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
         partial(_verify, rows, similarity.percent),
         lambda one, other: hamming_distance(one.bits, other.bits) <= similarity.max_bits,
     )
-    later_copies = occurrences.join(lines.where(F.col("copies") > 1), _IDENTITY).where(
-        place != F.col("node")
-    )
+    repeated = lines.where(F.col("copies") > 1)
+    copies = thinned_out(occurrences, repeated, "line_hash").join(repeated, _IDENTITY)
+    later_copies = copies.where(place != F.col("node"))
     removed = later_copies.select("row_id", "number").union(later_variants.select("node.*"))
     listed = removed.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
     return listed.withColumn("marks", _marks_at(F.col("removed")))
@@ -145,7 +145,7 @@ def _verify(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
 
     # Editing piece by piece is one way to edit the whole, and takes linear time. Only where that
     # needs too many edits does the best way have to be found.
-    pieces = (F.regexp_extract_all(symbols, F.lit(".{1,64}"), 0) for symbols in sides)
+    pieces = (F.regexp_extract_all(symbols, F.lit(".{1,32}"), 0) for symbols in sides)
     edits = F.zip_with(*pieces, lambda a, b: F.levenshtein(F.concat_ws("", a), F.concat_ws("", b)))
     is_close = F.when(F.aggregate(edits, F.lit(0), lambda a, b: a + b) <= allowed, True).otherwise(
         F.call_function("levenshtein", *sides, allowed) >= 0
