@@ -122,8 +122,8 @@ def _sort_into_slices(df: DataFrame, order: SortKeys) -> DataFrame:
     return df.orderBy(*order).withColumns(position)
 
 
-def _is_split(checkpointed: DataFrame) -> bool:
-    return checkpointed.rdd.getNumPartitions() > 1
+def _is_split(sliced: DataFrame) -> bool:
+    return not sliced.where(F.col("_slice") > 0).isEmpty()
 
 
 def _number(sliced: DataFrame, is_split: bool, name: str, start: int) -> DataFrame:
