@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from comarca.llm import packing, top_k
 from comarca.llm.bpe import decode_documents, encode_documents
 from comarca.llm.bpe.vocabulary import read_vocabulary
-from comarca.llm.documents import read_corpus_table, tokenizer_file
+from comarca.llm.documents import read_corpus_table, text_or_empty, tokenizer_file
 from comarca.llm.exact_dedup import find_exact_duplicates, without_white_space
 from comarca.llm.jaccard import find_near_duplicates
 from comarca.llm.licenses import scan_licenses
@@ -93,14 +93,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Deal the documents into 40 shards of nearly equal bytes, by source, language and length.
 
-    ``law`` names what is balanced. The tree is grown anew for another number of shards, so there
-    is no ``grown_shard`` to which a row would move.
+    Equal texts share a shard, unless they are too many for its balance. ``law`` names what is
+    balanced. The tree is grown anew for another number of shards, so there is no ``grown_shard``
+    to which a row would move.
     """
     checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary")))
     metadata = read_corpus_table(spark, data_dir).select(
-        "doc_id", *DIMENSIONS, stored_size().alias("size"), checksum.alias("text_crc32")
+        "doc_id",
+        *DIMENSIONS,
+        stored_size().alias("size"),
+        checksum.alias("text_crc32"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
     )
-    return assign_shards(metadata, shards=shards).select(
+    return assign_shards(metadata, shards=shards, together="text_hash").select(
         "doc_id",
         "size",
         "text_crc32",

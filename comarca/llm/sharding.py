@@ -2,7 +2,8 @@
 
 A reader that wants one source, language or range of lengths can then skip most shards. The tree
 grows a level at a time: each node is split along its widest dimension, at the median of its bytes.
-The medians are exact and come from one range sort per level, of the metadata only.
+The medians are exact and come from one range sort per level, of the metadata only. Rows that belong
+together, such as the copies of a text, can enter the tree as a single point.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from comarca.llm.documents import with_row_ids
+from comarca.operators.joins import lookup_join
 from comarca.operators.ordering import number_within, running_totals
 from comarca.storage import materialize
 
@@ -21,6 +23,9 @@ DIMENSIONS = ("source", "lang", "n_chars")
 # What a stored document takes besides its text.
 RECORD_BYTES = 16
 
+# The share of a shard by which keeping a group whole may put it out of balance.
+GROUP_SHARE = 0.01
+
 
 def stored_size(column: str = "text") -> Column:
     """The UTF-8 bytes of a text, of which null has none, plus those of its record."""
@@ -32,6 +37,7 @@ def assign_shards(
     dimensions: Sequence[str] = DIMENSIONS,
     target_bytes: int = 1 << 30,
     shards: int | None = None,
+    together: str | None = None,
 ) -> DataFrame:
     """Add or replace ``shard`` and, without gaps within it, ``slot``. Both count from 0.
 
@@ -39,45 +45,63 @@ def assign_shards(
     unless ``shards`` fixes their number. A shard misses the mean size by about its largest row at
     most, and is empty only if the rows are too few or too large to fill it. Null sorts first in
     every dimension. Rows that tie at a median, repeated ones too, are divided between its sides.
+
+    Rows with one value of the column ``together``, other than null, are a group, which goes where
+    its least metadata lead and counts as one row of its total size. Balance comes first: a group
+    that outweighs both the largest row and ``GROUP_SHARE`` of a shard is placed row by row.
     """
     points = materialize(
         metadata.select(
             F.struct("*").alias("row"),
+            F.struct(*dimensions).alias("point"),
             "size",
+            _group_key(F.col(together) if together else F.lit(None)).alias("group"),
             F.xxhash64(F.to_json(F.struct("*"))).alias("lot"),
             F.spark_partition_id().alias("origin"),
             F.lit(0).alias("shard"),
         )
     )
-    coordinates = [F.col("row")[name] for name in dimensions]
+    coordinates = [F.col("point")[name] for name in dimensions]
     extents = [
         _extent(coordinate, isinstance(field.dataType, NumericType))
         for coordinate, field in zip(coordinates, points.select(*coordinates).schema)
     ]
-    total, *whole = points.agg(F.sum("size"), *extents).first()
+    total, largest, *whole = points.agg(F.sum("size"), F.max("size"), *extents).first()
     shards = shards or math.ceil((total or 1) / target_bytes)
     widths = F.array(*(extent / (full or 1) for extent, full in zip(extents, whole)))
 
+    has_groups = bool(together and total)
+    nodes = _merged(points, max(largest, GROUP_SHARE * total / shards)) if has_groups else points
     # A node is known by the first of its shards and by how many leaves it has yet to become.
-    nodes = points.withColumn("leaves", F.lit(shards))
+    nodes = nodes.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
         nodes = _split(nodes, coordinates, widths)
+    if has_groups:
+        nodes = _unmerged(materialize(nodes.drop("leaves")), points)
     slotted = number_within(nodes, ["shard"], [*coordinates, "lot", "origin"], "slot")
     carried = slotted.withColumn("row", F.col("row").dropFields("shard", "slot"))
     return carried.select("row.*", "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def write_shards(
-    docs: DataFrame, path: str, target_bytes: int = 1 << 30, dimensions: Sequence[str] = DIMENSIONS
+    docs: DataFrame,
+    path: str,
+    target_bytes: int = 1 << 30,
+    dimensions: Sequence[str] = DIMENSIONS,
+    together: str | None = None,
 ) -> DataFrame:
     """Write each shard to ``shard=N`` in a new folder, and return what each one holds.
 
-    That is its ``rows``, its ``bytes`` and the least and greatest value of each dimension.
+    That is its ``rows``, its ``bytes`` and the least and greatest value of each dimension. These
+    boxes overlap only where ``together`` has drawn a row to the others of its group.
     """
     rows = with_row_ids(docs)
     axes = {f"axis_{index}": F.col("row")[name] for index, name in enumerate(dimensions)}
-    metadata = rows.withColumns({**axes, "size": stored_size("row.text")}).drop("row")
-    places = materialize(assign_shards(metadata, list(axes), target_bytes))
+    group = _group_key(F.col("row")[together] if together else F.lit(None))
+    metadata = rows.withColumns({**axes, "size": stored_size("row.text"), "group": group})
+    places = materialize(
+        assign_shards(metadata.drop("row"), list(axes), target_bytes, together=together and "group")
+    )
     (
         rows.join(places.select("row_id", "shard", "slot"), "row_id")
         .repartition("shard")
@@ -96,6 +120,31 @@ def write_shards(
     return places.groupBy("shard").agg(*sizes, *bounds)
 
 
+def _group_key(value: Column) -> Column:
+    """A hash of the value, or null. A collision would only keep two groups in one shard."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def _merged(points: DataFrame, max_bytes: float) -> DataFrame:
+    """The points, with one that has no ``row`` in place of each group of at most ``max_bytes``."""
+    groups = materialize(
+        points.where(F.col("group").isNotNull())
+        .groupBy("group", "shard")
+        .agg(F.min("point").alias("point"), F.sum("size").alias("size"), F.count("*").alias("rows"))
+        .where((F.col("rows") > 1) & (F.col("size") <= max_bytes))
+    )
+    alone = lookup_join(points, groups.select("group", "rows"), ["group"]).where("rows IS NULL")
+    merged = alone.unionByName(groups.withColumn("lot", F.col("group")), allowMissingColumns=True)
+    return materialize(merged.drop("rows"))
+
+
+def _unmerged(placed: DataFrame, points: DataFrame) -> DataFrame:
+    """Undo :func:`_merged`, giving each member the ``shard`` of its group."""
+    groups = placed.where(F.col("row").isNull()).select("group", "shard")
+    members = lookup_join(points.drop("shard"), materialize(groups), ["group"], "inner")
+    return placed.where(F.col("row").isNotNull()).unionByName(members)
+
+
 def _extent(coordinate: Column, is_numeric: bool) -> Column:
     """How far apart the values lie. Values other than numbers lie one step from the next."""
     if is_numeric:

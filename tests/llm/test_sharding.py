@@ -40,6 +40,35 @@ def test_cuts_follow_the_widest_dimension_and_the_weighted_median(spark):
     assert all(row.shard == 2 * (row.x > 0) + (row.y >= 2000) for row in found)
 
 
+def test_groups_stay_whole_unless_they_would_upset_the_balance(split_spark):
+    rng = random.Random(16)
+    groups = [*range(100)] * 3 + [None] * 300 + [-1] * 300
+    rows = [(rng.choice([None, *"abc"]), rng.random(), rng.randint(16, 33), g) for g in groups]
+    rows += [("a", None, 99, 100), *[(None, None, 16, 101)] * 2]
+    table = inline_rows(split_spark, rows, f"{SCHEMA}, group int")
+    found = assign_shards(table, ["source", "n_chars"], shards=4, together="group").collect()
+    assert Counter(row[:4] for row in found) == Counter(rows)
+
+    reached = Counter(group for group, _ in {(row.group, row.shard) for row in found})
+    assert {group for group, shards in reached.items() if shards > 1} == {None, -1}
+    for shard in range(4):
+        members = [row for row in found if row.shard == shard]
+        assert abs(sum(row.size for row in members) - sum(row.size for row in found) / 4) <= 99
+        assert sorted(row.slot for row in members) == list(range(len(members)))
+
+
+def test_copies_from_different_sources_are_written_to_one_shard(spark, tmp_path):
+    rng = random.Random(17)
+    texts = [prose(rng, 10) for _ in range(30)]
+    rows = list(enumerate([*texts, *texts, prose(rng, 60), None]))
+    docs = documents(spark, rows).withColumn("source", F.col("doc_id") < 30)
+    assert write_shards(docs, str(tmp_path / "out"), 3000, ["source"], "text").count() == 2
+
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert Counter(written.select("doc_id", "text").collect()) == Counter(rows)
+    assert written.select("text", "shard").distinct().count() == len(texts) + 2
+
+
 def test_written_shards_hold_every_row_and_do_not_overlap(spark, tmp_path):
     rng = random.Random(15)
     rows = with_odd_ids([*ODD_TEXTS, *(prose(rng, rng.randrange(60)) for _ in range(80))])
