@@ -20,6 +20,7 @@ from comarca.storage import materialize, staged
 # A run of letters, decimal digits and marks.
 _WORD = r"[\p{LD}\p{M}]+"
 _IDENTITY = ["line_hash", "fingerprint", "size"]
+_PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
 
 
 @dataclass(frozen=True)
@@ -142,15 +143,35 @@ def _verify(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
     sides = F.col("low_symbols"), F.col("high_symbols")
     longer = F.greatest(*map(F.char_length, sides)).cast("bigint")
     allowed = F.floor(longer * (100 - percent) / 100).cast("int")
+    return pairs.where(is_within_edits(*sides, allowed)).select("link")
 
-    # Editing piece by piece is one way to edit the whole, and takes linear time. Only where that
-    # needs too many edits does the best way have to be found.
-    pieces = (F.regexp_extract_all(symbols, F.lit(".{1,32}"), 0) for symbols in sides)
-    edits = F.zip_with(*pieces, lambda a, b: F.levenshtein(F.concat_ws("", a), F.concat_ws("", b)))
-    is_close = F.when(F.aggregate(edits, F.lit(0), lambda a, b: a + b) <= allowed, True).otherwise(
-        F.call_function("levenshtein", *sides, allowed) >= 0
-    )
-    return pairs.where(is_close).select("link")
+
+def is_within_edits(first: Column, second: Column, allowed: Column) -> Column:
+    """Whether two strings without line breaks are at most ``allowed`` edits apart.
+
+    The answer is exact. The best alignment takes quadratic time, so bounds of linear cost come
+    first. Editing piece by piece is one way to edit the whole, and longer pieces absorb greater
+    shifts. And each short piece that occurs nowhere in the other string takes an edit of its own.
+    """
+
+    def pieces(symbols: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(symbols, F.lit(pattern), 0)
+
+    def distance(one: Column, other: Column) -> Column:
+        return F.levenshtein(F.concat_ws("", one), F.concat_ws("", other))
+
+    def at_most(length: int) -> Column:
+        sides = (pieces(symbols, f".{{1,{length}}}") for symbols in (first, second))
+        return F.aggregate(F.zip_with(*sides, distance), F.lit(0), lambda a, b: a + b)
+
+    occurring = F.concat(*(pieces(F.substr(second, F.lit(start)), "...") for start in (1, 2, 3)))
+    at_least = F.size(F.array_except(pieces(first, "..."), occurring))
+
+    shortest, *longer = _PIECE_LENGTHS
+    decided = F.when(at_most(shortest) <= allowed, True).when(at_least > allowed, False)
+    for length in longer:
+        decided = decided.when((allowed > length) & (at_most(length) <= allowed), True)
+    return decided.otherwise(F.call_function("levenshtein", first, second, allowed) >= 0)
 
 
 def _fetch_symbols(rows: DataFrame, places: DataFrame) -> DataFrame:

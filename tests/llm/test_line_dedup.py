@@ -6,7 +6,12 @@ from collections import Counter
 import regex
 from pyspark.sql import functions as F
 
-from comarca.llm.line_dedup import SIMILARITY, drop_repeated_lines, find_repeated_lines
+from comarca.llm.line_dedup import (
+    SIMILARITY,
+    drop_repeated_lines,
+    find_repeated_lines,
+    is_within_edits,
+)
 from comarca.llm.simhash import block_keys
 from comarca.sources.tables import inline_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, with_odd_ids
@@ -97,6 +102,31 @@ def test_emptied_documents_go_and_very_long_lines_are_compared_whole(spark):
     ]
 
 
+def test_huge_lines_that_are_shifted_or_shuffled_are_told_apart(spark):
+    rng = random.Random(7)
+    words = prose(rng, 300_000).split()
+    lines = [words, prose(rng, 20).split() + words, rng.sample(words, len(words))]
+    found = find_repeated_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert dict(found.select("doc_id", "removed_lines").collect()) == {0: [], 1: [0], 2: []}
+
+
+def test_shortcuts_decide_as_the_plain_edit_distance_does(spark):
+    rng = random.Random(8)
+    letters, pairs = "abcdefgh\U00010000\U0010ffff", []
+    for length in [*range(1, 40), *[250] * 30]:
+        one = rng.choices(letters, k=length)
+        other = rng.choices(letters, k=rng.randrange(length // 5 + 1)) + one
+        for _ in range(rng.randrange(length // 2 + 1)):
+            at = rng.randrange(len(other))
+            other[at : at + 1] = rng.choices(letters, k=rng.randrange(3))
+        distance = word_edits(one, other)
+        limits = {0, distance // 3, max(distance - 1, 0), distance, 2 * distance}
+        pairs += [("".join(one), "".join(other), limit, distance <= limit) for limit in limits]
+    table = inline_rows(spark, pairs, "one string, other string, allowed int, expected boolean")
+    decided = is_within_edits(table.one, table.other, table.allowed)
+    assert table.where(~decided.eqNullSafe(table.expected)).collect() == []
+
+
 def test_fingerprints_within_the_radius_always_share_a_key(spark):
     rng = random.Random(6)
     flips = (sum(1 << bit for bit in rng.sample(range(64), 3)) for _ in range(500))
