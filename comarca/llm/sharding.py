@@ -51,12 +51,12 @@ def assign_shards(
     that outweighs both the largest row and ``GROUP_SHARE`` of a shard is placed row by row.
     """
     points = materialize(
-        metadata.select(
-            F.struct("*").alias("row"),
-            F.struct(*dimensions).alias("point"),
-            "size",
-            _group_key(F.col(together) if together else F.lit(None)).alias("group"),
-            F.xxhash64(F.to_json(F.struct("*"))).alias("lot"),
+        metadata.select(F.struct("*").alias("row")).select(
+            "row",
+            F.struct(*(F.col("row")[name].alias(name) for name in dimensions)).alias("point"),
+            "row.size",
+            _group_key(together).alias("group"),
+            F.xxhash64(F.to_json("row")).alias("lot"),
             F.spark_partition_id().alias("origin"),
             F.lit(0).alias("shard"),
         )
@@ -97,7 +97,7 @@ def write_shards(
     """
     rows = with_row_ids(docs)
     axes = {f"axis_{index}": F.col("row")[name] for index, name in enumerate(dimensions)}
-    group = _group_key(F.col("row")[together] if together else F.lit(None))
+    group = _group_key(together)
     metadata = rows.withColumns({**axes, "size": stored_size("row.text"), "group": group})
     places = materialize(
         assign_shards(metadata.drop("row"), list(axes), target_bytes, together=together and "group")
@@ -120,8 +120,9 @@ def write_shards(
     return places.groupBy("shard").agg(*sizes, *bounds)
 
 
-def _group_key(value: Column) -> Column:
-    """A hash of the value, or null. A collision would only keep two groups in one shard."""
+def _group_key(field: str | None) -> Column:
+    """A hash of that field of ``row``, or null. A collision only keeps two groups in one shard."""
+    value = F.col("row")[field] if field else F.lit(None)
     return F.when(value.isNotNull(), F.xxhash64(value))
 
 
