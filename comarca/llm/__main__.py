@@ -4,9 +4,9 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from comarca.folders import Folder
 from comarca.llm import queries
 from comarca.session import build_session
-from comarca.sources.sinks import sink_table
 
 JOBS = {
     name: job
@@ -16,14 +16,18 @@ JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, write its result as Parquet and show the first rows."""
+    """Run one job, write its result as Parquet to a new folder and show the first rows."""
     parser = argparse.ArgumentParser(prog="comarca.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--data", required=True, help="folder with the input tables")
-    parser.add_argument("--out", required=True, help="folder for the result")
+    parser.add_argument("--out", required=True, help="new folder for the result")
     parser.add_argument("--master", help="Spark master, such as local[8]")
     args = parser.parse_args(arguments)
-    sink_table(JOBS[args.job](build_session(args.master), args.data), args.out).show(truncate=60)
+    spark = build_session(args.master)
+    if Folder(spark, args.out).has("."):
+        parser.error(f"{args.out} exists already; choose another output folder.")
+    JOBS[args.job](spark, args.data).write.parquet(args.out)
+    spark.read.parquet(args.out).show(truncate=60)
 
 
 if __name__ == "__main__":

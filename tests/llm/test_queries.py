@@ -85,3 +85,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 def test_the_command_line_stores_a_result(spark, empty_corpus, tmp_path):
     main(["license_scan", "--data", empty_corpus, "--out", str(tmp_path / "out")])
     assert "licenses" in spark.read.parquet(str(tmp_path / "out")).columns
+
+
+def test_the_command_line_leaves_an_existing_table_alone(spark, empty_corpus, tmp_path):
+    table = str(tmp_path / "table")
+    spark.range(3).write.parquet(table)
+    with pytest.raises(SystemExit):
+        main(["license_scan", "--data", empty_corpus, "--out", table])
+    assert spark.read.parquet(table).count() == 3
