@@ -1,44 +1,43 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations alone.
 
 A line is reduced to its lower-cased words, and equal lines to their first occurrence. The distinct
-lines are joined on blocks of their SimHash, and those that meet are compared by edit distance. Of
-each connected group, only the first occurrence in the corpus stays. Apart from the candidates, no
-text is shuffled until the documents meet the numbers of the lines that they lose.
+lines are cut into segments of a few words. An edit spoils one segment at most, so of any choice of
+one more than the edits allowed, one occurs intact in each similar line that is no longer. Lines are
+joined on their rarest segments (Qin et al., "Efficient Exact Edit Similarity Query Processing with
+the Asymmetric Signature Scheme", 2011), and those that meet are compared by edit distance. No link
+is missed. Of each connected group, only the first occurrence in the corpus stays. No text is
+shuffled until the documents meet the numbers of the lines that they lose.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.documents import with_row_ids
 from comarca.llm.linking import linked_groups, posting_entry, thinned_out
-from comarca.llm.simhash import block_keys, hamming_distance, with_fingerprints
 from comarca.storage import materialize, staged
 
 # A run of letters, decimal digits and marks.
 _WORD = r"[\p{LD}\p{M}]+"
-_IDENTITY = ["line_hash", "fingerprint", "size"]
+_IDENTITY = ["line_hash", "second_hash", "size"]
+_PLACE = ["row_id", "number"]
 _PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
 
+# There is a run for every word. Counting a share of them at a time keeps less shuffle data on disk.
+_COUNTING_PASSES = 4
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines with different words are duplicates all the same.
 
-    Their fingerprints differ in at most ``radius`` of the ``blocks``, which is certain up to that
-    many bits, and in at most ``max_bits`` bits. And their edit similarity, one less the word edits
-    per word of the longer line, is at least ``percent``.
-
-    Five blocks make keys of 25 bits, which suit up to about a billion distinct lines. Six or eight
-    make keys of 32 or 40 bits, and find fewer of the pairs that lie beyond the radius.
+    Their edit similarity, one less the word edits per word of the longer line, is at least
+    ``percent``.
     """
 
     percent: int = 80
-    blocks: int = 5
-    radius: int = 3
-    max_bits: int = 8
 
 
 SIMILARITY = LineSimilarity()
@@ -82,22 +81,29 @@ def _shortened(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _removals(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The numbers of the ``removed`` lines, for each document that loses any."""
     worded = rows.select("row_id", F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
-    described = worded.select("row_id", "number", _words(F.col("line")).alias("words")).withColumns(
-        {"line_hash": F.xxhash64("words"), "size": F.size("words")}
+    described = worded.select(*_PLACE, _words(F.col("line")).alias("words")).select(
+        *_PLACE,
+        F.xxhash64("words").alias("line_hash"),
+        F.hash("words").alias("second_hash"),
+        F.size("words").alias("size"),
+        F.transform("words", _code_point).alias("codes"),
     )
-    occurrences = materialize(with_fingerprints(described))
-    place = F.struct("row_id", "number")
+    occurrences = materialize(described).where(F.col("size") > 0)
+    place = F.struct(*_PLACE)
     summary = F.min(place).alias("node"), F.count("*").alias("copies")
-    lines = materialize(occurrences.groupBy(*_IDENTITY).agg(*summary))
+    repeated = materialize(occurrences.groupBy(*_IDENTITY).agg(*summary).where("copies > 1"))
+    copies = thinned_out(occurrences, repeated, "line_hash").join(repeated, _IDENTITY)
+    later_copies = materialize(copies.where(place != F.col("node")).select(*_PLACE))
+
+    percent = similarity.percent
+    editable = occurrences.where(_reach(percent) > F.col("size")).select(*_PLACE, "size", "codes")
+    lines = materialize(editable.join(later_copies, _PLACE, "anti"))
     later_variants = linked_groups(
-        _block_postings(lines, similarity),
-        partial(_verify, rows, similarity.percent),
-        lambda one, other: hamming_distance(one.bits, other.bits) <= similarity.max_bits,
+        _segment_postings(lines, percent),
+        partial(_verify, lines, percent),
+        lambda one, other: _may_survive(one, other, percent) | _may_survive(other, one, percent),
     )
-    repeated = lines.where(F.col("copies") > 1)
-    copies = thinned_out(occurrences, repeated, "line_hash").join(repeated, _IDENTITY)
-    later_copies = copies.where(place != F.col("node"))
-    removed = later_copies.select("row_id", "number").union(later_variants.select("node.*"))
+    removed = later_copies.union(later_variants.select("node.*"))
     listed = removed.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
     return listed.withColumn("marks", _marks_at(F.col("removed")))
 
@@ -116,33 +122,105 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _block_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The keys of each line that other lines may have too.
+def _code_point(word: Column) -> Column:
+    """A word hashed to one of a million characters."""
+    return (F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000).cast("int")
+
+
+def _quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor)).cast("int")
+
+
+def _allowed_edits(size: Column, percent: int) -> Column:
+    """How many edits may lie between a line of ``size`` words and one that is no longer."""
+    return _quotient(size.cast("bigint") * (100 - percent), 100)
+
+
+def _reach(percent: int) -> Column:
+    """The size of the longest line that can be similar."""
+    return _quotient(F.col("size").cast("bigint") * 100, percent)
+
 
-    Nearly all keys belong to one line, so they are first counted on the bare fingerprints.
+def _segment_width(size: Column, percent: int) -> Column:
+    """The most words per segment that still give more segments than allowed edits."""
+    return _quotient(size, _allowed_edits(size, percent) + 1)
+
+
+def _runs(lines: DataFrame, width: Column, step: Column) -> DataFrame:
+    """The ``start`` and ``key`` of each line's runs of ``width`` words, one every ``step``."""
+    starts = F.sequence(F.lit(0), F.col("size") - F.col("width"), step)
+    key = F.xxhash64(F.slice("codes", F.col("start") + 1, F.col("width")))
+    started = lines.withColumn("width", width).withColumn("start", F.explode(starts))
+    return started.select(*_PLACE, "size", "start", key.alias("key"))
+
+
+def _segment_postings(lines: DataFrame, percent: int) -> DataFrame:
+    """For each segment that some line ``seeks``, all the lines in which its words occur."""
+    partner_sizes = F.sequence("size", _reach(percent))
+    widths = F.array_distinct(F.transform(partner_sizes, lambda n: _segment_width(n, percent)))
+    runs = _runs(lines, F.explode(widths), F.lit(1))
+    sought = materialize(_rarest_segments(lines, _recurring(runs), percent))
+    # Spark would move a semi join ahead of the thinning, and so shuffle every run.
+    found = thinned_out(runs, sought, "key").join(sought.select("key").distinct(), "key")
+    span = F.min("start").alias("first"), F.max("start").alias("last")
+    held = (
+        found.withColumn("seeks", F.lit(False))
+        .unionByName(sought.withColumn("seeks", F.lit(True)))
+        .groupBy("key", *_PLACE, "size")
+        .agg(*span, F.bool_or("seeks").alias("seeks"))
+    )
+    traits = {name: F.col(name) for name in ("first", "last", "seeks")}
+    # The earliest document is the likeliest to hold the original.
+    priority = F.bitwise_not("row_id")
+    entry = posting_entry(F.struct(*_PLACE), F.col("size"), _reach(percent), priority, **traits)
+    return materialize(held.select("key", entry))
+
+
+def _recurring(runs: DataFrame) -> DataFrame:
+    """The ``count`` of each key that occurs more than once."""
+    shares = (runs.where(F.pmod("key", _COUNTING_PASSES) == n) for n in range(_COUNTING_PASSES))
+    counts = (materialize(share.groupBy("key").count().where("count > 1")) for share in shares)
+    return reduce(DataFrame.union, counts)
+
+
+def _rarest_segments(lines: DataFrame, recurring: DataFrame, percent: int) -> DataFrame:
+    """Of each line's rarest segments, one more than its allowed edits, those that recur."""
+    size = F.col("size")
+    width = _segment_width(size, percent)
+    segments = _runs(lines, width, width)
+    spare = _quotient(size, width) - _allowed_edits(size, percent) - 1
+    commonest_first = Window.partitionBy(*_PLACE).orderBy(F.desc("count"), "start")
+    return (
+        thinned_out(segments, recurring, "key")
+        .join(recurring, "key")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") > spare)
+        .select(*segments.columns)
+    )
+
+
+def _may_survive(seeker: Column, holder: Column, percent: int) -> Column:
+    """Whether the allowed edits can move a sought segment to its place in a line no longer.
+
+    A shift takes that many edits before the segment, and the rest of the excess lies after it.
     """
-    reach = F.expr(f"size * 100L DIV {similarity.percent:d}")
-    keys = block_keys(F.col("fingerprint"), similarity.blocks, similarity.radius)
-    keyed = lines.where(reach > F.col("size")).withColumn("key", F.explode(keys))
-    holders, distance = F.count("*"), F.bit_count(F.bit_xor("fingerprint"))
-    is_shared = (holders > 2) | ((holders == 2) & (distance <= similarity.max_bits))
-    counted = keyed.groupBy("key").agg(is_shared.alias("is_shared"))
-    shared = materialize(counted.where("is_shared").select("key"))
-    entry = posting_entry(
-        F.col("node"), F.col("size"), reach, F.col("copies"), bits=F.col("fingerprint")
+    excess, allowed = seeker["size"] - holder["size"], _allowed_edits(seeker["size"], percent)
+    return (
+        seeker["seeks"]
+        & (excess >= 0)
+        & (2 * (seeker["last"] - holder["first"]) >= excess - allowed)
+        & (2 * (seeker["first"] - holder["last"]) <= excess + allowed)
     )
-    return materialize(thinned_out(keyed, shared, "key").select("key", entry))
 
 
-def _verify(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
+def _verify(lines: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
     """The pairs of lines that are few enough word edits apart."""
     places = pairs.select(F.inline(F.array("low", "high")))
-    spelled = materialize(_fetch_symbols(rows, places))
+    spelled = materialize(_fetch_symbols(lines, places))
     for side in ("low", "high"):
         pairs = pairs.join(spelled.toDF(side, f"{side}_symbols"), side)
     sides = F.col("low_symbols"), F.col("high_symbols")
-    longer = F.greatest(*map(F.char_length, sides)).cast("bigint")
-    allowed = F.floor(longer * (100 - percent) / 100).cast("int")
+    allowed = _allowed_edits(F.greatest(*map(F.char_length, sides)), percent)
     return pairs.where(is_within_edits(*sides, allowed)).select("link")
 
 
@@ -174,15 +252,9 @@ def is_within_edits(first: Column, second: Column, allowed: Column) -> Column:
     return decided.otherwise(F.call_function("levenshtein", first, second, allowed) >= 0)
 
 
-def _fetch_symbols(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at the places, with each word hashed to one of a million characters."""
-    wanted = thinned_out(rows.select("row_id", "row.text"), places, "row_id")
-    lines = wanted.select("row_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-
-    def character(spelling: Column) -> Column:
-        return F.lpad(F.hex(F.xxhash64(spelling).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
-
-    symbols = F.unhex(F.array_join(F.transform(_words(F.col("line")), character), ""))
-    return lines.join(places.distinct(), ["row_id", "number"], "semi").select(
-        F.struct("row_id", "number").alias("node"), F.decode(symbols, "UTF-32").alias("symbols")
-    )
+def _fetch_symbols(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines at the places, as strings of one character per word."""
+    wanted = thinned_out(lines, places, "row_id").join(places.distinct(), _PLACE)
+    digits = F.transform("codes", lambda code: F.lpad(F.hex(code), 8, "0"))
+    symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+    return wanted.select(F.struct(*_PLACE).alias("node"), symbols.alias("symbols"))

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import product
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from comarca.llm.line_dedup import (
-    SIMILARITY,
+    LineSimilarity,
     drop_repeated_lines,
     find_repeated_lines,
     is_within_edits,
@@ -22,12 +24,6 @@ def words_of(line):
     return tuple(regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower()))
 
 
-def simhash(words, hashes):
-    weighted = [(hashes[word], min(max(len(word.encode()) - 2, 1), 5)) for word in words]
-    votes = (sum(w if h >> bit & 1 else -w for h, w in weighted) for bit in range(64))
-    return {bit for bit, vote in enumerate(votes) if vote > 0}
-
-
 def word_edits(first, second):
     row = list(range(len(second) + 1))
     for done, word in enumerate(first, 1):
@@ -37,19 +33,12 @@ def word_edits(first, second):
     return row[-1]
 
 
-def brute_force(spark, rows):
+def brute_force(rows, percent=80):
     lines = sorted({words_of(line) for _, text in rows for line in (text or "").split("\n")})
-    vocabulary = list({word for line in lines for word in line})
-    hashes = dict(zip(vocabulary, evaluate(spark, F.xxhash64, vocabulary)))
-    bits = {line: simhash(line, hashes) for line in lines}
 
     def are_linked(one, other):
-        differing = bits[one] ^ bits[other]
-        return (
-            len(differing) <= SIMILARITY.max_bits
-            and len({bit % SIMILARITY.blocks for bit in differing}) <= SIMILARITY.radius
-            and 100 * word_edits(one, other) <= 20 * max(len(one), len(other))
-        )
+        allowed = max(len(one), len(other)) * (100 - percent) // 100
+        return abs(len(one) - len(other)) <= allowed and word_edits(one, other) <= allowed
 
     group_of, seen, results = dict(zip(lines, first_linked(lines, are_linked))), set(), Counter()
     for doc_id, text in rows:
@@ -78,7 +67,39 @@ def test_removed_lines_equal_those_of_all_pairs_with_odd_rows(split_spark):
 
     found = find_repeated_lines(documents(split_spark, rows)).collect()
     results = Counter((doc_id, tuple(removed), text) for doc_id, removed, text in found)
-    assert results == brute_force(split_spark, rows)
+    assert results == brute_force(rows)
+
+
+def test_every_variant_at_the_threshold_goes_and_none_beyond_it(spark):
+    texts, expected = [], []
+    for size, kind, beyond in product([*range(4, 42), 57, 200], ("swap", "add", "drop"), (0, 1)):
+        # Made-up words, with the edits spread evenly so that they leave no long run intact.
+        words = [f"w{len(texts)}x{n}" for n in range(size)]
+        variant, edits = list(words), size // (4 if kind == "add" else 5) + beyond
+        for n in reversed(range(edits)):
+            at = (2 * n + 1) * size // (2 * edits)
+            variant[at : at + 1] = {"swap": ["new"], "add": ["new", words[at]], "drop": []}[kind]
+        texts.append(f"{' '.join(words)}\n{' '.join(variant)}")
+        expected.append([] if beyond else [1])
+    found = find_repeated_lines(documents(spark, enumerate(texts)))
+    assert [row.removed_lines for row in sorted(found.collect())] == expected
+
+
+@pytest.mark.parametrize("percent", [65, 80, 90])
+def test_lines_of_a_tiny_vocabulary_are_grouped_as_by_all_pairs(spark, percent):
+    rng = random.Random(9)
+    lines = []
+    for size in range(4, 44):
+        words = rng.choices("abcde", k=size)
+        for _ in range(5):
+            lines.append(" ".join(words))
+            for _ in range(max(size * (100 - percent) // 100, 1)):
+                at = rng.randrange(len(words) + 1)
+                words[at : at + rng.randrange(2)] = rng.choices("abcde", k=rng.choice([0, 1, 1]))
+    rows = list(enumerate(rng.sample(lines, len(lines))))
+    found = find_repeated_lines(documents(spark, rows), LineSimilarity(percent)).collect()
+    results = Counter((doc_id, tuple(removed), text) for doc_id, removed, text in found)
+    assert results == brute_force(rows, percent)
 
 
 def test_emptied_documents_go_and_very_long_lines_are_compared_whole(spark):
