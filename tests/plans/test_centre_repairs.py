@@ -160,6 +160,40 @@ def test_branches_are_told_apart_without_comparing_all_pairs(spark, count):
     assert shuffled_rows(spark, link) < 900 * count
 
 
+def tenants(rng, count):
+    """Made-up, differently named centres that state only what their building has in common."""
+    building = plausible_centre(rng) | {"email_text": f"casa{count}@uno.example"}
+    shared = ("province_code", "department", "address", "phone_area", "phone", "email_text")
+    names = ("".join(rng.choices("abcdefghilmnoprstu", k=12)) for _ in range(count))
+    return [{cell: building[cell] for cell in shared} | {"centre_name": name} for name in names]
+
+
+def misspelt(centre):
+    """The record with a made-up typo in its name."""
+    return centre | {"centre_name": f"x{centre['centre_name'][1:]}"}
+
+
+def test_a_misspelt_name_finds_its_record_in_groups_of_any_size(spark):
+    rng = random.Random(27)
+    earlier = [centre for count in (8, 9, 900) for centre in tenants(rng, count)]
+
+    def link():
+        assert linked_ids(spark, earlier, [*map(misspelt, earlier)]) == list(range(len(earlier)))
+
+    assert shuffled_rows(spark, link) < 900 * len(earlier)
+
+
+def test_fewest_changed_cells_decide_among_equal_scores_in_groups_of_any_size(spark):
+    rng = random.Random(28)
+    earlier = [
+        centre | {"centre_name": f"Sala {name}", "capacity": str(100 + n)}
+        for count, name in ((8, "Norte"), (9, "Azul"), (40, "Primavera"))
+        for n, centre in enumerate(tenants(rng, count))
+    ]
+    later = [*map(misspelt, earlier), *(centre | {"notes": "Talleres"} for centre in earlier)]
+    assert linked_ids(spark, earlier, later) == 2 * list(range(len(earlier)))
+
+
 def test_every_address_of_a_cell_counts(spark):
     earlier = [{"centre_name": "Sol", "email_text": "a@uno.example z@dos.example"}]
     later = [{"centre_name": "Sol", "email_text": "z@dos.example b@tres.example"}]
