@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from comarca.llm import packing, top_k
 from comarca.llm.bpe import decode_documents, encode_documents
 from comarca.llm.bpe.vocabulary import read_vocabulary
+from comarca.llm.centroids import cluster_vectors, integer_vectors
 from comarca.llm.documents import read_corpus_table, text_or_empty, tokenizer_file
 from comarca.llm.exact_dedup import find_exact_duplicates, without_white_space
 from comarca.llm.jaccard import find_near_duplicates
+from comarca.llm.lexical import rank_documents
+from comarca.llm.lexical.index import build_inverted_index
 from comarca.llm.licenses import scan_licenses
 from comarca.llm.line_dedup import find_repeated_lines
+from comarca.llm.pages import extract_main_text, train_block_labeller
 from comarca.llm.quality import MIN_QUALITY, is_held_out, quality_score, train_quality_model
 from comarca.llm.sharding import DIMENSIONS, assign_shards, stored_size
 from comarca.llm.token_counts import count_tokens, read_word_pieces
@@ -127,3 +131,28 @@ def packed_pieces(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return packing.place_pieces(pieces, plan)
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 16, rounds: int = 3
+) -> DataFrame:
+    """Sort the embeddings into 16 clusters by three rounds of k-means, to balance topics."""
+    vectors = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    clustered = cluster_vectors(vectors, clusters, rounds)
+    return clustered.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, without the menus, adverts and comments around it."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_block_labeller(pages))
+    return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Rank, for each benchmark item, the 20 documents that match its words best."""
+    index = build_inverted_index(read_corpus_table(spark, data_dir))
+    items = read_corpus_table(spark, data_dir, "benchmark").select("item_id", "text")
+    ranked = rank_documents(index, items.toDF("query_id", "text"), k)
+    return ranked.withColumnRenamed("query_id", "item_id")

@@ -1,4 +1,4 @@
-"""The results of three corpus jobs, stated a second time in DuckDB's SQL for tests to compare."""
+"""The results of five corpus jobs, stated a second time in DuckDB's SQL for tests to compare."""
 
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -72,3 +72,86 @@ FROM (
     FROM documents
 )
 """
+
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(vector, 1) AS axis, unnest(vector) AS x FROM vectors
+), seeds AS (
+    SELECT row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS cluster, vector
+    FROM vectors
+    QUALIFY cluster < 16
+), centroids (step, cluster, axis, centre) AS (
+    SELECT 0, cluster, generate_subscripts(vector, 1), unnest(vector) FROM seeds
+    UNION ALL
+    SELECT step + 1, cluster, axis, coalesce(mean, centre)
+    FROM centroids
+    LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM (
+            SELECT vec_id, cluster
+            FROM components
+            JOIN centroids USING (axis)
+            GROUP BY vec_id, cluster
+            QUALIFY row_number() OVER (
+                PARTITION BY vec_id ORDER BY sum((x - centre) * (x - centre)), cluster
+            ) = 1
+        )
+        JOIN components USING (vec_id)
+        GROUP BY cluster, axis
+    ) USING (cluster, axis)
+    WHERE step < 3
+), members AS (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance,
+           sha256(string_agg(centre::TEXT, ',' ORDER BY axis)) AS centroid_sha256
+    FROM components
+    JOIN centroids USING (axis)
+    WHERE step = 3
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster::INTEGER AS cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH uses AS MATERIALIZED (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (
+        SELECT doc_id, item_id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM (
+            SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark
+        )
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(tf) OVER (PARTITION BY doc_id) AS doc_terms, sum(tf) OVER () AS all_terms,
+           (SELECT count(DISTINCT doc_id) FROM uses) AS docs
+    FROM uses
+    WHERE doc_id IS NOT NULL
+), scored AS (
+    SELECT q.item_id, p.doc_id, sum(
+        q.tf * floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 12 * (75 + 25 * doc_terms * docs // all_terms)))
+    )::BIGINT AS score
+    FROM uses q
+    JOIN postings p USING (term)
+    WHERE q.item_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 20
+"""

@@ -17,6 +17,8 @@ STATED_IN_SQL = {
     "near_duplicates": specs.NEAR_DUPLICATES_SQL,
     "nearest_embeddings": specs.NEAREST_EMBEDDINGS_SQL,
     "exact_duplicates": specs.EXACT_DUPLICATES_SQL,
+    "embedding_clusters": specs.EMBEDDING_CLUSTERS_SQL,
+    "benchmark_matches": specs.BENCHMARK_MATCHES_SQL,
 }
 
 
@@ -28,6 +30,8 @@ def write_folder(spark, folder, rows=(), labels=()):
         "documents": documents(spark, rows).withColumns(metadata),
         "labels": inline_rows(spark, labels, "doc_id bigint, quality int"),
         "embeddings": inline_rows(spark, [], "vec_id bigint, embedding array<float>"),
+        "pages": inline_rows(spark, [], "page_id bigint, url string, html string"),
+        "benchmark": inline_rows(spark, [], "item_id bigint, text string"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -42,7 +46,7 @@ def empty_corpus(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_matches_its_sql(spark, sample_dir, name):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         result = database.sql(STATED_IN_SQL[name])
         expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
