@@ -21,32 +21,50 @@ from comarca.storage import materialize
 MAX_RECORD_BYTES = 256 * 2**20
 RUNAWAY_RECORD = "a quoted cell runs on for hundreds of megabytes"
 
+_RECORD_ID = ["file_name", "row_no"]
+
 
 def decode_csv_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Like ``decode_csv_files``, from each ``line`` with its ``source_file`` and ``position``."""
-    numbered = _number_records(_mark_open_quotes(lines))
-    spans = numbered.groupBy("file_name", "row_no").agg(
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.bool_or("is_unclosed").alias("is_unclosed"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
-    )
-    reason = (
-        F.when(~F.bool_and("is_utf8"), csv_files.NOT_UTF8)
-        .when(F.bool_or("is_unclosed"), csv_files.OPEN_QUOTES)
-        .when(F.max("bytes") > MAX_RECORD_BYTES, RUNAWAY_RECORD)
-    )
-    unreadable = materialize(spans.groupBy("file_name").agg(reason.alias("reason")).dropna())
+    """Like ``decode_csv_files``, from each ``line`` with its ``source_file`` and ``position``.
 
+    A record above ``MAX_RECORD_BYTES`` is never put together. It uses up its ``row_no`` and gives a
+    row with a ``reason``, and the others of its file are read, unless it is their header.
+    """
+    numbered = _number_records(_mark_open_quotes(lines))
+    bad_files, bad_records = _unreadable(numbered)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    in_sound_files = lookup_join(numbered, bad_files, ["file_name"], "anti")
     records = materialize(
-        lookup_join(numbered, unreadable, ["file_name"], "anti")
-        .groupBy("file_name", "row_no")
+        lookup_join(in_sound_files, bad_records, _RECORD_ID, "anti")
+        .groupBy(*_RECORD_ID)
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("record"))
     )
     first_records = records.where(F.col("row_no") == 0)
     layouts = csv_files.with_layout(first_records, F.col("record"), headers)
     data = lookup_join(records.where("row_no > 0"), layouts.drop("row_no", "record"), ["file_name"])
-    return csv_files.to_cells(data.unionByName(unreadable, allowMissingColumns=True), headers)
+    rejects = bad_files.unionByName(bad_records, allowMissingColumns=True)
+    return csv_files.to_cells(data.unionByName(rejects, allowMissingColumns=True), headers)
+
+
+def _unreadable(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that cannot be read and, of the other files, such records, with the ``reason``."""
+    faults = materialize(
+        numbered.groupBy(*_RECORD_ID)
+        .agg(
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.bool_or("is_unclosed").alias("is_unclosed"),
+            (F.sum(F.octet_length("line") + 1) > MAX_RECORD_BYTES).alias("is_runaway"),
+        )
+        .where("NOT is_utf8 OR is_unclosed OR is_runaway")
+    )
+    reason = (
+        F.when(~F.bool_and("is_utf8"), csv_files.NOT_UTF8)
+        .when(F.bool_or("is_unclosed"), csv_files.OPEN_QUOTES)
+        .when(F.min("row_no") == 0, RUNAWAY_RECORD)
+    )
+    files = materialize(faults.groupBy("file_name").agg(reason.alias("reason")).dropna())
+    records = lookup_join(faults, files, ["file_name"], "anti")
+    return files, records.select(*_RECORD_ID, F.lit(RUNAWAY_RECORD).alias("reason"))
 
 
 def _mark_open_quotes(lines: DataFrame) -> DataFrame:

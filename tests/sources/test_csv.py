@@ -95,12 +95,25 @@ def test_files_split_over_many_tasks_equal_those_read_whole(split_spark, tmp_pat
     assert Counter(decode_csv_lines(lines, HEADERS).collect()) == expected
 
 
-def test_a_runaway_record_is_refused_before_it_is_put_together(spark, monkeypatch):
+def test_a_runaway_record_costs_only_itself_unless_it_is_the_header(spark, monkeypatch):
     monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
-    rows = [("f", *line) for line in enumerate(["Nombre", '"a', *["b"] * 60, 'c"'])]
+    runaway = ['"a', *["b"] * 60, 'c"']
+    files = {
+        "body": ["Nombre", "first", *runaway, '"still', 'here"', "x" * 200, "last"],
+        "header": [*runaway, "lost"],
+        "unclosed": ["Nombre", *runaway, '"open'],
+    }
+    rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines)]
     lines = inline_rows(spark, rows, "source_file string, position int, line string")
-    (refused,) = decode_csv_lines(lines, HEADERS).collect()
-    assert refused.reason == large_csv.RUNAWAY_RECORD
+    assert sorted(decode_csv_lines(lines, HEADERS).drop("mail").collect()) == [
+        ("body", 1, "first", None),
+        ("body", 2, None, large_csv.RUNAWAY_RECORD),
+        ("body", 3, "still\nhere", None),
+        ("body", 4, None, large_csv.RUNAWAY_RECORD),
+        ("body", 5, "last", None),
+        ("header", None, None, large_csv.RUNAWAY_RECORD),
+        ("unclosed", None, None, "ends inside quotes"),
+    ]
 
 
 def test_scan_reads_text_without_inferring_types(spark, tmp_path):
