@@ -26,7 +26,14 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Some tests count what their stages read and shuffle, so no stage may be forgotten.
+        "spark.ui.retainedJobs": "1000000",
+        "spark.ui.retainedStages": "1000000",
+        "spark.ui.retainedTasks": "1",
+        "spark.ui.dagGraph.retainedRootRDDs": "0",
+        "spark.sql.ui.retainedExecutions": "10",
         # On tables this small, optimising the generated code costs more than it saves.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"

@@ -38,6 +38,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def folder_contents(folder: Path) -> dict[Path, bytes]:
+    """The bytes of every file below a folder."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def numbered(source_file: str, records: Iterable[Mapping], first: int = 1) -> list[dict]:
     """Raw rows of one file, numbered in the given order."""
     return [

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from unittest import mock
 from uuid import uuid4
 
 import pytest
@@ -51,6 +52,23 @@ def counted_scans(spark: SparkSession) -> Iterator[Counter[str]]:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """The number of rows that some work writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of rows that some work reads from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def gateway_calls(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How often some work calls from Python into the JVM, the release of objects aside."""
+    client = spark.sparkContext._gateway._gateway_client
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+        work()
+    return sum(not call.args[0].startswith("m\n") for call in send.call_args_list)
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -61,7 +79,7 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(scheduler.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
