@@ -5,14 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.sizes import is_small, is_stored
-from comarca.storage import checkpoint, computed, materialize
-
-ROWS_PER_SALT = 100_000
-
-# A key outside the most frequent 10,000 holds under a ten-thousandth of the rows and is left to
-# Spark's own handling of skew. The limit bounds the broadcast list of hot keys, at 16 bytes each.
-MAX_SALTED_KEYS = 10_000
+from comarca.operators.bloom import likely_matches
+from comarca.operators.hot_keys import HotKeys, count_hot_keys, key_hash, store_with_hot_keys
+from comarca.sizes import has_shuffle, is_small, is_stored
+from comarca.sources.tables import inline_rows
+from comarca.storage import computed, materialize
 
 # Where both sides have many rows per key, a task pairs about this many of each at a time.
 ROWS_PER_TILE_SIDE = 256
@@ -31,15 +28,17 @@ def lookup_join(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    key_counts: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named columns; null keys never match.
 
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If the table can have many rows per key,
+    use :func:`fan_out_join`.
+
     The table is broadcast if its size is within the session's broadcast threshold. Otherwise both
-    sides are shuffled, with the frequent keys of ``rows`` salted. Finding those takes a second look
-    at the rows, unless ``key_counts`` has each key's ``count``; no earlier shuffle is repeated for
-    it. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If the table can have many rows per
-    key, use :func:`fan_out_join`.
+    sides are shuffled, after a Bloom filter has dropped the rows that an inner or semi join would.
+    The frequent keys of ``rows`` are salted. Unless ``hot_keys`` has them from an earlier write,
+    they are sketched while the rows are stored, or read off the key columns of a plain scan.
     """
     on = list(on)
     if how in ("semi", "anti") and not is_small(table):
@@ -47,10 +46,13 @@ def lookup_join(
     table = as_lookup(table)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    if key_counts is None:
-        rows = computed(rows)
-        key_counts = rows.select(*on, F.lit(1).alias("count"))
-    return _salted_join(rows, table, on, how, key_counts)
+    if how in ("inner", "semi"):
+        rows = likely_matches(rows, table, key_hash(rows, on))
+    if hot_keys is None and has_shuffle(rows):
+        rows, hot_keys = store_with_hot_keys(rows, on)
+    elif hot_keys is None:
+        hot_keys = count_hot_keys(rows, on, F.lit(1))
+    return _salted_join(rows, table, on, how, hot_keys) if hot_keys else rows.join(table, on, how)
 
 
 def resolve_distinct(
@@ -63,7 +65,8 @@ def resolve_distinct(
     raw = F.struct(*columns).alias("_raw")
     counts = materialize(rows.groupBy(*columns).count()).select("*", raw)
     keyed = rows.select("*", raw).drop(*columns)
-    joined = lookup_join(keyed, resolve(counts.drop("count")), ["_raw"], key_counts=counts)
+    hot_keys = count_hot_keys(counts, ["_raw"], F.col("count"))
+    joined = lookup_join(keyed, resolve(counts.drop("count")), ["_raw"], hot_keys=hot_keys)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns])).drop("_raw")
 
 
@@ -132,25 +135,15 @@ def attach_totals(dimension: DataFrame, key: str, *totals: DataFrame) -> DataFra
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, key_counts: DataFrame
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot_keys: HotKeys
 ) -> DataFrame:
     """Shuffle join that splits each frequent key of ``rows`` in proportion to its row count."""
-    # Equal keys of different types hash differently, so both sides hash them in the rows' type.
-    typed_keys = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in on)
-    key_hash = F.xxhash64(*typed_keys).alias("_key_hash")
-    hot_keys = checkpoint(
-        key_counts.groupBy(key_hash)
-        .agg(F.ceil(F.sum("count") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-    )
-    if hot_keys.isEmpty():
-        return rows.join(table, on, how)
+    listed = inline_rows(rows.sparkSession, list(hot_keys.items()), "_hash bigint, _salts bigint")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+        hashed = side.withColumn("_hash", key_hash(rows, on))
+        marked = hashed.join(F.broadcast(listed), "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
     # Salting by input partition also splits identical rows, and a retried task repeats it.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comarca.functions.literals import array_literal
 from comarca.functions.ratios import floor_divide
+from comarca.operators.hot_keys import store_with_hot_keys
 from comarca.operators.joins import lookup_join
 from comarca.storage import checkpoint, materialize
 
@@ -98,12 +99,13 @@ def rank_descending(
     df: DataFrame, within: Sequence[str], values: Sequence[Column], name: str
 ) -> DataFrame:
     """One plus the number of the group's rows with greater values, for groups of any size."""
-    valued = materialize(df.withColumn("_value", F.struct(*values)))
-    counts = valued.groupBy(*within, "_value").count()
+    key = [*within, "_value"]
+    valued, hot_keys = store_with_hot_keys(df.withColumn("_value", F.struct(*values)), key)
+    counts = valued.groupBy(*key).count()
     ranks = running_totals(counts, within, [F.desc("_value")], ["count"]).select(
-        *within, "_value", (F.col("count_before") + 1).alias(name)
+        *key, (F.col("count_before") + 1).alias(name)
     )
-    return lookup_join(valued, ranks, [*within, "_value"]).select(*df.columns, name)
+    return lookup_join(valued, ranks, key, hot_keys=hot_keys).select(*df.columns, name)
 
 
 def top_per_group_with_ties(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.operators import apportion, joins, ordering, spatial
+from comarca.operators import apportion, hot_keys, joins, ordering, spatial
 from comarca.sources.schemas import TABLE_SCHEMAS
 from comarca.sources.tables import inline_rows
 from comarca.sql_specs import spec_sql
@@ -30,7 +30,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[SparkSession]:
     session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     with pytest.MonkeyPatch.context() as patch, only_scalable_plans():
-        patch.setattr(joins, "ROWS_PER_SALT", 10)
+        patch.setattr(hot_keys, "ROWS_PER_SALT", 10)
         patch.setattr(ordering, "FILE_BLOCK_ROWS", 4)
         patch.setattr(joins, "ROWS_PER_TILE_SIDE", 3)
         patch.setattr(spatial, "BOX_FAN_OUT", 4)
