@@ -1,51 +1,77 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, takewhile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop describes a file, on every file system.
+_FILE_STATUS = r"(?s)path=(.*); isDirectory=false; length=(\d+);"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
 class Folder:
     """A folder on any file system that the cluster's Hadoop configuration knows."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._make_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its scheme and host."""
+        return self._files.makeQualified(self._root).toString()
+
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._files.makeQualified(self._root).getName()
+
+    def beside(self, name: str) -> "Folder":
+        """A folder under the same parent, by its full path."""
+        parent = self._files.makeQualified(self._root).getParent()
+        return Folder(self.spark, self._make_path(parent, name).toString())
+
     def has(self, name: str) -> bool:
         """Tell whether the file or subfolder exists."""
         return self._files.exists(self._make_path(self._root, name))
 
-    def holds_only(self, pattern: str) -> bool:
-        """Tell whether everything here matches a glob, as in a folder that does not exist yet."""
-        if not self._files.exists(self._root):
-            return True
-        return len(self._files.listStatus(self._root)) == len(self._matching(pattern))
+    def is_vacant(self) -> bool:
+        """Tell whether the folder is empty or does not exist."""
+        return not self.has(".") or not len(self._files.listStatus(self._root))
 
     def sizes(self, pattern: str) -> dict[str, int]:
-        """The size in bytes of each file that matches a glob, by its path within the folder."""
+        """The size in bytes of each of a few files that match a glob, by its path in the folder."""
         depth = pattern.count("/") + 1
         return {
             "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
             for status in self._matching(pattern)
         }
 
-    def count_files(self) -> int:
-        """The number of files here and in all subfolders."""
-        return self._files.getContentSummary(self._root).getFileCount()
-
-    def walk(self) -> Iterator[tuple[str, int]]:
-        """The full path and the size of every file here and in all subfolders."""
-        listing = self._files.listFiles(self._root, True)
-        while listing.hasNext():
-            status = listing.next()
-            yield status.getPath().toString(), status.getLen()
+    def files(self) -> DataFrame:
+        """The full ``path`` and the ``bytes`` of every file below, hidden and empty ones too.
+
+        The listing is made a level at a time and, like Spark's own index of files, stays in the
+        JVM. Its cost in Python depends on the depth of the folders, not on the number of files.
+        """
+        jvm = self.spark._jvm
+        lists, statuses = jvm.org.apache.commons.collections4, jvm.java.util.ArrayList()
+        as_text = lists.TransformerUtils.stringValueTransformer()
+        for level in takewhile(len, (self._matching("*/" * depth + "*") for depth in count())):
+            lists.CollectionUtils.collect(lists.IteratorUtils.getIterator(level), as_text, statuses)
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        described = self.spark._jsparkSession.createDataset(statuses, strings)
+        entries = DataFrame(described.toDF(), self.spark).where(F.col("value").rlike(_FILE_STATUS))
+        path, size = (F.regexp_extract("value", _FILE_STATUS, group) for group in (1, 2))
+        return entries.select(path.alias("path"), size.try_cast("bigint").alias("bytes"))
 
     def depth(self) -> int:
         """The number of parts in the folder's full path, its scheme and host included."""
-        return sum(map(bool, self._files.makeQualified(self._root).toString().split("/")))
+        return sum(map(bool, self.full_path().split("/")))
 
     def write(self, name: str, text: str = "") -> None:
         """Write a small file, such as a marker."""
@@ -57,9 +83,14 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or subfolder within the folder."""
-        source, target = self._make_path(self._root, name), self._make_path(self._root, new_name)
-        if not self._files.rename(source, target):
-            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+        self._move(self._make_path(self._root, name), self._make_path(self._root, new_name))
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the whole folder a path that is not taken."""
+        if target.has("."):
+            raise FileExistsError(target.path)
+        self._files.mkdirs(self._files.makeQualified(target._root).getParent())
+        self._move(self._root, target._root)
 
     def create_until_exit(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
@@ -80,5 +111,10 @@ class Folder:
             raise FileExistsError(self._root.toString())
         self._files.mkdirs(self._root)
 
+    def _move(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not move {source.toString()} to {target.toString()}")
+
     def _matching(self, pattern: str):
-        return self._files.globStatus(self._make_path(self._root, pattern)) or []
+        literal = self._make_path(_GLOB_SIGN.sub(r"\\\g<0>", self.path))
+        return self._files.globStatus(self._make_path(literal, pattern)) or []

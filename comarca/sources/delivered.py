@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from comarca.folders import Folder
 from comarca.operators.ordering import number_within
 from comarca.sizes import estimated_bytes
-from comarca.sources.tables import inline_rows, read_table
+from comarca.sources.tables import read_table
+from comarca.storage import materialize
 
 # Loose CSV files above this size are read by lines, in many tasks.
 LARGE_CSV_BYTES = 128 * 2**20
@@ -115,13 +116,11 @@ def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
 
     Those are empty, or have a name, or lie in a subfolder, that starts with ``_`` or ``.``.
     """
-    readable, files = _readable_files(spark, folder), Folder(spark, folder)
-    if readable.count() == files.count_files():
-        return None
-    listed = inline_rows(spark, list(files.walk()), "path string, bytes bigint")
     reason = F.when(F.col("bytes") == 0, EMPTY_FILE).otherwise(HIDDEN_FILE).alias("reason")
-    named = listed.select(path_within(spark, folder, F.col("path")), "bytes", reason)
-    return named.join(readable, "file_name", "anti")
+    name = path_within(spark, folder, F.col("path"))
+    listed = Folder(spark, folder).files().select(name, "bytes", reason)
+    unread = materialize(listed.join(_readable_files(spark, folder), "file_name", "anti"))
+    return None if unread.isEmpty() else unread
 
 
 def path_within(spark: SparkSession, folder: str, path: Column) -> Column:

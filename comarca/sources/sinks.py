@@ -1,50 +1,94 @@
-"""Writing results. Each output has a folder of its own, and writing it again replaces it."""
+"""Writing results. Each output has a folder of its own, and writing it again replaces it whole."""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.folders import Folder
 from comarca.sources.csv_files import scan_csv
+from comarca.sources.publication import UNMARKED, publishing
 
 _LINE_END = "\r\n"
 _SPECIAL_CHARACTERS = '",\r\n'
 _NEVER_QUOTED = ("int", "bigint", "double", "boolean", "date")
 _RENAMING_THREADS = 16
 
-# What Spark's writers leave in a folder, whether they finish or not.
-_WRITTEN_BY_SPARK = "{part-*,.part-*,_*,._*,.spark-staging-*,*=*}"
 
-
-def replacing_writer(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``, but refuses to replace other files."""
-    if not Folder(df.sparkSession, path).holds_only(_WRITTEN_BY_SPARK):
-        raise FileExistsError(f"{path} is not an earlier output; choose another output folder.")
-    return df.write.format(file_format).mode("overwrite").option("path", path)
+class _LineFeedInValue(Exception):
+    """With CRLF line ends, Spark's CSV writer puts a carriage return before every line feed."""
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV with CRLF line ends and minimal quoting, keeping the order of the rows.
-
-    Every part file has the header. Null is an empty field, and empty text is ``""``.
+    """Publish UTF-8 CSV with CRLF line ends and minimal quoting, keeping the order of the rows.
 
-    With CRLF line ends, Spark's CSV writer would change a line feed inside a value. The records are
-    therefore formatted here and go through its text writer, whose files then get their suffix.
+    Every ``part-*.csv`` has the header. Null is an empty field, and empty text is ``""``. Values
+    are kept exactly; a table in which one has a line feed takes a second write for that.
     """
+    try:
+        with publishing(df.sparkSession, path) as folder:
+            _write_records(df, folder)
+    except _LineFeedInValue:
+        with publishing(df.sparkSession, path) as folder:
+            _write_multiline_records(df, folder)
+
+
+def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back exactly what :func:`sink_csv` wrote."""
+    # Any null value but empty text makes Spark tell an empty field from "".
+    return scan_csv(spark, path, schema, lineSep=_LINE_END, nullValue="\0null\0")
+
+
+def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Publish a Parquet table."""
+    with publishing(df.sparkSession, path) as folder:
+        df.write.options(**UNMARKED).parquet(folder, "append", list(partition_by))
+
+
+def sink_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish a Parquet table and return it as stored."""
+    sink_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def quarantine(checked: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Set aside the rows that have a ``reason``, with ``columns``, and return the others."""
+    rejected = F.col("reason").isNotNull()
+    sink_parquet(checked.where(rejected).select(*columns, "reason"), path)
+    return checked.where(~rejected).drop("reason")
+
+
+def _write_records(df: DataFrame, path: str) -> None:
+    values, line_feeds = _plainly_named(df), Observation()
+    texts = (F.col(name).contains("\n") for name, kind in values.dtypes if kind == "string")
+    watched = values.observe(line_feeds, F.count_if(reduce(or_, texts, F.lit(False))).alias("rows"))
+    watched.toDF(*df.columns).write.options(**UNMARKED).csv(
+        path,
+        "append",
+        header=True,
+        escape='"',
+        lineSep=_LINE_END,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    if line_feeds.get["rows"]:
+        raise _LineFeedInValue
+
+
+def _write_multiline_records(df: DataFrame, path: str) -> None:
+    """Format the records for Spark's text writer, whose files then need their suffix changed."""
     header = ",".join(map(_header_field, df.columns)) + _LINE_END
-    values = df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
+    values = _plainly_named(df)
     line = F.concat_ws(",", *(_field(*column) for column in values.dtypes))
     # A partition's first row brings the header. Without the explode, Spark would number the rows of
     # a literal table while planning, before they are split into partitions.
     records = values.select(F.explode(F.array(line)).alias("line"))
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     lines = records.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    replacing_writer(lines, path, "text").save(lineSep=_LINE_END, maxRecordsPerFile=0, **unmarked)
+    lines.write.save(path, "text", "append", lineSep=_LINE_END, maxRecordsPerFile=0, **UNMARKED)
 
     folder = Folder(df.sparkSession, path)
 
@@ -57,26 +101,10 @@ def sink_csv(df: DataFrame, path: str) -> None:
     parts = folder.sizes("part-*")
     with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
         list(pool.map(finish, parts, parts.values()))
-    folder.write("_SUCCESS")
-
-
-def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back exactly what :func:`sink_csv` wrote."""
-    # Any null value but empty text makes Spark tell an empty field from "".
-    return scan_csv(spark, path, schema, lineSep=_LINE_END, nullValue="\0null\0")
-
-
-def sink_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
-    replacing_writer(df, path).save()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def quarantine(checked: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Set aside the rows that have a ``reason``, with ``columns``, and return the others."""
-    rejected = F.col("reason").isNotNull()
-    replacing_writer(checked.where(rejected).select(*columns, "reason"), path).save()
-    return checked.where(~rejected).drop("reason")
+def _plainly_named(df: DataFrame) -> DataFrame:
+    return df.toDF(*(f"value_{index}" for index in range(len(df.columns))))
 
 
 def _field(column: str, kind: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from comarca.folders import Folder
 from comarca.sources.delivered import path_within
 from comarca.sources.schemas import TABLE_SCHEMAS
-from comarca.sources.sinks import replacing_writer
+from comarca.sources.sinks import sink_parquet
 from comarca.sources.versioned import VersionedTable
 from comarca.storage import scratch_scope
 
@@ -96,7 +96,7 @@ def backfill(
     folder = Folder(spark, out_dir)
     if not folder.has("landing/_staged"):
         staged = archive.withColumn("instalment", instalment)
-        replacing_writer(staged, f"{out_dir}/staged").partitionBy("instalment").save()
+        sink_parquet(staged, f"{out_dir}/staged", ["instalment"])
         folder.write("landing/_staged")
 
     live = job(read_landing(spark, f"{out_dir}/landing", name))

@@ -14,6 +14,7 @@ from comarca.sources.csv_files import NULL_TOKENS
 from comarca.sources.schemas import CENTRE_HEADERS
 from tests.support.files import numbered, workbook_bytes, write_tables
 from tests.support.frames import assert_same_records, records, stored_records
+from tests.support.plans import gateway_calls
 
 SOURCES = {
     "centre": (jobs.ingest_centre_csv, "latin1.dat"),
@@ -140,3 +141,15 @@ def test_every_loose_file_is_read_or_quarantined(spark, tmp_path):
     assert dict(rejected.select("source_file", "reason").collect()) == unread
     manifest = jobs.delivery_manifest(spark, data_dir)
     assert dict(manifest.select("file_name", "reason").collect()) == dict.fromkeys(read) | unread
+
+
+def test_one_hidden_file_among_very_many_costs_no_call_per_file(spark, tmp_path):
+    hidden = "7/_a b%; isDirectory=false; length=9;"
+    write_loose(tmp_path, {f"census/{n % 20}/{n}": b"x" for n in range(20_000)})
+    (tmp_path / "census" / hidden).write_bytes(b"abc")
+
+    def list_unread():
+        unread = delivered.DeliveredFiles(spark, str(tmp_path), "census").unread
+        assert unread.collect() == [(hidden, 3, delivered.HIDDEN_FILE)]
+
+    assert 0 < gateway_calls(spark, list_unread) < 1000
