@@ -1,6 +1,6 @@
 """Cleaning the register of cultural centres."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,18 @@ def marked_cell(cell: str) -> Column:
     return mark_missing(F.col(cell), ("", *PLACEHOLDERS))
 
 
-def repair_cells(rows: DataFrame, patches_by_name: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Keep the row id, the name and ``cells``, with missing values marked and patches applied."""
-    kept = dict.fromkeys([*cells, "centre_name"])
-    marked = rows.select(*ROW_ID, *(marked_cell(cell).alias(cell) for cell in kept))
+def content_digest(cells: Iterable[str] = CENTRE_HEADERS) -> Column:
+    """Stands in for raw cells, missing ones all alike, so that long notes are never shuffled."""
+    marked = F.array(*(mark_missing(F.col(cell)) for cell in cells))
+    return F.unhex(F.sha2(F.to_json(marked), 256))
+
+
+def repair_cells(
+    rows: DataFrame, patches_by_name: DataFrame, cells: Sequence[str], keep: Sequence[str] = ROW_ID
+) -> DataFrame:
+    """The name and ``cells``, with missing values marked and patches applied, beside ``keep``."""
+    repaired = dict.fromkeys([*cells, "centre_name"])
+    marked = rows.select(*keep, *(marked_cell(cell).alias(cell) for cell in repaired))
     return apply_patches(marked, "centre_name", patches_by_name)
 
 

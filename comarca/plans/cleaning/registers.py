@@ -14,8 +14,8 @@ from comarca.plans.cleaning import centres, schools
 from comarca.plans.cleaning.aliases import aliases_for
 from comarca.plans.ingest.deliveries import FILE_KINDS
 from comarca.sizes import is_small
-from comarca.sources.schemas import ROW_ID
-from comarca.sources.tables import read_table
+from comarca.sources.schemas import ROW_ID, TABLE_SCHEMAS
+from comarca.sources.tables import inline_rows, read_table
 
 
 class Registers:
@@ -31,6 +31,11 @@ class Registers:
         """The tables of a data folder."""
         return cls(spark, partial(read_table, spark, data_dir))
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Self:
+        """Inputs in which every table is empty."""
+        return cls(spark, lambda name: inline_rows(spark, [], TABLE_SCHEMAS[name]))
+
     @classmethod
     def from_delivery(cls, spark: SparkSession, data_dir: str, out_dir: str) -> Self:
         """A data folder's delivered files in place of its raw tables; rejects go to ``out_dir``."""
@@ -55,9 +60,9 @@ class Registers:
         patches = patches_by_key(self.table("centre_patches"), "centre_name", cells)
         return centres.repair_cells(self.table("centre_rows"), patches, cells)
 
-    def clean_centres(self, rows: DataFrame) -> DataFrame:
-        """Clean any raw centre rows, such as a batch or a later delivery."""
-        repaired = centres.repair_cells(rows, self._model_patches, centres.MODEL_CELLS)
+    def clean_centres(self, rows: DataFrame, keep: Sequence[str] = ROW_ID) -> DataFrame:
+        """Clean any raw centre rows, such as a batch or a later delivery; ``keep`` stays too."""
+        repaired = centres.repair_cells(rows, self._model_patches, centres.MODEL_CELLS, keep)
         return centres.standardise_departments(repaired, self.centre_aliases)
 
     def standardise_schools(

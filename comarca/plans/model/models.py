@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from operator import attrgetter
 from typing import Self
 
@@ -79,6 +79,14 @@ class Model(ABC):
         """The named tables, prepared side by side."""
         return self.compute(*map(attrgetter, names))
 
+    def replacing(self, **tables: DataFrame) -> "StoredModel":
+        """The same model with some of its eight tables swapped."""
+
+        def table(name: str) -> DataFrame:
+            return tables[name] if name in tables else getattr(self, name)
+
+        return StoredModel(self.spark, table, self.stages)
+
 
 class DerivedModel(Model):
     """The model of a set of registers. Each table is planned when it is first asked for.
@@ -213,16 +221,22 @@ class DerivedModel(Model):
 
 
 class StoredModel(Model):
-    """A model of finished tables, which ``table`` gives by name. Each is asked for once at most."""
+    """A model of finished tables, which ``table`` gives by name. Each is asked for once at most.
+
+    ``parts`` may give the schools and their levels in pieces that cover the same ids on both sides.
+    Those are joined piece by piece, so that pieces in buckets need no shuffle.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         table: Callable[[str], DataFrame],
         stages: Sequence[Stage] = STAGES,
+        parts: Callable[[str], Sequence[DataFrame]] | None = None,
     ):
         super().__init__(spark, stages)
         self._table = once_per_name(table)
+        self._parts = parts or (lambda name: [self._table(name)])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in MODEL_SCHEMAS:
@@ -233,15 +247,9 @@ class StoredModel(Model):
         return summarise(self.schools.dropna(subset="department_id"), ["department_id"])
 
     def offerings(self) -> DataFrame:
-        bits = F.expr("bit_or(shiftleft(1, int(level_id)))").alias("level_bits")
-        levels = self.school_levels.groupBy("school_id").agg(bits)
-
-        def count(schools: DataFrame, place: Sequence[str]) -> DataFrame:
-            # Both sides are reduced first, so an id that very many rows share joins once per place.
-            entries = count_by(schools, ["school_id", *place], "entries").join(levels, "school_id")
-            return entities.count_offerings(entries, place, self.stages)
-
-        return self.summarise_schools(count)
+        joined = map(_entries_with_levels, self._parts("schools"), self._parts("school_levels"))
+        entries = reduce(DataFrame.union, joined)
+        return entities.count_offerings(entries, ["department_id"], self.stages)
 
     def summarise_centres(self, summarise: Summarise) -> DataFrame:
         # A centre's addresses all came from one cell, which bounds their list.
@@ -258,5 +266,13 @@ class StoredModel(Model):
         return geography.count_heads(self.population, ["department_id"], self.stages)
 
 
+def _entries_with_levels(schools: DataFrame, school_levels: DataFrame) -> DataFrame:
+    """Both sides are reduced first, so an id that very many rows share joins once per place."""
+    bits = F.expr("bit_or(shiftleft(1, int(level_id)))").alias("level_bits")
+    placed = schools.dropna(subset="department_id")
+    entries = count_by(placed, ["school_id", "department_id"], "entries")
+    return entries.join(school_levels.groupBy("school_id").agg(bits), "school_id")
+
+
 def _school_rows(model: DerivedModel) -> DataFrame:
     return mainstream_rows(model.registers.table("school_rows"))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.conventions import NO_DATA
-from comarca.functions.cells import mark_missing
 from comarca.functions.text import fold_accents
 from comarca.operators.joins import fan_out_join, lookup_join
 from comarca.operators.similarity import close_text_pairs
-from comarca.plans.cleaning.centres import number_centres
-from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
+from comarca.plans.cleaning.centres import content_digest, number_centres
+from comarca.sources.schemas import ROW_ID
 from comarca.storage import materialize
 
 # Schools No. 12 and No. 13 are different schools, so the digits of two names must agree.
@@ -51,9 +50,7 @@ def near_duplicate_schools(register: DataFrame, max_distance: int = 2) -> DataFr
 
 def repeated_centres(rows: DataFrame) -> DataFrame:
     """Each centre whose raw cells equal an earlier one's, missing cells counting as equal."""
-    cells = F.array(*(mark_missing(F.col(cell)) for cell in CENTRE_HEADERS))
-    # A digest stands in for the cells, so that long notes are never shuffled.
-    digests = rows.select(*ROW_ID, F.unhex(F.sha2(F.to_json(cells), 256)).alias("digest"))
+    digests = rows.select(*ROW_ID, content_digest().alias("digest"))
     centres = materialize(number_centres(digests, rows))
     repeated = (
         centres.groupBy("digest")
