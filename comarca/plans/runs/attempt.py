@@ -26,6 +26,13 @@ REPORT_SCHEMAS = {
     "top_email_providers": f"{_PLACE}, provider string",
 }
 
+_REPORTS_OF_A_MODEL = {
+    "level_coverage": coverage.level_coverage,
+    "large_centres": coverage.large_centres,
+    "department_summary": coverage.department_summary,
+    "top_email_providers": providers.top_email_providers,
+}
+
 MODEL_TABLES = tuple(MODEL_SCHEMAS)
 REPORTS = tuple(REPORT_SCHEMAS)
 CHARTS = ("centres_per_province", "supply_vs_population", "school_distribution", "per_capita_rates")
@@ -120,14 +127,8 @@ class Attempt:
             case _ if name in MODEL_TABLES:
                 rows = getattr(self._source_model, name)
                 return rows.orderBy(*_FILE_ORDERS[name]) if name in _FILE_ORDERS else rows
-            case "level_coverage":
-                return coverage.level_coverage(self._stored_model)
-            case "large_centres":
-                return coverage.large_centres(self._stored_model)
-            case "department_summary":
-                return coverage.department_summary(self._stored_model)
-            case "top_email_providers":
-                return providers.top_email_providers(self._stored_model)
+            case _ if name in REPORTS:
+                return _REPORTS_OF_A_MODEL[name](self._stored_model)
             case "centres_per_province":
                 return charts.centres_per_province(self._stored_model, table("province_aliases"))
             case "supply_vs_population":
@@ -145,6 +146,15 @@ class Attempt:
         raise ValueError(f"A run has no output named {name!r}.")
 
 
+def write_reports(model: Model, out_dir: str) -> None:
+    """Write the four reports, in reading order, of a model whose tables are stored elsewhere."""
+
+    def write(name: str) -> None:
+        sink_csv(in_reading_order(_REPORTS_OF_A_MODEL[name](model), name), f"{out_dir}/{name}")
+
+    run_together(model.spark, (partial(write, name) for name in REPORTS))
+
+
 def _count_contents(stored: DataFrame) -> DataFrame:
     lengths = [F.zeroifnull(F.length(stored[name].cast("string"))) for name in stored.columns]
     return stored.agg(
