@@ -1,14 +1,17 @@
-"""The command line: list and describe the jobs, run one, or query the model in SQL."""
+"""The command line: list and describe the jobs, run one, query the model, restore a release."""
 
 import argparse
 import inspect
 import re
 from collections.abc import Sequence
+from fractions import Fraction
 from pathlib import Path
 
 from comarca.catalog import Job, all_jobs
 from comarca.conventions import AgeBands
 from comarca.plans.analysis.scenarios import Scenario
+from comarca.plans.releases.audit import Limits, exact_limits
+from comarca.plans.releases.folder import ReleaseFolder
 from comarca.session import build_session
 from comarca.sources.sinks import sink_table
 
@@ -19,6 +22,8 @@ _JOB_FLAGS = {
     "age_bands": "--age-bands",
     "capacity_limit": "--capacity-limit",
     "scenarios": "--scenario",
+    "limits": "--limits",
+    "typos": "--typos",
 }
 
 
@@ -36,6 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "sql":
             statements = {path.stem: path.read_text(encoding="utf-8") for path in args.files}
             _run(jobs["sql_over_model"], args, statements=statements)
+        case "restore":
+            spark = build_session(args.master, dict(args.conf))
+            ReleaseFolder(spark, args.out).make_live(args.attempt)
         case "run":
             given = {name: getattr(args, name) for name in _JOB_FLAGS}
             options = {name: value for name, value in given.items() if value is not None}
@@ -58,13 +66,15 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     named = argparse.ArgumentParser(add_help=False)
     named.add_argument("job", choices=job_names, metavar="JOB")
 
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder with the input tables or files")
-    common.add_argument("--out", help="folder for the outputs and, under results/, the result")
-    common.add_argument("--master", help="Spark master, such as local[8]")
-    common.add_argument(
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, such as local[8]")
+    session.add_argument(
         "--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE"
     )
+
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
+    common.add_argument("--data", required=True, help="folder with the input tables or files")
+    common.add_argument("--out", help="folder for the outputs and, under results/, the result")
     common.add_argument("--rows", type=int, default=20, help="rows of the result to show")
 
     parser = argparse.ArgumentParser(prog="comarca", description=__doc__)
@@ -85,6 +95,11 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
         help="name, age bands and capacity limit, as early:0-5,6-11,12-17:50",
     )
     run.add_argument("--landing", dest="landing_dir", help="folder where a stream's input arrives")
+    run.add_argument("--limits", type=_limits, help="a release's limits, as lost_people=0.02,...")
+    run.add_argument("--typos", type=int, help="edits by which the names of one centre may differ")
+    restore = commands.add_parser("restore", parents=[session], help="make a release live again")
+    restore.add_argument("attempt", type=int, help="the number of its attempt")
+    restore.add_argument("--out", required=True, help="folder of the releases")
     sql = commands.add_parser("sql", parents=[common], help="run SQL files over the model")
     sql.add_argument("files", nargs="+", type=Path, help="one query each, named after its file")
     return parser
@@ -103,6 +118,13 @@ def _age_bands(text: str) -> AgeBands:
     return [tuple(map(int, band.split("-"))) for band in text.split(",")]
 
 
+def _limits(text: str) -> Limits:
+    try:
+        return exact_limits({rule: Fraction(share) for rule, share in map(_setting, text.split(","))})
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _scenario(text: str) -> Scenario:
     if not (parts := re.fullmatch(r"(.+):(.+):(\d+)", text)):
         raise argparse.ArgumentTypeError(f"expected NAME:BANDS:LIMIT, got {text!r}")
