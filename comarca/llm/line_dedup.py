@@ -1,43 +1,49 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations alone.
 
-A line is reduced to its lower-cased words, and equal lines to their first occurrence. The distinct
-lines are cut into segments of a few words. An edit spoils one segment at most, so of any choice of
-one more than the edits allowed, one occurs intact in each similar line that is no longer. Lines are
-joined on their rarest segments (Qin et al., "Efficient Exact Edit Similarity Query Processing with
-the Asymmetric Signature Scheme", 2011), and those that meet are compared by edit distance. No link
-is missed. Of each connected group, only the first occurrence in the corpus stays. No text is
-shuffled until the documents meet the numbers of the lines that they lose.
+A line is reduced to its lower-cased words, and equal lines to their first occurrence. Each distinct
+line gets a SimHash fingerprint. Lines that share one of its blocks, and are close in its other bits
+too, are compared word by word for their edit similarity. Of each connected group, only the first
+occurrence in the corpus stays. Each document is then told which of its lines those are, so a line
+of a billion copies never has to be joined back to them.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.llm import simhash, word_edits
 from comarca.llm.documents import with_row_ids
-from comarca.llm.linking import linked_groups, posting_entry, thinned_out
+from comarca.llm.line_segments import may_be_similar, segment_postings
+from comarca.llm.linking import linked_groups, neighbour_groups, posting_entry
+from comarca.llm.word_edits import WORD, words_of
+from comarca.operators.hot_keys import count_hot_keys
+from comarca.operators.joins import lookup_join
+from comarca.session import with_settings
 from comarca.storage import materialize, staged
 
-# A run of letters, decimal digits and marks.
-_WORD = r"[\p{LD}\p{M}]+"
 _IDENTITY = ["line_hash", "second_hash", "size"]
 _PLACE = ["row_id", "number"]
-_PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
-
-# There is a run for every word. Counting a share of them at a time keeps less shuffle data on disk.
-_COUNTING_PASSES = 4
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two lines with different words are duplicates all the same.
+    """When two lines with different words are duplicates all the same, and how they are found.
 
     Their edit similarity, one less the word edits per word of the longer line, is at least
-    ``percent``.
+    ``percent``. No line is ever removed for less.
+
+    Two lines are compared if they share one of the ``blocks`` of their fingerprints and differ in
+    at most ``radius`` of 64 bits taken from all blocks. That misses few pairs, mostly near the
+    threshold, and more blocks miss fewer. An ``exhaustive`` search misses none, at several times
+    the cost, which also grows with the square of a large group that has many outliers.
     """
 
     percent: int = 80
+    blocks: int = 12
+    radius: int = 22
+    exhaustive: bool = False
 
 
 SIMILARITY = LineSimilarity()
@@ -47,10 +53,12 @@ def find_repeated_lines(docs: DataFrame, similarity: LineSimilarity = SIMILARITY
     """For each row, its ``doc_id``, its ``removed_lines``, counted from 0, and the ``text`` left.
 
     Lines end at line feeds. Those without a letter or digit always stay, so null and empty texts
-    do not change. The first occurrence is that of the smallest ``doc_id``, with null last; a
-    repeated row loses its lines to its twin. Other columns are not read.
+    do not change. Texts and lines of any length are compared whole. The first occurrence is that of
+    the smallest ``doc_id``, with null last; a repeated row loses its lines to its twin. An empty
+    table gives an empty result, and other columns are not read.
     """
-    return _shortened(docs, similarity).select("row.doc_id", "removed_lines", "text")
+    shortened = _shortened(_with_marks(docs, similarity))
+    return shortened.select("row.doc_id", "removed_lines", "text")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = SIMILARITY) -> DataFrame:
@@ -64,197 +72,107 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = SIMILARITY
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(is_changed, length).otherwise(F.col("row.n_chars")))
-    surviving = _shortened(docs, similarity).where(~is_changed | F.col("text").rlike(_WORD))
+    is_emptied = F.isnull("marks") & F.col("row.text").rlike(WORD).eqNullSafe(True)
+    surviving = _shortened(_with_marks(docs, similarity).where(~is_emptied))
     return surviving.select(row.alias("row")).select("row.*")
 
 
-def _shortened(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _with_marks(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rows = with_row_ids(docs)
-    kept = F.filter(F.split("row.text", "\n"), lambda _, number: F.isnull(F.get("marks", number)))
-    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    joined = rows.join(_removals(rows, similarity).hint("shuffle_hash"), "row_id", "left")
-    removed = F.coalesce("removed", F.array())
-    return joined.select("row", removed.alias("removed_lines"), text.alias("text"))
-
-
-@staged
-def _removals(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The numbers of the ``removed`` lines, for each document that loses any."""
-    worded = rows.select("row_id", F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
-    described = worded.select(*_PLACE, _words(F.col("line")).alias("words")).select(
-        *_PLACE,
-        F.xxhash64("words").alias("line_hash"),
-        F.hash("words").alias("second_hash"),
-        F.size("words").alias("size"),
-        F.transform("words", _code_point).alias("codes"),
-    )
-    occurrences = materialize(described).where(F.col("size") > 0)
-    place = F.struct(*_PLACE)
-    summary = F.min(place).alias("node"), F.count("*").alias("copies")
-    repeated = materialize(occurrences.groupBy(*_IDENTITY).agg(*summary).where("copies > 1"))
-    copies = thinned_out(occurrences, repeated, "line_hash").join(repeated, _IDENTITY)
-    later_copies = materialize(copies.where(place != F.col("node")).select(*_PLACE))
-
-    percent = similarity.percent
-    editable = occurrences.where(_reach(percent) > F.col("size")).select(*_PLACE, "size", "codes")
-    lines = materialize(editable.join(later_copies, _PLACE, "anti"))
-    later_variants = linked_groups(
-        _segment_postings(lines, percent),
-        partial(_verify, lines, percent),
-        lambda one, other: _may_survive(one, other, percent) | _may_survive(other, one, percent),
-    )
-    removed = later_copies.union(later_variants.select("node.*"))
-    listed = removed.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("removed"))
-    return listed.withColumn("marks", _marks_at(F.col("removed")))
-
-
-def _marks_at(numbers: Column) -> Column:
-    """An array that is null except at the ascending numbers, which spares a search per line."""
-    gaps = F.zip_with(numbers, F.array_prepend(numbers, -1), lambda this, last: this - last - 1)
-
-    def up_to_mark(gap: Column) -> Column:
-        return F.array_append(F.array_repeat(F.lit(None).cast("boolean"), gap), True)
-
-    return F.flatten(F.transform(F.array_compact(gaps), up_to_mark))
-
-
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-
-
-def _code_point(word: Column) -> Column:
-    """A word hashed to one of a million characters."""
-    return (F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000).cast("int")
-
-
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor)).cast("int")
+    return rows.join(_first_occurrences(rows, similarity).hint("shuffle_hash"), "row_id", "left")
 
 
-def _allowed_edits(size: Column, percent: int) -> Column:
-    """How many edits may lie between a line of ``size`` words and one that is no longer."""
-    return _quotient(size.cast("bigint") * (100 - percent), 100)
-
-
-def _reach(percent: int) -> Column:
-    """The size of the longest line that can be similar."""
-    return _quotient(F.col("size").cast("bigint") * 100, percent)
+def _shortened(marked: DataFrame) -> DataFrame:
+    def unless_repeated(line: Column, number: Column) -> Column:
+        return F.when(F.isnotnull(F.get("marks", number)) | ~line.rlike(WORD), line)
 
+    numbers = F.transform("left", lambda line, number: F.when(line.isNull(), number))
+    text = F.when(F.size("removed_lines") > 0, F.array_join("left", "\n"))
+    return (
+        marked.withColumn("left", F.transform(F.split("row.text", "\n"), unless_repeated))
+        .withColumn("removed_lines", F.coalesce(F.array_compact(numbers), F.array()))
+        .select("row", "removed_lines", text.otherwise(F.col("row.text")).alias("text"))
+    )
 
-def _segment_width(size: Column, percent: int) -> Column:
-    """The most words per segment that still give more segments than allowed edits."""
-    return _quotient(size, _allowed_edits(size, percent) + 1)
 
+@staged
+def _first_occurrences(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each document that holds the first line of any group, ``marks`` at their numbers."""
+    lines, size = _distinct_lines(rows, similarity), F.col("size")
+    editable = lines.where(word_edits.reach(size, similarity.percent) > size)
+    verify = partial(_verify, rows, similarity.percent)
+    if similarity.exhaustive:
+        postings = segment_postings(editable, similarity.percent)
+        later = linked_groups(postings, verify, partial(may_be_similar, similarity.percent))
+    else:
+        postings, are_close = _block_postings(editable, similarity), partial(_are_close, similarity)
+        later = neighbour_groups(postings, verify, are_close, order=F.col("entry.bits"))
+    firsts = lines.select(*_PLACE).join(later.select("node.*"), _PLACE, "anti")
+    listed = firsts.groupBy("row_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    return listed.select("row_id", _marks_at(F.col("numbers")).alias("marks"))
+
+
+def _distinct_lines(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The first place of each list of words, with its ``copies`` and what the search needs."""
+    lines = (
+        _lines(rows)
+        .where(F.col("line").rlike(WORD))
+        .withColumn("words", words_of(F.col("line")))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .select(*_PLACE, "hashes", F.xxhash64("hashes"), F.hash("hashes"), F.size("hashes"))
+        .toDF(*_PLACE, "hashes", *_IDENTITY)
+    )
+    if not similarity.exhaustive:
+        lines = simhash.with_fingerprints(lines, similarity.blocks)
+    first = F.min(F.struct(*lines.drop(*_IDENTITY).columns)).alias("first")
+    distinct = lines.groupBy(*_IDENTITY).agg(first, F.count("*").alias("copies"))
+    with with_settings(rows.sparkSession, simhash.FINGERPRINT_SETTINGS):
+        return materialize(distinct.select("first.*", "size", "copies"))
 
-def _runs(lines: DataFrame, width: Column, step: Column) -> DataFrame:
-    """The ``start`` and ``key`` of each line's runs of ``width`` words, one every ``step``."""
-    starts = F.sequence(F.lit(0), F.col("size") - F.col("width"), step)
-    key = F.xxhash64(F.slice("codes", F.col("start") + 1, F.col("width")))
-    started = lines.withColumn("width", width).withColumn("start", F.explode(starts))
-    return started.select(*_PLACE, "size", "start", key.alias("key"))
 
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.select("row_id", F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
 
-def _segment_postings(lines: DataFrame, percent: int) -> DataFrame:
-    """For each segment that some line ``seeks``, all the lines in which its words occur."""
-    partner_sizes = F.sequence("size", _reach(percent))
-    widths = F.array_distinct(F.transform(partner_sizes, lambda n: _segment_width(n, percent)))
-    runs = _runs(lines, F.explode(widths), F.lit(1))
-    sought = materialize(_rarest_segments(lines, _recurring(runs), percent))
-    # Spark would move a semi join ahead of the thinning, and so shuffle every run.
-    found = thinned_out(runs, sought, "key").join(sought.select("key").distinct(), "key")
-    span = F.min("start").alias("first"), F.max("start").alias("last")
-    held = (
-        found.withColumn("seeks", F.lit(False))
-        .unionByName(sought.withColumn("seeks", F.lit(True)))
-        .groupBy("key", *_PLACE, "size")
-        .agg(*span, F.bool_or("seeks").alias("seeks"))
-    )
-    traits = {name: F.col(name) for name in ("first", "last", "seeks")}
-    # The earliest document is the likeliest to hold the original.
-    priority = F.bitwise_not("row_id")
-    entry = posting_entry(F.struct(*_PLACE), F.col("size"), _reach(percent), priority, **traits)
-    return materialize(held.select("key", entry))
-
-
-def _recurring(runs: DataFrame) -> DataFrame:
-    """The ``count`` of each key that occurs more than once."""
-    shares = (runs.where(F.pmod("key", _COUNTING_PASSES) == n) for n in range(_COUNTING_PASSES))
-    counts = (materialize(share.groupBy("key").count().where("count > 1")) for share in shares)
-    return reduce(DataFrame.union, counts)
-
-
-def _rarest_segments(lines: DataFrame, recurring: DataFrame, percent: int) -> DataFrame:
-    """Of each line's rarest segments, one more than its allowed edits, those that recur."""
-    size = F.col("size")
-    width = _segment_width(size, percent)
-    segments = _runs(lines, width, width)
-    spare = _quotient(size, width) - _allowed_edits(size, percent) - 1
-    commonest_first = Window.partitionBy(*_PLACE).orderBy(F.desc("count"), "start")
-    return (
-        thinned_out(segments, recurring, "key")
-        .join(recurring, "key")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") > spare)
-        .select(*segments.columns)
-    )
 
+def _block_postings(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    # The line with the most copies, and then the earliest, is the likeliest original of a group.
+    priority = F.struct("copies", F.bitwise_not("row_id").alias("age"))
+    size, bits = F.col("size"), simhash.summary_bits(F.col("fingerprint"), similarity.blocks)
+    reach = word_edits.reach(size, similarity.percent)
+    entry = posting_entry(F.struct(*_PLACE), size, reach, priority, bits=bits)
+    entries = lines.select("fingerprint", entry)
+    return entries.select(F.explode(F.array_distinct("fingerprint")).alias("key"), "entry")
 
-def _may_survive(seeker: Column, holder: Column, percent: int) -> Column:
-    """Whether the allowed edits can move a sought segment to its place in a line no longer.
 
-    A shift takes that many edits before the segment, and the rest of the excess lies after it.
-    """
-    excess, allowed = seeker["size"] - holder["size"], _allowed_edits(seeker["size"], percent)
-    return (
-        seeker["seeks"]
-        & (excess >= 0)
-        & (2 * (seeker["last"] - holder["first"]) >= excess - allowed)
-        & (2 * (seeker["first"] - holder["last"]) <= excess + allowed)
-    )
+def _are_close(similarity: LineSimilarity, one: Column, other: Column) -> Column:
+    return simhash.hamming_distance(one["bits"], other["bits"]) <= similarity.radius
 
 
-def _verify(lines: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
+def _verify(rows: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
     """The pairs of lines that are few enough word edits apart."""
-    places = pairs.select(F.inline(F.array("low", "high")))
-    spelled = materialize(_fetch_symbols(lines, places))
+    lines, paired = materialize(_fetch_lines(rows, pairs)), pairs
     for side in ("low", "high"):
-        pairs = pairs.join(spelled.toDF(side, f"{side}_symbols"), side)
-    sides = F.col("low_symbols"), F.col("high_symbols")
-    allowed = _allowed_edits(F.greatest(*map(F.char_length, sides)), percent)
-    return pairs.where(is_within_edits(*sides, allowed)).select("link")
+        hot_keys = count_hot_keys(pairs, [side], F.lit(1))
+        keyed = paired.withColumnRenamed(side, "node")
+        found = lookup_join(keyed, lines, ["node"], hot_keys=hot_keys)
+        paired = found.drop("node").withColumnRenamed("words", side)
+    sides = F.split("low", " "), F.split("high", " ")
+    return paired.where(word_edits.are_similar(*sides, percent)).select("link")
 
 
-def is_within_edits(first: Column, second: Column, allowed: Column) -> Column:
-    """Whether two strings without line breaks are at most ``allowed`` edits apart.
+def _fetch_lines(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The words of each line that is in a pair. Hardly any other text is shuffled for that."""
+    places = materialize(pairs.select(F.inline(F.array("low", "high"))).distinct())
+    wanted = lookup_join(_lines(rows), places, _PLACE, "inner", hot_keys={})
+    words = F.array_join(words_of(F.col("line")), " ").alias("words")
+    return wanted.select(F.struct(*_PLACE).alias("node"), words)
 
-    The answer is exact. The best alignment takes quadratic time, so bounds of linear cost come
-    first. Editing piece by piece is one way to edit the whole, and longer pieces absorb greater
-    shifts. And each short piece that occurs nowhere in the other string takes an edit of its own.
-    """
-
-    def pieces(symbols: Column, pattern: str) -> Column:
-        return F.regexp_extract_all(symbols, F.lit(pattern), 0)
-
-    def distance(one: Column, other: Column) -> Column:
-        return F.levenshtein(F.concat_ws("", one), F.concat_ws("", other))
 
-    def at_most(length: int) -> Column:
-        sides = (pieces(symbols, f".{{1,{length}}}") for symbols in (first, second))
-        return F.aggregate(F.zip_with(*sides, distance), F.lit(0), lambda a, b: a + b)
-
-    occurring = F.concat(*(pieces(F.substr(second, F.lit(start)), "...") for start in (1, 2, 3)))
-    at_least = F.size(F.array_except(pieces(first, "..."), occurring))
-
-    shortest, *longer = _PIECE_LENGTHS
-    decided = F.when(at_most(shortest) <= allowed, True).when(at_least > allowed, False)
-    for length in longer:
-        decided = decided.when((allowed > length) & (at_most(length) <= allowed), True)
-    return decided.otherwise(F.call_function("levenshtein", first, second, allowed) >= 0)
+def _marks_at(numbers: Column) -> Column:
+    """An array that is null except at the ascending numbers, which spares a search per line."""
+    gaps = F.zip_with(numbers, F.array_prepend(numbers, -1), lambda this, last: this - last - 1)
 
+    def up_to_mark(gap: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(None).cast("boolean"), gap), True)
 
-def _fetch_symbols(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """The lines at the places, as strings of one character per word."""
-    wanted = thinned_out(lines, places, "row_id").join(places.distinct(), _PLACE)
-    digits = F.transform("codes", lambda code: F.lpad(F.hex(code), 8, "0"))
-    symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
-    return wanted.select(F.struct(*_PLACE).alias("node"), symbols.alias("symbols"))
+    return F.flatten(F.transform(F.array_compact(gaps), up_to_mark))

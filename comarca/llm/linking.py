@@ -10,7 +10,9 @@ nearly all between entries that are connected anyway. So the join runs in passes
 3. The strays that remain in crowded keys are paired with all others.
 
 A pair is skipped only if it is connected already or was verified before, so the groups are exactly
-those of the full join. Everything here is DataFrame operations on stored tables.
+those of the full join. Where the keys only make a meeting likely, as those of a fingerprint do,
+:func:`neighbour_groups` stops short of that and stays linear. Everything here is DataFrame
+operations on stored tables.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.operators.aggregates import varies
-from comarca.operators.joins import fan_out_join
+from comarca.operators.bloom import likely_matches
+from comarca.operators.joins import fan_out_join, lookup_join
 from comarca.storage import materialize
 
 # A key is crowded if pairing its strays with all its entries would make more pairs than this.
@@ -29,6 +32,11 @@ PROBES_PER_KEY = 8
 # The strays of a key meet their partners in portions of this size, each in any task.
 STRAYS_PER_SALT = 64
 
+# In the linear search, so many entries share a leader, and so many are sorted to find neighbours.
+ENTRIES_PER_LEADER = 50_000
+ENTRIES_PER_SORT = 500
+NEIGHBOURS = 6
+
 # Where a join wants few of many rows, a broadcast bitmap of at most so many words thins them out.
 _BITMAP_WORDS = 1 << 20
 
@@ -54,15 +62,9 @@ def linked_groups(
     sees each pair once at most.
     """
     is_plausible = may_link(F.col("entry"), F.col("other"))
-
-    def extended(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        if pairs.isEmpty() or (links := materialize(verify(pairs))).isEmpty():
-            return groups
-        return connected_groups(groups.union(links.select("link.*")))
-
     followers = materialize(_with_leaders(postings))
     tried = materialize(_candidates(followers.where(is_plausible)))
-    groups = extended(tried.select("link.*").limit(0), tried)
+    groups = _extended(tried.select("link.*").limit(0), tried, verify)
     undecided = followers.where(F.col("entries") > 2)
     for is_crowded in (F.col("strays") > CROWDED_PAIRS / F.col("entries"), F.lit(False)):
         if undecided.isEmpty():
@@ -71,11 +73,50 @@ def linked_groups(
         paired = _with_strays(contested, is_crowded).where(is_plausible)
         untried = _candidates(paired, ("group", "other_group")).join(tried, ["low", "high"], "anti")
         pairs = materialize(untried)
-        groups, tried = extended(groups, pairs), tried.union(pairs)
+        groups, tried = _extended(groups, pairs, verify), tried.union(pairs)
         undecided = contested.where(is_crowded)
     return groups
 
 
+def neighbour_groups(
+    postings: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[Column, Column], Column],
+    order: Column,
+) -> DataFrame:
+    """Like :func:`linked_groups`, with a fixed number of pairs for each posting.
+
+    Each entry is first paired with its key's leader. The entries of a key are then sorted in an
+    ``order`` that brings similar ones together, and each is paired with those around it to which it
+    is not connected yet. In a key of up to ``NEIGHBOURS + 1`` entries, that is every pair. A hot key
+    is dealt into cells, each key in its own way, so that the cells of two keys overlap.
+    """
+    recurring = materialize(postings.groupBy("key").count().where(F.col("count") > 1))
+    hot = materialize(recurring.where(F.col("count") > ENTRIES_PER_LEADER))
+    shared = lookup_join(likely_matches(postings, recurring, F.xxhash64("key")), hot, ["key"])
+    within = Window.partitionBy("key")
+    summary = {"other": F.max("entry").over(within), "count": F.count("*").over(within)}
+    led = materialize(_in_cells(shared, ENTRIES_PER_LEADER).withColumns(summary).where("count > 1"))
+
+    is_plausible = may_link(F.col("entry"), F.col("other"))
+    tried = materialize(_candidates(led.where("entry.node != other.node").where(is_plausible)))
+    groups = _extended(tried.select("link.*").limit(0), tried, verify)
+
+    undecided = _in_cells(led.where(F.col("count") > 2).drop("other"), ENTRIES_PER_SORT)
+    grouped = undecided.join(groups, F.col("entry.node") == F.col("node"), "left")
+    group = F.coalesce("root", "entry.node")
+    member = F.struct(F.col("entry").alias("other"), group.alias("other_group"))
+    before = (F.lag("member", n + 1).over(within.orderBy(order, "entry")) for n in range(NEIGHBOURS))
+    paired = (
+        grouped.withColumns({"group": group, "member": member})
+        .withColumn("before", F.array(*before))
+        .select("entry", "group", F.inline("before"))
+        .where((F.col("group") != F.col("other_group")) & is_plausible)
+    )
+    untried = _candidates(paired, ("group", "other_group")).join(tried, ["low", "high"], "anti")
+    return _extended(groups, materialize(untried), verify)
+
+
 def all_candidates(postings: DataFrame) -> DataFrame:
     """Every pair that :func:`linked_groups` would verify if it skipped none."""
     paired = fan_out_join(postings, postings.withColumnRenamed("entry", "other"), ["key"])
@@ -115,6 +156,20 @@ def thinned_out(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return marked.where(bit.bitwiseAND(F.col("marks")) != 0).select(*rows.columns)
 
 
+def _in_cells(postings: DataFrame, size: int) -> DataFrame:
+    """Split each key into as many as its ``count`` of entries calls for; without a count, one."""
+    cell = F.pmod(F.xxhash64("key", "entry.node"), F.ceil(F.col("count") / size))
+    return postings.withColumn("key", F.xxhash64("key", cell))
+
+
+def _extended(
+    groups: DataFrame, pairs: DataFrame, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if pairs.isEmpty() or (links := materialize(verify(pairs))).isEmpty():
+        return groups
+    return connected_groups(groups.union(links.select("link.*")))
+
+
 def _candidates(paired: DataFrame, ends: Sequence[str] = ("entry.node", "other.node")) -> DataFrame:
     """Each pair of nodes whose sizes fit, once, with the ``link`` that it would make."""
     nodes = "entry.node", "other.node"

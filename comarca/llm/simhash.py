@@ -1,56 +1,68 @@
-"""SimHash fingerprints of word lists, and the keys under which close ones meet.
+"""SimHash fingerprints of word lists, in blocks of which similar lists share one.
 
-Each word votes on all 64 bits, so lists that share most words differ in few (Charikar, 2002). If
-the bits are cut into blocks, a few differing bits must leave the other blocks untouched. Every
-choice of that many blocks is therefore a key (Manku, Jain and Das Sarma, 2007).
+Every bit of a fingerprint is a majority vote of word hashes, so lists that share most words differ
+in few bits (Charikar, 2002). If the differing bits fall into fewer blocks than there are, a whole
+block is equal, and that makes each block a key to join on (Manku, Jain and Das Sarma, 2007).
+
+If every word voted on every bit, one edit in twenty words would flip a tenth of them, all over the
+fingerprint, and hardly a block would survive. So the votes are sparse. The words lie on a ring by
+their hashes, each block has a fixed place there, and the five words after it vote on its 64 bits.
+An edit then flips bits only in the blocks where its words vote.
 """
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comarca.session import with_settings
-
-# One 64-bit sum tallies the votes on four bits, in lanes of sixteen.
-_LANE_BITS = 16
-_LANES = 0x0001_0001_0001_0001
-
+# Fused into one method, the code for all blocks is too long for the JVM to compile. Under these
+# settings Spark splits it, which makes it about five times as fast.
+FINGERPRINT_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-def with_fingerprints(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by its ``fingerprint``. The other columns must identify the row.
 
-    Rows without words are left out. Short words weigh less, as they are common to all texts.
+def with_fingerprints(rows: DataFrame, blocks: int) -> DataFrame:
+    """Replace ``hashes``, those of one or more words, by a ``fingerprint`` of so many blocks.
 
-    The sums may wrap around, since only each bit's margin is read from them. It comes out right
-    up to 32,767 votes; a greater one may invert the bit, but does so for all similar lists alike.
+    Neither the order of the words nor their repeats matter. In a short list, where five voters
+    would seldom all survive an edit, more and more of the blocks make do with three.
     """
-    identity = [name for name in rows.columns if name != "words"]
-    weight = F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(5)).cast("bigint")
-    votes = (F.shiftright(F.xxhash64("word"), bit).bitwiseAND(_LANES) for bit in range(_LANE_BITS))
-    # This lifts a lane's top bit exactly if its tally is over half the total weight.
-    bias = (0x7FFF - F.shiftright(F.sum(weight), 1)) * _LANES
-    majorities = (F.shiftright(F.sum(ayes * weight) + bias, _LANE_BITS - 1) for ayes in votes)
-    bits = (F.shiftleft(won.bitwiseAND(_LANES), bit) for bit, won in enumerate(majorities))
-    with with_settings(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        # An inner explode would have Spark compute the words once more, to filter on them.
-        voters = rows.select(*identity, F.explode_outer("words").alias("word"))
-        tallied = voters.groupBy(*identity).agg(
-            sum(bits).alias("fingerprint"), F.count("word").alias("voters")
-        )
-        return tallied.where(F.col("voters") > 0).drop("voters")
-
-
-def block_keys(fingerprint: Column, blocks: int, radius: int) -> Column:
-    """Keys of which two fingerprints share one if they differ in at most ``radius`` blocks."""
-    masks = (
-        sum(1 << bit for bit in range(64) if bit % blocks in intact)
-        for intact in combinations(range(blocks), blocks - radius)
+    places = [(2 * block + 1) * 2**63 // blocks - 2**63 for block in range(blocks)]
+    marked, laps = F.sort_array(F.concat("ring", F.lit(places))), F.concat(*["ring"] * 4)
+    first_voters = {
+        f"first_{block}": F.array_position("marked", F.lit(place).cast("bigint")) - (block + 1)
+        for block, place in enumerate(places)
+    }
+    votes = (
+        _vote([F.col("laps")[F.col(first) + n] for n in range(5)], F.size("ring") < 6 + block)
+        for block, first in enumerate(first_voters)
     )
-    signed = (mask - (mask >> 63 << 64) for mask in masks)
-    return F.array(*(F.xxhash64(fingerprint.bitwiseAND(mask), F.lit(mask)) for mask in signed))
+    return (
+        rows.withColumn("ring", F.sort_array(F.array_distinct("hashes")))
+        .withColumns({"marked": marked, "laps": laps})
+        .withColumns(first_voters)
+        .select(*rows.drop("hashes").columns, F.array(*votes).alias("fingerprint"))
+    )
+
+
+def summary_bits(fingerprint: Column, blocks: int) -> Column:
+    """64 of a fingerprint's bits, taken from all its blocks in turn."""
+    masks = (sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks))
+    parts = (fingerprint[n].bitwiseAND(mask - (mask >> 63 << 64)) for n, mask in enumerate(masks))
+    return reduce(lambda bits, part: bits.bitwiseOR(part), parts)
 
 
 def hamming_distance(first: Column, second: Column) -> Column:
-    """The number of bits in which two fingerprints differ."""
+    """The number of bits in which two words of 64 differ."""
     return F.bit_count(first.bitwiseXOR(second))
+
+
+def _vote(voters: list[Column], is_short: Column) -> Column:
+    """The majority on each bit. Five votes are added as two carries and a remainder."""
+    a, b, c, d, e = voters
+    carry, odd = _majority(a, b, c), a.bitwiseXOR(b).bitwiseXOR(c)
+    of_five = _majority(carry, _majority(odd, d, e), odd.bitwiseXOR(d).bitwiseXOR(e))
+    return F.when(is_short, carry).otherwise(of_five)
+
+
+def _majority(a: Column, b: Column, c: Column) -> Column:
+    return a.bitwiseAND(b).bitwiseOR(c.bitwiseAND(a.bitwiseOR(b)))

@@ -8,16 +8,16 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from comarca.llm.line_dedup import (
-    LineSimilarity,
-    drop_repeated_lines,
-    find_repeated_lines,
-    is_within_edits,
-)
-from comarca.llm.simhash import block_keys
+from comarca.llm import linking, queries
+from comarca.llm.documents import read_corpus_table
+from comarca.llm.line_dedup import LineSimilarity, drop_repeated_lines, find_repeated_lines
+from comarca.llm.simhash import with_fingerprints
+from comarca.llm.word_edits import are_similar, is_within_edits
 from comarca.sources.tables import inline_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, with_odd_ids
-from tests.support.frames import evaluate
+from tests.support.plans import shuffled_rows
+
+EXHAUSTIVE = LineSimilarity(exhaustive=True)
 
 
 def words_of(line):
@@ -55,7 +55,7 @@ def brute_force(rows, percent=80):
     return results
 
 
-def test_removed_lines_equal_those_of_all_pairs_with_odd_rows(split_spark):
+def odd_rows():
     rng = random.Random(4)
     originals = [prose(rng, length) for length in (3, 5, 12, 40, 70, 150)]
     lines = [edited(rng, rng.choice(originals), rng.randrange(3)) for _ in range(220)]
@@ -63,9 +63,77 @@ def test_removed_lines_equal_those_of_all_pairs_with_odd_rows(split_spark):
     lines += [originals[2].upper() + "!\r", "", "---", "", "---"]
     lines += [prose(rng, 9) for _ in range(50)]
     rng.shuffle(lines)
-    rows = with_odd_ids([*("\n".join(lines[n::60]) for n in range(60)), *ODD_TEXTS])
+    return with_odd_ids([*("\n".join(lines[n::60]) for n in range(60)), *ODD_TEXTS])
+
+
+def removals(results):
+    return Counter((doc_id, number) for doc_id, removed, _ in results for number in removed)
+
+
+def test_fingerprints_remove_nearly_all_that_all_pairs_do_and_nothing_else(split_spark):
+    rows = odd_rows()
+    found = removals(find_repeated_lines(documents(split_spark, rows)).collect())
+    expected = removals(brute_force(rows).elements())
+    assert found <= expected
+    assert found.total() >= 0.95 * expected.total()
+
+
+def test_nine_in_ten_edited_lines_of_the_sample_are_found(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir)
+    texts = dict(docs.select("doc_id", "text").collect())
+    results = queries.repeated_lines(spark, sample_dir).collect()
+    seen, copies = set(), Counter()
+    for doc_id, removed, text in sorted(results):
+        lines = texts[doc_id].split("\n")
+        assert text == "\n".join(line for n, line in enumerate(lines) if n not in removed)
+        for number, words in enumerate(map(words_of, lines)):
+            copies[doc_id, number] = bool(words) and words in seen
+            seen.add(words)
+    found, expected = removals(results), removals(find_repeated_lines(docs, EXHAUSTIVE).collect())
+    assert copies < found <= expected
+    assert (found - copies).total() >= 0.9 * (expected - copies).total()
+
+
+def test_nine_in_ten_pairs_are_found_over_all_sizes_and_similarities(spark):
+    rng = random.Random(10)
+    originals = [prose(rng, size) for size in (8, 15, 30, 60, 120, 400) for _ in range(200)]
+    variants = (edited(rng, line, rng.randint(1, len(line.split()) // 5)) for line in originals)
+    docs = documents(spark, enumerate(map("\n".join, zip(originals, variants))))
+    assert removals(find_repeated_lines(docs).collect()).total() >= 0.9 * len(originals)
+
 
-    found = find_repeated_lines(documents(split_spark, rows)).collect()
+def test_a_huge_group_with_many_outliers_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(linking, "ENTRIES_PER_LEADER", 1000)
+    rng = random.Random(11)
+    original = prose(rng, 50)
+    lines = [original, *(edited(rng, original, edits) for edits in [2] * 3000 + [16] * 3000)]
+
+    def search():
+        found = removals(find_repeated_lines(documents(spark, enumerate(lines))).collect())
+        assert found.keys() >= {(n, 0) for n in range(1, 3001)}
+
+    assert shuffled_rows(spark, search) < 100 * len(lines)
+
+
+@pytest.mark.parametrize("symbols", [3, 400])
+def test_words_with_equal_hashes_never_make_lines_similar(spark, monkeypatch, symbols):
+    def poorly_hashed(words):
+        return F.transform(words, lambda word: F.pmod(F.xxhash64(word), symbols))
+
+    monkeypatch.setattr("comarca.llm.word_edits._hashed", poorly_hashed)
+    rng = random.Random(12)
+    lines = [prose(rng, size) for size in (5, 10, 20, 40, 200) for _ in range(30)]
+    pairs = [(line, edited(rng, line, len(line.split()) // 5 + rng.randrange(3))) for line in lines]
+    table = inline_rows(spark, pairs, "one string, other string")
+    sides = (F.split(side, " ") for side in table.columns)
+    for one, other, is_similar in table.withColumn("found", are_similar(*sides, 80)).collect():
+        allowed = max(len(one.split()), len(other.split())) // 5
+        assert is_similar == (word_edits(one.split(), other.split()) <= allowed)
+
+
+def test_an_exhaustive_search_equals_all_pairs_with_odd_rows(split_spark):
+    rows = odd_rows()
+    found = find_repeated_lines(documents(split_spark, rows), EXHAUSTIVE).collect()
     results = Counter((doc_id, tuple(removed), text) for doc_id, removed, text in found)
     assert results == brute_force(rows)
 
@@ -81,7 +149,7 @@ def test_every_variant_at_the_threshold_goes_and_none_beyond_it(spark):
             variant[at : at + 1] = {"swap": ["new"], "add": ["new", words[at]], "drop": []}[kind]
         texts.append(f"{' '.join(words)}\n{' '.join(variant)}")
         expected.append([] if beyond else [1])
-    found = find_repeated_lines(documents(spark, enumerate(texts)))
+    found = find_repeated_lines(documents(spark, enumerate(texts)), EXHAUSTIVE)
     assert [row.removed_lines for row in sorted(found.collect())] == expected
 
 
@@ -97,7 +165,8 @@ def test_lines_of_a_tiny_vocabulary_are_grouped_as_by_all_pairs(spark, percent):
                 at = rng.randrange(len(words) + 1)
                 words[at : at + rng.randrange(2)] = rng.choices("abcde", k=rng.choice([0, 1, 1]))
     rows = list(enumerate(rng.sample(lines, len(lines))))
-    found = find_repeated_lines(documents(spark, rows), LineSimilarity(percent)).collect()
+    similarity = LineSimilarity(percent, exhaustive=True)
+    found = find_repeated_lines(documents(spark, rows), similarity).collect()
     results = Counter((doc_id, tuple(removed), text) for doc_id, removed, text in found)
     assert results == brute_force(rows, percent)
 
@@ -148,11 +217,18 @@ def test_shortcuts_decide_as_the_plain_edit_distance_does(spark):
     assert table.where(~decided.eqNullSafe(table.expected)).collect() == []
 
 
-def test_fingerprints_within_the_radius_always_share_a_key(spark):
+def test_every_bit_is_the_majority_of_its_blocks_voters(spark):
+    def block(hashes, number):
+        place = (2 * number + 1) * 2**63 // 12 - 2**63
+        ring = sorted(set(hashes), key=lambda word: (word - place) % 2**64)
+        voters = (3 * ring)[: 3 if len(ring) < 6 + number else 5]
+        ayes = (sum(word >> bit & 1 for word in voters) for bit in range(64))
+        return sum((2 * count > len(voters)) << bit for bit, count in enumerate(ayes))
+
     rng = random.Random(6)
-    flips = (sum(1 << bit for bit in rng.sample(range(64), 3)) for _ in range(500))
-    pairs = [((bits := rng.getrandbits(64)) - 2**63, (bits ^ flip) - 2**63) for flip in flips]
-    table = inline_rows(spark, pairs, "one bigint, other bigint")
-    for blocks in (4, 5, 8):
-        keys = (block_keys(table[side], blocks, 3) for side in table.columns)
-        assert table.where(~F.arrays_overlap(*keys)).isEmpty()
+    words = [rng.getrandbits(64) - 2**63 for _ in range(90)]
+    lists = [(rng.choices(words, k=size),) for size in range(1, 150)]
+    found = with_fingerprints(inline_rows(spark, lists, "hashes array<bigint>"), 12).collect()
+    assert [[bits % 2**64 for bits in row.fingerprint] for row in found] == [
+        [block(hashes, number) for number in range(12)] for (hashes,) in lists
+    ]
