@@ -16,37 +16,50 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from comarca.storage import materialize
 
 ROWS_PER_BLOCK = 8192
-ROWS_PER_TILE = 16_384
-QUERIES_PER_TILE = 512
-TILES_PER_TASK = 200
+
+# Either side of a tile has about this size at most. Each side is shuffled once for every part of
+# the other, so tiles are made smaller only to keep all cores busy, and never below so many scores.
+TILE_BYTES = 32 << 20
+MIN_TILE_SCORES = 8_000_000
+TILES_PER_TASK = 8
 
 # Queries are answered together until their bitmaps have this many words, which a CPU cache holds.
 _WORDS_PER_STEP = 8192
 
-_MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# Below this, sums cannot overflow 64 bits. Beyond it, they are made in Python's own integers.
+_SAFE_MAGNITUDE = 2.0**61
+
+# A score that 64 bits cannot hold has its sign in ``overflow``, so that it still sorts rightly.
+_MATCHES = pa.schema(dict.fromkeys(["query_id", "vec_id", "overflow", "score"], pa.int64()))
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """Turn ``embedding`` into the integer ``vector`` of ``floor(scale * x)``, beside ``vec_id``.
+    """Turn ``embedding`` into the ``vector`` of whole numbers ``floor(scale * x)``, by ``vec_id``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so long, 3e9 after scaling, that a score could overflow 64 bits.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. The
+    numbers are kept as doubles, which hold them exactly at any magnitude. Other columns are not
+    read, whatever their names.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes this sum null, and Spark sorts NaN above every number.
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 9e18))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    # Spark sorts NaN above infinity, and a null component makes the whole test null.
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", whole)
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
     """Store quantised vectors as blocks of bit slices. The table may be written and read again."""
-    schema = "ids array<bigint>, lowest array<bigint>, depth bigint, slices binary"
+    schema = "ids array<bigint>, lowest array<double>, depth bigint, slices binary"
     return materialize(vectors.select("vec_id", "vector").mapInArrow(_index_blocks, schema))
 
 
@@ -56,13 +69,18 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller
     id, and no row matches a query of its own id. Shorter vectors count as padded with zeros. Every
     indexed row competes, repeated or not; a repeated query id is answered for its greatest vector.
+    An empty index or no queries give an empty result. It is an error if a score that would be
+    returned exceeds 64 bits.
     """
     asked = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    row_parts = math.ceil((index.agg(F.sum(F.size("ids"))).first()[0] or 1) / ROWS_PER_TILE)
-    query_parts = math.ceil((asked.count() or 1) / QUERIES_PER_TILE)
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    rows, index_bytes = _totals(index, F.size("ids"), F.length("slices") + 8 * F.size("ids"))
+    asking, query_bytes = _totals(asked, F.lit(1), 8 * (F.size("vector") + 4 * k))
+    least_tiles = min(4 * cores, rows * asking / MIN_TILE_SCORES)
+    row_parts, query_parts = tile_grid(rows, index_bytes, query_bytes, least_tiles)
 
     # The work of a tile far outweighs its bytes, so Spark must not size the tasks by those.
-    tile_count, cores = row_parts * query_parts, index.sparkSession.sparkContext.defaultParallelism
+    tile_count = row_parts * query_parts
     tasks = min(tile_count, max(8 * cores, tile_count // TILES_PER_TASK))
 
     def tiles(side: DataFrame, row_part: Column, query_part: Column) -> GroupedData:
@@ -72,11 +90,29 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     matches = (
         tiles(index, _one_part("ids", row_parts), _every_part(query_parts))
         .cogroup(tiles(asked, _every_part(row_parts), _one_part("vec_id", query_parts)))
-        .applyInArrow(partial(_search_tile, k), "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(partial(_search_tile, k), from_arrow_schema(_MATCHES))
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    order = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    best = matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    too_large = F.raise_error("A score exceeds 64 bits; choose a smaller scale.")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def tile_grid(rows: int, index_bytes: int, query_bytes: int, least_tiles: float) -> tuple[int, int]:
+    """Into how many parts to cut the index and the queries. Square tiles shuffle the least."""
+    row_parts, query_parts = (math.ceil(size / TILE_BYTES) or 1 for size in (index_bytes, query_bytes))
+    while row_parts * query_parts < least_tiles:
+        has_blocks_to_spare = rows / row_parts > 2 * ROWS_PER_BLOCK
+        if has_blocks_to_spare and index_bytes / row_parts > query_bytes / query_parts:
+            row_parts += 1
+        else:
+            query_parts += 1
+    return row_parts, query_parts
+
+
+def _totals(table: DataFrame, *amounts: Column) -> tuple[int, ...]:
+    return table.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
 
 
 def _one_part(column: str, parts: int) -> Column:
@@ -94,41 +130,55 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows = batch.slice(start, ROWS_PER_BLOCK).sort_by("vec_id")
             values = _matrix(rows["vector"])
             lowest = values.min(axis=0)
-            excess = (values - lowest).T
+            magnitude = np.abs(values).max(initial=0)
+            excess = (_integers(values, magnitude) - _integers(lowest, magnitude)).T
             depth = int(excess.max(initial=0)).bit_length()
             slices = b"".join(_pack(excess >> bit & 1).tobytes() for bit in range(depth))
             block = {"ids": rows["vec_id"].to_numpy(), "lowest": lowest, "depth": depth}
             yield pa.RecordBatch.from_pylist([{**block, "slices": slices}])
 
 
-def _search_tile(k: int, blocks: pa.Table, queries: pa.Table) -> pa.Table:
-    query_ids, weights = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+def _search_tile(k: int, index: pa.Table, queries: pa.Table) -> pa.Table:
+    blocks = [block | {"ids": np.array(block["ids"])} for block in index.to_pylist()]
+    if not blocks:
+        return _MATCHES.empty_table()
+    step = max(1, _WORDS_PER_STEP * 64 // max(len(block["ids"]) for block in blocks))
     matches = []
-    for block in blocks.to_pylist():
-        step = max(1, _WORDS_PER_STEP * 64 // len(block["ids"]))
-        for start in range(0, len(queries), step):
-            some = slice(start, start + step)
-            matches.append(_search_block(k, block, query_ids[some], weights[some]))
+    for start in range(0, len(queries), step):
+        some = queries.slice(start, step)
+        query_ids, vectors = some["vec_id"].to_numpy(), _matrix(some["vector"])
+        found = (_search_block(k, block, query_ids, vectors) for block in blocks)
+        matches.append(_best_matches(k, *map(np.concatenate, zip(*found))))
     return pa.Table.from_batches(matches, _MATCHES)
 
 
 def _search_block(
-    k: int, block: dict, query_ids: np.ndarray, weights: np.ndarray
-) -> pa.RecordBatch:
-    ids, lowest = np.array(block["ids"]), np.array(block["lowest"], np.int64)
+    k: int, block: dict, query_ids: np.ndarray, vectors: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The query id, row id and score of each query's best rows in a block."""
+    ids, depth, lowest = block["ids"], block["depth"], np.array(block["lowest"])
     candidates = _pack(ids != query_ids[:, None])
-    shape = block["depth"], len(lowest), candidates.shape[1]
-    shared = min(len(lowest), weights.shape[1])
-    slices = np.frombuffer(block["slices"], np.uint64).reshape(shape)[:, :shared]
-    weights = weights[:, :shared]
+    shared = min(len(lowest), vectors.shape[1])
+    slices = np.frombuffer(block["slices"], np.uint64)
+    slices = slices.reshape(depth, len(lowest), candidates.shape[1])[:, :shared]
+    magnitude = (np.abs(vectors).sum(axis=1).max() + 1) * (np.abs(lowest).max(initial=0) + 2**depth)
+    weights, lowest = (_integers(each[..., :shared], magnitude) for each in (vectors, lowest))
 
     sums = _add_bitmaps(_weighted_slices(slices, weights), np.zeros_like(candidates))
     query, row = _top_rows(sums, candidates, k)
-    shifts = weights @ lowest[:shared] + weights.clip(max=0).sum(axis=1) * (2 ** len(slices) - 1)
-    scores = shifts[query]
-    for place, bitmap in enumerate(sums[:64]):
-        scores += (bitmap.view(np.int64)[query, row // 64] >> row % 64 & 1) << place
-    return pa.record_batch([query_ids[query], ids[row], scores], _MATCHES)
+    scores = (weights @ lowest + np.minimum(weights, 0).sum(axis=1) * (2**depth - 1))[query]
+    for place, bitmap in enumerate(sums):
+        bits = bitmap.view(np.int64)[query, row // 64] >> row % 64 & 1
+        scores += bits.astype(scores.dtype) << place
+    return query_ids[query], ids[row], scores
+
+
+def _best_matches(k: int, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    overflow = (scores >= 2**63).astype(np.int64) - (scores < -(2**63))
+    scores = np.where(overflow, 0, scores).astype(np.int64)
+    order = np.lexsort([ids, ~scores, -overflow, queries])
+    best = order[np.arange(len(order)) - queries[order].searchsorted(queries[order]) < k]
+    return pa.record_batch([each[best] for each in (queries, ids, overflow, scores)], _MATCHES)
 
 
 def _weighted_slices(slices: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -140,7 +190,7 @@ def _weighted_slices(slices: np.ndarray, weights: np.ndarray) -> Iterator[tuple[
     choices = np.concatenate([slices, ~slices, np.zeros((depth, 1, words), np.uint64)], axis=1)
     signed = np.arange(components) + components * (weights < 0)
     for shift in range(int(np.abs(weights).max(initial=0)).bit_length()):
-        has_bit = np.abs(weights) >> shift & 1
+        has_bit = (np.abs(weights) >> shift & 1).astype(bool)
         picks = np.sort(np.where(has_bit, signed, 2 * components), axis=1)
         for pick in picks.T[: has_bit.sum(axis=1).max()]:
             for bit in range(depth):
@@ -183,11 +233,16 @@ def _top_rows(sums: list[np.ndarray], candidates: np.ndarray, k: int) -> tuple[n
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    values = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+    values = np.zeros((len(lengths), lengths.max(initial=0)))
     values[np.arange(values.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return values
 
 
+def _integers(values: np.ndarray, magnitude: float) -> np.ndarray:
+    """Whole doubles as integers of a kind that can hold results of the given magnitude."""
+    return values.astype(np.int64) if magnitude < _SAFE_MAGNITUDE else np.frompyfunc(int, 1, 1)(values)
+
+
 def _pack(bits: np.ndarray) -> np.ndarray:
     padded = np.pad(bits.astype(bool), [(0, 0), (0, -bits.shape[1] % 64)])
     return np.ascontiguousarray(np.packbits(padded, axis=1, bitorder="little")).view(np.uint64)
