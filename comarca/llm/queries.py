@@ -97,7 +97,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Deal the documents into 40 shards of nearly equal bytes, by source, language and length.
 
-    Equal texts share a shard, unless they are too many for its balance. ``law`` names what is
+    Equal texts share a shard, unless they are more than one can hold. ``law`` names what is
     balanced. The tree is grown anew for another number of shards, so there is no ``grown_shard``
     to which a row would move.
     """

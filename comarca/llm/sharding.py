@@ -23,9 +23,6 @@ DIMENSIONS = ("source", "lang", "n_chars")
 # What a stored document takes besides its text.
 RECORD_BYTES = 16
 
-# The share of a shard by which keeping a group whole may put it out of balance.
-GROUP_SHARE = 0.01
-
 
 def stored_size(column: str = "text") -> Column:
     """The UTF-8 bytes of a text, of which null has none, plus those of its record."""
@@ -44,11 +41,13 @@ def assign_shards(
     Each row needs a positive ``size``. There are as many shards as ``target_bytes`` calls for,
     unless ``shards`` fixes their number. A shard misses the mean size by about its largest row at
     most, and is empty only if the rows are too few or too large to fill it. Null sorts first in
-    every dimension. Rows that tie at a median, repeated ones too, are divided between its sides.
+    every dimension. Rows that tie at a median, repeated ones too, are divided between its sides. A
+    very long text is never cut, and an empty table gives an empty result.
 
     Rows with one value of the column ``together``, other than null, are a group, which goes where
-    its least metadata lead and counts as one row of its total size. Balance comes first: a group
-    that outweighs both the largest row and ``GROUP_SHARE`` of a shard is placed row by row.
+    its least metadata lead. A group that straddles a median goes to one side whole, and lighter
+    rows near it cross over to restore the balance. Only a group that no shard could hold, as it
+    exceeds the mean size by more than the largest row, is placed row by row.
     """
     points = materialize(
         metadata.select(F.struct("*").alias("row")).select(
@@ -71,7 +70,7 @@ def assign_shards(
     widths = F.array(*(extent / (full or 1) for extent, full in zip(extents, whole)))
 
     has_groups = bool(together and total)
-    nodes = _merged(points, max(largest, GROUP_SHARE * total / shards)) if has_groups else points
+    nodes = _merged(points, total / shards + largest) if has_groups else points
     # A node is known by the first of its shards and by how many leaves it has yet to become.
     nodes = nodes.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
@@ -154,20 +153,33 @@ def _extent(coordinate: Column, is_numeric: bool) -> Column:
 
 
 def _split(nodes: DataFrame, coordinates: Sequence[Column], widths: Column) -> DataFrame:
-    """Halve every node. With an odd number of leaves, the cut moves to keep the leaves equal."""
+    """Halve every node. With an odd number of leaves, the cut moves to keep the leaves equal.
+
+    A heavy group, which outweighs the node's mean point, goes to the side where its middle lies.
+    The light points are cut wherever they fill the left side up.
+    """
+    size, leaves = F.col("size"), F.col("leaves")
     widest = F.array_position(widths, F.array_max(widths)).alias("axis")
-    # There are no more nodes than shards, which bounds the broadcast.
-    directed = nodes.join(F.broadcast(nodes.groupBy("shard").agg(widest)), "shard")
+    directed = _with_totals(nodes, widest, F.avg(size).alias("mean"))
+    is_heavy = F.isnull("row") & (size > F.col("mean"))
     along_axis = (F.when(F.col("axis") == axis, value) for axis, value in enumerate(coordinates, 1))
     order = [*along_axis, *coordinates, "lot", "origin"]
-    weighed = running_totals(directed, ["shard"], order, ["size"])
+    classed = directed.withColumn("light", F.when(is_heavy, 0).otherwise(size))
+    weighed = running_totals(classed, ["shard"], order, ["size", "light"])
 
-    leaves = F.col("leaves")
     left_leaves = F.shiftright(leaves, 1)
-    middle = (F.col("size_before") + F.col("size") / 2) / F.col("size_total")
-    goes_right = middle >= left_leaves / leaves
+    left_bytes = F.col("size_total") * (left_leaves / leaves)
+    lies_left = F.col("size_before") + size / 2 < left_bytes
+    heavy_left = F.sum(F.when(is_heavy & lies_left, size).otherwise(0)).alias("heavy_left")
+    fits_left = F.col("heavy_left") + F.col("light_before") + size / 2 < left_bytes
+    goes_right = ~F.when(is_heavy, lies_left).otherwise(fits_left)
     halves = {
         "shard": F.col("shard") + F.when(goes_right, left_leaves).otherwise(0),
         "leaves": F.when(goes_right, leaves - left_leaves).otherwise(left_leaves),
     }
-    return weighed.withColumns(halves).select(*nodes.columns)
+    return _with_totals(weighed, heavy_left).withColumns(halves).select(*nodes.columns)
+
+
+def _with_totals(nodes: DataFrame, *totals: Column) -> DataFrame:
+    # There are no more nodes than shards, which bounds the broadcast.
+    return nodes.join(F.broadcast(nodes.groupBy("shard").agg(*totals)), "shard")

@@ -82,3 +82,40 @@ def test_written_shards_hold_every_row_and_do_not_overlap(spark, tmp_path):
     assert len(boxes) == math.ceil(sum(box.bytes for box in boxes) / 5000)
     for one, other in combinations(sorted(boxes), 2):
         assert one.max_n_chars <= other.min_n_chars
+
+
+def test_groups_of_up_to_a_whole_shard_stay_whole_and_light_rows_make_room(spark):
+    rng = random.Random(18)
+    rows = [("a", rng.random(), rng.randint(16, 40), None) for _ in range(3000)]
+    for group, (place, copies) in enumerate([(0.12, 150), (0.49, 400), (0.74, 250), (0.9, 20)]):
+        rows += [("a", place, 30, group)] * copies
+    table = inline_rows(spark, rows, f"{SCHEMA}, group int")
+    found = assign_shards(table, ["source", "n_chars"], shards=8, together="group").collect()
+    assert len({(row.group, row.shard) for row in found if row.group is not None}) == 4
+    sizes = [sum(row.size for row in found if row.shard == shard) for shard in range(8)]
+    assert max(sizes) - min(sizes) <= 2 * 40
+
+
+def plain_tree(points, leaves, extents):
+    """The leaves of a k-d tree over points that are two coordinates and a size."""
+    if leaves == 1:
+        return [sorted(points)]
+    widths = [(max(axis) - min(axis)) / full for axis, full in zip(zip(*points), extents)]
+    left, right, before = [], [], 0
+    target = sum(size for *_, size in points) * (leaves // 2 / leaves)
+    for point in sorted(points, key=lambda point: (point[widths.index(max(widths))], point)):
+        (left if before + point[2] / 2 < target else right).append(point)
+        before += point[2]
+    return plain_tree(left, leaves // 2, extents) + plain_tree(right, leaves - leaves // 2, extents)
+
+
+def test_shards_are_the_leaves_of_a_plain_tree_even_with_a_huge_row(split_spark):
+    rng = random.Random(19)
+    points = [(rng.randrange(50), rng.random(), rng.randint(16, 500)) for _ in range(400)]
+    points += [(0, 0.0, 16), (50, 1.0, 16), (20, 0.5, 30_000)]
+    table = inline_rows(split_spark, points, "x int, y double, size bigint")
+    assert set(assign_shards(table, ["x", "y"], shards=11).collect()) == {
+        (*point, shard, slot)
+        for shard, leaf in enumerate(plain_tree(points, 11, [50, 1]))
+        for slot, point in enumerate(leaf)
+    }
