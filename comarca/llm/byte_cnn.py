@@ -19,13 +19,14 @@ CHUNK_STRIDE = 120
 FILTER_BYTES = 4
 FILTERS = 32
 HIDDEN_UNITS = 32
+TEXTS_PER_UPDATE = 64
+CHUNKS_PER_TEXT = 4
 
 # Texts shorter than a chunk are filled up with a byte that UTF-8 never uses.
 PADDING = b"\xff"
 
 _POSITIONS = CHUNK_BYTES - FILTER_BYTES + 1
 _CHUNKS_PER_STEP = 1024
-_TEXTS_PER_UPDATE, _CHUNKS_PER_TEXT = 64, 4
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.05
 
 
@@ -58,9 +59,9 @@ def probabilities(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
 
 
 def train(chunks: np.ndarray, labels: np.ndarray, updates: int, seed: int = 0) -> ByteNetwork:
-    """Fit a network by Adam to chunks, indexed by text, chunk and byte, and each text's label.
+    """Fit a network by Adam to examples, each some chunks of one text, and their labels.
 
-    Without any text, the network gives every input a probability of one half.
+    The updates take the examples in turn. Without any, every input has a probability of one half.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork(
@@ -73,12 +74,11 @@ def train(chunks: np.ndarray, labels: np.ndarray, updates: int, seed: int = 0) -
     )
     if not len(labels):
         return network
-    network.filter_bias[:] = -_pool(network, chunks[:, 0]).mean(axis=0)
+    network.filter_bias[:] = -_pool(network, chunks[:_CHUNKS_PER_STEP, 0]).mean(axis=0)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     for update in range(1, updates + 1):
-        texts = random.integers(len(labels), size=_TEXTS_PER_UPDATE)
-        picks = random.integers(chunks.shape[1], size=(_TEXTS_PER_UPDATE, _CHUNKS_PER_TEXT))
-        slopes = gradients(network, chunks[texts[:, None], picks], labels[texts])
+        examples = (update * TEXTS_PER_UPDATE + np.arange(TEXTS_PER_UPDATE)) % len(labels)
+        slopes = gradients(network, chunks[examples], labels[examples])
         rate = _LEARNING_RATE * min(1, 2 * (1 - update / updates))
         for weights, slope, (mean, square) in zip(network, slopes, moments):
             mean += 0.1 * (slope - mean)

@@ -1,16 +1,25 @@
 """Scoring the quality of documents with a byte-level network that is trained on labelled ones."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import joined_bytes, portions
-from comarca.llm.byte_cnn import CHUNK_BYTES, PADDING, ByteNetwork, probabilities, train
+from comarca.llm.byte_cnn import (
+    CHUNK_BYTES,
+    CHUNKS_PER_TEXT,
+    PADDING,
+    TEXTS_PER_UPDATE,
+    ByteNetwork,
+    probabilities,
+    train,
+)
 from comarca.llm.documents import text_or_empty
+from comarca.storage import materialize
 
 # Losing a good document costs more than keeping a poor one, so the bar is below one half.
 MIN_QUALITY = 0.3
@@ -22,17 +31,14 @@ def is_held_out(column: str = "doc_id") -> Column:
 
 
 def train_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 8000,
-    chunks_per_document: int = 12,
-    updates: int = 600,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 8000, updates: int = 600
 ) -> ByteNetwork:
     """Fit the network to ``labels.quality``, from the texts alone and never from held-out ids.
 
-    It learns from at most ``max_documents`` labelled rows, chosen by a hash of their ids, and from
-    chunks spread evenly over each whole text; by default that is 12 MB. Null labels are ignored,
-    and repeated ones averaged. Without any label, the network scores everything 0.5.
+    It learns from at most ``max_documents`` labelled rows, chosen by a hash of their ids. Each
+    update reads chunks of its own, from anywhere in the whole texts. The executors draw them, so
+    the driver gets 32 KB per update however long the texts are. Null labels are ignored, and
+    repeated ones averaged. Without any label, as in an empty table, everything scores 0.5.
     """
     targets = labels.where(~is_held_out()).groupBy("doc_id").agg(F.avg("quality").alias("target"))
     chosen = (
@@ -41,22 +47,16 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_documents)
     )
-    spacing = (F.length("content") - CHUNK_BYTES) / max(chunks_per_document - 1, 1)
-    starts = ((spacing * index).cast("int") + 1 for index in range(chunks_per_document))
-    chunks = F.array(*(F.substring("content", start, CHUNK_BYTES) for start in starts))
-    sample = (
+    sample = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "target", _padded_bytes("text").alias("content"))
-        .select("doc_id", "target", chunks.alias("chunks"))
         .groupBy("doc_id", "target")
-        .agg(F.min("chunks").alias("chunks"))
-        .toArrow()
-        .sort_by("doc_id")
+        .agg(F.min(_padded_bytes("text")).alias("content"))
     )
-    content = joined_bytes(pc.list_flatten(sample["chunks"]).combine_chunks())
-    inputs = np.frombuffer(content, np.uint8).reshape(-1, chunks_per_document, CHUNK_BYTES)
-    return train(inputs, sample["target"].to_numpy(), updates)
+    drawn = _draw_examples(sample, updates * TEXTS_PER_UPDATE).toArrow().sort_by("lot")
+    content = joined_bytes(drawn["chunks"].combine_chunks())
+    inputs = np.frombuffer(content, np.uint8).reshape(-1, CHUNKS_PER_TEXT, CHUNK_BYTES)
+    return train(inputs, drawn["target"].to_numpy(), updates)
 
 
 def quality_score(model: ByteNetwork, column: str = "text") -> Column:
@@ -76,6 +76,20 @@ def drop_low_quality(
     return docs.where(quality_score(model) >= min_quality)
 
 
+def _draw_examples(sample: DataFrame, examples: int) -> DataFrame:
+    """Visit every text equally often, and take other ``chunks`` of it each time."""
+    visits = F.sequence(F.lit(1), F.lit(math.ceil(examples / (sample.count() or 1))))
+
+    def example(visit: Column) -> Column:
+        places = F.length("content") - CHUNK_BYTES + 1
+        lots = (F.xxhash64("doc_id", visit, F.lit(n)) for n in range(CHUNKS_PER_TEXT))
+        starts = (F.pmod(lot, places).cast("int") + 1 for lot in lots)
+        chunks = F.concat(*(F.substring("content", start, CHUNK_BYTES) for start in starts))
+        return F.struct(F.xxhash64("doc_id", visit), chunks)
+
+    return sample.select("target", F.inline(F.transform(visits, example)).alias("lot", "chunks"))
+
+
 def _padded_bytes(column: str) -> Column:
     content = text_or_empty(column).cast("binary")
     return F.rpad(content, F.greatest(F.length(content), F.lit(CHUNK_BYTES)), F.lit(PADDING))

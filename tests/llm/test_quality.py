@@ -84,3 +84,31 @@ def test_gradients_equal_finite_differences():
     for name, slope in byte_cnn.gradients(network, chunks, labels)._asdict().items():
         step = 1e-4 * np.sign(slope)
         assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (slope * step).sum(), 0.02)
+
+
+def test_every_part_of_a_long_labelled_text_reaches_training(spark, monkeypatch):
+    monkeypatch.setattr("comarca.llm.quality.train", lambda chunks, *_: chunks.tobytes())
+    marks = [f"<{number:05}>" for number in range(2000)]
+    docs = documents(spark, [(1, "".join(marks))])
+    seen = train_quality_model(docs, inline_rows(spark, [(1, 1)], LABELS))
+    assert all(mark.encode() in seen for mark in marks)
+
+
+def test_probabilities_equal_a_plain_forward_pass(model):
+    size, width = byte_cnn.CHUNK_BYTES, byte_cnn.FILTER_BYTES
+
+    def evidence(chunk):
+        spans = (chunk[at : at + width] for at in range(size - width + 1))
+        responses = [sum(model.filters[n, byte] for n, byte in enumerate(span)) for span in spans]
+        pooled = np.max(responses, axis=0) + model.filter_bias
+        return np.maximum(pooled @ model.hidden + model.hidden_bias, 0) @ model.output
+
+    def probability(text):
+        starts = [*range(0, len(text) - size, byte_cnn.CHUNK_STRIDE), len(text) - size]
+        logit = np.mean([evidence(text[at : at + size]) for at in starts]) + model.output_bias[0]
+        return 1 / (1 + np.exp(-logit))
+
+    rng = random.Random(23)
+    texts = [make(rng, 400).encode()[:n] for make in (prose, junk) for n in (128, 129, 248, 900)]
+    found = byte_cnn.probabilities(model, pa.array(texts))
+    assert found == pytest.approx(list(map(probability, texts)), rel=1e-4)
