@@ -4,6 +4,8 @@ Patterns apply to normalised sentences: lower case, American spelling, and singl
 of all punctuation but the points of version numbers. Licences have their SPDX names.
 """
 
+import re
+from itertools import permutations
 from typing import NamedTuple
 
 # From the least to the most restrictive.
@@ -23,6 +25,14 @@ LEGAL_WORDS = ("licen", "copyright", "permission", "warrant", "redistribut")
 KEYWORDS = (
     *LEGAL_WORDS,
     *("reserved", "domain", "advertising", "under", "subject", "covered", "governed"),
+    *("preamble", "definitions", "conditions"),
+)
+
+# Words that may deny or narrow a grant in the same sentence, which then counts as unknown.
+RESERVATIONS = (
+    "not|never|neither|nor|none|nothing|cannot|n t|no (?:longer|part|portion)|formerly|previously"
+    "|except|excluding|unless|only|(?:non ?)?commercial(?:ly)?|(?:no ?)?deriv(?:s|atives?)"
+    "|share ?alike|commons clause|prohibited|forbidden"
 )
 
 
@@ -58,6 +68,10 @@ _STANDARD_WORDING = {
         "(?<!not )(?:released|placed|dedicated|this work is) (?:in|into|to) the public domain"
     ),
     "rights-reserved": "all rights reserved",
+    "text-opening": (
+        "everyone is permitted to copy and distribute verbatim copies of this license document"
+        "|^terms and conditions for use reproduction and distribution$|^preamble$|^definitions$"
+    ),
 }
 
 # How a sentence grants a licence that it names. The last form continues a list of such names.
@@ -70,6 +84,7 @@ _GRANT = (
 )
 _VERSION = "(?: license)?(?: version| ?v)? ?"
 _GNU_PUBLISHER = "(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)?"
+_DATE = r"(?:(?: \d\d?)? [a-z]+ \d{4})?(?: https?(?: [a-z]+)+)?"
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 
 # Each family of licences: how it is written, and its versions or its category.
@@ -77,6 +92,7 @@ _GNU = {
     "GPL": ("general public license|gpl", ("1.0", "2.0", "3.0")),
     "LGPL": ("(?:lesser|library) general public license|lgpl", ("2.0", "2.1", "3.0")),
     "AGPL": ("affero general public license|agpl", ("3.0",)),
+    "GFDL": ("free documentation license|gfdl", ("1.1", "1.2", "1.3")),
 }
 _CREATIVE_COMMONS = {
     "BY-NC-ND": "non-commercial",
@@ -89,7 +105,7 @@ _CREATIVE_COMMONS = {
 _CREATIVE_COMMONS_TERMS = {
     "BY": "(?:cc|creative commons)(?: cc)? (?:by|attribution)",
     "NC": "(?:nc|non ?commercial)",
-    "ND": "(?:nd|no ?deriv(?:ative)?s)",
+    "ND": "(?:nd|no ?deriv(?:s|atives|ative works?))",
     "SA": "(?:sa|share ?alike)",
 }
 
@@ -110,6 +126,9 @@ def _license_names() -> dict[str, tuple[str, str]]:
         "BSD-2-Clause": ("permissive", "bsd 2 clause|(?:2 clause|simplified) bsd"),
         "BSD": ("permissive", "bsd(?: style)? license"),
         "MPL-2.0": ("copyleft", f"(?:mozilla public|mpl){_VERSION}{_number('2.0')}"),
+        "MPL-1.1": ("copyleft", f"(?:mozilla public|mpl){_VERSION}{_number('1.1')}"),
+        "Artistic-2.0": ("copyleft", f"artistic{_VERSION}{_number('2.0')}"),
+        "Artistic": ("copyleft", "artistic license"),
         "EPL-2.0": ("copyleft", f"(?:eclipse public|epl){_VERSION}{_number('2.0')}"),
         "EPL-1.0": ("copyleft", f"(?:eclipse public|epl){_VERSION}{_number('1.0')}"),
         "CC0-1.0": ("public-domain", "(?:creative commons )?cc0|creative commons zero"),
@@ -123,8 +142,10 @@ def _license_names() -> dict[str, tuple[str, str]]:
             names[f"{family}-{version}-only"] = "copyleft", numbered + "(?: only)?"
         names[family] = "copyleft", stem
     for terms, category in _CREATIVE_COMMONS.items():
-        stem = " ".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
-        for version in ("2.0", "2.5", "3.0", "4.0"):
+        first, *others = (_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
+        orders = ("".join(f" (?:and )?{term}" for term in order) for order in permutations(others))
+        stem = f"{first}(?:{'|'.join(orders)})"
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             names[f"CC-{terms}-{version}"] = category, stem + _VERSION + _number(version)
         names[f"CC-{terms}"] = category, stem
     return names
@@ -132,9 +153,16 @@ def _license_names() -> dict[str, tuple[str, str]]:
 
 _NAMES = _license_names()
 
-SENTENCES = _STANDARD_WORDING | {
-    f"grants-{license}": f"{_GRANT}(?:{written})(?: license)?"
-    for license, (_, written) in _NAMES.items()
+# The licences whose whole text begins with their name, as a sentence of its own.
+_TITLED = [name for name in _NAMES if re.fullmatch(r".*-only|(Apache|MPL)-.*|Artistic.*", name)]
+
+# The identifiers of sentences that grant a licence in a few words, which others can take back.
+SHORT_GRANTS = ("grants-", "dedication")
+
+SENTENCES = {
+    **_STANDARD_WORDING,
+    **{f"grants-{name}": f"{_GRANT}(?:{text})(?: license)?" for name, (_, text) in _NAMES.items()},
+    **{f"title-{name}": f"^(?:the )?(?:{_NAMES[name][1]}){_DATE}$" for name in _TITLED},
 }
 
 # Where several rules fit at one sentence, the first wins.
@@ -152,6 +180,7 @@ RULES = (
     Rule("Apache-2.0", "permissive", "grants-Apache-2.0 apache-compliance apache-copy?"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
     *(Rule(license, category, f"grants-{license}") for license, (category, _) in _NAMES.items()),
+    *(Rule(name, _NAMES[name][0], f"title-{name} unknown? other? text-opening") for name in _TITLED),
     Rule("LicenseRef-Public-Domain", "public-domain", "dedication"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "rights-reserved"),
 )

@@ -15,7 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.documents import text_or_empty
-from comarca.llm.license_rules import CATEGORIES, KEYWORDS, LEGAL_WORDS, RULES, SENTENCES, Rule
+from comarca.llm.expressions import with_value
+from comarca.llm.license_rules import (
+    CATEGORIES,
+    KEYWORDS,
+    LEGAL_WORDS,
+    RESERVATIONS,
+    RULES,
+    SENTENCES,
+    SHORT_GRANTS,
+    Rule,
+)
 
 # Licence texts are wrapped and commented, so only a line without words ends a sentence.
 _SENTENCE_END = r"[.!?]\s(?<!\b(?:v|inc|ltd|corp)\.\s)|\n[^\p{L}\p{N}\n]*+\n"
@@ -37,18 +47,27 @@ def scan_licenses(
     ``findings`` lists each ``license`` in text order, with its ``category`` and the numbers of its
     ``first_sentence`` and ``last_sentence``, from 0. ``licenses`` are their distinct names and
     ``category`` the most restrictive one; reserved rights count only if no licence is granted.
-    ``unknown_sentences`` counts those that have a legal word but are not known, for review.
+    ``unknown_sentences`` counts those that have a legal word but are not known, for review. A
+    grant whose sentence also holds a negation or a further restriction is one of them.
 
-    A null, empty or silent text has empty lists and a null category. Nothing is shuffled, and
-    other columns are not read. With sentences of your own, each must hold one of the ``keywords``.
+    A null, empty or silent text has empty lists and a null category, and an empty table gives an
+    empty result. Nothing is shuffled, and other columns are not read. With sentences of your own,
+    each must hold one of the ``keywords``.
     """
 
-    def identify(sentence: Column, number: Column) -> Column:
+    def known_in(sentence: Column) -> Column:
         """A sentence may join several known ones, as in a list of clauses or of licences."""
-        wordings = F.regexp_extract_all(sentence, F.lit(rf"\b(?:{_any(sentences.values())})\b"), 0)
+        wordings = F.regexp_extract_all(sentence, F.lit(any_wording), 0)
         known = F.transform(wordings, lambda wording: _first_match(wording, names))
+        is_qualified = F.regexp_replace(sentence, any_wording, "").rlike(rf"\b(?:{RESERVATIONS})\b")
+        return with_value(
+            F.array_join(known, " "),
+            lambda ids: F.when(_has_any(ids, SHORT_GRANTS) & is_qualified, _UNKNOWN).otherwise(ids),
+        )
+
+    def identify(sentence: Column, number: Column) -> Column:
+        found = F.when(_has_any(sentence, keywords), known_in(sentence)).otherwise("")
         fallback = F.when(_has_any(sentence, LEGAL_WORDS), _UNKNOWN).otherwise(_OTHER)
-        found = F.when(_has_any(sentence, keywords), F.array_join(known, " ")).otherwise("")
         identifiers = F.regexp_replace(found, F.lit("^$"), fallback)
         return F.regexp_replace(identifiers, F.lit(" |$"), F.concat(F.lit(":"), number, F.lit(" ")))
 
@@ -57,6 +76,7 @@ def scan_licenses(
         found = _first_match(matched, outcomes).withField("first_sentence", first.cast("int"))
         return found.withField("last_sentence", last.cast("int"))
 
+    any_wording = rf"\b(?:{_any(sentences.values())})\b"
     names = [(pattern, F.lit(name)) for name, pattern in sentences.items()]
     outcomes = [(_sequence_pattern(rule), _outcome(rule)) for rule in rules]
     any_rule = rf"(?<!\S)(?:{_any(pattern for pattern, _ in outcomes)})"

@@ -4,10 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+import regex
 
-from comarca.llm.license_rules import RULES, SENTENCES
-from comarca.llm.licenses import scan_licenses
+from comarca.llm import queries
+from comarca.llm.license_rules import LEGAL_WORDS, RESERVATIONS, RULES, SENTENCES, SHORT_GRANTS
+from comarca.llm.licenses import normalised_sentences, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
+from tests.support.frames import evaluate, stored_records
 from tests.support.plans import physical_plan
 
 BSD_START = """/*
@@ -28,6 +31,11 @@ MIT_WARRANTY = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU_HEADER = """# This program is free software; you can redistribute it and/or modify it under
 # the terms of the GNU Lesser General Public License as published by the Free Software
 # Foundation; either version 2.1 of the License, or (at your option) any later version."""
+GNU_OPENING = """
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
 
 CASES = {
     BSD_START + BSD_BINARY: ["BSD-2-Clause"],
@@ -56,7 +64,27 @@ CASES = {
     "It isn't released under the GPL.": [],
     "We compared the MIT License with the Apache License.": [],
     "Licensed under MITRE terms.": [],
+    "Licensed under a Creative Commons Attribution-No Derivative Works 3.0 License.": [
+        "CC-BY-ND-3.0"
+    ],
+    "Licensed under the Creative Commons Attribution-NoDerivs-NonCommercial 1.0 License.": [
+        "CC-BY-NC-ND-1.0"
+    ],
+    "MOZILLA PUBLIC LICENSE\n Version 1.1\n\n---\n\n1. Definitions.\n\nAll Rights Reserved.": [
+        "MPL-1.1"
+    ],
+    f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007{GNU_OPENING}": ["LGPL-3.0-only"],
+    f"GNU Free Documentation License\n Version 1.3, 3 November 2008{GNU_OPENING}": ["GFDL-1.3-only"],
+    'The "Artistic License"\n\nPreamble\n\nThe intent of': ["Artistic"],
+    'The "Artistic License"\n\nA short history of it.': [],
 }
+QUALIFIED = (
+    "This file is not, and never was, licensed under the MIT License.",
+    "Released under the MIT License for non-commercial use.",
+    "Available under CC BY 4.0 (NoDerivatives).",
+    "None of it is released into the public domain.",
+)
+CASES |= dict.fromkeys(QUALIFIED, [])
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +128,58 @@ def test_odd_rows_and_a_licence_at_the_end_of_a_very_long_text(spark):
 def test_rules_and_sentences_refer_to_each_other():
     used = {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()}
     assert used - {"other", "unknown"} == SENTENCES.keys()
+
+
+@pytest.mark.parametrize("text", QUALIFIED, ids=range(len(QUALIFIED)))
+def test_a_denied_or_narrowed_grant_is_flagged_for_review(scanned, text):
+    assert (scanned[text].category, scanned[text].unknown_sentences) == (None, 1)
+
+
+WORDINGS = regex.compile(rf"\b(?:{'|'.join(f'({pattern})' for pattern in SENTENCES.values())})\b")
+
+
+def identifiers_of(sentence):
+    found = [list(SENTENCES)[wording.lastindex - 1] for wording in WORDINGS.finditer(sentence)]
+    if any(name.startswith(SHORT_GRANTS) for name in found):
+        is_qualified = regex.search(rf"\b(?:{RESERVATIONS})\b", WORDINGS.sub("", sentence))
+        return ["unknown"] if is_qualified else found
+    return found or ["unknown" if any(word in sentence for word in LEGAL_WORDS) else "other"]
+
+
+def plain_scan(sentences):
+    """The findings and unknown sentences, by trying every rule at every identifier."""
+    rest = [(name, n) for n, sentence in enumerate(sentences) for name in identifiers_of(sentence)]
+    findings, unknown = [], sum(name == "unknown" for name, _ in rest)
+    while rest:
+        for rule in RULES:
+            taken = 0
+            for wanted in rule.sentences.split():
+                if taken < len(rest) and rest[taken][0] == wanted.removesuffix("?"):
+                    taken += 1
+                elif not wanted.endswith("?"):
+                    break
+            else:
+                findings.append((rule.license, rule.category, rest[0][1], rest[taken - 1][1]))
+                rest = rest[taken - 1 :]
+                break
+        rest = rest[1:]
+    return findings, unknown
+
+
+def assert_as_plain_scan(spark, scan, texts):
+    sentences = evaluate(spark, normalised_sentences, [text.lower() for text in texts])
+    found = [(row.findings, row.unknown_sentences) for row in sorted(scan.collect())]
+    assert found == list(map(plain_scan, sentences))
+    assert any(findings for findings, _ in found)
+
+
+def test_mixed_notices_are_read_as_by_a_plain_matcher(spark):
+    rng = random.Random(24)
+    pieces = [*CASES, BSD_START, BSD_BINARY, BSD_ENDORSEMENT, MIT_GRANT, MIT_NOTICE, "Hello"]
+    texts = [".\n".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(300)]
+    assert_as_plain_scan(spark, scan_licenses(documents(spark, enumerate(texts))), texts)
+
+
+def test_sample_documents_are_read_as_by_a_plain_matcher(spark, sample_dir):
+    docs = sorted((row["doc_id"], row["text"]) for row in stored_records(sample_dir, "documents"))
+    assert_as_plain_scan(spark, queries.license_scan(spark, sample_dir), dict(docs).values())
