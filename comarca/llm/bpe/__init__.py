@@ -24,7 +24,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, window: int = WIND
 
     They are those of the ``tokenizers`` library, whatever the size of the ``window`` in bytes. No
     special token is added, but one that a text spells out is recognised. A null or empty text has
-    no tokens.
+    no tokens, and an empty table gives an empty result.
     """
 
     @F.arrow_udf("array<int>")

@@ -37,7 +37,8 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     Texts are equal if they differ only in ASCII white space, so null, empty and blank ones form one
     group. Exactly one row of a group is kept: that with the most code points, then the smallest
     ``doc_id``, with null last. Of repeated rows, all count and one at most is kept. Input columns
-    that bear the new names are replaced.
+    that bear the new names are replaced. A very long text takes more rounds of naming, and an empty
+    table gives an empty result.
     """
     decided = _decide(with_row_ids(docs), block_bytes)
     results = ["keep_id", "group_size", "kept"]

@@ -32,7 +32,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     Z lowered. With fewer words it is one shingle; a null, empty or blank one links with nothing.
     Two link if their intersection is at least ``percent`` of their union. ``component_id`` is the
     least id that links lead to, and its row is the one kept. Null ids sort last, and a repeated
-    row is a duplicate of its twin. Other columns are not read.
+    row is a duplicate of its twin. Texts of any length count whole, an empty table gives an empty
+    result, and other columns are not read.
     """
     return _group(with_row_ids(docs), words, percent).drop("row_id")
 

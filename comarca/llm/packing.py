@@ -39,7 +39,9 @@ def pack_documents(
 
     A piece has ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and
     ``offset``. Each id lies in exactly one. Rows with a null or repeated ``doc_id`` are packed like
-    any other, and a null or empty text is ``end_id`` alone. Other columns are not read.
+    any other, and a null or empty text is ``end_id`` alone. A very long one fills as many whole
+    sequences as it can. Pieces of one length take their places in the order of ``doc_id`` and
+    ``start``. An empty table gives an empty result, and other columns are not read.
     """
     tokenized = tokenize_documents(docs, tokenizer_path, end_id)
     plan = plan_packing(tokenized, capacity)

@@ -54,7 +54,8 @@ def count_tokens(docs: DataFrame, vocabulary: WordPieces) -> DataFrame:
 
     Words lie between ASCII white space and are taken as written. A word that the vocabulary
     cannot cover counts as one unknown token; ``n_unknown`` says how many there are. A null or
-    empty text gives zeros. Nothing is shuffled, and other columns are not read.
+    empty text gives zeros, and an empty table an empty result. Nothing is shuffled, and other
+    columns are not read.
     """
     automaton = PieceAutomaton(vocabulary)
 

@@ -91,3 +91,23 @@ def test_documents_of_just_over_half_a_sequence_are_cut_to_fit(spark):
     pieces = pack_documents(docs, vocabulary_path("word_bpe_49k.json"), end_id=1).collect()
     assert Counter(piece.length for piece in pieces) == {1024: 100, 76: 100}
     assert len({piece.sequence_id for piece in pieces}) == 54
+
+
+def fewest_sequences(lengths, capacity, rooms=()):
+    """The optimum, by trying every sequence for every piece."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    choices = {
+        tuple(sorted([*rooms[:at], room - first, *rooms[at + 1 :]]))
+        for at, room in enumerate([*rooms, capacity])
+        if room >= first
+    }
+    return min(fewest_sequences(rest, capacity, choice) for choice in choices)
+
+
+@settings(max_examples=100)
+@given(st.lists(st.integers(1, 40), max_size=9))
+def test_patterns_need_at_most_one_sequence_more_than_the_best_packing(lengths):
+    sequences = cutting_stock.cutting_patterns(Counter(lengths), 40).total()
+    assert 0 <= sequences - fewest_sequences(sorted(lengths, reverse=True), 40) <= 1

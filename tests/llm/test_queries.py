@@ -1,10 +1,15 @@
 """The corpus jobs and the pipeline, from a data folder to their results."""
 
 import random
+import struct
+from collections import Counter, defaultdict
+from hashlib import sha256
+from zlib import crc32
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from comarca.llm import queries, specs
@@ -60,6 +65,53 @@ def test_quality_is_predicted_for_held_out_sample_documents(spark, sample_dir):
     assert sum(right) >= 0.97 * len(right) > 0
 
 
+@pytest.fixture(scope="module")
+def sample_texts(sample_dir):
+    return {row["doc_id"]: row["text"] for row in stored_records(sample_dir, "documents")}
+
+
+def test_the_digests_of_the_round_trip_are_those_of_the_library(spark, sample_dir, sample_texts):
+    library, expected = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")), []
+    for doc_id, text in sample_texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        forms = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), *(sha256(form.encode()).hexdigest() for form in forms)))
+    assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_sample_shards_are_even_and_keep_equal_texts_together(spark, sample_dir, sample_texts):
+    rows = queries.document_shards(spark, sample_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(sample_texts)
+    sizes, slots, shards = Counter(), defaultdict(list), defaultdict(set)
+    for row in rows:
+        content = sample_texts[row.doc_id].encode()
+        assert (row.size, row.text_crc32) == (len(content) + 16, crc32(content))
+        assert (row.law, row.grown_shard) == ("bytes", None)
+        sizes[row.shard] += row.size
+        slots[row.shard].append(row.slot)
+        shards[content].add(row.shard)
+    assert {len(reached) for reached in shards.values()} == {1}
+    for shard in range(40):
+        assert abs(sizes[shard] - sizes.total() / 40) <= max(row.size for row in rows)
+        assert sorted(slots[shard]) == list(range(len(slots[shard])))
+
+
+def test_sample_pieces_tile_their_documents_and_sequences(spark, sample_dir, sample_texts):
+    library = Tokenizer.from_file(vocabulary_path(queries.PACKING_TOKENIZER))
+    ids = {n: [*library.encode(t, add_special_tokens=False).ids, 1] for n, t in sample_texts.items()}
+    pieces, covered, filled = queries.packed_pieces(spark, sample_dir).collect(), Counter(), Counter()
+    for piece in sorted(pieces):
+        own = ids[piece.doc_id][piece.start :][: piece.length]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
+        assert piece.ids_crc32 == crc32(struct.pack(f"<{piece.length}I", *own))
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled.values()) <= 2048 < 1.02 * filled.total() / len(filled)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_empty_results(spark, empty_corpus, name):
     assert JOBS[name](spark, empty_corpus).collect() == []
@@ -77,12 +129,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     fresh, words = prose(rng, 100), rows[2][1].split()
     rewrapped = "\n".join(" ".join(words[start : start + 10]) for start in range(0, 150, 10))
     rows += [(200, f"{fresh}\n{rows[1][1]}"), (201, rewrapped), (202, rows[4][1]), rows[5]]
-    rows += [(None, " ".join(reversed(fresh.split())))]
+    very_long = "\n".join(prose(rng, size) for size in [30_000, *[20] * 3000])
+    rows += [(None, " ".join(reversed(fresh.split()))), (203, very_long), (204, very_long)]
 
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, labels)).collect()
     tokens = {piece.doc_id: piece.doc_tokens for piece in pieces}
-    assert len(pieces) == len(tokens)
-    assert tokens.keys() == {n for n, quality in labels if quality} | {200, None}
+    assert len(pieces) == len(tokens) + tokens[203] // 2048 > len(tokens) + 40
+    assert tokens.keys() == {n for n, quality in labels if quality} | {200, 203, None}
     assert tokens[200] == tokens[None]
 
 

@@ -3,13 +3,15 @@
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
-from comarca.llm import batches
+from comarca.llm import batches, queries
 from comarca.llm.token_counts import PieceAutomaton, WordPieces, count_tokens, read_word_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, vocabulary_path, with_odd_ids
+from tests.support.frames import stored_records
 
 pieces = st.sets(st.text("abc", max_size=4), max_size=14)
 
@@ -45,18 +47,32 @@ def test_a_list_marks_continuations(tmp_path):
     assert [automaton.count(word) for word in ("unable", "able", "#", "##able")] == [2, 0, 1, 0]
 
 
-def test_documents_are_counted_as_by_the_library(spark, monkeypatch):
-    monkeypatch.setattr(batches, "PORTION_BYTES", 500)
-    vocabulary = read_word_pieces(vocabulary_path("piece_bpe_32k.model"))
+@pytest.fixture(scope="module")
+def vocabulary():
+    return read_word_pieces(vocabulary_path("piece_bpe_32k.model"))
+
+
+def library_counts(rows, vocabulary):
     listed = ["", *vocabulary.initial - {""}, *(f" {piece}" for piece in vocabulary.continuing)]
     ids = {piece: index for index, piece in enumerate(listed)}
     library = WordPiece(ids, unk_token="", continuing_subword_prefix=" ")
-    rng = random.Random(12)
-    rows = with_odd_ids([*ODD_TEXTS, *(prose(rng, 40) for _ in range(30)), prose(rng, 100_000)])
-
     expected = Counter()
     for doc_id, text in rows:
         words = (text or "").encode().split()
         tokens = [token.id for word in words for token in library.tokenize(word.decode())]
         expected[doc_id, len(words), len(tokens), tokens.count(0)] += 1
-    assert Counter(count_tokens(documents(spark, rows), vocabulary).collect()) == expected
+    return expected
+
+
+def test_documents_are_counted_as_by_the_library(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(batches, "PORTION_BYTES", 500)
+    rng = random.Random(12)
+    rows = with_odd_ids([*ODD_TEXTS, *(prose(rng, 40) for _ in range(30)), prose(rng, 100_000)])
+    counted = count_tokens(documents(spark, rows), vocabulary)
+    assert Counter(counted.collect()) == library_counts(rows, vocabulary)
+
+
+def test_the_sample_is_counted_as_by_the_library(spark, vocabulary, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in stored_records(sample_dir, "documents")]
+    counted = queries.word_piece_counts(spark, sample_dir)
+    assert Counter(counted.collect()) == library_counts(rows, vocabulary)
