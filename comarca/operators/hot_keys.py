@@ -41,5 +41,10 @@ def count_hot_keys(rows: DataFrame, on: Sequence[str], weight: Column) -> HotKey
     return _salts(hot.take(MAX_HOT_KEYS))
 
 
+def largest_key_rows(hot_keys: HotKeys) -> int:
+    """About how many rows the hottest of some keys has."""
+    return max(hot_keys.values()) * ROWS_PER_SALT
+
+
 def _salts(counts: Iterable[tuple[int, int]]) -> HotKeys:
     return {key: math.ceil(rows / ROWS_PER_SALT) for key, rows in counts if rows > ROWS_PER_SALT}

@@ -69,6 +69,9 @@ def staged(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     Only its result is kept, as a scratch table. Its shuffle files go as soon as each step is
     stored, and its other tables when it returns. Spark splits the hot keys of its joins.
+
+    The settings for that belong to the whole session while the function runs. Queries of other
+    threads get them too, unless they use a ``newSession()``.
     """
 
     @wraps(steps)
