@@ -8,7 +8,7 @@ from comarca.operators.patches import patch_rows, winning_patches
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.quality.jobs import propose_centre_patches
 from comarca.plans.quality.shifted import detect_shifted, propose_patches
-from comarca.plans.revisions.linkage import link_centres
+from comarca.plans.revisions.linkage import ANCHOR_CELLS, link_centres
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
 from comarca.sources.tables import read_table
 from tests.support.centres import plausible_centre
@@ -95,7 +95,7 @@ def test_later_records_are_linked_to_their_true_origin(request, session):
         later.append(centre | changes)
         expected.append(("changed" if changes else "same", centre_id, ",".join(changes)))
     later += [plausible_centre(rng) for _ in range(40)] + [{}]
-    expected += [("new", None, None)] * 41
+    expected += [("new", None, None)] * 40 + [("same", len(earlier) + 1, "")]
 
     repaired = {**plausible_centre(rng), "centre_name": "Casa Corrida"}
     patches = [
@@ -190,11 +190,37 @@ def test_fewest_changed_cells_decide_among_equal_scores_in_groups_of_any_size(sp
         for count, name in ((8, "Norte"), (9, "Azul"), (40, "Primavera"))
         for n, centre in enumerate(tenants(rng, count))
     ]
-    later = [*map(misspelt, earlier), *(centre | {"notes": "Talleres"} for centre in earlier)]
-    assert linked_ids(spark, earlier, later) == 2 * list(range(len(earlier)))
+    for edit in (misspelt, lambda centre: centre | {"notes": "Talleres"}):
+        assert linked_ids(spark, earlier, [*map(edit, earlier)]) == list(range(len(earlier)))
 
 
 def test_every_address_of_a_cell_counts(spark):
     earlier = [{"centre_name": "Sol", "email_text": "a@uno.example z@dos.example"}]
     later = [{"centre_name": "Sol", "email_text": "z@dos.example b@tres.example"}]
     assert linked_ids(spark, earlier, later) == [0]
+
+
+def test_only_equal_records_ever_share_an_earlier_one(spark):
+    rng = random.Random(29)
+    sol, luna, mar, rio = (plausible_centre(rng) | {"centre_name": f"Casa {c * 5}"} for c in "abcd")
+    unrecognisable = plausible_centre(rng) | {cell: rio[cell] for cell in ANCHOR_CELLS}
+    later = [
+        (sol | {"address": "Sucursal 1"}, None),
+        (sol, 0),
+        (sol | {"storey": sol["storey"] or "s/d"}, 0),
+        (unrecognisable, 6),
+        (rio | {"address": "Otra 9"}, None),
+        *((mar | {"capacity": "1"}, centre_id) for centre_id in (3, 4, 5, 3)),
+        (luna | {"capacity": "2"}, 1),
+        (luna | {"capacity": "3", "phone": "1"}, None),
+        (luna | {"capacity": "4"}, 2),
+    ]
+    records, expected = zip(*later)
+    assert linked_ids(spark, [sol, luna, luna, mar, mar, mar, rio], records) == list(expected)
+
+
+def test_records_that_lose_their_nominees_go_on_to_the_rest_of_a_crowd(spark):
+    (centre,) = tenants(random.Random(30), 1)
+    earlier = [centre, *(centre | {"phone": None, "notes": f"sala {n}"} for n in range(10))]
+    later = [centre | {"capacity": str(n + 1)} for n in range(4)]
+    assert len(set(linked_ids(spark, earlier, later)) - {None}) == 4

@@ -144,7 +144,7 @@ def test_every_loose_file_is_read_or_quarantined(spark, tmp_path):
 
 
 def test_one_hidden_file_among_very_many_costs_no_call_per_file(spark, tmp_path):
-    hidden = "7/_a b%; isDirectory=false; length=9;"
+    hidden = "7/.a b%; isDirectory=false; length=9;"
     write_loose(tmp_path, {f"census/{n % 20}/{n}": b"x" for n in range(20_000)})
     (tmp_path / "census" / hidden).write_bytes(b"abc")
 

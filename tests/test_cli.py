@@ -6,6 +6,7 @@ import pytest
 
 from comarca.catalog import all_jobs
 from comarca.cli import main
+from comarca.plans.releases.audit import RULES
 from comarca.sql_specs import spec_files
 from tests.support.plans import only_scalable_plans
 
@@ -48,6 +49,9 @@ def test_resume_is_refused_where_it_means_nothing(awkward_dir, capsys):
 
 @pytest.mark.parametrize("name", sorted(all_jobs().keys() - spec_files().keys()))
 def test_jobs_without_sql_take_empty_tables(spark, empty_dir, name):
-    always = {"approx_distinct_contacts": [("country", "all", 0, 0, 0)]}
+    always = {
+        "approx_distinct_contacts": [("country", "all", 0, 0, 0)],
+        "publish_checked_release": [(n, r, 0, 0, True, n, 0) for n in (1, 2, 3) for r in RULES],
+    }
     with only_scalable_plans():
-        assert all_jobs()[name](spark, empty_dir).collect() == always.get(name, [])
+        assert sorted(all_jobs()[name](spark, empty_dir).collect()) == sorted(always.get(name, []))
