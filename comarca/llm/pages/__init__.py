@@ -26,7 +26,7 @@ _LEAST_WORDS = 2000
 
 
 def train_block_labeller(
-    pages: DataFrame, max_pages: int = 200, layouts: int = 1500, updates: int = 500
+    pages: DataFrame, max_pages: int = 200, layouts: int = 2500, updates: int = 700
 ) -> lstm.Labeller:
     """Fit the network to a table with the column ``html``. No labels are needed.
 

@@ -16,6 +16,7 @@ from comarca.llm.pages import markup
 # One bit for each part of a page, and after those one for each block-level tag.
 PATH_BITS = len(markup.PARTS) + len(markup.BLOCK_TAGS)
 PART_BITS = {part: 1 << bit for bit, part in enumerate(markup.PARTS)}
+BESIDE_CONTENT = sum(PART_BITS.values()) - PART_BITS["content"]
 TAG_BITS = {tag: 1 << bit for bit, tag in enumerate(markup.BLOCK_TAGS, len(markup.PARTS))}
 
 _PART_OF_TAG, _PART_OF_WORD = (
@@ -178,5 +179,8 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if words and words[0] not in markup.STATE_PREFIXES:
-            parts |= reduce(or_, (_PART_OF_WORD.get(word, 0) for word in words))
+            named = reduce(or_, (_PART_OF_WORD.get(word, 0) for word in words))
+            # A main menu or a post's footer is no content, but content with a sidebar may be.
+            is_more_specific = named & ~(PART_BITS["content"] | PART_BITS["sidebar"])
+            parts |= named & ~PART_BITS["content"] if is_more_specific else named
     return parts, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

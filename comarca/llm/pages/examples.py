@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from html import escape
 from typing import NamedTuple
 
-from comarca.llm.pages.blocks import PART_BITS, TAG_BITS, Block, leaf_blocks
+from comarca.llm.pages.blocks import BESIDE_CONTENT, PART_BITS, TAG_BITS, Block, leaf_blocks
 from comarca.llm.pages.markup import PARTS
 
 # What the parts around an article commonly say.
@@ -29,7 +29,6 @@ _STOCK_PHRASES = {
 # Marks the text of an article until its page has been cut into blocks.
 _ARTICLE_MARK = ""
 _CONTENT = PART_BITS["content"]
-_OTHER_PARTS = sum(PART_BITS.values()) - _CONTENT
 
 
 class Example(NamedTuple):
@@ -43,7 +42,7 @@ def labelled_by_markup(blocks: list[Block]) -> Example:
     """Label the blocks whose elements leave no doubt; unnamed and contradictory ones stay open."""
 
     def label(block: Block) -> float:
-        if not block.path & _OTHER_PARTS:
+        if not block.path & BESIDE_CONTENT:
             return 1 if block.path & TAG_BITS["article"] and block.link_share < 0.5 else math.nan
         is_headline = block.path & _CONTENT and block.nearest & PART_BITS["header"]
         return math.nan if block.nearest & _CONTENT or is_headline else 0
@@ -66,7 +65,8 @@ class _Layout:
         self._random = random.Random(seed)
         self._naming = self._pick(0, 0.5, 0.9, 1, 1)
         self._tagging = self._random.random()
-        self._paragraph_tag = self._pick("p", "p", "p", "p", "div")
+        self._nameless_tag = self._pick("div", "div", "div", "section", "td")
+        self._paragraph_tag = self._pick(*["p"] * 7, "p class=post-text", "div", "div")
 
     def page(self) -> str:
         before = self._some(0.4, self._menu, self._notice, self._advert, self._form, self._sidebar)
@@ -76,15 +76,21 @@ class _Layout:
         column = self._wrapped(above + self._some(0.95, self._article) + below)
         body = self._some(0.7, self._header) + self._wrapped(before + column + after)
         body += self._some(0.2, self._comments) + self._some(0.85, self._footer)
+        if self._nameless_tag == "td":
+            body = f"<table><tr>{body}</table>"
         if self._chance(0.04):
             body = self._article() if self._chance(0.5) else self._paragraphs(1, 3)
         return f"<html><body>{body}</body></html>" if self._chance(0.9) else body
 
     def _article(self) -> str:
-        headline = self._element(self._pick("h1", "h1", "h1", "h2"), self._main_text(2, 12))
+        headline_tag = self._pick("h1", "h1", "h1", "h1 class=post-title", "h2")
+        headline = self._element(headline_tag, self._main_text(1, 12))
         opening = headline + self._some(0.25 * self._naming, self._byline)
         if self._chance(0.25 * self._naming):
             opening = self._named("header", opening)
+        if self._chance(0.1 * self._naming):
+            note = f"<p>{self._main_text(1, 6)}{self._pick('.', '')}</p>"
+            return self._named("content", self._pick(note, opening, opening + note))
         pieces = [self._paragraphs(1, 3)]
         for _ in range(self._pick(0, 0, 1, 2, 3, 5, 8)):
             is_inset = self._chance(0.3 * self._naming)
@@ -113,6 +119,11 @@ class _Layout:
         def heading() -> str:
             return self._element(f"h{self._pick(2, 2, 3, 3, 4, 5, 6)}", self._main_text(1, 8))
 
+        def table() -> str:
+            head = self._pick("", "", f"<tr>{items('th', 2)}", f"<thead>{items('th', 2)}</thead>")
+            rows = self._repeat(1, 2, lambda: f"<tr>{items('td', self._pick(2, 8))}")
+            return f"<table>{head}{self._pick('', '<tbody>')}{rows}</table>"
+
         return self._pick(
             lambda: heading() + self._paragraphs(1, 2),
             lambda: self._element(self._pick("section", "div"), heading() + self._paragraphs(1, 3)),
@@ -121,8 +132,7 @@ class _Layout:
             lambda: self._element("blockquote", self._paragraphs(1, 2)),
             lambda: self._element(self._pick("blockquote", "pre"), self._main_text(3, 40)),
             lambda: f"<figure><figcaption>{self._main_text(2, 15)}</figure>",
-            lambda: f"<table>{self._pick('', '<thead>', '<tbody>')}<tr>{items('th', 2)}"
-            f"<tr>{items('td', 5)}</table>",
+            table,
         )()
 
     def _inset(self) -> str:
@@ -143,7 +153,7 @@ class _Layout:
         return self._part("menu", self._links("menu"))
 
     def _sidebar(self) -> str:
-        title = self._element(self._pick("h2", "h3", "h4", "div"), self._phrase("sidebar", 1, 4))
+        title = self._element(self._pick("h2", "h3", "h4", "b"), self._phrase("sidebar", 1, 4))
         filling = self._some(0.6, self._links, self._remark, self._teasers) or self._links()
         return self._part("sidebar", self._pick(title, title, "") + filling)
 
@@ -170,7 +180,10 @@ class _Layout:
         return self._part("trimmings", self._links("trimmings"))
 
     def _comments(self) -> str:
-        return self._part("comments", self._replies() + self._some(0.3, self._form))
+        thread = self._replies() + self._some(0.3, self._form)
+        if self._naming < 1 and self._chance(0.5):
+            return self._element(self._nameless_tag, thread)
+        return self._part("comments", thread)
 
     def _replies(self) -> str:
         def reply() -> str:
@@ -189,22 +202,25 @@ class _Layout:
 
     def _wrapped(self, inner: str) -> str:
         """Wrappers serve the layout, and their names may mislead."""
-        named = ["main", "div id=content", "div class=content-sidebar-wrap"]
-        tag = self._pick("", "", "div", "div", "td", *(named if self._chance(self._naming) else []))
-        if tag == "td":
-            return f"<table><tr><td>{inner}</table>"
+        named = ["main", "main", "div id=content", "div class=content-sidebar-wrap"]
+        tag = self._pick("", "", "div", "div", *(named if self._chance(self._naming) else []))
         return self._element(tag, inner) if tag else inner
 
     def _part(self, part: str, inner: str) -> str:
         if self._chance(self._naming):
             return self._named(part, inner)
-        return self._element(self._pick("div", "div", "div", "section"), inner)
+        return self._element(self._nameless_tag, inner)
 
     def _named(self, part: str, inner: str) -> str:
         tags, words = (names.split() for names in PARTS[part])
+        name = f" class={self._pick(*words)}"
         if tags and self._chance(self._tagging):
             return self._element(self._pick(tags[0], *tags[:2]), inner)
-        return self._element(f"{self._pick('div', 'section')} class={self._pick(*words)}", inner)
+        if "<" not in inner and self._chance(0.5):
+            return self._pick(f"<p{name}>{inner}</p>", f"<p><span{name}>{inner}</span></p>")
+        if inner.startswith("<li>"):
+            return self._element(self._pick("ul", "ol") + name, inner)
+        return self._element(self._pick("div", "div", "section") + name, inner)
 
     def _links(self, part: str = "menu") -> str:
         longest = self._pick(1, 3, 9)

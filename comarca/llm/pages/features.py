@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from comarca.llm.batches import split_words
-from comarca.llm.pages.blocks import PART_BITS, PATH_BITS, Block
+from comarca.llm.pages.blocks import BESIDE_CONTENT, PART_BITS, PATH_BITS, Block
 
 WORD_BUCKETS = 96
 
@@ -49,8 +49,10 @@ def _sibling_shares(page: Sequence[Block]) -> list[float]:
 
 
 def _bits(masks: Sequence[int], count: int) -> np.ndarray:
-    octets = np.array(masks, "<u8").view(np.uint8).reshape(len(masks), -1)
-    return np.unpackbits(octets, axis=1, count=count, bitorder="little")
+    """Each bit by itself, and one that all parts but the content share, to learn them as one."""
+    words = np.array(masks, "<u8")[:, None]
+    bits = np.unpackbits(words.view(np.uint8), axis=1, count=count, bitorder="little")
+    return np.column_stack([bits, (words & BESIDE_CONTENT) > 0])
 
 
 def _hashed_words(texts: Sequence[str]) -> np.ndarray:

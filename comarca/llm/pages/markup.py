@@ -31,7 +31,7 @@ PARTS = {
         "nav menu",
         "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar",
     ),
-    "header": ("header", "banner header logo masthead topbar"),
+    "header": ("header", "header logo masthead topbar"),
     "footer": ("footer", "colophon contentinfo copyright foot footer legal"),
     "sidebar": (
         "aside",
@@ -43,7 +43,8 @@ PARTS = {
     ),
     "advert": (
         "",
-        "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored",
+        "ad ads adsbygoogle advert advertisement advertising adverts banner promo sponsor"
+        " sponsored",
     ),
     "form": ("form fieldset button label", "form login newsletter search signup subscribe"),
     "comments": ("", "comment commentlist comments discussion disqus replies reply responses"),

@@ -44,6 +44,7 @@ SITES = {
     "no article": """<html><body><nav><a>{1}</a> <a>{1}</a></nav><div class="ad">{15}</div>
         <footer>{10}</footer></body></html>""",
     "fragment": "<p>[30]</p><p>[25]</p>",
+    "note": '<div class="notice">{20}</div><article><p>[2]</p></article><footer>{30}</footer>',
 }
 
 
