@@ -37,7 +37,8 @@ _TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(2
 
 def terms_of(text: Column) -> Column:
     """The runs of letters, digits and characters beyond ASCII, with A to Z lowered."""
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_TERM), 0)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
 
 
 def build_inverted_index(docs: DataFrame) -> DataFrame:

@@ -180,7 +180,10 @@ RULES = (
     Rule("Apache-2.0", "permissive", "grants-Apache-2.0 apache-compliance apache-copy?"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),
     *(Rule(license, category, f"grants-{license}") for license, (category, _) in _NAMES.items()),
-    *(Rule(name, _NAMES[name][0], f"title-{name} unknown? other? text-opening") for name in _TITLED),
+    *(
+        Rule(license, _NAMES[license][0], f"title-{license} unknown? other? text-opening")
+        for license in _TITLED
+    ),
     Rule("LicenseRef-Public-Domain", "public-domain", "dedication"),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "rights-reserved"),
 )

@@ -88,8 +88,8 @@ def neighbour_groups(
 
     Each entry is first paired with its key's leader. The entries of a key are then sorted in an
     ``order`` that brings similar ones together, and each is paired with those around it to which it
-    is not connected yet. In a key of up to ``NEIGHBOURS + 1`` entries, that is every pair. A hot key
-    is dealt into cells, each key in its own way, so that the cells of two keys overlap.
+    is not connected yet. In a key of up to ``NEIGHBOURS + 1`` entries, that is every pair. A hot
+    key is dealt into cells, each key in its own way, so that the cells of two keys overlap.
     """
     recurring = materialize(postings.groupBy("key").count().where(F.col("count") > 1))
     hot = materialize(recurring.where(F.col("count") > ENTRIES_PER_LEADER))
@@ -106,7 +106,8 @@ def neighbour_groups(
     grouped = undecided.join(groups, F.col("entry.node") == F.col("node"), "left")
     group = F.coalesce("root", "entry.node")
     member = F.struct(F.col("entry").alias("other"), group.alias("other_group"))
-    before = (F.lag("member", n + 1).over(within.orderBy(order, "entry")) for n in range(NEIGHBOURS))
+    in_order = within.orderBy(order, "entry")
+    before = (F.lag("member", steps + 1).over(in_order) for steps in range(NEIGHBOURS))
     paired = (
         grouped.withColumns({"group": group, "member": member})
         .withColumn("before", F.array(*before))

@@ -101,7 +101,8 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def tile_grid(rows: int, index_bytes: int, query_bytes: int, least_tiles: float) -> tuple[int, int]:
     """Into how many parts to cut the index and the queries. Square tiles shuffle the least."""
-    row_parts, query_parts = (math.ceil(size / TILE_BYTES) or 1 for size in (index_bytes, query_bytes))
+    row_parts = math.ceil(index_bytes / TILE_BYTES) or 1
+    query_parts = math.ceil(query_bytes / TILE_BYTES) or 1
     while row_parts * query_parts < least_tiles:
         has_blocks_to_spare = rows / row_parts > 2 * ROWS_PER_BLOCK
         if has_blocks_to_spare and index_bytes / row_parts > query_bytes / query_parts:
@@ -173,7 +174,9 @@ def _search_block(
     return query_ids[query], ids[row], scores
 
 
-def _best_matches(k: int, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+def _best_matches(
+    k: int, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> pa.RecordBatch:
     overflow = (scores >= 2**63).astype(np.int64) - (scores < -(2**63))
     scores = np.where(overflow, 0, scores).astype(np.int64)
     order = np.lexsort([ids, ~scores, -overflow, queries])
@@ -240,7 +243,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _integers(values: np.ndarray, magnitude: float) -> np.ndarray:
     """Whole doubles as integers of a kind that can hold results of the given magnitude."""
-    return values.astype(np.int64) if magnitude < _SAFE_MAGNITUDE else np.frompyfunc(int, 1, 1)(values)
+    if magnitude < _SAFE_MAGNITUDE:
+        return values.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(values)
 
 
 def _pack(bits: np.ndarray) -> np.ndarray:

@@ -68,8 +68,8 @@ def is_within_edits(first: Column, second: Column, allowed: Column) -> Column:
     """Whether two strings without line breaks are at most ``allowed`` edits apart.
 
     The answer is exact. With many edits allowed, the best alignment takes quadratic time, so bounds
-    of linear cost come first. Editing piece by piece is one way to edit the whole, and longer pieces
-    absorb greater shifts. And each short piece that the other string lacks takes an edit of its own.
+    of linear cost come first. Editing piece by piece is one way to edit the whole, and longer
+    pieces absorb greater shifts. And each short piece that the other string lacks takes an edit.
     """
 
     def pieces(symbols: Column, pattern: str) -> Column:

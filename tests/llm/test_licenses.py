@@ -74,7 +74,9 @@ CASES = {
         "MPL-1.1"
     ],
     f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007{GNU_OPENING}": ["LGPL-3.0-only"],
-    f"GNU Free Documentation License\n Version 1.3, 3 November 2008{GNU_OPENING}": ["GFDL-1.3-only"],
+    f"GNU Free Documentation License\n Version 1.3, 3 November 2008{GNU_OPENING}": [
+        "GFDL-1.3-only"
+    ],
     'The "Artistic License"\n\nPreamble\n\nThe intent of': ["Artistic"],
     'The "Artistic License"\n\nA short history of it.': [],
 }

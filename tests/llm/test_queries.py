@@ -98,8 +98,10 @@ def test_sample_shards_are_even_and_keep_equal_texts_together(spark, sample_dir,
 
 def test_sample_pieces_tile_their_documents_and_sequences(spark, sample_dir, sample_texts):
     library = Tokenizer.from_file(vocabulary_path(queries.PACKING_TOKENIZER))
-    ids = {n: [*library.encode(t, add_special_tokens=False).ids, 1] for n, t in sample_texts.items()}
-    pieces, covered, filled = queries.packed_pieces(spark, sample_dir).collect(), Counter(), Counter()
+    encoded = library.encode_batch(list(sample_texts.values()), add_special_tokens=False)
+    ids = {doc_id: [*text.ids, 1] for doc_id, text in zip(sample_texts, encoded)}
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    covered, filled = Counter(), Counter()
     for piece in sorted(pieces):
         own = ids[piece.doc_id][piece.start :][: piece.length]
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
