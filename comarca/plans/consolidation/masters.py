@@ -28,8 +28,8 @@ _SPELLING = [*_CONTACT, "text"]
 
 def comparable_records(registers: Registers) -> DataFrame:
     """Each ``centre_id`` with the cleaned cells by which records match; missing ones are null."""
-    repaired = registers.repaired_centres(["province_code", "department", "address", "phone"])
-    cleaned = standardise_departments(repaired, registers.centre_aliases)
+    cells = ["province_code", "department", "centre_name", "address", "phone"]
+    cleaned = standardise_departments(registers.repaired_centres(cells), registers.centre_aliases)
     name, address = (missing_to_null(F.col(cell)) for cell in ("centre_name", "address"))
     return number_centres(cleaned, registers.table("centre_rows")).select(
         "centre_id",
