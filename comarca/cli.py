@@ -120,7 +120,8 @@ def _age_bands(text: str) -> AgeBands:
 
 def _limits(text: str) -> Limits:
     try:
-        return exact_limits({rule: Fraction(share) for rule, share in map(_setting, text.split(","))})
+        shares = map(_setting, text.split(","))
+        return exact_limits({rule: Fraction(share) for rule, share in shares})
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 

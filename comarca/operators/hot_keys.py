@@ -23,7 +23,8 @@ HotKeys = dict[int, int]
 
 def key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     """A hash of the key in the types that ``rows`` has, as equal keys of two types hash apart."""
-    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in on))
+    typed = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in on)
+    return F.xxhash64(*typed)
 
 
 def store_with_hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, HotKeys]:

@@ -6,7 +6,7 @@ passing them through the old and the new lists side by side, which takes no shuf
 can be broadcast. Only the rows that come out differently go on.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -104,7 +104,8 @@ class Correction:
             return geography.build_departments(self._grounds.areas, extras)
 
         before = numbered("before")
-        return {"before": before, "after": numbered("after") if "departments" in self.reach else before}
+        after = numbered("after") if "departments" in self.reach else before
+        return dict(zip(_SIDES, (before, after)))
 
     def _centre_delta(self, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return delta_between(*(build(self._altered_centres.select(f"{side}.*")) for side in _SIDES))
@@ -128,20 +129,22 @@ class Correction:
         """
         places = self._grounds.school_places
         for side in _SIDES:
-            places = self._with_department(places, side, places.columns)
+            places = self._with_department(places, side)
         places = materialize(places)
-        entries = self._grounds.schools.select(F.struct("school_id", "name").alias("school"), "place")
+        school = F.struct("school_id", "name").alias("school")
+        entries = self._grounds.schools.select(school, "place")
         moved = lookup_join(entries, places.where("NOT before <=> after"), ["place"], "semi")
         affected = lookup_join(entries, materialize(moved.select("school")), ["school"], "semi")
         placed = materialize(lookup_join(affected, places, ["place"]))
         tables = (placed.select("school.*", F.col(side).alias("department_id")) for side in _SIDES)
         return delta_between(*(table.distinct() for table in tables))
 
-    def _with_department(self, places: DataFrame, side: str, keep: Sequence[str]) -> DataFrame:
+    def _with_department(self, places: DataFrame, side: str) -> DataFrame:
         lists = self._lists[side]
         names = ("department_aliases", "province_aliases")
         aliases = (aliases_for(lists.table(name), "schools") for name in names)
-        spelled = schools.standardise_places(places.select("*", "place.*"), *aliases, lists.territory)
+        raw = places.select("*", "place.*")
+        spelled = schools.standardise_places(raw, *aliases, lists.territory)
         known = lookup_join(self._departments[side], self._provinces[side], ["province_id"])
         placed = geography.place_schools(spelled, known)
-        return placed.select(*keep, F.col("department_id").alias(side))
+        return placed.select(*places.columns, F.col("department_id").alias(side))

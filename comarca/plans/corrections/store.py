@@ -59,10 +59,14 @@ class CorrectedModel:
         if unknown := lists.keys() - REACH.keys():
             raise ValueError(f"There is no list {min(unknown)!r}; they are {', '.join(REACH)}.")
         version, before = max(self.versions()), self.lists()
-        # A list is read once, so that the stored one is the one applied even if its file is edited.
-        given = {name: materialize(rows.to(before.table(name).schema)) for name, rows in lists.items()}
-        changed = [n for n in given if not delta_between(before.table(n), given[n]).isEmpty()]
-        new = {n: rows for n, rows in given.items() if n in changed or not self._holding("lists", n)}
+        new, changed = {}, []
+        for name, rows in lists.items():
+            # A list is read once, so that the one stored is the one applied even if it is edited.
+            given = materialize(rows.to(before.table(name).schema))
+            if not delta_between(before.table(name), given).isEmpty():
+                changed.append(name)
+            if name in changed or not self._holding("lists", name):
+                new[name] = given
         if not new:
             return version
 

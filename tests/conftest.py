@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # Some tests count what their stages read and shuffle, so no stage may be forgotten.
         "spark.ui.retainedJobs": "1000000",
         "spark.ui.retainedStages": "1000000",

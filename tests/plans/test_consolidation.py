@@ -42,7 +42,8 @@ def test_chains_of_matches_become_master_records(spark, tmp_path):
     def written(name):
         return read_csv_folder(tmp_path / "out" / name)[1]
 
-    masters = [master for _, master in sorted(tuple(map(int, r)) for r in written("centre_masters"))]
+    mapping = {int(centre): int(master) for centre, master in written("centre_masters")}
+    masters = [mapping[centre] for centre in range(len(CENTRES))]
     assert masters == [0, 0, 0, 0, 4, 5, 6, 7, 8, 9, 10, 11, 11]
     assert sorted(int(row[0]) for row in written("centres")) == sorted(set(masters))
     assert ["0", "Teatro Sol", "200", "1"] in written("centres")
@@ -53,7 +54,7 @@ def test_chains_of_matches_become_master_records(spark, tmp_path):
 
 
 def test_a_centre_that_is_entered_very_often_takes_linear_work(split_spark):
-    name = F.when(F.col("id") % 50 == 0, F.concat(F.lit("sala "), F.col("id") % 7)).otherwise("sala")
+    name = F.expr("if(id % 50 = 0, 'sala ' || id % 7, 'sala')")
     cells = dict.fromkeys(["province_id", "department", "address", "phone"], F.lit("1"))
     rows = split_spark.range(6000).select(F.col("id").alias("centre_id"), name.alias("name"))
 

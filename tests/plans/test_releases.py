@@ -86,12 +86,13 @@ def test_the_findings_are_those_of_the_tables_in_sql(spark, awkward_dir, deliver
     (first, live), (second, sizes) = figures(awkward_dir), figures(delivered_dir)
     losses = [(max(before - after, 0), before) for before, after in zip(live, sizes)]
     limits = dict(zip(audit.RULES, [1, 1, 1, 0, 0, 0]))
-    found = {row[:2]: row for row in publish_checked_release(spark, awkward_dir, None, limits).collect()}
+    rows = publish_checked_release(spark, awkward_dir, limits=limits).collect()
+    found = {(row.attempt, row.rule): row for row in rows}
     assert [found[1, rule][2:4] for rule in audit.RULES] == [*first, *[(0, 0)] * 3]
     assert [found[2, rule][2:4] for rule in audit.RULES] == [*second, *losses]
-    assert all(row.passed == (row.offenders <= limits[row.rule] * row.total) for row in found.values())
+    assert all(row.passed == (row.offenders <= limits[row.rule] * row.total) for row in rows)
     reported = sum(row["schools"] for row in spec_records("department_summary", awkward_dir))
-    assert {row[-2:] for row in found.values() if row.attempt < 3} == {(1, reported)}
+    assert {row[-2:] for row in rows if row.attempt < 3} == {(1, reported)}
     unmatched = spec_records("recover_unmatched_rows", awkward_dir)
     left = [row for row in unmatched if row["register"] == "centres" and not row["department_id"]]
     assert found[3, "unplaced_centres"].offenders == len(left)
