@@ -21,9 +21,10 @@ from comarca.llm.documents import text_or_empty
 from comarca.llm.lexical.best_position import ImpactLists, top_documents
 from comarca.llm.lexical.index import POSTING, terms_of
 from comarca.operators.joins import lookup_join
+from comarca.operators.ordering import surrogate_key
 from comarca.storage import materialize
 
-# A tile sets about one shard against queries with this many terms in all.
+# A tile sets one shard against queries with this many terms in all.
 TERMS_PER_BLOCK = 200_000
 TILES_PER_TASK = 16
 
@@ -74,26 +75,27 @@ def rank_documents(
     terms = materialize(_weighted_terms(index, queries, bm25, documents))
     parts, blocks = max(shards, 1), math.ceil(max(terms.count(), 1) / TERMS_PER_BLOCK)
 
-    blocked = terms.withColumn("block", _one_of(blocks, "query_id"))
+    blocked = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks).cast("int"))
     asked = blocked.groupBy("block", "query_id").agg(
         F.collect_list(F.struct("term", "weight")).alias("terms")
     )
     lists = lookup_join(index, blocked.select("term", "block").distinct(), ["term"], "inner")
     listed = lists.unionByName(headers.withColumn("block", _each_of(blocks)))
+    numbers = surrogate_key(headers.select("shard"), ["shard"], "part", start=0)
 
     # The work of a tile far outweighs its bytes, so Spark must not size the tasks by those.
     cores = index.sparkSession.sparkContext.defaultParallelism
     tasks = min(parts * blocks, max(4 * cores, parts * blocks // TILES_PER_TASK))
 
-    def tiles(side: DataFrame, part: Column) -> GroupedData:
-        tile = F.col("part") * blocks + F.col("block")
-        tiled = side.withColumn("part", part).withColumn("tile", tile).drop("part", "block")
+    def tiles(side: DataFrame) -> GroupedData:
+        tile = (F.col("part") * blocks + F.col("block")).cast("int")
+        tiled = side.withColumn("tile", tile).drop("part", "block")
         return tiled.repartitionById(tasks, "tile").groupBy("tile")
 
     search = partial(_search_tile, k, bm25, documents, occurrences)
     matches = (
-        tiles(listed, _one_of(parts, "shard"))
-        .cogroup(tiles(asked, _each_of(parts)))
+        tiles(lookup_join(listed, numbers, ["shard"], hot_keys={}))
+        .cogroup(tiles(asked.withColumn("part", _each_of(parts))))
         .applyInArrow(search, "query_id bigint, doc_id bigint, score bigint")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
@@ -113,10 +115,6 @@ def _weighted_terms(index: DataFrame, queries: DataFrame, bm25: Bm25, documents:
     return weighted.where(F.col("weight") > 0).select("query_id", "term", "weight")
 
 
-def _one_of(parts: int, column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
-
-
 def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
@@ -124,18 +122,17 @@ def _each_of(parts: int) -> Column:
 def _search_tile(
     k: int, bm25: Bm25, documents: int, occurrences: int, lists: pa.Table, queries: pa.Table
 ) -> pa.Table:
-    matches = []
-    for header in lists.filter(pc.field("term").is_null()).to_pylist():
-        own = lists.filter((pc.field("shard") == header["shard"]) & pc.field("term").is_valid())
-        if not len(own):
-            continue
-        lengths = np.frombuffer(header["postings"], POSTING)["count"]
-        postings = np.frombuffer(joined_bytes(own["postings"].combine_chunks()), POSTING)
-        holders, counts = (postings[field].astype(np.int64) for field in POSTING.names)
-        impacts = bm25.impacts(counts, bm25.dampings(lengths, documents, occurrences)[holders])
-        by_impact = ImpactLists(own["documents"].to_numpy(), holders, impacts)
-        doc_ids = pa.array(header["doc_ids"], pa.int64())
-        matches += _search_shard(k, by_impact, own["term"], doc_ids, queries)
+    own = lists.filter(pc.field("term").is_valid())
+    if not len(own):
+        return _MATCHES.empty_table()
+    (header,) = lists.filter(pc.field("term").is_null()).to_pylist()
+    lengths = np.frombuffer(header["postings"], POSTING)["count"]
+    postings = np.frombuffer(joined_bytes(own["postings"].combine_chunks()), POSTING)
+    holders, counts = (postings[field].astype(np.int64) for field in POSTING.names)
+    impacts = bm25.impacts(counts, bm25.dampings(lengths, documents, occurrences)[holders])
+    by_impact = ImpactLists(own["documents"].to_numpy(), holders, impacts)
+    doc_ids = pa.array(header["doc_ids"], pa.int64())
+    matches = _search_shard(k, by_impact, own["term"], doc_ids, queries)
     return pa.Table.from_batches(matches, _MATCHES).combine_chunks().filter(pc.field("score") > 0)
 
 
