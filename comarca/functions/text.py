@@ -1,42 +1,33 @@
 """The forms of a place name: one to match on and one to show."""
 
-import json
 import sys
 import unicodedata
-from functools import cache
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cache, partial
+from itertools import batched, filterfalse, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below this lie Latin, Greek and Cyrillic, where every character has a single base letter.
-_COMMON_END = 0x530
-
-# A Hangul syllable is numbered by its lead, its vowel of 21, and its tail of 28, where 0 is none.
-_LEADS, _VOWELS, _TAILS = (
-    "".join(map(chr, letters))
-    for letters in (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3))
-)
-_NUMBER = "(ascii(c) - ascii('가'))"
-_HANGUL_LETTERS = (
-    f"substr('{_LEADS}', int({_NUMBER} DIV 588) + 1, 1)"
-    f" || substr('{_VOWELS}', int({_NUMBER} DIV 28) % 21 + 1, 1)"
-    f" || trim(substr(' {_TAILS}', {_NUMBER} % 28 + 1, 1))"
-)
+# Java tries the ranges of a character class one by one, so they come in bunches that it can skip.
+_RANGES_PER_BUNCH = 20
 
 
 def fold_accents(text: Column) -> Column:
     """Drop accents and lower the case: ``Ñandú`` gives ``nandu``, while ``º`` and ``§`` stay.
 
     In every script, each character is decomposed canonically and loses its non-spacing marks.
+
+    This uses no lambda, which would take the caller's projection out of generated code. To fold
+    more than two cells at once, ``transform`` an array of them: written out one by one, they make a
+    method too long for the JVM to compile.
     """
-    common = _bases(_COMMON_END)
-    translated = F.translate(text, "".join(common), "".join(common.values()))
-    return F.lower(
-        F.when(F.octet_length(text) == F.length(text), text)
-        .when(text.rlike(rf"[^\x00-\x{{{_COMMON_END - 1:x}}}]"), _strip_any_script(text))
-        .otherwise(F.regexp_replace(translated, r"\p{Mn}+", ""))
-    )
+    compound, (padding, picking) = _spelling_out()
+    spelled_out = F.regexp_replace(F.regexp_replace(text, *padding), *picking)
+    simple = F.when(text.rlike(compound), spelled_out).otherwise(text)
+    unmarked = F.regexp_replace(F.translate(simple, *_single_bases()), _any_mark(), "")
+    return F.lower(F.when(F.octet_length(text) == F.length(text), text).otherwise(unmarked))
 
 
 def title_case(text: Column) -> Column:
@@ -54,37 +45,69 @@ def leading_words(text: Column, count: int) -> Column:
     return F.array_join(F.slice(F.split(F.trim(text), " +", count + 1), 1, count), " ")
 
 
-def _strip_any_script(text: Column) -> Column:
-    composed, single_bases, several_bases, marks = _rare_tables()
-    unmarked = F.regexp_replace(F.translate(text, composed, single_bases), marks, "")
-    decompose = F.expr(
-        f"c -> if(c >= '가' AND c <= '힣', {_HANGUL_LETTERS},"
-        f" coalesce(from_json('{several_bases}', 'map<string,string>')[c], c))"
-    )
-    return F.array_join(F.call_function("transform", F.split(unmarked, ""), decompose), "")
+@cache
+def _bases() -> dict[str, str]:
+    """What the composed characters are without their marks."""
+    return {
+        composed: "".join(filterfalse(_is_mark, unicodedata.normalize("NFD", composed)))
+        for composed in filterfalse(partial(unicodedata.is_normalized, "NFD"), _all_characters())
+    }
 
 
 @cache
-def _bases(end: int) -> dict[str, str]:
-    """What the composed characters below ``end`` are without their marks, Hangul aside."""
-    bases = {
-        composed: "".join(
-            c for c in unicodedata.normalize("NFD", composed) if unicodedata.category(c) != "Mn"
-        )
-        for composed in filter(unicodedata.decomposition, map(chr, range(end)))
-    }
-    return {composed: base for composed, base in bases.items() if base not in ("", composed)}
+def _single_bases() -> tuple[str, str]:
+    """The composed characters that have one base, and those bases."""
+    single = {composed: base for composed, base in _bases().items() if len(base) == 1}
+    return "".join(single), "".join(single.values())
+
+
+@cache
+def _spelling_out() -> tuple[str, list[tuple[str, str]]]:
+    """A pattern for the characters with several bases, as in Hangul, and two replacements for them.
+
+    A replacement can only repeat what it has matched. So the first puts all such bases behind the
+    character, and the second looks ahead among them for its own.
+    """
+    spellings = {composed: base for composed, base in _bases().items() if len(base) > 1}
+    alphabet = "".join(sorted(set("".join(spellings.values()))))
+    places = range(max(map(len, spellings.values())))
+
+    def letter_at(place: int) -> str:
+        holders = defaultdict(list)
+        for character, letters in spellings.items():
+            if place < len(letters):
+                holders[alphabet.index(letters[place])].append(character)
+        skips = "|".join(f"{_any_of(held)}.{{{offset}}}" for offset, held in holders.items())
+        return f"(?=(?:{skips})(.)|)"
+
+    compound = _any_of(spellings)
+    padded = f"(?={compound}){''.join(map(letter_at, places))}.{{{1 + len(alphabet)}}}"
+    picked = "".join(f"${place + 1}" for place in places)
+    return compound, [(compound, f"$0{alphabet}"), (padded, picked)]
 
 
 @cache
-def _rare_tables() -> tuple[str, str, str, str]:
-    """The characters with one base, those bases, the others as JSON, and a pattern of all marks."""
-    bases = _bases(sys.maxunicode + 1)
-    single = {composed: base for composed, base in bases.items() if len(base) == 1}
-    several = {c: base for c, base in bases.items() if len(base) > 1 and base[0] not in _LEADS}
-    kinds = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    marks = [code for code, kind in enumerate(kinds) if kind == "Mn"]
-    runs = [list(run) for _, run in groupby(enumerate(marks), lambda mark: mark[1] - mark[0])]
-    pattern = "[" + "".join(f"{run[0][1]:c}-{run[-1][1]:c}" for run in runs) + "]"
-    listed = json.dumps(several, ensure_ascii=False)
-    return "".join(single), "".join(single.values()), listed, pattern
+def _any_mark() -> str:
+    """Unlike Java's own class of marks, this knows the same Unicode version as the bases."""
+    return _any_of(filter(_is_mark, _all_characters()))
+
+
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character) == "Mn"
+
+
+def _all_characters() -> Iterable[str]:
+    return map(chr, range(sys.maxunicode + 1))
+
+
+def _any_of(characters: Iterable[str]) -> str:
+    """A pattern for any of some characters, which come in ascending order and lie beyond ASCII."""
+
+    def within_span(ranges: Sequence[str], members: Iterable[str]) -> str:
+        return f"[{ranges[0][0]}-{ranges[-1][-1]}&&[{''.join(members)}]]"
+
+    neighbours = groupby(enumerate(characters), lambda each: ord(each[1]) - each[0])
+    runs = ("".join(character for _, character in run) for _, run in neighbours)
+    ranges = [run if len(run) < 3 else f"{run[0]}-{run[-1]}" for run in runs]
+    bunches = (within_span(bunch, bunch) for bunch in batched(ranges, _RANGES_PER_BUNCH))
+    return within_span(ranges, bunches)

@@ -33,42 +33,36 @@ def check_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Dat
     with codes as integers and names folded. The difference between them is mere spelling. Rows in
     which either cell is missing, or a cleaned code is no integer, do not count.
     """
-    cases = [(*pair, form) for pair in pairs for form in ("written", "cleaned")]
-    observations = (
-        F.struct(
-            F.lit(index).alias("pair"),
-            _in_form(determinant, form).alias("key"),
-            _in_form(dependent, form).alias("value"),
-        )
-        for index, (determinant, dependent, form) in enumerate(cases)
-    )
+    determinants, dependents = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
+    cells = (F.array(*(missing_to_null(F.col(column)) for column in pair)) for pair in pairs)
+    # As a filter, this would be pushed below the cleaning and repeat it.
+    is_complete = F.isnotnull("key") & F.isnotnull("value")
     per_key = (
-        rows.select(F.inline(F.array(*observations)))
-        .dropna()
-        .groupBy("pair", "key", "value")
-        .count()
-        .groupBy("pair", "key")
+        rows.select(F.posexplode(F.array(*cells)).alias("pair", "cells"))
+        .withColumn("form", F.explode(F.lit(["written", "cleaned"])))
+        .withColumn("key", _in_form(F.col("cells")[0], determinants))
+        .withColumn("value", _in_form(F.col("cells")[1], dependents))
+        .groupBy("pair", "form", "key", "value")
+        .agg(F.count_if(is_complete).alias("count"))
+        .where(F.col("count") > 0)
+        .groupBy("pair", "form", "key")
         .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("deviating"))
     )
-    determinants, dependents, forms = (F.lit(list(side))[F.col("pair")] for side in zip(*cases))
     return (
-        per_key.groupBy("pair")
+        per_key.groupBy(determinants.alias("determinant"), dependents.alias("dependent"), "form")
         .agg(
-            determinants.alias("determinant"),
-            dependents.alias("dependent"),
-            forms.alias("form"),
             F.count("*").alias("keys"),
             F.count_if(F.col("deviating") > 0).alias("ambiguous_keys"),
             F.sum("rows").alias("row_count"),
             F.sum("deviating").alias("deviating_rows"),
             rate(F.sum("deviating"), F.sum("rows")).alias("deviating_share"),
         )
-        .drop("pair")
     )
 
 
-def _in_form(column: str, form: str) -> Column:
-    cell = missing_to_null(F.col(column))
-    if form == "written":
-        return cell
-    return as_integer(cell).cast("string") if column.endswith("_code") else fold_accents(cell)
+def _in_form(cell: Column, column: Column) -> Column:
+    return (
+        F.when(F.col("form") == "written", cell)
+        .when(column.endswith("_code"), as_integer(cell).cast("string"))
+        .otherwise(fold_accents(cell))
+    )

@@ -21,6 +21,11 @@ def texts_of(*pieces: str):
     return st.lists(st.lists(st.sampled_from(pieces), max_size=8).map("".join), min_size=60)
 
 
+def folded(value):
+    letters = unicodedata.normalize("NFD", value)
+    return "".join(c for c in letters if unicodedata.category(c) != "Mn").lower()
+
+
 def check(spark, function, cases):
     assert dict(zip(cases, evaluate(spark, function, cases))) == cases
 
@@ -66,13 +71,12 @@ def test_folding_agrees_with_unicode_for_every_composed_character_and_mark(spark
         return c < "\u0530" or is_composed or unicodedata.category(c) == "Mn"
 
     words = [f"x{c}x" for c in map(chr, range(0x110000)) if is_affected(c)] + ["Ñ한글é각ஔ"]
-    expected = [
-        "".join(
-            c for c in unicodedata.normalize("NFD", w) if unicodedata.category(c) != "Mn"
-        ).lower()
-        for w in words
-    ]
-    assert evaluate(spark, text.fold_accents, words) == expected
+    assert evaluate(spark, text.fold_accents, words) == list(map(folded, words))
+
+
+@given(texts_of("가", "각", "힣", "\u1100", "\u11a8", "ஔ", "\U0001d160", "É", "\u0301", "\n", "$1"))
+def test_folding_a_character_does_not_depend_on_its_neighbours(spark, values):
+    assert evaluate(spark, text.fold_accents, values) == list(map(folded, values))
 
 
 @given(texts_of("a", "B", "ñ", "ß", "º", "1", " ", "'", "-", ".", "§", "🎭"))

@@ -11,6 +11,7 @@ from comarca.plans.model.jobs import build_schools
 from comarca.plans.model.models import MODEL_SCHEMAS
 from comarca.plans.reports.jobs import level_coverage
 from comarca.plans.runs.jobs import export_model, full_run_from_files
+from comarca.session import with_settings
 from tests.support.plans import counted_scans, only_scalable_plans, physical_plan
 
 
@@ -19,6 +20,15 @@ def test_cleaning_schools_shuffles_nothing(spark, awkward_dir):
     assert not re.search(r"\bExchange", plan)
 
 
+def test_schools_are_cleaned_in_one_piece_of_generated_code(spark, awkward_dir):
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(clean_schools(spark, awkward_dir))
+    *steps, _ = plan.partition("FileScan")[0].split("\n")
+    stages = [re.match(r"[ :+-]*\*\((\d+)\)", step) for step in steps]
+    assert all(stages)
+    assert len({stage[1] for stage in stages}) == 1
+
+
 def test_the_schools_table_takes_five_columns_and_one_shuffle(spark, awkward_dir):
     plan = physical_plan(build_schools(spark, awkward_dir))
     assert "FileScan parquet [province,school_code,school_name,department,mainstream]" in re.sub(
