@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share their cleaning stages, whose generated code overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is slower than leaving the steps unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Spark describes a plan anew after every stage, and the long form is slow to make.
