@@ -7,11 +7,13 @@ result depends neither on the partitioning nor on the order of the rows.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.literals import array_literal
+from comarca.sizes import is_stored
 from comarca.storage import materialize
 
 Centroids = list[list[int]]
@@ -47,8 +49,9 @@ def cluster_vectors(
     over the cluster and ``inertia`` over all rows, and the cluster's ``centroid``. Every row counts
     and is returned, even if its id is null or repeated. With fewer rows than ``clusters`` there are
     that many clusters, and an empty table gives an empty result. A result that exceeds 64 bits is
-    an error.
+    an error. The vectors are computed once, however many rounds read them.
     """
+    vectors = vectors if is_stored(vectors) else materialize(vectors.select("vec_id", "vector"))
     centroids = fit_centroids(vectors, clusters, rounds, seed)
     members = materialize(assign_clusters(vectors, centroids).drop("vector"))
     totals = members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")))
@@ -87,20 +90,38 @@ def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
 
     Ties go to the smaller cluster number. A distance beyond 64 bits is given as the greatest long.
     """
+    constants = array_literal(centroids, "array<array<bigint>>")
 
-    def candidate(centroid: Column, number: Column) -> Column:
-        gaps = F.zip_with("vector", centroid, F.try_subtract)
-        distance = F.aggregate(gaps, F.lit(0).cast("bigint"), _plus_square)
-        bounded = F.coalesce(distance, F.lit(_OUT_OF_RANGE))
-        return F.struct(bounded.alias("distance"), number.alias("cluster"))
+    def nearest_by(distance: Callable[[Column], Column]) -> Column:
+        def candidate(centroid: Column, number: Column) -> Column:
+            return F.struct(distance(centroid).alias("distance"), number.alias("cluster"))
 
-    nearest = F.array_min(F.transform(array_literal(centroids, "array<array<bigint>>"), candidate))
+        return F.array_min(F.transform(constants, candidate))
+
+    limit = _safe_component(centroids)
+    is_safe = (F.array_min("vector") >= -limit) & (F.array_max("vector") <= limit)
+    nearest = F.when(is_safe, nearest_by(_distance)).otherwise(nearest_by(_bounded_distance))
     chosen = vectors.select("vec_id", "vector", nearest.alias("nearest"))
     return chosen.select("vec_id", "vector", "nearest.cluster", "nearest.distance")
 
 
-def _plus_square(total: Column, gap: Column) -> Column:
-    return F.try_add(total, F.try_multiply(gap, gap))
+def _safe_component(centroids: Centroids) -> int:
+    """Up to this magnitude, no vector's distance to any centroid can exceed 64 bits."""
+    margins = (math.isqrt(_OUT_OF_RANGE // len(c)) - max(map(abs, c)) for c in centroids if c)
+    return max(min(margins, default=0), -1)
+
+
+def _distance(centroid: Column) -> Column:
+    gaps = F.zip_with("vector", centroid, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap * gap)
+
+
+def _bounded_distance(centroid: Column) -> Column:
+    def plus_square(total: Column, gap: Column) -> Column:
+        return F.try_add(total, F.try_multiply(gap, gap))
+
+    gaps = F.zip_with("vector", centroid, F.try_subtract)
+    return F.coalesce(F.aggregate(gaps, F.lit(0).cast("bigint"), plus_square), F.lit(_OUT_OF_RANGE))
 
 
 def _moved_to_means(vectors: DataFrame, centroids: Centroids) -> Centroids:

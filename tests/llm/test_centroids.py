@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comarca.llm.centroids import assign_clusters, cluster_vectors, fit_centroids, integer_vectors
 from comarca.sources.tables import inline_rows
-from tests.support.plans import physical_plan, shuffled_rows
+from tests.support.plans import counted_scans, physical_plan, shuffled_rows
 
 
 def embeddings(spark, rows):
@@ -80,3 +80,21 @@ def test_a_round_shuffles_a_row_per_task_and_cluster_and_runs_no_python(spark):
     vectors = spark.range(0, 9000, 1, 4).selectExpr("id AS vec_id", "array(id, id % 7) AS vector")
     assert 0 < shuffled_rows(spark, lambda: fit_centroids(vectors, 5, rounds=1)) <= 4 * 5
     assert "Python" not in physical_plan(assign_clusters(vectors, [[0, 0], [9, 9]]))
+
+
+def test_distances_are_exact_up_to_the_edge_of_64_bits(spark):
+    edge, centroids = math.isqrt((2**63 - 1) // 2), [[-5, -5], [-9, -9]]
+    points = [[sign * (edge + step)] * 2 for step in range(-12, 12) for sign in (1, -1)]
+    vectors = inline_rows(spark, list(enumerate(points)), "vec_id bigint, vector array<bigint>")
+    for row in assign_clusters(vectors, centroids).collect():
+        exact = (sum((a - b) ** 2 for a, b in zip(row.vector, c)) for c in centroids)
+        bounded = ((min(distance, 2**63 - 1), n) for n, distance in enumerate(exact))
+        assert (row.distance, row.cluster) == min(bounded)
+
+
+def test_the_embeddings_are_read_once_for_all_rounds(spark, tmp_path):
+    path = str(tmp_path / "embeddings")
+    spark.range(99).selectExpr("id AS vec_id", "array(sqrt(id)) AS embedding").write.parquet(path)
+    with counted_scans(spark) as scans:
+        cluster_vectors(integer_vectors(spark.read.parquet(path), 1), 4).collect()
+    assert scans["embeddings"] == 1
