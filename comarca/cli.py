@@ -1,4 +1,4 @@
-"""The command line: list and describe the jobs, run one, query the model, restore a release."""
+"""The command line: list and describe the jobs, run one, query the model, restore outputs."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from comarca.plans.analysis.scenarios import Scenario
 from comarca.plans.releases.audit import Limits, exact_limits
 from comarca.plans.releases.folder import ReleaseFolder
 from comarca.session import build_session
+from comarca.sources.publication import repair_outputs
 from comarca.sources.sinks import sink_table
 
 # The flags that only some jobs take, by the name of the job's parameter.
@@ -44,6 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "restore":
             spark = build_session(args.master, dict(args.conf))
             ReleaseFolder(spark, args.out).make_live(args.attempt)
+        case "repair":
+            for name in repair_outputs(build_session(args.master, dict(args.conf)), args.out):
+                print(f"Put back {name}")
         case "run":
             given = {name: getattr(args, name) for name in _JOB_FLAGS}
             options = {name: value for name, value in given.items() if value is not None}
@@ -100,6 +104,8 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     restore = commands.add_parser("restore", parents=[session], help="make a release live again")
     restore.add_argument("attempt", type=int, help="the number of its attempt")
     restore.add_argument("--out", required=True, help="folder of the releases")
+    repair = commands.add_parser("repair", parents=[session], help="undo half-done replacements")
+    repair.add_argument("--out", required=True, help="output folder of a job that was killed")
     sql = commands.add_parser("sql", parents=[common], help="run SQL files over the model")
     sql.add_argument("files", nargs="+", type=Path, help="one query each, named after its file")
     return parser

@@ -3,6 +3,10 @@
 An output is written beside its path, under a name that readers ignore, and then moved there whole.
 It bears a marker, and only a folder with that marker is ever replaced. Even then the earlier output
 is not deleted: it stays under ``_replaced`` in the same parent, for its owner to keep or clear.
+
+A replacement thus takes two moves, and a job can be killed between them. The staged folder and the
+place of the earlier output share one ticket in their names. While both exist and the path itself is
+vacant, the replacement is known to be unfinished, and the earlier output still counts.
 """
 
 import uuid
@@ -17,6 +21,7 @@ from comarca.folders import Folder
 OUTPUT_MARKER = "_COMARCA_OUTPUT"
 COMPLETE_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
+_STAGING_PREFIX = "_staging-"
 
 # For Spark's writers. An object store moves file by file, so the marker must follow the move.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -31,17 +36,40 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     target = Folder(spark, path)
     _require_own(target, OUTPUT_MARKER)
-    staging = target.beside(f"_staging-{uuid.uuid4().hex}")
+    ticket = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex}"
+    staging = target.beside(_STAGING_PREFIX + ticket)
     with staging.temporarily():
-        yield staging.path
+        try:
+            yield staging.path
+        finally:
+            # Not sooner, as the block may be reading a displaced output where it lies.
+            _put_back(target)
         staging.write(OUTPUT_MARKER)
         if target.has("."):
-            _replace(target, staging)
+            _replace(target, staging, ticket)
         else:
             staging.move_to(target)
     target.write(COMPLETE_MARKER)
 
 
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where the output of a path lies: there or, if its replacement is unfinished, set aside."""
+    displaced = _displaced(Folder(spark, path))
+    return displaced.path if displaced else path
+
+
+def repair_outputs(spark: SparkSession, out_dir: str) -> list[str]:
+    """Put back the outputs that killed jobs left set aside in a folder or its subfolders.
+
+    Returns their paths within the folder. No job may be writing there meanwhile. An output that
+    somebody removed on purpose stays away.
+    """
+    folder = Folder(spark, out_dir)
+    replaced = folder.sizes(f"{REPLACED_FOLDER}/*") | folder.sizes(f"*/{REPLACED_FOLDER}/*")
+    outputs = sorted("".join(path.rsplit(f"{REPLACED_FOLDER}/", 1)) for path in replaced)
+    return [name for name in outputs if _put_back(Folder(spark, f"{out_dir}/{name}"))]
+
+
 def claim(spark: SparkSession, path: str, marker: str) -> Folder:
     """Take a new or empty folder for one kind of store, or go on in one that bears its marker."""
     folder = Folder(spark, path)
@@ -56,10 +84,27 @@ def _require_own(folder: Folder, marker: str) -> None:
         raise FileExistsError(f"{folder.path} holds data of another origin; choose another folder.")
 
 
-def _replace(target: Folder, staging: Folder) -> None:
+def _set_aside(target: Folder, ticket: str = "") -> Folder:
+    return target.beside(f"{REPLACED_FOLDER}/{target.name()}/{ticket}")
+
+
+def _displaced(target: Folder) -> Folder | None:
+    """The earlier output of a vacant path, if the one staged to replace it never arrived."""
+    if target.has(".") or not (ticket := max(_set_aside(target).sizes("[0-9]*"), default=None)):
+        return None
+    is_unfinished = target.beside(_STAGING_PREFIX + ticket).has(OUTPUT_MARKER)
+    return _set_aside(target, ticket) if is_unfinished else None
+
+
+def _put_back(target: Folder) -> bool:
+    if displaced := _displaced(target):
+        displaced.move_to(target)
+    return displaced is not None
+
+
+def _replace(target: Folder, staging: Folder, ticket: str) -> None:
     _require_own(target, OUTPUT_MARKER)
-    moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-    earlier = target.beside(f"{REPLACED_FOLDER}/{target.name()}/{moment}")
+    earlier = _set_aside(target, ticket)
     target.move_to(earlier)
     try:
         staging.move_to(target)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comarca.folders import Folder
 from comarca.sources.csv_files import scan_csv
-from comarca.sources.publication import UNMARKED, publishing
+from comarca.sources.publication import UNMARKED, publishing, readable_path
 
 _LINE_END = "\r\n"
 _SPECIAL_CHARACTERS = '",\r\n'
@@ -37,9 +37,10 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back exactly what :func:`sink_csv` wrote."""
+    """Read back exactly what :func:`sink_csv` last published, even if a later write was killed."""
+    folder = readable_path(spark, path)
     # Any null value but empty text makes Spark tell an empty field from "".
-    return scan_csv(spark, path, schema, lineSep=_LINE_END, nullValue="\0null\0")
+    return scan_csv(spark, folder, schema, lineSep=_LINE_END, nullValue="\0null\0")
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -1,10 +1,13 @@
 """An output appears whole or not at all, and replaces nothing but an earlier output."""
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 
+from comarca.cli import main
 from comarca.folders import Folder
-from comarca.sources.publication import REPLACED_FOLDER, claim
+from comarca.sources.publication import REPLACED_FOLDER, claim, readable_path, repair_outputs
 from comarca.sources.sinks import read_csv_output, sink_csv, sink_parquet
 from tests.support.files import folder_contents
 from tests.support.plans import gateway_calls
@@ -59,6 +62,73 @@ def test_a_failed_move_brings_the_earlier_output_back(spark, output, monkeypatch
     assert read() == [0, 1, 2]
 
 
+@pytest.fixture
+def killed_dir(spark, tmp_path):
+    """A folder as a job leaves it if killed between the two moves that replace ``tables/out``."""
+
+    def copy_before_moving(folder, target, move=Folder.move_to):
+        if "_staging" in folder.path:
+            shutil.copytree(tmp_path / "running", tmp_path / "killed")
+        move(folder, target)
+
+    path = str(tmp_path / "running/tables/out")
+    sink_csv(spark.range(1), path)
+    sink_csv(spark.range(3), path)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "move_to", copy_before_moving)
+        sink_csv(spark.range(5), path)
+    assert not (tmp_path / "killed/tables/out").exists()
+    return tmp_path / "killed"
+
+
+def stored_ids(spark, path):
+    """The ids as any other program would read them."""
+    return sorted(row.id for row in spark.read.csv(str(path), "id bigint", header=True).collect())
+
+
+def test_after_a_kill_readers_get_the_earlier_output_and_change_nothing(spark, killed_dir):
+    before = folder_contents(killed_dir)
+    assert read_csv_output(spark, str(killed_dir / "tables/out"), "id bigint").count() == 3
+    assert folder_contents(killed_dir) == before
+
+
+def test_repair_puts_the_earlier_output_back_once(spark, killed_dir, capsys):
+    main(["repair", "--out", str(killed_dir)])
+    assert capsys.readouterr().out == "Put back tables/out\n"
+    assert stored_ids(spark, killed_dir / "tables/out") == [0, 1, 2]
+    assert repair_outputs(spark, str(killed_dir)) == []
+
+
+def test_after_a_kill_the_next_write_can_build_on_the_earlier_output(spark, killed_dir):
+    path = str(killed_dir / "tables/out")
+    sink_csv(read_csv_output(spark, path, "id bigint").selectExpr("id + 5 AS id"), path)
+    assert stored_ids(spark, path) == [5, 6, 7]
+    kept = sorted((killed_dir / "tables" / REPLACED_FOLDER / "out").iterdir())
+    assert [stored_ids(spark, earlier) for earlier in kept] == [[0], [0, 1, 2]]
+
+
+def test_after_a_kill_even_a_failed_write_puts_the_earlier_output_back(spark, killed_dir):
+    failing = spark.range(1).selectExpr("string(raise_error('lost')) AS id")
+    with pytest.raises(PySparkException, match="lost"):
+        sink_csv(failing, str(killed_dir / "tables/out"))
+    assert stored_ids(spark, killed_dir / "tables/out") == [0, 1, 2]
+
+
+def test_repair_leaves_a_path_that_another_program_has_taken(spark, killed_dir):
+    spark.range(2).write.parquet(str(killed_dir / "tables/out"))
+    before = folder_contents(killed_dir)
+    assert repair_outputs(spark, str(killed_dir)) == []
+    assert folder_contents(killed_dir) == before
+
+
+def test_an_output_that_its_owner_took_away_does_not_come_back(spark, tmp_path):
+    path = str(tmp_path / "out")
+    for rows in (1, 2):
+        sink_csv(spark.range(rows), path)
+    (tmp_path / "out").rename(tmp_path / "archived")
+    assert (readable_path(spark, path), repair_outputs(spark, str(tmp_path))) == (path, [])
+
+
 def test_a_replaced_output_is_kept_aside(spark, tmp_path, output):
     write, read = output
     write(spark.range(3))
