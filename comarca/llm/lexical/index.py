@@ -60,6 +60,17 @@ def build_inverted_index(docs: DataFrame) -> DataFrame:
         return materialize(texts.mapInArrow(_invert_shards, _SCHEMA))
 
 
+def extend_index(index: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows to append to an index so that it covers further documents too.
+
+    No stored row changes, since all statistics are summed when searching. The ranks are then those
+    of one index of all documents. A document that is indexed already counts a second time.
+    """
+    last = index.where(F.isnull("term")).agg(F.max("shard")).first()[0]
+    first_free = 0 if last is None else last + 1
+    return build_inverted_index(docs).withColumn("shard", F.col("shard") + first_free)
+
+
 def _invert_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
         yield from _invert(shard, batch["doc_id"], _split_terms(batch["text"]))

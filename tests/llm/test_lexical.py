@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from comarca.llm import lexical
 from comarca.llm.lexical import Bm25, index, rank_documents
 from comarca.llm.lexical.best_position import ImpactLists, top_documents
-from comarca.llm.lexical.index import build_inverted_index
+from comarca.llm.lexical.index import build_inverted_index, extend_index
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_ids
 
 
@@ -63,6 +63,18 @@ def test_many_shards_and_blocks_with_ties_and_odd_rows(split_spark, monkeypatch)
     assert searched(split_spark, stored, queries + repeated, 7) == brute_force(rows, queries, 7)
 
 
+def test_an_index_that_grew_in_batches_ranks_like_one_of_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "SHARD_BYTES", 500)
+    rng, path = random.Random(39), str(tmp_path / "index")
+    rows = with_odd_ids([*(prose(rng, rng.randint(1, 30)) for _ in range(90)), *ODD_TEXTS])
+    build_inverted_index(documents(spark, [])).write.parquet(path)
+    for batch in (rows[40:], [], rows[:40]):
+        added = extend_index(spark.read.parquet(path), documents(spark, batch))
+        added.write.parquet(path, "append")
+    queries = list(enumerate(text for _, text in rows[35:45]))
+    assert searched(spark, spark.read.parquet(path), queries, 5) == brute_force(rows, queries, 5)
+
+
 def test_a_stored_index_answers_under_other_constants(spark, tmp_path):
     rng = random.Random(33)
     rows = [(n, " ".join(rng.choices("abcdefg", k=rng.randint(1, 30)))) for n in range(300)]
