@@ -178,7 +178,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     parts = 0
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in markup.STATE_PREFIXES:
+        if words and not (words[0] in markup.STATE_PREFIXES or words[-1] in markup.STATE_SUFFIXES):
             named = reduce(or_, (_PART_OF_WORD.get(word, 0) for word in words))
             # A main menu or a post's footer is no content, but content with a sidebar may be.
             is_more_specific = named & ~(PART_BITS["content"] | PART_BITS["sidebar"])

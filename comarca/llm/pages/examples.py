@@ -80,10 +80,24 @@ class _Layout:
             body = f"<table><tr>{body}</table>"
         if self._chance(0.04):
             body = self._article() if self._chance(0.5) else self._paragraphs(1, 3)
+        elif self._chance(0.12 * self._naming):
+            body = self._sparse_body()
         return f"<html><body>{body}</body></html>" if self._chance(0.9) else body
 
+    def _sparse_body(self) -> str:
+        """A heading that is no headline: the site's name just above the article, or a barrier's."""
+        heading = f"<h1>{self._text(1, 5)}</h1>"
+        if self._chance(0.5):
+            body = self._named("header", heading + self._some(0.6, self._remark)) + self._article()
+        else:
+            part = self._pick("notice", "form")
+            demand = self._repeat(1, 3, lambda: f"<p>{self._phrase(part, 5, 70)}</p>")
+            answer = self._pick("", f"<button>{self._phrase('form', 1, 2)}</button>")
+            body = self._some(0.5, self._menu) + self._named(part, heading + demand + answer)
+        return body + self._some(0.6, self._footer)
+
     def _article(self) -> str:
-        headline_tag = self._pick("h1", "h1", "h1", "h1 class=post-title", "h2")
+        headline_tag = self._pick("h1", "h1", "h1", "h1 class=post-title", "h2", "h2")
         headline = self._element(headline_tag, self._main_text(1, 12))
         opening = headline + self._some(0.25 * self._naming, self._byline)
         if self._chance(0.25 * self._naming):
@@ -99,8 +113,16 @@ class _Layout:
         if self._chance(0.3):
             body = self._part("content", body)
         ending = self._some(0.25 * self._naming, self._inset)
+        if headline_tag != "h2" and self._chance(0.12 * self._naming):
+            return self._misnamed(opening + body + ending)
         return self._part("content", (opening if self._chance(0.85) else "") + body + ending)
 
+    def _misnamed(self, article: str) -> str:
+        """An article whose own element also has a class of another part, as a popular post has."""
+        _, words = PARTS[self._pick("sidebar", "footer", "trimmings", "notice", "header", "form")]
+        tag, kind = self._pick(("article", ""), ("main", ""), ("div", "post"))
+        return self._element(f"{tag} class='{kind} {self._pick(*words.split())}'", article)
+
     def _paragraphs(self, least: int, most: int) -> str:
         def paragraph() -> str:
             text = self._main_text(*self._pick((1, 4), (4, 25), (15, 60), (15, 60), (40, 120)))
@@ -126,6 +148,7 @@ class _Layout:
 
         return self._pick(
             lambda: heading() + self._paragraphs(1, 2),
+            lambda: f"<p><a>{self._main_text(2, 9)}</a></p>" + self._paragraphs(1, 2),
             lambda: self._element(self._pick("section", "div"), heading() + self._paragraphs(1, 3)),
             lambda: self._element(self._pick("ul", "ol"), items("li", 15)),
             lambda: self._element("dl", items("dt", 3) + items("dd", 15)),
@@ -169,6 +192,9 @@ class _Layout:
         return self._part("notice", self._remark("notice") + answer)
 
     def _advert(self) -> str:
+        if self._naming == 1 and self._chance(0.35):
+            story = f"<h2>{self._text(2, 9)}</h2><p>{self._text(8, 60)}.</p>"
+            return self._element(f"{self._pick('article', 'article', 'div')} class=promo", story)
         return self._part("advert", self._remark("advert") + self._some(0.4, self._link))
 
     def _form(self) -> str:
@@ -191,7 +217,8 @@ class _Layout:
             text = self._repeat(1, 2, lambda: f"<p>{self._text(3, 70)}.</p>")
             return self._element(tag, author + text + (self._link(1, 1) if has_link else ""))
 
-        tag = self._pick("div", "div", "li", "article" if self._naming == 1 else "div")
+        named = ["article", "article class=comment"] if self._naming == 1 else ["div"]
+        tag = self._pick("div", "div", "li", *named)
         author_tag, has_link = self._pick("", "b", "a", "div", "h4", "p"), self._chance(0.5)
         title = self._element(self._pick("h2", "h3"), self._phrase("comments", 1, 3))
         return self._pick(title, title, "") + self._repeat(1, 5, reply)
@@ -202,7 +229,9 @@ class _Layout:
 
     def _wrapped(self, inner: str) -> str:
         """Wrappers serve the layout, and their names may mislead."""
+        beside = self._pick("sidebar", "sidebar", "header", "footer", "nav", "ad", "form")
         named = ["main", "main", "div id=content", "div class=content-sidebar-wrap"]
+        named += [f"div class=layout-{beside}"] * 2 if "<h1" in inner else []
         tag = self._pick("", "", "div", "div", *(named if self._chance(self._naming) else []))
         return self._element(tag, inner) if tag else inner
 

@@ -51,5 +51,6 @@ PARTS = {
     "trimmings": ("", "byline meta share sharing social tags"),
 }
 
-# A class that starts with one of these words tells a state or a topic, not what an element is.
+# A class that starts or ends with one of these tells a state or a topic, not what an element is.
 STATE_PREFIXES = "category has is no tag with without".split()
+STATE_SUFFIXES = "allowed closed disabled enabled free off on open".split()

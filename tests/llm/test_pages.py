@@ -43,6 +43,18 @@ SITES = {
         <div class="x6">&copy; {6}</div></body></html>""",
     "no article": """<html><body><nav><a>{1}</a> <a>{1}</a></nav><div class="ad">{15}</div>
         <footer>{10}</footer></body></html>""",
+    "classes of state": """<nav><a>{1}</a></nav><article class="post comments-open share-enabled">
+        <h1>[8]</h1><p>[50]</p><p>[40]</p></article><div id="comments"><p>{40}</p></div>""",
+    "article of two classes": """<nav><a>{1}</a></nav><main class="legal"><h1>[4]</h1><p>[50]</p>
+        <p>[70]</p></main><footer>{10}</footer>""",
+    "within a form": """<form><div id="header">{5}</div><nav><a>{1}</a></nav><div id="content">
+        <h1>[8]</h1><p>[50]</p><p>[40]</p></div><div id="footer">{9}</div></form>""",
+    "site's name as heading": """<body><header><h1>{3}</h1><p>{12}</p></header><div class="entry">
+        <h2>[6]</h2><p>[50]</p></div><footer>{10}</footer></body>""",
+    "disguised advert": """<body><article class="sponsored"><h2>{6}</h2><p>{40}</p></article>
+        <article><h1>[8]</h1><p>[50]</p><p>[40]</p></article></body>""",
+    "barrier": """<body><div class="cookie-wall"><h1>{4}</h1><p>{50}</p><p>{30}</p>
+        <button>{1}</button></div></body>""",
     "fragment": "<p>[30]</p><p>[25]</p>",
     "note": '<div class="notice">{20}</div><article><p>[2]</p></article><footer>{30}</footer>',
 }
