@@ -15,6 +15,12 @@ WORD = r"[a-z\p{LD}\p{M}]+"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0xF0000
 _PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
 
+# An outline marks a list's words in so many numbers of 64 bits.
+_MARKS = [f"marks_{n}" for n in range(4)]
+
+# Up to this length, an alignment is cheap enough to serve as a shortcut.
+_QUICKLY_ALIGNED = 1000
+
 
 def words_of(line: Column) -> Column:
     """A line without its case, spacing and punctuation."""
@@ -64,6 +70,62 @@ def are_similar(first: Column, second: Column, percent: int) -> Column:
     return with_value(F.array(first, second), decide)
 
 
+def outline(words: Column) -> Column:
+    """A list's ``size``, its words hashed to ``symbols``, and a bit marked for each of them."""
+
+    def describe(numbers: Column) -> Column:
+        def marks(part: int) -> Column:
+            def mark(bits: Column, number: Column) -> Column:
+                is_own = F.shiftright(number, 6) % len(_MARKS) == part
+                place = number.bitwiseAND(63).cast("int")
+                return bits.bitwiseOR(F.call_function("shiftleft", is_own.cast("bigint"), place))
+
+            return F.aggregate(numbers, F.lit(0).cast("bigint"), mark)
+
+        parts = (marks(part).alias(name) for part, name in enumerate(_MARKS))
+        symbols = _as_symbols(numbers).alias("symbols")
+        return F.struct(F.size(numbers).alias("size"), symbols, *parts)
+
+    return with_value(_hashed(words), describe)
+
+
+def measured_from(own: Column, pivot: Column) -> Column:
+    """An outline with its ``distance`` from another, and the marks that are new beside that one.
+
+    The distance is null if there is no pivot, or if a list is too long to be aligned quickly.
+    """
+    is_quick = (own["size"] <= _QUICKLY_ALIGNED) & (pivot["size"] <= _QUICKLY_ALIGNED)
+    distance = F.when(is_quick, F.levenshtein(own["symbols"], pivot["symbols"]))
+    new = (own[n].bitwiseAND(F.bitwise_not(pivot[n])).alias(f"new_{n}") for n in _MARKS)
+    kept = (own[name].alias(name) for name in ("size", "symbols", *_MARKS))
+    return F.struct(*kept, *new, distance.alias("distance"))
+
+
+def could_be_similar(one: Column, other: Column, percent: int) -> Column:
+    """False only if two outlines, measured from the same pivot, prove their lists too far apart.
+
+    It takes at least as many edits as their distances from the pivot differ, and a word that is in
+    neither the pivot nor the other list does nothing to close that gap. Each bit that only one
+    marks is a word that must go, besides those by which the other is longer. And equal words have
+    equal symbols, so the symbols are no further apart than the words.
+    """
+    longer = F.greatest(one["size"], other["size"])
+    allowed = allowed_edits(longer, percent)
+
+    def can_become(source: Column, target: Column) -> Column:
+        def lost(kind: str) -> Column:
+            marks = (source[kind + n].bitwiseAND(F.bitwise_not(target[n])) for n in _MARKS)
+            return sum(map(F.bit_count, marks))
+
+        by_pivot = F.zeroifnull(target["distance"] - source["distance"] + lost("new_"))
+        by_words = F.greatest(target["size"] - source["size"], F.lit(0)) + lost("")
+        return (by_pivot <= allowed) & (by_words <= allowed)
+
+    aligned = F.call_function("levenshtein", one["symbols"], other["symbols"], allowed) >= 0
+    is_within_bounds = can_become(other, one) & can_become(one, other)
+    return is_within_bounds & ((longer > _QUICKLY_ALIGNED) | aligned)
+
+
 def is_within_edits(first: Column, second: Column, allowed: Column) -> Column:
     """Whether two strings without line breaks are at most ``allowed`` edits apart.
 

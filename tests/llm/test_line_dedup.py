@@ -115,6 +115,30 @@ def test_a_huge_group_with_many_outliers_takes_linear_work(spark, monkeypatch):
     assert shuffled_rows(spark, search) < 100 * len(lines)
 
 
+@pytest.fixture
+def one_fingerprint(monkeypatch):
+    def all_alike(lines, blocks):
+        fingerprint = F.array_repeat(F.size("hashes").cast("bigint") * 0, blocks)
+        return lines.withColumn("fingerprint", fingerprint).drop("hashes")
+
+    monkeypatch.setattr("comarca.llm.simhash.with_fingerprints", all_alike)
+
+
+@pytest.mark.usefixtures("one_fingerprint")
+@pytest.mark.parametrize("cell_size", [500, 2])
+def test_no_link_is_lost_among_many_lines_of_one_fingerprint(spark, monkeypatch, cell_size):
+    monkeypatch.setattr("comarca.operators.joins.ROWS_PER_TILE_SIDE", 40)
+    monkeypatch.setattr(linking, "ENTRIES_PER_LEADER", cell_size)
+    rng = random.Random(13)
+    original, lone = prose(rng, 20), [prose(rng, rng.randint(10, 30)) for _ in range(40)]
+    lines = [edited(rng, original, edits) for edits in range(8) for _ in range(15)]
+    lines += [*lone, *(edited(rng, line, 2) for line in lone)]
+    rows = list(enumerate(rng.sample(lines, len(lines))))
+    found = find_repeated_lines(documents(spark, rows)).collect()
+    results = Counter((doc_id, tuple(removed), text) for doc_id, removed, text in found)
+    assert results == brute_force(rows)
+
+
 @pytest.mark.parametrize("symbols", [3, 400])
 def test_words_with_equal_hashes_never_make_lines_similar(spark, monkeypatch, symbols):
     def poorly_hashed(words):
