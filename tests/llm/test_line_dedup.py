@@ -8,6 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from comarca.llm import linking, queries
 from comarca.llm.documents import read_corpus_table
 from comarca.llm.line_dedup import LineSimilarity, drop_repeated_lines, find_repeated_lines
@@ -256,3 +257,12 @@ def test_every_bit_is_the_majority_of_its_blocks_voters(spark):
     assert [[bits % 2**64 for bits in row.fingerprint] for row in found] == [
         [block(hashes, number) for number in range(12)] for (hashes,) in lists
     ]
+
+
+@pytest.mark.usefixtures("one_fingerprint")
+def test_the_pipeline_drops_every_variant_among_many_lines_of_one_fingerprint(spark):
+    rng = random.Random(14)
+    originals = [prose(rng, 20) for _ in range(40)]
+    docs = documents(spark, enumerate([*originals, *(edited(rng, line, 2) for line in originals)]))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(originals))
