@@ -7,7 +7,10 @@ lost. Rows are compared whole, and nulls are equal.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.operators.bloom import split_by_likely_match
+from comarca.operators.hot_keys import key_hash
 from comarca.operators.joins import as_lookup, lookup_join
+from comarca.sizes import is_small
 
 
 def delta_between(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -22,12 +25,18 @@ def net(deltas: DataFrame) -> DataFrame:
 
 
 def apply_deltas(rows: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The table after the deltas. While those are small, only the rows they name are shuffled."""
+    """The table after the deltas. Hardly any rows but those that they name are shuffled.
+
+    Large deltas find their rows by a Bloom filter. A row that passes it in error is just counted
+    and given back, so no exact join has to follow.
+    """
     whole = F.struct(*rows.columns).alias("row")
-    changes = as_lookup(deltas.select(whole, "copies"))
-    touched, untouched = (
-        lookup_join(rows.select(whole), changes, ["row"], how) for how in ("semi", "anti")
-    )
+    stored, changes = rows.select(whole), as_lookup(deltas.select(whole, "copies"))
+    if is_small(changes):
+        touched = lookup_join(stored, changes, ["row"], "semi")
+        untouched = lookup_join(stored, changes, ["row"], "anti")
+    else:
+        touched, untouched = split_by_likely_match(stored, changes, key_hash(stored, ["row"]))
     left = net(_counted(touched, 1).unionByName(changes))
     copied = left.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))))
     return untouched.union(copied).select("row.*")

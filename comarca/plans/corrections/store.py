@@ -94,13 +94,13 @@ class CorrectedModel:
         )
 
     def model(self, version: int | None = None) -> StoredModel:
-        """The model as it was at a version, or as it is now."""
+        """The model as it was at a version, or as it is now. A table's deltas are applied once."""
         last = max(self.versions()) if version is None else version
 
         def table(name: str) -> DataFrame:
             start = self.delta(name, 0).drop("copies")
             later = [number for number in self._holding("tables", name) if 0 < number <= last]
-            return apply_deltas(start, self.delta(name, *later)) if later else start
+            return materialize(apply_deltas(start, self.delta(name, *later))) if later else start
 
         return StoredModel(self._spark, table)
 
@@ -114,12 +114,12 @@ class CorrectedModel:
         versions, copies = self.versions(), F.col("copies")
         schema = "version bigint, table_name string, copies bigint, is_unplaced boolean"
         nothing = [(version, table, 0, False) for version in versions for table in MODEL_SCHEMAS]
-        version = F.element_at(F.split("_metadata.file_path", "/"), -4).cast("bigint")
         entries = [inline_rows(self._spark, nothing, schema)]
         for table in MODEL_SCHEMAS:
-            rows = self.delta(table, *versions)
-            is_unplaced = "department_id" in rows.columns and F.isnull("department_id")
-            entries.append(rows.select(version, F.lit(table), copies, F.lit(is_unplaced)))
+            for version in set(versions).intersection(self._holding("tables", table)):
+                rows = self.delta(table, version)
+                no_place = F.lit("department_id" in rows.columns and F.isnull("department_id"))
+                entries.append(rows.select(F.lit(version), F.lit(table), copies, no_place))
         so_far = Window.partitionBy("table_name").orderBy("version")
         unplaced = F.sum(F.when(F.col("is_unplaced"), copies).otherwise(0))
         return (

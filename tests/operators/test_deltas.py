@@ -24,3 +24,14 @@ def test_successive_deltas_lead_to_the_last_table(request, session):
 def test_a_small_delta_shuffles_only_its_own_rows(spark):
     delta = inline_rows(spark, [(7, -1), (-1, 2)], "id bigint, copies bigint")
     assert shuffled_rows(spark, apply_deltas(spark.range(20_000), delta).collect) < 10
+
+
+def test_a_delta_too_large_to_broadcast_shuffles_few_other_rows(split_spark):
+    changes = [*((n, -1) for n in range(100)), (-1, 2)]
+    delta, found = inline_rows(split_spark, changes, "id bigint, copies bigint"), []
+
+    def apply():
+        found.extend(row.id for row in apply_deltas(split_spark.range(20_000), delta).collect())
+
+    assert shuffled_rows(split_spark, apply) < 2000
+    assert sorted(found) == [-1, -1, *range(100, 20_000)]
