@@ -8,6 +8,7 @@ from comarca.operators.patches import patch_rows, winning_patches
 from comarca.plans.cleaning.registers import Registers
 from comarca.plans.quality.jobs import propose_centre_patches
 from comarca.plans.quality.shifted import detect_shifted, propose_patches
+from comarca.plans.revisions import candidates
 from comarca.plans.revisions.linkage import ANCHOR_CELLS, link_centres
 from comarca.sources.schemas import CENTRE_HEADERS, ROW_ID
 from comarca.sources.tables import read_table
@@ -224,3 +225,21 @@ def test_records_that_lose_their_nominees_go_on_to_the_rest_of_a_crowd(spark):
     earlier = [centre, *(centre | {"phone": None, "notes": f"sala {n}"} for n in range(10))]
     later = [centre | {"capacity": str(n + 1)} for n in range(4)]
     assert len(set(linked_ids(spark, earlier, later)) - {None}) == 4
+
+
+def test_centres_that_share_a_value_by_chance_are_not_compared_cell_by_cell(spark, monkeypatch):
+    rng, compared, score = random.Random(31), [], candidates._scored
+    distinct = (plausible_centre(rng) for _ in range(600))
+    earlier = [
+        centre | {"phone_area": "700", "phone": f"555-{n // 8:04}", "web": f"red{n % 60}.example"}
+        for n, centre in enumerate(each for each in distinct if each["location_type"] == "Exacta")
+    ]
+
+    def counting(pairs):
+        compared.append(pairs.select(*ROW_ID, "centre_id").distinct().count())
+        return score(pairs)
+
+    monkeypatch.setattr(candidates, "_scored", counting)
+    later = [centre | {"capacity": "1"} for centre in earlier]
+    assert linked_ids(spark, earlier, later) == list(range(len(earlier)))
+    assert sum(compared) < 1.2 * len(later)
