@@ -3,7 +3,9 @@
 Spark measures edits between characters, so each word is first written as one character.
 """
 
-from pyspark.sql import Column
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.expressions import quotient, with_value
@@ -15,8 +17,9 @@ WORD = r"[a-z\p{LD}\p{M}]+"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0xF0000
 _PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
 
-# An outline marks a list's words in so many numbers of 64 bits.
-_MARKS = [f"marks_{n}" for n in range(4)]
+# The highest bits of a word's hash give its symbol, and the highest of those the bit that it marks.
+_SYMBOL_BITS, _MARK_BITS = 19, 9
+MARKS = [f"marks_{n}" for n in range(2**_MARK_BITS // 64)]
 
 # Up to this length, an alignment is cheap enough to serve as a shortcut.
 _QUICKLY_ALIGNED = 1000
@@ -70,23 +73,56 @@ def are_similar(first: Column, second: Column, percent: int) -> Column:
     return with_value(F.array(first, second), decide)
 
 
-def outline(words: Column) -> Column:
-    """A list's ``size``, its words hashed to ``symbols``, and a bit marked for each of them."""
+def with_word_marks(rows: DataFrame) -> DataFrame:
+    """Replace ``vocabulary``, a list's word hashes in order, by ``MARKS`` with a bit for each.
+
+    The hashes are cut into one run for each column of marks, so that each is visited only once.
+    """
 
-    def describe(numbers: Column) -> Column:
-        def marks(part: int) -> Column:
-            def mark(bits: Column, number: Column) -> Column:
-                is_own = F.shiftright(number, 6) % len(_MARKS) == part
-                place = number.bitwiseAND(63).cast("int")
-                return bits.bitwiseOR(F.call_function("shiftleft", is_own.cast("bigint"), place))
+    def mark(bits: Column, word: Column) -> Column:
+        place = F.shiftright(word, 64 - _MARK_BITS).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    bounds = [n * 2**64 // len(MARKS) - 2**63 for n in range(1, len(MARKS))]
+    below = {
+        f"below_{n}": F.array_position("bounded", F.lit(bound).cast("bigint")).cast("int") - n
+        for n, bound in enumerate(bounds, 1)
+    }
+    cuts = F.lit(0), *map(F.col, below), F.size("vocabulary")
+    runs = (F.slice("vocabulary", start + 1, end - start) for start, end in pairwise(cuts))
+    marks = (
+        F.aggregate(F.col("runs")[n], F.lit(0).cast("bigint"), mark).alias(name)
+        for n, name in enumerate(MARKS)
+    )
+    return (
+        rows.withColumn("bounded", F.sort_array(F.concat("vocabulary", F.lit(bounds))))
+        .withColumns(below)
+        .withColumn("runs", F.array(*runs))
+        .select(*rows.drop("vocabulary").columns, *marks)
+    )
+
+
+def share_enough_words(one: Column, other: Column, percent: int) -> Column:
+    """False only if the ``size`` and ``MARKS`` of two lists prove them too far apart.
+
+    Each bit that only one marks is a word that must go, besides those by which the other is longer.
+    """
+    longer = F.greatest(one["size"], other["size"])
+    needed = longer - allowed_edits(longer, percent)
+    return (one["size"] - _lost(one, other) >= needed) & (
+        other["size"] - _lost(other, one) >= needed
+    )
 
-            return F.aggregate(numbers, F.lit(0).cast("bigint"), mark)
 
-        parts = (marks(part).alias(name) for part, name in enumerate(_MARKS))
-        symbols = _as_symbols(numbers).alias("symbols")
-        return F.struct(F.size(numbers).alias("size"), symbols, *parts)
+def symbols_of(words: Column) -> Column:
+    """A string with one character for each word, the same for equal words."""
+    return _as_symbols(_hashed(words))
 
-    return with_value(_hashed(words), describe)
+
+def outline(marked: Column, symbols: Column) -> Column:
+    """A list's ``size`` and ``MARKS``, with its ``symbols``."""
+    kept = (marked[name].alias(name) for name in ("size", *MARKS))
+    return F.struct(*kept, symbols.alias("symbols"))
 
 
 def measured_from(own: Column, pivot: Column) -> Column:
@@ -96,8 +132,8 @@ def measured_from(own: Column, pivot: Column) -> Column:
     """
     is_quick = (own["size"] <= _QUICKLY_ALIGNED) & (pivot["size"] <= _QUICKLY_ALIGNED)
     distance = F.when(is_quick, F.levenshtein(own["symbols"], pivot["symbols"]))
-    new = (own[n].bitwiseAND(F.bitwise_not(pivot[n])).alias(f"new_{n}") for n in _MARKS)
-    kept = (own[name].alias(name) for name in ("size", "symbols", *_MARKS))
+    new = (own[n].bitwiseAND(F.bitwise_not(pivot[n])).alias(f"new_{n}") for n in MARKS)
+    kept = (own[name].alias(name) for name in ("size", "symbols", *MARKS))
     return F.struct(*kept, *new, distance.alias("distance"))
 
 
@@ -105,21 +141,15 @@ def could_be_similar(one: Column, other: Column, percent: int) -> Column:
     """False only if two outlines, measured from the same pivot, prove their lists too far apart.
 
     It takes at least as many edits as their distances from the pivot differ, and a word that is in
-    neither the pivot nor the other list does nothing to close that gap. Each bit that only one
-    marks is a word that must go, besides those by which the other is longer. And equal words have
-    equal symbols, so the symbols are no further apart than the words.
+    neither the pivot nor the other list does nothing to close that gap. And equal words have equal
+    symbols, so the symbols are no further apart than the words.
     """
     longer = F.greatest(one["size"], other["size"])
     allowed = allowed_edits(longer, percent)
 
     def can_become(source: Column, target: Column) -> Column:
-        def lost(kind: str) -> Column:
-            marks = (source[kind + n].bitwiseAND(F.bitwise_not(target[n])) for n in _MARKS)
-            return sum(map(F.bit_count, marks))
-
-        by_pivot = F.zeroifnull(target["distance"] - source["distance"] + lost("new_"))
-        by_words = F.greatest(target["size"] - source["size"], F.lit(0)) + lost("")
-        return (by_pivot <= allowed) & (by_words <= allowed)
+        gap = target["distance"] - source["distance"]
+        return F.zeroifnull(gap + _lost(source, target, "new_")) <= allowed
 
     aligned = F.call_function("levenshtein", one["symbols"], other["symbols"], allowed) >= 0
     is_within_bounds = can_become(other, one) & can_become(one, other)
@@ -156,8 +186,14 @@ def is_within_edits(first: Column, second: Column, allowed: Column) -> Column:
     return decided.otherwise(aligned)
 
 
+def _lost(source: Column, target: Column, kind: str = "") -> Column:
+    marks = (source[kind + name].bitwiseAND(F.bitwise_not(target[name])) for name in MARKS)
+    return sum(map(F.bit_count, marks))
+
+
 def _hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), _SYMBOLS))
+    shift = 64 - _SYMBOL_BITS
+    return F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), shift))
 
 
 def _as_symbols(numbers: Column) -> Column:

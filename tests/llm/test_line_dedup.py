@@ -7,13 +7,14 @@ from itertools import product
 import pytest
 import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from comarca.llm import linking, queries
 from comarca.llm.documents import read_corpus_table
 from comarca.llm.line_dedup import LineSimilarity, drop_repeated_lines, find_repeated_lines
 from comarca.llm.simhash import with_fingerprints
-from comarca.llm.word_edits import are_similar, is_within_edits
+from comarca.llm.word_edits import are_similar, is_within_edits, with_word_marks
 from comarca.sources.tables import inline_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, with_odd_ids
 from tests.support.plans import shuffled_rows
@@ -266,3 +267,32 @@ def test_the_pipeline_drops_every_variant_among_many_lines_of_one_fingerprint(sp
     docs = documents(spark, enumerate([*originals, *(edited(rng, line, 2) for line in originals)]))
     kept = corpus_pipeline.remove_repeated_lines(spark, docs, "")
     assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(originals))
+
+
+def test_the_pipeline_drops_every_variant_that_shares_a_block_with_its_original(spark):
+    def voters(words, block):
+        place = (2 * block + 1) * 2**63 // 12 - 2**63
+        return sorted(words, key=lambda word: (xxh64_intdigest(word, 42) - place) % 2**64)[:5]
+
+    def with_one_block_intact(words, intact):
+        lost = {word for block in range(12) for word in voters(words, block)}
+        lost -= set(voters(words, intact))
+        return [word for word in words if word not in lost]
+
+    rng = random.Random(15)
+    originals = [list(dict.fromkeys(prose(rng, 400).encode().split()))[:300] for _ in range(12)]
+    variants = [with_one_block_intact(words, block) for block, words in enumerate(originals)]
+    rows = list(enumerate(b" ".join(words).decode() for words in [*originals, *variants]))
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), "")
+    assert sorted(kept.select("doc_id", "text").collect()) == rows[:12]
+
+
+def test_each_word_marks_the_bit_that_its_hash_begins_with(spark):
+    rng = random.Random(16)
+    words = [n * 2**61 + step for n in range(-4, 4) for step in (0, 1, 2**61 - 1)]
+    words += [rng.getrandbits(64) - 2**63 for _ in range(100)]
+    lists = [(sorted(rng.sample(words, size)),) for size in range(1, len(words))]
+    found = with_word_marks(inline_rows(spark, lists, "vocabulary array<bigint>")).collect()
+    assert [sum(bits % 2**64 << 64 * n for n, bits in enumerate(row)) for row in found] == [
+        sum({1 << (word + 2**63 >> 55) for word in hashes}) for (hashes,) in lists
+    ]
