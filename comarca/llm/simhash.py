@@ -32,14 +32,20 @@ def with_fingerprints(rows: DataFrame, blocks: int) -> DataFrame:
         f"first_{block}": F.array_position("marked", F.lit(place).cast("bigint")) - (block + 1)
         for block, place in enumerate(places)
     }
-    votes = (
-        _vote([F.col("laps")[F.col(first) + n] for n in range(5)], F.size("ring") < 6 + block)
+    voters = {
+        f"voter_{block}_{n}": F.get("laps", F.col(first) + n)
         for block, first in enumerate(first_voters)
+        for n in range(5)
+    }
+    votes = (
+        _vote([F.col(f"voter_{block}_{n}") for n in range(5)], F.size("ring") < 6 + block)
+        for block in range(blocks)
     )
     return (
         rows.withColumn("ring", F.sort_array(F.array_distinct("hashes")))
         .withColumns({"marked": marked, "laps": laps})
         .withColumns(first_voters)
+        .withColumns(voters)
         .select(*rows.drop("hashes").columns, F.array(*votes).alias("fingerprint"))
     )
 

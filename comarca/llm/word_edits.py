@@ -3,6 +3,7 @@
 Spark measures edits between characters, so each word is first written as one character.
 """
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ _PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
 _SYMBOL_BITS, _MARK_BITS = 19, 9
 MARKS = [f"marks_{n}" for n in range(2**_MARK_BITS // 64)]
 
+# Spark interprets a loop over an array, so this many of its steps are spelt out to be compiled.
+_UNROLLED = 12
+
 # Up to this length, an alignment is cheap enough to serve as a shortcut.
 _QUICKLY_ALIGNED = 1000
 
@@ -43,10 +47,11 @@ def reach(size: Column, percent: int) -> Column:
 def are_similar(first: Column, second: Column, percent: int) -> Column:
     """Whether one less the edits per word of the longer of two lists is at least ``percent``.
 
-    Most pairs are decided by the words that differ in place or that one list lacks. For the rest,
-    the words are hashed to symbols, which can only make lists seem closer. If they seem close
-    enough but two words share a symbol, they are compared again by the words' ranks, which tell
-    nearly a million different words apart.
+    Most pairs are decided by the words that differ in place, counted from the start or, after the
+    first difference, from the end, or by those that one list lacks. For the rest, the words are
+    hashed to symbols, which can only make lists seem closer. If they seem close enough but two
+    words share a symbol, they are compared again by the words' ranks, which tell nearly a million
+    different words apart.
     """
 
     def decide(pair: Column) -> Column:
@@ -60,10 +65,17 @@ def are_similar(first: Column, second: Column, percent: int) -> Column:
 
             return with_value(_as_symbols(numbers), compare)
 
+        def few_differ(matches: Column) -> Column:
+            return F.size(F.array_remove(matches, True)) <= allowed
+
+        def fit_in_place(matches: Column) -> Column:
+            start = F.greatest(F.array_position(matches, False).cast("int"), F.lit(1))
+            rests = (F.reverse(F.slice(side, start, F.size(side))) for side in (one, other))
+            return few_differ(matches) | few_differ(F.zip_with(*rests, F.equal_null))
+
         words, distinct = F.concat(one, other), F.array_union(one, other)
-        in_place = F.array_remove(F.zip_with(one, other, F.equal_null), True)
         return (
-            F.when(F.size(in_place) <= allowed, True)
+            F.when(with_value(F.zip_with(one, other, F.equal_null), fit_in_place), True)
             .when(F.size(F.array_except(one, other)) > allowed, False)
             .when(~are_close(_hashed(words)), False)
             .when(F.size(F.array_distinct(_hashed(distinct))) == F.size(distinct), True)
@@ -79,26 +91,24 @@ def with_word_marks(rows: DataFrame) -> DataFrame:
     The hashes are cut into one run for each column of marks, so that each is visited only once.
     """
 
-    def mark(bits: Column, word: Column) -> Column:
-        place = F.shiftright(word, 64 - _MARK_BITS).cast("int")
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    def marks(start: str, end: str) -> Column:
+        mark = f"shiftleft(1L, int(shiftright({{}}, {64 - _MARK_BITS})))".format
+        rest = f"slice(vocabulary, {start} + {_UNROLLED + 1}, {end} - {start} - {_UNROLLED})"
+        steps = [mark(f"vocabulary[{start} + {n}]") for n in range(_UNROLLED)]
+        steps.append(f"aggregate({rest}, 0L, (bits, word) -> bits | {mark('word')})")
+        taken = (F.expr(f"if({end} - {start} > {n}, {step}, 0L)") for n, step in enumerate(steps))
+        return reduce(lambda bits, more: bits.bitwiseOR(more), taken)
 
     bounds = [n * 2**64 // len(MARKS) - 2**63 for n in range(1, len(MARKS))]
     below = {
         f"below_{n}": F.array_position("bounded", F.lit(bound).cast("bigint")).cast("int") - n
         for n, bound in enumerate(bounds, 1)
     }
-    cuts = F.lit(0), *map(F.col, below), F.size("vocabulary")
-    runs = (F.slice("vocabulary", start + 1, end - start) for start, end in pairwise(cuts))
-    marks = (
-        F.aggregate(F.col("runs")[n], F.lit(0).cast("bigint"), mark).alias(name)
-        for n, name in enumerate(MARKS)
-    )
+    runs = zip(MARKS, pairwise(["0", *below, "size(vocabulary)"]))
     return (
         rows.withColumn("bounded", F.sort_array(F.concat("vocabulary", F.lit(bounds))))
         .withColumns(below)
-        .withColumn("runs", F.array(*runs))
-        .select(*rows.drop("vocabulary").columns, *marks)
+        .select(*rows.drop("vocabulary").columns, *(marks(*run).alias(name) for name, run in runs))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from comarca.llm import linking, queries
+from comarca.llm import line_dedup, linking, queries
 from comarca.llm.documents import read_corpus_table
 from comarca.llm.line_dedup import LineSimilarity, drop_repeated_lines, find_repeated_lines
 from comarca.llm.simhash import with_fingerprints
@@ -296,3 +296,22 @@ def test_each_word_marks_the_bit_that_its_hash_begins_with(spark):
     assert [sum(bits % 2**64 << 64 * n for n, bits in enumerate(row)) for row in found] == [
         sum({1 << (word + 2**63 >> 55) for word in hashes}) for (hashes,) in lists
     ]
+
+
+@pytest.mark.usefixtures("one_fingerprint")
+@pytest.mark.parametrize("strangers", [1, 60, 700])
+def test_the_words_of_lines_that_merely_share_a_block_are_not_fetched(
+    split_spark, monkeypatch, strangers
+):
+    fetch_lines, fetched = line_dedup._fetch_lines, set()
+
+    def recording(rows, places):
+        fetched.update(place.row_id for place in places.collect())
+        return fetch_lines(rows, places)
+
+    monkeypatch.setattr(line_dedup, "_fetch_lines", recording)
+    rng = random.Random(17)
+    lines = [prose(rng, 30) for _ in range(strangers + 1)]
+    docs = documents(split_spark, enumerate([*lines, edited(rng, lines[1], 3)]))
+    assert removals(find_repeated_lines(docs).collect()) == {(len(lines), 0): 1}
+    assert fetched == {1, len(lines)}
