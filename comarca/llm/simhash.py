@@ -15,10 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Fused into one method, the code for all blocks is too long for the JVM to compile. Under these
-# settings Spark splits it, which makes it about five times as fast.
-FINGERPRINT_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def with_fingerprints(rows: DataFrame, blocks: int) -> DataFrame:
     """Replace ``hashes``, those of one or more words, by a ``fingerprint`` of so many blocks.
@@ -27,10 +23,12 @@ def with_fingerprints(rows: DataFrame, blocks: int) -> DataFrame:
     would seldom all survive an edit, more and more of the blocks make do with three.
     """
     places = [(2 * block + 1) * 2**63 // blocks - 2**63 for block in range(blocks)]
-    marked, laps = F.sort_array(F.concat("ring", F.lit(places))), F.concat(*["ring"] * 4)
+    marked = F.sort_array(F.concat("ring", F.lit(places)))
+    # The last voters lie beyond the ring's end, and a ring of one word is gone round three times.
+    laps = F.concat("ring", *[F.slice("ring", 1, 5)] * 3)
     first_voters = {
-        f"first_{block}": F.array_position("marked", F.lit(place).cast("bigint")) - (block + 1)
-        for block, place in enumerate(places)
+        f"first_{n}": F.array_position("marked", F.lit(place).cast("bigint")).cast("int") - n
+        for n, place in enumerate(places, 1)
     }
     voters = {
         f"voter_{block}_{n}": F.get("laps", F.col(first) + n)

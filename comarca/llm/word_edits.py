@@ -14,6 +14,11 @@ from comarca.llm.expressions import quotient, with_value
 # A run of letters, decimal digits and marks. Naming the commonest letters first makes it faster.
 WORD = r"[a-z\p{LD}\p{M}]+"
 
+# A run of words and spaces. Java finds a character in a list from Latin-1 by a single lookup, and
+# repeats a possessive group without recursion, however long the line is.
+_LISTED = "".join(char for char in map(chr, range(256)) if char.islower() or char.isdecimal())
+_PHRASE = rf"(?:[ {_LISTED}]+|[\p{{LD}}\p{{M}}]+)++"
+
 # The characters that stand for words all have five hexadecimal digits.
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0xF0000
 _PIECE_LENGTHS = (32, 128, 512, 2048, 8192)
@@ -30,8 +35,12 @@ _QUICKLY_ALIGNED = 1000
 
 
 def words_of(line: Column) -> Column:
-    """A line without its case, spacing and punctuation."""
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    """A line without its case, spacing and punctuation: each ``WORD``, lower-cased.
+
+    A match costs far more than a cut at a space, so whole phrases are matched and then cut.
+    """
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
+    return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
 
 def allowed_edits(size: Column, percent: int) -> Column:

@@ -14,7 +14,8 @@ from comarca.llm import line_dedup, linking, queries
 from comarca.llm.documents import read_corpus_table
 from comarca.llm.line_dedup import LineSimilarity, drop_repeated_lines, find_repeated_lines
 from comarca.llm.simhash import with_fingerprints
-from comarca.llm.word_edits import are_similar, is_within_edits, with_word_marks
+from comarca.llm.word_edits import WORD, are_similar, is_within_edits, with_word_marks
+from comarca.session import with_settings
 from comarca.sources.tables import inline_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, first_linked, prose, with_odd_ids
 from tests.support.plans import shuffled_rows
@@ -315,3 +316,28 @@ def test_the_words_of_lines_that_merely_share_a_block_are_not_fetched(
     docs = documents(split_spark, enumerate([*lines, edited(rng, lines[1], 3)]))
     assert removals(find_repeated_lines(docs).collect()) == {(len(lines), 0): 1}
     assert fetched == {1, len(lines)}
+
+
+def test_words_cut_from_phrases_are_those_matched_one_by_one(spark):
+    # Made-up lines: every character in and around words, and a long one that changes script often.
+    chars = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    lines = ["".join(f"{char}a{char}  {char} " for char in chars[n::50]) for n in range(50)]
+    lines += ["", " ", "--", " Two  words, ", "aя é" * 50_000]
+    table = inline_rows(spark, [(line,) for line in lines], "line string")
+    expected = F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0)
+    assert table.where(line_dedup.words_of(table.line) == expected).count() == len(lines)
+
+
+def test_lines_are_compared_in_methods_that_the_jvm_compiles_in_any_session(spark, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+
+    def recording(*arguments):
+        limits.append(int(spark.conf.get(setting)))
+        return linking.neighbour_groups(*arguments)
+
+    monkeypatch.setattr(line_dedup, "neighbour_groups", recording)
+    docs = documents(spark, enumerate(["a b c d e f\n--", "--\nA b c d e f\ng h"]))
+    with with_settings(spark, {setting: "65535"}):
+        assert removals(find_repeated_lines(docs).collect()) == {(1, 1): 1}
+        assert spark.conf.get(setting) == "65535"
+    assert limits == [8000]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comarca.llm.linking import connected_groups, linked_groups, posting_entry
 from comarca.sources.tables import inline_rows
+from tests.support.plans import shuffled_rows
 
 
 def postings(spark, nodes, keys):
@@ -42,3 +43,12 @@ def test_a_shuffled_chain_collapses_to_its_least_node(spark):
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(101, 100)]
     groups = connected_groups(inline_rows(spark, links, "node bigint, root bigint"))
     assert sorted(groups.collect()) == [*((node, 0) for node in range(1, 60)), (101, 100)]
+
+
+def test_the_leaves_of_a_chain_are_not_shuffled_in_each_of_its_passes(spark):
+    links = spark.range(1, 5000).selectExpr("id AS node", "if(id < 16, id - 1, id % 16) AS root")
+
+    def connect():
+        assert sorted(connected_groups(links).collect()) == [(node, 0) for node in range(1, 5000)]
+
+    assert shuffled_rows(spark, connect) < 2 * 5000
