@@ -52,3 +52,17 @@ def test_the_leaves_of_a_chain_are_not_shuffled_in_each_of_its_passes(spark):
         assert sorted(connected_groups(links).collect()) == [(node, 0) for node in range(1, 5000)]
 
     assert shuffled_rows(spark, connect) < 2 * 5000
+
+
+def test_few_parents_are_not_shuffled_although_their_files_look_large(split_spark):
+    links = split_spark.range(1, 32).selectExpr("id AS node", "id - 1 AS root")
+
+    def shuffled_with(threshold):
+        def connect():
+            assert sorted(connected_groups(links).collect()) == [(n, 0) for n in range(1, 32)]
+
+        split_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        return shuffled_rows(split_spark, connect)
+
+    split_spark.conf.set("spark.sql.sources.fileCompressionFactor", 100)
+    assert shuffled_with("4k") < 0.7 * shuffled_with(-1)
